@@ -1,4 +1,4 @@
-"""What feed documents declare about themselves, against what they hold."""
+"""How completely the feeds were polled, and whether their documents are what they declare."""
 
 from functools import reduce
 from operator import or_
@@ -7,11 +7,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.json_values import integer_at, text_at
-from seismolake.operators.documents import WELL_FORMED, check_documents, feature_coordinates
+from seismolake.operators.documents import (
+    ACCEPTED,
+    WELL_FORMED,
+    check_documents,
+    feature_coordinates,
+)
+from seismolake.operators.ordered import max_before, with_running
+from seismolake.session import materialize
 
 _BOX_AXES = 3
 
 
+def find_gaps(feeds: DataFrame, polls: DataFrame) -> DataFrame:
+    """The stretches of each feed's range that no accepted poll covers.
+
+    ``polls`` are checked responses or the ingest log: feed, window and ``outcome``.
+    """
+    ranges = feeds.select("feed_id", "range_start", "range_end").where("range_end > range_start")
+    covered = (
+        polls.where(F.col("outcome").isin(*ACCEPTED))
+        .join(ranges, "feed_id")
+        .select(
+            "feed_id",
+            F.greatest("window_start", "range_start").alias("start"),
+            F.least("window_end", "range_end").alias("end"),
+        )
+        .where(F.col("start") < F.col("end"))
+    )
+    # With an empty window at each end of the range, the outer gaps lie between windows too.
+    ends = ranges.select("feed_id", F.explode(F.array("range_start", "range_end")).alias("start"))
+    windows = covered.unionByName(ends.withColumn("end", F.col("start"))).distinct()
+    return (
+        with_running(windows, ["feed_id"], ["start", "end"], gap_start=max_before(F.col("end")))
+        .where(F.col("start") > F.col("gap_start"))
+        .select("feed_id", "gap_start", F.col("start").alias("gap_end"))
+    )
+
+
+def feed_reliability(feeds: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per feed: its polls by kind of failure, its records, its gaps and its ``coverage``."""
+    polls = materialize(
+        polls.select("feed_id", "window_start", "window_end", "outcome", "submitted")
+    )
+    outcome = F.col("outcome")
+    counts = polls.groupBy("feed_id").agg(
+        F.count("*").alias("polls"),
+        F.count_if(outcome == "http_error").alias("http_errors"),
+        F.count_if(~outcome.isin("http_error", *ACCEPTED)).alias("bad_documents"),
+        F.sum("submitted").alias("records"),
+    )
+    gap_us = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    missed = (
+        find_gaps(feeds, polls)
+        .groupBy("feed_id")
+        .agg(F.count("*").alias("gaps"), F.sum(gap_us).alias("missed_us"))
+    )
+    range_us = F.unix_micros("range_end") - F.unix_micros("range_start")
+    coverage = F.when(range_us > 0, 1 - F.col("missed_us") / range_us).alias("coverage")
+    joined = feeds.join(counts, "feed_id", "left").join(missed, "feed_id", "left")
+    return joined.fillna(0).select(*counts.columns, "gaps", coverage)
+
+
 def audit_documents(responses: DataFrame) -> DataFrame:
     """Per well-formed document: its coerced metadata, and whether its count and box are true."""
     document = F.col("document")

@@ -1,13 +1,14 @@
 """Recognising one quake behind the events of several networks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.geo import AXES, distance_km
-from seismolake.functions.records import list_items
-from seismolake.operators.events import EVENT_KEY, placed_events
+from seismolake.functions.records import known_magnitude, list_items
+from seismolake.operators.events import EVENT_KEY, current_events, placed_events
 from seismolake.operators.graph import connected_components
-from seismolake.operators.proximity import Neighbourhood, different, one_sided
+from seismolake.operators.pair_rules import PairRules
+from seismolake.operators.proximity import Grid, Neighbourhood
 from seismolake.session import materialize
 
 
@@ -40,39 +41,56 @@ def identity_groups(records: DataFrame) -> DataFrame:
     )
 
 
+def quake_catalog(records: DataFrame) -> DataFrame:
+    """One row per physical quake, described by the best of the events that networks made of it.
+
+    A reviewed solution is preferred, then one from more stations, then the least key. Counting
+    these rows, unlike counting events, does not count a widely recorded quake several times.
+    """
+    solution = ["time", "mag", "place", "lon", "lat", "depth"]
+    preference = F.struct(
+        ~F.col("status").eqNullSafe("reviewed"),
+        -F.zeroifnull("nst"),
+        F.struct(*EVENT_KEY, *solution).alias("event"),
+    )
+    return (
+        current_events(records, "status", "nst", *solution)
+        .withColumns({"event_id": F.concat(*EVENT_KEY), "mag": known_magnitude()})
+        .join(identity_groups(records), "event_id")
+        .groupBy(F.col("group_id").alias("quake_id"))
+        .agg(
+            F.min(preference)["event"].alias("preferred"),
+            F.count("*").alias("solutions"),
+            (F.max("mag") - F.min("mag")).alias("mag_spread"),
+        )
+        .select("quake_id", "preferred.*", "solutions", "mag_spread")
+        .withColumnRenamed("time", "event_time")
+    )
+
+
 def cross_network_matches(
     records: DataFrame, max_km: float = 100.0, max_ms: int = 16_000
 ) -> DataFrame:
     """For each event with close events of other networks: their number and the nearest in time."""
     events = materialize(placed_events(records).drop("mag"))
     time = F.col("time")
-    event = F.struct(*EVENT_KEY, "time", *AXES).alias("event")
     nearby = Neighbourhood(
         radius_km=F.lit(max_km),
         from_ms=time - max_ms,
         until_ms=time + max_ms,
-        cell_km=16 * max_km,
-        cell_ms=8 * max_ms,
-        conditions=(different("net"), one_sided("time", spread=16 * max_ms)),
-        least={"earliest": F.struct(time, event), "latest": F.struct(-time, event)},
+        grid=Grid(16 * max_km, 8 * max_ms),
+        rules=PairRules(
+            where=lambda ops, event, other: event["net"] != other["net"],
+            cost=lambda ops, event, other: ops.abs(event["time"] - other["time"]),
+        ),
+        compared=["net"],
+        best=F.struct(*EVENT_KEY, *AXES),
     )
-
-    def apart(candidate: str) -> Column:
-        other = F.col(f"{candidate}.event")
-        return F.struct(F.abs(other["time"] - time).alias("ms"), other.alias("event"))
-
-    # A bundle lies on one side in time, so its nearest member is its earliest or its latest.
-    nearest = F.least(apart("earliest"), apart("latest"))
-    return (
-        nearby.match(events, events)
-        .groupBy(*EVENT_KEY, *AXES)
-        .agg(F.sum("matches").alias("candidates"), F.min(nearest).alias("nearest"))
-        .select(
-            *EVENT_KEY,
-            "candidates",
-            F.col("nearest.event.net").alias("match_net"),
-            F.col("nearest.event.code").alias("match_code"),
-            F.col("nearest.ms").alias("apart_ms"),
-            distance_km(F.col("nearest.event")).alias("apart_km"),
-        )
+    return events.join(nearby.summarise(events, events), EVENT_KEY).select(
+        *EVENT_KEY,
+        F.col("matches").alias("candidates"),
+        F.col("best.net").alias("match_net"),
+        F.col("best.code").alias("match_code"),
+        F.col("cost").cast("bigint").alias("apart_ms"),
+        distance_km(F.col("best")).alias("apart_km"),
     )

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.geo import AXES, chord_km
-from seismolake.functions.records import MAGNITUDE_SPREAD, has_magnitude
+from seismolake.functions.records import has_magnitude
 from seismolake.functions.times import DAY_MS, HOUR_MS, floor_div
 from seismolake.operators.events import EVENT_KEY, placed_events
 from seismolake.operators.graph import connected_components, trace_roots
-from seismolake.operators.proximity import Neighbourhood, greater, uniform
+from seismolake.operators.pair_rules import PairRules
+from seismolake.operators.proximity import Grid, Neighbourhood
 from seismolake.session import materialize
 
+_STRONGER = PairRules(where=lambda ops, event, earlier: earlier["mag"] > event["mag"])
+
 
 def decluster(records: DataFrame, min_mag: float = 5.0) -> DataFrame:
     """Tell aftershocks from independent events by the windows of Gardner and Knopoff (1974).
@@ -28,23 +31,20 @@ def decluster(records: DataFrame, min_mag: float = 5.0) -> DataFrame:
         radius_km=F.pow(10.0, 0.1238 * mag + 0.983),
         from_ms=time + 1,
         until_ms=time + F.floor(days * DAY_MS),
-        cell_km=200.0,
-        cell_ms=256 * DAY_MS,
-        conditions=[greater("mag", MAGNITUDE_SPREAD)],
-        least={"claimant": F.struct(-mag, time, F.struct(*EVENT_KEY).alias("key"))},
-    )
-    claimed = materialize(
-        windows.match(events, events.where(mag >= min_mag))
-        .groupBy(*EVENT_KEY)
-        .agg(F.sum("matches").alias("claims"), F.min("claimant")["key"].alias("main"))
+        grid=Grid(200.0, 256 * DAY_MS, crowd=128),
+        rules=_STRONGER,
+        compared=["mag"],
+        best=F.struct(-mag, time, F.struct(*EVENT_KEY).alias("main")),
     )
+    claims = windows.summarise(events, events.where(mag >= min_mag))
+    claimed = materialize(claims.select(*EVENT_KEY, "matches", "best.main"))
     mains = claimed.groupBy("main.net", "main.code").agg(F.count("*").alias("aftershocks"))
     return (
         events.join(claimed, EVENT_KEY, "left")
         .join(mains, EVENT_KEY, "left")
         .select(
             *EVENT_KEY,
-            F.zeroifnull("claims").alias("claims"),
+            F.zeroifnull("matches").alias("claims"),
             F.col("main.net").alias("main_net"),
             F.col("main.code").alias("main_code"),
             F.zeroifnull("aftershocks").alias("aftershocks"),
@@ -60,16 +60,13 @@ def aftershock_trees(records: DataFrame, max_km: float = 20.0, max_ms: int = DAY
         radius_km=F.lit(max_km),
         from_ms=time + 1,
         until_ms=time + max_ms,
-        cell_km=6 * max_km,
-        cell_ms=2 * max_ms,
-        conditions=[greater("mag", MAGNITUDE_SPREAD)],
-        least={"trigger": F.struct(-time, key.alias("key"))},
-    )
-    parents = materialize(
-        triggers.match(events, events)
-        .groupBy(key.alias("node"))
-        .agg(F.min("trigger")["key"].alias("parent"))
+        grid=Grid(6 * max_km, 2 * max_ms),
+        rules=_STRONGER,
+        compared=["mag"],
+        best=F.struct(-time, key.alias("parent")),
     )
+    triggered = triggers.summarise(events, events)
+    parents = materialize(triggered.select(key.alias("node"), "best.parent"))
     paths = trace_roots(parents)
     sizes = paths.groupBy("root").agg(F.count("*").alias("descendants"))
     return (
@@ -108,13 +105,11 @@ def density_clusters(
         radius_km=F.lit(max_km),
         from_ms=time - max_ms,
         until_ms=time + max_ms,
-        cell_km=6 * max_km,
-        cell_ms=4 * max_ms,
+        grid=Grid(6 * max_km, 4 * max_ms),
     )
     counted = materialize(
-        neighbours.match(events, events)
-        .groupBy(*events.columns)
-        .agg(F.sum("matches").alias("neighbours"))
+        events.join(neighbours.summarise(events, events), EVENT_KEY)
+        .select(*events.columns, F.col("matches").alias("neighbours"))
         .withColumn("clique", F.concat_ws(":", *(index.cast("string") for index in clique)))
         .withColumn("is_core", F.col("neighbours") >= min_neighbours)
     )
@@ -131,10 +126,12 @@ def density_clusters(
 def _name_clusters(events: DataFrame, neighbours: Neighbourhood) -> DataFrame:
     """The ``cluster`` of every core and border event, named by its least core event."""
     cores, key = events.where("is_core"), F.struct(*EVENT_KEY)
-    by_clique = replace(neighbours, conditions=[uniform("clique")], least={"node": F.col("clique")})
     # A core event is represented by its clique from here on; a border event keeps its own key.
     touching = materialize(
-        by_clique.match(events, cores)
+        replace(neighbours, per=F.col("clique"))
+        .summarise(events, cores)
+        .withColumnRenamed("per", "node")
+        .join(events, EVENT_KEY)
         .select("clique", "node", F.when(~F.col("is_core"), key).alias("border"))
         .distinct()
     )

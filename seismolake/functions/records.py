@@ -7,7 +7,6 @@ from seismolake.schemas import PARTITION_COLUMNS
 
 # Magnitudes outside this range are placeholders, such as -9.99 for "unknown".
 MAGNITUDE_RANGE = (-2.0, 10.0)
-MAGNITUDE_SPREAD = MAGNITUDE_RANGE[1] - MAGNITUDE_RANGE[0]
 
 
 def ingest_date() -> Column:

@@ -5,10 +5,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.functions.records import MAGNITUDE_SPREAD, has_magnitude
+from seismolake.functions.records import has_magnitude
 from seismolake.functions.times import DAY_MS
 from seismolake.operators.events import EVENT_KEY, placed_events
-from seismolake.operators.proximity import Neighbourhood, smaller, uniform
+from seismolake.operators.pair_rules import PairRules
+from seismolake.operators.proximity import Grid, Neighbourhood
 from seismolake.session import materialize
 
 # The constant c in days, and the range in which p is sought.
@@ -30,21 +31,22 @@ def fit_decay(
     they are summed where they are found and each fit needs just one row.
     """
     events = materialize(placed_events(records).where(has_magnitude()))
-    time, matches, max_ms = F.col("time"), F.col("matches"), max_days * DAY_MS
+    time, max_ms, offset_ms = F.col("time"), max_days * DAY_MS, TIME_OFFSET * DAY_MS
     follows = Neighbourhood(
         radius_km=F.lit(max_km),
         from_ms=time - max_ms,
         until_ms=time - 1,
-        cell_km=8 * max_km,
-        cell_ms=2 * max_ms,
-        conditions=[smaller("mag", MAGNITUDE_SPREAD), uniform("time", spread=4 * max_ms)],
-        least={"follower_time": time},
+        grid=Grid(6 * max_km, 2 * max_ms, crowd=8192),
+        rules=PairRules(
+            where=lambda ops, shock, later: later["mag"] < shock["mag"],
+            weight=lambda ops, shock, later: ops.log1p((later["time"] - shock["time"]) / offset_ms),
+        ),
+        compared=["mag"],
     )
-    log_delay = F.log1p((F.col("follower_time") - time) / (DAY_MS * TIME_OFFSET))
+    large = events.where(F.col("mag") >= min_mag)
     shocks = (
-        follows.match(events.where(F.col("mag") >= min_mag), events)
-        .groupBy(*EVENT_KEY, "time")
-        .agg(F.sum(matches).alias("followers"), F.sum(log_delay * matches).alias("total"))
+        large.join(follows.summarise(large, events), EVENT_KEY)
+        .withColumnRenamed("matches", "followers")
         .where(F.col("followers") >= min_followers)
         .withColumn("catalogue_end", events.agg(F.max("time")).scalar())
     )

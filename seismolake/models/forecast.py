@@ -53,17 +53,15 @@ class History(NamedTuple):
     origin: int
 
 
-def hourly_history(records: DataFrame, as_of_ms: int | None = None) -> History:
-    """The events before the hour of ``as_of_ms``, which defaults to just after the latest event.
+def hourly_counts(records: DataFrame) -> DataFrame:
+    """The stored ``events`` and ``productivity`` of every one-degree cell and hour that has any.
 
-    Events dated later than the poll that reported them cannot be right and are left out.
+    Events dated before 1970, or later than the poll that reported them, are left out.
     """
     events = current_events(records, "time", "generated", "mag", "lon", "lat").where(
         is_located() & has_magnitude() & F.col("time").between(0, F.col("generated"))
     )
-    if as_of_ms is not None:
-        events = events.where(F.col("time") < as_of_ms // HOUR_MS * HOUR_MS)
-    counts = materialize(
+    return materialize(
         events.groupBy(
             _wrapped(F.floor("lon")).alias("cell_x"),
             F.least(F.floor("lat"), F.lit(89)).cast("int").alias("cell_y"),
@@ -73,10 +71,15 @@ def hourly_history(records: DataFrame, as_of_ms: int | None = None) -> History:
             F.sum(F.pow(10.0, F.col("mag") * PRODUCTIVITY_EXPONENT)).alias("productivity"),
         )
     )
+
+
+def history_of(counts: DataFrame, held_out_hours: int = 0) -> History:
+    """The hours up to and including that of the latest event, less those held out at the end."""
     start, last = counts.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()
-    origin = last + 1 if as_of_ms is None else as_of_ms // HOUR_MS
-    levels = materialize(_levels(counts, start, origin))
-    return History(counts, materialize(_cell_shares(counts)), levels, start, origin)
+    origin = max(last + 1 - held_out_hours, start)
+    known = counts.where(F.col("hour") < origin)
+    levels = materialize(_levels(known, start, origin))
+    return History(known, materialize(_cell_shares(known)), levels, start, origin)
 
 
 def fit(history: History, max_steps: int = 30, tolerance: float = 2e-3) -> DataFrame:
@@ -104,27 +107,41 @@ def fit(history: History, max_steps: int = 30, tolerance: float = 2e-3) -> DataF
     return design.sparkSession.createDataFrame(table)
 
 
-def forecast(history: History, model: DataFrame) -> DataFrame:
-    """Expected events per cell in the 24 hours from the origin, by background and by triggering.
+def forecast(history: History, model: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """Expected events in the 24 hours from the origin, by background and by triggering.
 
-    Only triggering by known events is counted, not by events that the day itself brings. Cells
-    that are not listed expect only the even share of the globe.
+    There is a row for every cell that has been active, lies next to recent activity or is among
+    ``cells``. Only triggering by known events is counted, not by events that the day itself brings.
     """
     weights = {row.term: row.weight for row in model.collect()}
     reaches = _reach_in_period(history.origin, history.origin + DAY_HOURS)
     triggering = sum(reach * weights[term] for term, reach in reaches.items())
     recent = history.counts.where(F.col("hour") > history.origin - DELAY_BANDS[-1][1])
     triggered = _spread(recent).groupBy(*_CELL).agg(F.sum(triggering).alias("triggered_events"))
+    listed = history.shares.join(triggered, _CELL, "full")
+    if cells is not None:
+        listed = listed.join(cells.select(_CELL), _CELL, "full")
 
     level = history.levels.where(F.col("hour") == history.origin).first().level
     share = F.zeroifnull("share") * weights["background"] + weights["anywhere"] / _GLOBE_CELLS
-    cells = history.shares.join(triggered, _CELL, "full").select(
+    return listed.select(
         *_CELL,
         F.timestamp_millis(F.lit(history.origin * HOUR_MS)).alias("forecast_start"),
         (share * level * DAY_HOURS).alias("background_events"),
         F.zeroifnull("triggered_events").alias("triggered_events"),
+    ).selectExpr("*", "background_events + triggered_events AS expected_events")
+
+
+def backtest(counts: DataFrame) -> DataFrame:
+    """Forecast the last 24 hours from those before alone, beside the ``observed_events``."""
+    history = history_of(counts, held_out_hours=DAY_HOURS)
+    observed = (
+        counts.where(F.col("hour") >= history.origin)
+        .groupBy(*_CELL)
+        .agg(F.sum("events").alias("observed_events"))
     )
-    return cells.selectExpr("*", "background_events + triggered_events AS expected_events")
+    expected = forecast(history, fit(history), observed)
+    return expected.join(observed, _CELL, "left").fillna({"observed_events": 0})
 
 
 def _wrapped(degree: Column) -> Column:

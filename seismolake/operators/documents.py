@@ -1,7 +1,6 @@
 """Validating feed documents and flattening them to one record per feature.
 
-Everything here is a column expression over a body that is parsed once, with no shuffle, so it
-serves batches and streams alike.
+Everything here is a column expression without a shuffle, so it serves batches and streams alike.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from seismolake.functions import json_values as json
 from seismolake.operators.columns import computed_once
-from seismolake.schemas import RECORD_COLUMNS
 
 
 class Field(NamedTuple):
@@ -122,14 +120,9 @@ def envelope_faults(responses: DataFrame) -> DataFrame:
 
 def feature_faults(responses: DataFrame) -> DataFrame:
     """One row per ``poll_id``, feature ``pos`` and faulty ``field``, with the ``problem``."""
-    features = with_feature_faults(explode_features(parse_documents(responses), "poll_id"))
-    return features.select("poll_id", "pos", F.inline("faults"))
-
-
-def explode_features(documents: DataFrame, *keep: str) -> DataFrame:
-    """One row per ``feature``, with its ``pos`` from 0 and its document's shared fields."""
     feature = F.posexplode("features").alias("pos", "feature")
-    return documents.select(*keep, "generated", "bbox", feature)
+    features = with_feature_faults(parse_documents(responses).select("poll_id", feature))
+    return features.select("poll_id", "pos", F.inline("faults"))
 
 
 def with_feature_faults(features: DataFrame) -> DataFrame:
@@ -143,29 +136,45 @@ def count_bad_features() -> Column:
     return F.size(bad).cast("bigint")
 
 
-def to_records(features: DataFrame) -> DataFrame:
-    """Turn sound features into coerced flat records. The feature's own id and type are dropped."""
-    feature = F.col("feature")
-    fields = {
+def record_fields(feature: Column) -> dict[str, Column]:
+    """What a sound feature gives its flat record, coerced. Its own id and type are dropped."""
+    return {
         "properties": json.object_at(feature, "$.properties"),
+        "properties_json": F.try_variant_get(feature, "$.properties", "string"),
         "geometry_type": F.try_variant_get(feature, "$.geometry.type", "string"),
         "geometry_coordinates": feature_coordinates(feature),
     }
-    return features.withColumns(fields).drop("feature")
 
 
 def feature_coordinates(feature: Column) -> Column:
     return F.try_variant_get(feature, "$.geometry.coordinates", "array<double>")
 
 
-def flatten(documents: DataFrame, *keep: str) -> DataFrame:
-    """The flat records of the checked documents that were accepted, with ``pos`` and ``keep``."""
-    return to_records(explode_features(documents.where(F.col("outcome") == "ok"), *keep))
+def flatten(documents: DataFrame, *keep: Column | str, keep_all: bool = False) -> DataFrame:
+    """One flat record per feature of the accepted documents, with its ``pos`` from 0.
+
+    With ``keep_all``, a document that gives no record has one row whose ``pos`` is null.
+    """
+    # Copying the properties' text from the body is several times faster than printing a VARIANT.
+    texts = F.from_json("body", "features ARRAY<STRUCT<properties: STRING>>")["features"]
+    pairs = F.when(F.col("outcome") == "ok", F.arrays_zip("features", texts.alias("texts")))
+    explode = F.posexplode_outer if keep_all else F.posexplode
+    features = documents.select(*keep, "generated", "bbox", explode(pairs).alias("pos", "pair"))
+    fields = record_fields(F.col("pair.features"))
+    fields["properties_json"] = F.col("pair.texts.properties")
+    return features.withColumns(fields).drop("pair")
 
 
 def record_line() -> Column:
     """A flat record as one ``line`` of JSON with exactly its five fields, nulls included."""
-    return json.to_json(F.struct(*RECORD_COLUMNS)).alias("line")
+    geometry = json.to_json(F.struct("geometry_type", "geometry_coordinates", "bbox"))
+    return F.concat(
+        F.lit('{"generated":'),
+        F.col("generated").cast("string"),
+        F.lit(',"properties":'),
+        F.coalesce("properties_json", F.lit("null")),
+        F.overlay(geometry, F.lit(","), 1),
+    ).alias("line")
 
 
 def line_bytes() -> Column:

@@ -4,248 +4,229 @@ Each *target* reaches a ball around itself for a period. Each *probe* wants to k
 reach it and which of them is best. Both meet on a grid: a probe lies in one cell, and a target is
 filed under every cell that it reaches.
 
-In an ordinary cell a probe is compared with the cell's few targets. In a crowded cell the targets
-are sorted along a space-filling curve and packed into a balanced tree of bounding boxes, held as
-one table per level. A probe descends by joins: a box that cannot reach it is dropped, a box that
-reaches it entirely answers for all its targets in one row, and only boxes on the edge are opened.
+In an ordinary cell a probe is joined with the cell's few targets. A crowded cell is sorted along a
+space-filling curve and cut into tiles of bounded size, and the tiles of targets are packed into a
+tree of bounding boxes. Each tile of probes descends that tree. A box that cannot reach it is
+dropped, and a box that reaches all of it answers for all its targets at once. Only the tiles on the
+edge are compared point by point, spread over all tasks, and give one row per probe.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seismolake.functions.geo import AXES, chord_km
 from seismolake.functions.times import floor_div
+from seismolake.operators.events import EVENT_KEY
 from seismolake.operators.ordered import row_number, with_running
+from seismolake.operators.pair_rules import SPARK_OPS, Box, PairRules
 from seismolake.session import materialize
 
-_CELL = ["_cell_x", "_cell_y", "_cell_z", "_cell_t"]
-_FAN_OUT = 16
-# A target is filed this much wider than it reaches, so that rounding cannot hide it from a probe.
+_CELL = ["cell_x", "cell_y", "cell_z", "cell_t"]
+_TREE = [*_CELL, "per"]
+# A target is filed this much wider than it reaches, so that floating-point error cannot hide it.
 _MARGIN_KM = 1e-6
 
 
-class Condition(NamedTuple):
-    """A further demand on a target's ``column``, stated for all targets between two values.
+@dataclass(frozen=True)
+class Grid:
+    """How the work is laid out, which affects its speed but never its result.
 
-    ``some`` must hold if any of them may qualify, and ``every`` only if all do. For a single
-    target, where both values are equal, ``every`` is the demand itself. A numeric column gives the
-    ``spread`` of its values; other columns are kept together by sorting on them first.
+    Cells of about six times the radius and twice the period work well. One with more targets than
+    ``crowd`` is cut into tiles of ``tile`` events, with ``fan_out`` boxes to a node of the tree.
     """
 
-    column: str
-    some: Callable[[Column, Column], Column]
-    every: Callable[[Column, Column], Column]
-    spread: float | None = None
-
-
-def greater(column: str, spread: float) -> Condition:
-    """The target's value is strictly above the probe's."""
-    own = F.col(column)
-    return Condition(column, lambda low, high: high > own, lambda low, high: low > own, spread)
-
-
-def smaller(column: str, spread: float) -> Condition:
-    """The target's value is strictly below the probe's."""
-    own = F.col(column)
-    return Condition(column, lambda low, high: low < own, lambda low, high: high < own, spread)
-
-
-def different(column: str) -> Condition:
-    """The target's value differs from the probe's."""
-    own = F.col(column)
-    return Condition(
-        column,
-        lambda low, high: (low != own) | (high != own),
-        lambda low, high: (low > own) | (high < own),
-    )
-
-
-def uniform(column: str, spread: float | None = None) -> Condition:
-    """Excludes no target, but lets one row stand only for targets with the same value."""
-    return Condition(column, lambda low, high: F.lit(True), lambda low, high: low == high, spread)
-
-
-def one_sided(column: str, spread: float) -> Condition:
-    """Excludes no target, but lets no row stand for targets on both sides of the probe's value."""
-    own = F.col(column)
-    return Condition(
-        column,
-        lambda low, high: F.lit(True),
-        lambda low, high: (low >= own) | (high <= own),
-        spread,
-    )
+    cell_km: float
+    cell_ms: int
+    crowd: int = 1024
+    tile: int = 4096
+    fan_out: int = 256
 
 
 @dataclass(frozen=True)
 class Neighbourhood:
     """Which probes a target reaches, and what to report about the targets that reach a probe.
 
-    ``radius_km``, ``from_ms`` and ``until_ms`` (both included) are expressions on a target, as are
-    the values in ``least``. The cell sizes and ``crowd`` affect speed but never the result; cells
-    of about four times the radius and twice the period work well.
+    The columns are expressions on a target; its period includes both ends. Among targets of equal
+    cost the one with the least ``best`` wins. With ``per``, a probe gets a result for each value of
+    it. ``compared`` names the never-null columns that ``rules`` read besides ``time``.
     """
 
     radius_km: Column
     from_ms: Column
     until_ms: Column
-    cell_km: float
-    cell_ms: int
-    conditions: Sequence[Condition] = ()
-    least: Mapping[str, Column] = field(default_factory=dict)
-    crowd: int = 1024
+    grid: Grid
+    rules: PairRules = PairRules()
+    compared: Sequence[str] = ()
+    best: Column | int = 0
+    per: Column | int = 0
 
-    def match(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Pair each probe with disjoint bundles of the targets that reach it.
+    def summarise(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """Per probe that is reached: ``matches``, the ``best`` with its ``cost``, and ``total``.
 
-        Both sides need ``x``, ``y`` and ``z``, and probes a ``time``. A result row has the probe's
-        columns, the bundle's number of ``matches`` and its minimum of each value in ``least``. Sum
-        and minimise them by probe. Both inputs are read more than once, so pass stored ones.
+        Both sides are events with their key, ``x``, ``y``, ``z`` and ``time``. They are read more
+        than once, so they should be stored.
         """
-        filed = self._file_targets(targets)
-        position = [F.floor(F.col(axis) / self.cell_km) for axis in AXES]
-        placed = probes.withColumns(
-            dict(zip(_CELL, [*position, floor_div(F.col("time"), self.cell_ms)]))
-        )
-        crowded = filed.groupBy(*_CELL).count().where(F.col("count") > self.crowd)
+        placed, filed = self._place(probes), self._file(targets)
+        crowded = filed.groupBy(*_CELL).count().where(F.col("count") > self.grid.crowd)
         largest = crowded.agg(F.max("count")).first()[0]
         if largest is None:
-            found = [self._compare(placed, filed, _CELL)]
+            found = self._join(placed, filed)
         else:
             crowded = materialize(crowded)
-            found = [
-                self._compare(placed, filed.join(crowded, _CELL, "left_anti"), _CELL),
-                *self._descend(
-                    placed.join(crowded, _CELL, "left_semi"),
-                    filed.join(crowded, _CELL, "left_semi"),
-                    largest,
-                ),
-            ]
-        columns = [*probes.columns, "matches", *self.least]
-        return reduce(DataFrame.unionByName, (part.select(columns) for part in found))
-
-    def _bounded(self) -> list[str]:
-        """The values of a target that a box keeps the least and greatest of."""
-        return [*AXES, "reach", "from_ms", "until_ms", *(c.column for c in self.conditions)]
-
-    def _file_targets(self, targets: DataFrame) -> DataFrame:
-        """One row per target and cell it reaches. Its own values go into the struct ``_target``."""
-        reach = {
-            "reach": chord_km(self.radius_km),
-            "from_ms": self.from_ms,
-            "until_ms": self.until_ms,
-        }
-        filed = targets.withColumns(reach).select(
-            F.struct(*self._bounded()).alias("_target"),
-            F.xxhash64(*targets.columns).alias("_tie"),
-            F.lit(1).cast("bigint").alias("matches"),
-            *(value.alias(name) for name, value in self.least.items()),
+            found = self._join(placed, filed.join(crowded, _CELL, "left_anti"))
+            both = placed.unionByName(filed, allowMissingColumns=True)
+            tiles = self._cut_tiles(both.join(crowded, _CELL, "left_semi"))
+            found = found.unionByName(self._search_tiles(tiles, largest, found.schema.toNullable()))
+        return (
+            found.groupBy("key", "per")
+            .agg(
+                F.sum("matches").alias("matches"),
+                F.min(F.struct("cost", "best")).alias("winner"),
+                F.sum("total").alias("total"),
+            )
+            .select("key.*", "per", "matches", "winner.*", "total")
         )
-        margin = F.col("_target.reach") + _MARGIN_KM
+
+    def _point(self) -> Column:
+        return F.struct(
+            *AXES,
+            "time",
+            chord_km(self.radius_km).alias("reach"),
+            self.from_ms.alias("from_ms"),
+            self.until_ms.alias("until_ms"),
+            *self.compared,
+        ).alias("point")
+
+    def _place(self, probes: DataFrame) -> DataFrame:
+        """Each probe in the cell that it lies in."""
+        cell = [F.floor(F.col(axis) / self.grid.cell_km) for axis in AXES]
+        cell.append(floor_div(F.col("time"), self.grid.cell_ms))
+        return probes.select(
+            *(index.alias(name) for index, name in zip(cell, _CELL)),
+            F.lit(True).alias("is_probe"),
+            F.struct(*EVENT_KEY).alias("key"),
+            self._point(),
+        )
+
+    def _file(self, targets: DataFrame) -> DataFrame:
+        """Each target in every cell that it reaches."""
+        filed = targets.select(
+            F.lit(False).alias("is_probe"),
+            F.struct(*EVENT_KEY).alias("key"),
+            self._point(),
+            F.lit(self.best).alias("best"),
+            F.lit(self.per).alias("per"),
+        )
+        point, grid = F.col("point"), self.grid
+        margin = point["reach"] + _MARGIN_KM
         spans = [
-            (F.floor((centre - margin) / self.cell_km), F.floor((centre + margin) / self.cell_km))
-            for centre in (F.col(f"_target.{axis}") for axis in AXES)
+            [F.floor(end / grid.cell_km) for end in (point[axis] - margin, point[axis] + margin)]
+            for axis in AXES
         ]
-        period = (F.col("_target.from_ms"), F.col("_target.until_ms"))
-        spans.append(tuple(floor_div(end, self.cell_ms) for end in period))
+        spans.append([floor_div(point[end], grid.cell_ms) for end in ("from_ms", "until_ms")])
         for name, span in zip(_CELL, spans):
             filed = filed.withColumn(name, F.explode(F.sequence(*span)))
         return filed
 
-    def _compare(self, probes: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
-        offsets = [F.col(axis) - F.col(f"_target.{axis}") for axis in AXES]
-        return probes.join(targets, on).where(self._all_reach("_target", "_target", offsets))
-
-    def _descend(self, probes: DataFrame, targets: DataFrame, largest: int) -> list[DataFrame]:
-        """Search the trees of the crowded cells from their roots down to single targets."""
-        leaves, *levels = self._build_trees(targets, largest)
-        below = [F.col(f"_low.{axis}") - F.col(axis) for axis in AXES]
-        above = [F.col(axis) - F.col(f"_high.{axis}") for axis in AXES]
-        some = self._any_reach([F.greatest(*ends, F.lit(0.0)) for ends in zip(below, above)])
-        every = self._all_reach("_low", "_high", [F.least(*ends) for ends in zip(below, above)])
-
-        # All probes of a cell start at the same root, so the top level is joined under a salt.
-        tasks = probes.sparkSession.sparkContext.defaultParallelism
-        salt = F.pmod(F.xxhash64(*probes.columns), F.lit(tasks))
-        opening = probes.withColumns({"_parent": F.lit(0).cast("bigint"), "_salt": salt})
-        found = []
-        for depth, boxes in enumerate(reversed(levels)):
-            copies = -(-tasks // _FAN_OUT**depth)
-            met = self._salted(opening, boxes, copies, tasks).where(some)
-            found.append(met.where(every))
-            opening = met.where(~every).select(
-                *probes.columns, "_salt", F.col("_box").alias("_parent")
-            )
-        on = [*_CELL, "_parent"]
-        return [*found, self._compare(opening.repartition(tasks, *on), leaves, on)]
-
-    @staticmethod
-    def _salted(probes: DataFrame, boxes: DataFrame, copies: int, tasks: int) -> DataFrame:
-        on = [*_CELL, "_parent", "_copy"]
-        spread = probes.withColumn("_copy", F.pmod("_salt", F.lit(copies))).repartition(tasks, *on)
-        numbers = F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint"))
-        return spread.join(boxes.withColumn("_copy", F.explode(numbers)), on)
-
-    def _build_trees(self, targets: DataFrame, largest: int) -> list[DataFrame]:
-        """The levels from the targets upwards. Every row names its ``_parent`` box in the next."""
-        layers = [F.col(f"_target.{c.column}") for c in self.conditions if c.spread is None]
-        order = F.struct(*layers, self._curve().alias("_curve"), "_target.from_ms", "_tie")
+    def _join(self, placed: DataFrame, filed: DataFrame) -> DataFrame:
+        """The matches in ordinary cells, where a probe meets at most ``crowd`` targets."""
+        pair = (F.col("point"), F.col("target"))
+        cost, total = (
+            (rule(SPARK_OPS, *pair) if rule else F.lit(0)).cast("double")
+            for rule in (self.rules.cost, self.rules.weight)
+        )
+        return (
+            placed.join(filed.select(*_TREE, "best", F.col("point").alias("target")), _CELL)
+            .where(self.rules.match(*pair))
+            .withColumns({"matches": F.lit(1).cast("bigint"), "cost": cost, "total": total})
+            .select("key", "per", "matches", "cost", "best", "total")
+        )
+
+    def _cut_tiles(self, events: DataFrame) -> DataFrame:
+        """One row per tile of probes or of targets, with its ``members`` and their box."""
+        side = [*_TREE, "is_probe"]
         ranked = with_running(
-            targets.withColumn("_order", order), _CELL, ["_order"], _rank=row_number()
+            events.withColumn("curve", self._curve()), side, ["curve", "key"], rank=row_number()
         )
-        leaves = ranked.withColumn("_parent", floor_div(F.col("_rank") - 1, _FAN_OUT))
-        levels = [materialize(leaves.drop("_order", "_rank", "_tie"))]
-        low = high = "_target"
-        while _FAN_OUT ** len(levels) < largest:
-            boxes = levels[-1].groupBy(*_CELL, F.col("_parent").alias("_box")).agg(
-                F.struct(*(F.min(f"{low}.{c}").alias(c) for c in self._bounded())).alias("_low"),
-                F.struct(*(F.max(f"{high}.{c}").alias(c) for c in self._bounded())).alias("_high"),
-                F.sum("matches").alias("matches"),
-                *(F.min(name).alias(name) for name in self.least),
+        member = F.struct("best", "rank", "key", "point")
+        tile = floor_div(F.col("rank") - 1, self.grid.tile).alias("node")
+        return materialize(
+            ranked.groupBy(*side, tile).agg(
+                F.sort_array(F.collect_list(member)).alias("members"),
+                *self._box("point", "point", F.count("*")),
             )
-            levels.append(materialize(boxes.withColumn("_parent", floor_div(F.col("_box"), _FAN_OUT))))
-            low, high = "_low", "_high"
-        return levels
+        )
 
     def _curve(self) -> Column:
-        """A Z-order key: the bits of all numeric dimensions, interleaved from the highest."""
-        spreads = {axis: 2 * self.cell_km for axis in AXES} | {"from_ms": 2 * self.cell_ms}
-        spreads |= {c.column: c.spread for c in self.conditions if c.spread is not None}
-        bits = 62 // len(spreads)
-        terms = [
-            f"shiftleft(shiftright(floor(_target.{name} * {2**bits / spread!r}D), {bit}) & 1, "
-            f"{bit * len(spreads) + place})"
-            for place, (name, spread) in enumerate(spreads.items())
+        """A Z-order key: the bits of the position in space and time, interleaved."""
+        bits = 15
+        sizes = {axis: self.grid.cell_km for axis in AXES} | {"time": self.grid.cell_ms}
+        terms = (
+            f"shiftleft(shiftright(floor(point.{name} * {2 ** (bits - 2) / size!r}D), {bit}) & 1, "
+            f"{bit * len(sizes) + place})"
+            for place, (name, size) in enumerate(sizes.items())
             for bit in range(bits)
-        ]
+        )
         return F.expr(" | ".join(terms))
 
-    def _all_reach(self, low: str, high: str, offsets: list[Column]) -> Column:
-        """Whether all targets between two structs of bounds reach the probe."""
-        return reduce(
-            and_,
-            (
-                c.every(F.col(f"{low}.{c.column}"), F.col(f"{high}.{c.column}"))
-                for c in self.conditions
-            ),
-            _reaches(offsets, f"{low}.reach", f"{high}.from_ms", f"{low}.until_ms"),
-        )
+    def _box(self, low: str, high: str, matches: Column) -> list[Column]:
+        fields = (*AXES, "time", "reach", "from_ms", "until_ms", *self.compared)
+        return [
+            F.struct(*(F.min(f"{low}.{name}").alias(name) for name in fields)).alias("low"),
+            F.struct(*(F.max(f"{high}.{name}").alias(name) for name in fields)).alias("high"),
+            matches.alias("matches"),
+            F.min("best").alias("best"),
+        ]
 
-    def _any_reach(self, offsets: list[Column]) -> Column:
-        """False only if no target in the box reaches the probe."""
-        return reduce(
-            and_,
-            (c.some(F.col(f"_low.{c.column}"), F.col(f"_high.{c.column}")) for c in self.conditions),
-            _reaches(offsets, "_high.reach", "_low.from_ms", "_high.until_ms"),
+    def _search_tiles(self, tiles: DataFrame, largest: int, schema: StructType) -> DataFrame:
+        """What the probes of the crowded cells find, as rows like those of :meth:`_join`."""
+        probe_tile = [*_CELL, "probe_tile"]
+        probes = tiles.where("is_probe").selectExpr(
+            *_CELL, "node AS probe_tile", "members AS probes", "struct(low, high) AS probe_box"
         )
-
-
-def _reaches(offsets: list[Column], reach: str, from_ms: str, until_ms: str) -> Column:
-    squared = reduce(add, (offset * offset for offset in offsets))
-    in_period = F.col("time").between(F.col(from_ms), F.col(until_ms))
-    return in_period & (squared <= F.col(reach) * F.col(reach))
+        targets = tiles.where("NOT is_probe").withColumnRenamed("members", "targets")
+        settled, edges = self._descend(probes.drop("probes"), targets.drop("targets"), largest)
+        wholesale = (
+            settled.groupBy(*probe_tile, "per")
+            .agg(F.sum("matches").alias("matches"), F.min("best").alias("best"))
+            .join(probes, probe_tile)
+            .withColumns({"key": F.explode("probes.key"), "cost": F.lit(0.0), "total": F.lit(0.0)})
+        )
+        # Every pair of tiles costs about the same, so dealing them out balances the tasks.
+        compared = (
+            edges.join(probes, probe_tile)
+            .join(targets, [*_TREE, "node"])
+            .select("probes", "targets", "per")
+            .repartition(2 * tiles.sparkSession.sparkContext.defaultParallelism)
+            .mapInArrow(self.rules.compare_tiles, schema)
+        )
+        return compared.unionByName(wholesale.select(compared.columns))
+
+    def _descend(
+        self, probes: DataFrame, targets: DataFrame, largest: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The boxes that settle a tile of probes, and the tiles of targets left on its edge."""
+        parent = floor_div(F.col("node"), self.grid.fan_out)
+        levels = [targets]
+        while self.grid.tile * self.grid.fan_out ** len(levels) < largest:
+            nodes = levels[0].groupBy(*_TREE, parent.alias("node"))
+            levels.insert(0, materialize(nodes.agg(*self._box("low", "high", F.sum("matches")))))
+
+        own = Box(F.col("probe_box.low"), F.col("probe_box.high"))
+        other = Box(F.col("low"), F.col("high"))
+        is_settled = self.rules.are_settled(own, other)
+        settled, opened, on = [], probes, _CELL
+        for boxes in levels:
+            met = opened.withColumnRenamed("node", "parent").join(
+                boxes.withColumn("parent", parent), on
+            )
+            met = materialize(met.where(self.rules.may_match(SPARK_OPS, own, other)))
+            settled.append(met.where(is_settled).select(*_TREE, "probe_tile", "matches", "best"))
+            opened = met.where(~is_settled).select(*probes.columns, "per", "node")
+            on = [*_TREE, "parent"]
+        return reduce(DataFrame.unionByName, settled), opened.drop("probe_box")

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismolake import schemas
+from seismolake.analytics.feed_audit import find_gaps
 from seismolake.functions.times import DAY_MS, HOUR_MS, HOUR_US, floor_div, iso_seconds
 from seismolake.operators.columns import computed_once
-from seismolake.operators.documents import ACCEPTED, check_documents
 from seismolake.operators.events import current_events
-from seismolake.operators.ordered import max_before, with_running
 from seismolake.session import materialize
 from seismolake.sources.feed_service import FeedService
 from seismolake.sources.tables import read_or_empty
@@ -99,33 +98,9 @@ def archive_polls(
     return total
 
 
-def find_gaps(feeds: DataFrame, responses: DataFrame) -> DataFrame:
-    """The stretches of each feed's range that no accepted response covers."""
-    ranges = feeds.select("feed_id", "range_start", "range_end").where("range_end > range_start")
-    covered = (
-        check_documents(responses)
-        .where(F.col("outcome").isin(*ACCEPTED))
-        .join(ranges, "feed_id")
-        .select(
-            "feed_id",
-            F.greatest("window_start", "range_start").alias("start"),
-            F.least("window_end", "range_end").alias("end"),
-        )
-        .where(F.col("start") < F.col("end"))
-    )
-    # With an empty window at each end of the range, the outer gaps lie between windows too.
-    ends = ranges.select("feed_id", F.explode(F.array("range_start", "range_end")).alias("start"))
-    windows = covered.unionByName(ends.withColumn("end", F.col("start"))).distinct()
-    return (
-        with_running(windows, ["feed_id"], ["start", "end"], gap_start=max_before(F.col("end")))
-        .where(F.col("start") > F.col("gap_start"))
-        .select("feed_id", "gap_start", F.col("start").alias("gap_end"))
-    )
-
-
-def plan_gap_requests(feeds: DataFrame, responses: DataFrame) -> DataFrame:
+def plan_gap_requests(feeds: DataFrame, polls: DataFrame) -> DataFrame:
     """The requests that would close every gap, none longer than its feed's usual window."""
-    gaps = find_gaps(feeds, responses).toDF("feed_id", "range_start", "range_end")
+    gaps = find_gaps(feeds, polls).toDF("feed_id", "range_start", "range_end")
     return plan_requests(gaps.join(feeds.select("feed_id", "api_url", "window_hours"), "feed_id"))
 
 

@@ -13,6 +13,7 @@ from seismolake.sources.endpoint import Endpoint
 from seismolake.sources.feed_service import FeedService, mark_http_failures
 from seismolake.sources.journal import Journal
 from seismolake.sources.lake import append_by_arrival
+from seismolake.sources.tables import read_spread
 
 FAULTS = "faults ARRAY<STRUCT<field: STRING, problem: STRING>>"
 _POLLS = """
@@ -48,7 +49,7 @@ class IngestLog:
 
 def ingest_to_lake(spark: SparkSession, source: str, lake: str, log_path: str) -> IngestCounts:
     """Land the responses stored as Parquet at ``source`` in the lake's hourly folders."""
-    responses = spark.read.schema(schemas.FEED_RESPONSES).parquet(source)
+    responses = read_spread(spark, source, schemas.FEED_RESPONSES)
     return land_responses(responses, lake, IngestLog(spark, log_path))
 
 
@@ -65,15 +66,12 @@ def land_responses(
     as ``entry``, and a ``delivery_id``, which make repeating the call harmless.
     """
     accepted = F.col("outcome").isin(*documents.ACCEPTED)
-    feature = F.posexplode_outer(F.when(accepted, F.col("features"))).alias("pos", "feature")
-    # One row per record, or a single row for a response without any. Bodies are parsed once for
-    # all three outputs, and kept only if rejected.
+    verdict = [*responses.drop("body").columns, "outcome", "faults", "submitted"]
+    rejected_body = F.when(~accepted, F.col("body")).alias("body")
     checked = documents.check_documents(responses)
-    features = checked.withColumn("body", F.when(~accepted, F.col("body"))).select("*", feature)
-    rows = documents.to_records(features).select(
-        *responses.columns, "outcome", "faults", "submitted", "pos", documents.record_line()
-    )
-    with staged(rows) as stored:
+    records = documents.flatten(checked, *verdict, rejected_body, keep_all=True)
+    # One pass over the bodies serves the lake, the quarantine and the counts.
+    with staged(records.select(*verdict, "body", "pos", documents.record_line())) as stored:
         polls = stored.where(F.zeroifnull("pos") == 0)
         log.quarantine.commit(polls.where(~accepted).withColumn("reason", F.col("outcome")), entry)
         append_by_arrival(stored.where(F.isnotnull("pos")), lake, delivery_id)

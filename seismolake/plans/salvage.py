@@ -43,16 +43,20 @@ class Salvage:
             .where((F.col("outcome") == "bad_feature") & F.isnotnull("generated"))
             .transform(computed_once, bad_features=documents.count_bad_features())
         )
-        features = documents.with_feature_faults(
-            documents.explode_features(rejected, "poll_id", "arrival_ts", "bad_features")
+        records = (
+            rejected.select(
+                *("poll_id", "arrival_ts", "bad_features", "generated", "bbox"),
+                F.posexplode("features").alias("pos", "feature"),
+            )
+            .transform(documents.with_feature_faults)
+            .withColumns(documents.record_fields(F.col("feature")))
         )
         sound = F.size("faults") == 0
-        records = documents.to_records(features.withColumn("text", F.to_json("feature")))
         fields = {
             "delivery_id": F.lit(f"salvage-{uuid.uuid4().hex}"),
             "folder": hour_folder(F.col("arrival_ts")),
             "line": F.when(sound, documents.record_line()),
-            "feature": F.when(~sound, F.col("text")),
+            "feature": F.when(~sound, F.to_json("feature")),
         }
         self._journal.commit(records.withColumns(fields))
         self._land_last_entry()

@@ -15,14 +15,21 @@ class FlowCounts(NamedTuple):
     load: LoadCounts
 
 
+def run_curation(
+    spark: SparkSession, database: str, table: str, target: Target, log: RunLog
+) -> LoadCounts:
+    """The full refresh as a logged job: a failure is recorded, alerted on and raised."""
+    with log.stage("job", f"{table}-curate"):
+        return full_refresh(spark, database, table, target)
+
+
 def crawl_and_curate(
     spark: SparkSession, lake: str, database: str, table: str, target: Target, log: RunLog
 ) -> LoadCounts:
     """The daily workflow: refresh the lake's catalog table, then replace the target from it."""
     with log.stage("crawler", f"{table}-crawl"):
         crawl(spark, lake, database, table)
-    with log.stage("job", f"{table}-curate"):
-        return full_refresh(spark, database, table, target)
+    return run_curation(spark, database, table, target, log)
 
 
 def feed_to_warehouse(

@@ -167,5 +167,10 @@ WHERE e.mag < m.mag AND {sql.distance_km("e", "m")} <= 50 GROUP BY ALL HAVING co
 def aftershock_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a self-exciting model, and forecast the next day's events per map cell."""
     work = Workspace(spark, data_dir)
-    history = forecast.hourly_history(work.input("lake_records"))
+    history = forecast.history_of(forecast.hourly_counts(work.input("lake_records")))
     return forecast.forecast(history, work.store(forecast.fit(history), "model"))
+
+
+def aftershock_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the last day from the days before it, beside what then happened in each cell."""
+    return forecast.backtest(forecast.hourly_counts(read_table(spark, data_dir, "lake_records")))

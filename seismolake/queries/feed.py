@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.analytics.feed_audit import audit_documents
+from seismolake.analytics import feed_audit
 from seismolake.operators import documents
 from seismolake.operators.packing import pack_batches
 from seismolake.plans import backfill, ingest
@@ -49,8 +49,8 @@ FEED_REQUESTS_SQL = _requests_sql("feeds")
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of each feed that no accepted poll covered."""
-    responses = read_table(spark, data_dir, "feed_responses")
-    return backfill.find_gaps(read_table(spark, data_dir, "feeds"), responses)
+    polls = documents.check_documents(read_table(spark, data_dir, "feed_responses"))
+    return feed_audit.find_gaps(read_table(spark, data_dir, "feeds"), polls)
 
 
 POLL_GAPS_SQL = f"""
@@ -77,8 +77,8 @@ SELECT feed_id, {sql.utc("moment")} AS gap_start, {sql.utc("resumed")} AS gap_en
 
 def gap_refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that would fetch every period that no accepted poll covered."""
-    responses = read_table(spark, data_dir, "feed_responses")
-    return backfill.plan_gap_requests(read_table(spark, data_dir, "feeds"), responses)
+    polls = documents.check_documents(read_table(spark, data_dir, "feed_responses"))
+    return backfill.plan_gap_requests(read_table(spark, data_dir, "feeds"), polls)
 
 
 GAP_REFETCH_REQUESTS_SQL = _requests_sql(f"""(
@@ -167,6 +167,30 @@ SELECT poll_id, feed_id, outcome, if(outcome = 'ok', len(features), 0) AS submit
 """
 
 
+def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: how its polls fare, and the share of its range that they cover."""
+    polls = documents.check_documents(read_table(spark, data_dir, "feed_responses"))
+    return feed_audit.feed_reliability(read_table(spark, data_dir, "feeds"), polls)
+
+
+FEED_RELIABILITY_SQL = f"""
+WITH {sql.FEED_RECORDS},
+missed AS (
+    SELECT feed_id, count(*) AS n, sum(epoch_us(gap_end) - epoch_us(gap_start)) AS us
+    FROM ({POLL_GAPS_SQL}) GROUP BY ALL
+)
+SELECT feed_id, count(poll_id) AS polls, count(*) FILTER (outcome = 'http_error') AS http_errors,
+       count(*) FILTER (outcome NOT IN ('http_error', 'ok', 'empty')) AS bad_documents,
+       coalesce(sum(len(features)) FILTER (outcome = 'ok'), 0)::BIGINT AS records,
+       coalesce(min(n), 0) AS gaps,
+       CASE WHEN range_end > range_start
+            THEN 1 - coalesce(min(us), 0) / (epoch_us(range_end) - epoch_us(range_start))
+       END AS coverage
+FROM feeds LEFT JOIN polls USING (feed_id) LEFT JOIN missed USING (feed_id)
+GROUP BY feed_id, range_start, range_end
+"""
+
+
 def validate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault in the envelopes of feed documents."""
     return documents.envelope_faults(read_table(spark, data_dir, "feed_responses"))
@@ -191,7 +215,7 @@ SELECT poll_id, pos, unnest(faults, recursive := true) FROM features
 
 def document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's coerced metadata, and whether its count and bounding box are true."""
-    return audit_documents(read_table(spark, data_dir, "feed_responses"))
+    return feed_audit.audit_documents(read_table(spark, data_dir, "feed_responses"))
 
 
 DOCUMENT_AUDIT_SQL = f"""
@@ -234,7 +258,7 @@ def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     source = work.input_path("feed_responses")
     logger.info("%s", ingest.ingest_to_lake(spark, source, work.lake, work.path("log")))
-    properties = F.try_variant_get("properties", "$", "string").alias("properties")
+    properties = F.from_json("line", "properties STRING")["properties"].alias("properties")
     return decode_lines(read_lines(spark, work.lake)).select(
         "folder", *record_summary(), properties
     )

@@ -29,6 +29,23 @@ SELECT one AS event_id, min(other) AS group_id, count(*) AS group_size FROM reac
 """
 
 
+def quake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per physical quake, with the preferred solution among its networks' events."""
+    return identity.quake_catalog(read_table(spark, data_dir, "lake_records"))
+
+
+QUAKE_CATALOG_SQL = f"""
+WITH {sql.CURRENT_EVENTS},
+solutions AS (SELECT * REPLACE (if({sql.HAS_MAG}, mag, NULL) AS mag) FROM current_events)
+SELECT group_id AS quake_id, net, code, "time" AS event_time, mag, place, lon, lat, depth,
+       count(*) OVER quake AS solutions, max(mag) OVER quake - min(mag) OVER quake AS mag_spread
+FROM solutions JOIN ({EVENT_IDENTITY_GROUPS_SQL}) ON event_id = net || code
+WINDOW quake AS (PARTITION BY group_id)
+QUALIFY row_number() OVER (PARTITION BY group_id
+    ORDER BY status IS DISTINCT FROM 'reviewed', coalesce(nst, 0) DESC, net, code) = 1
+"""
+
+
 def cross_network_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that another network probably reported too, by closeness in time and space."""
     return identity.cross_network_matches(read_table(spark, data_dir, "lake_records"))

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.functions.json_values import is_array, is_object
+from seismolake.functions.json_values import is_object
 from seismolake.queries import shared_sql as sql
 from seismolake.queries.workspace import Workspace, decode_lines
 from seismolake.sources.lake import read_lines
@@ -26,7 +26,7 @@ def ingest_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("records"),
             F.count_if(is_object(F.col("properties"))).alias("with_properties"),
-            F.count_if(is_array(F.col("bbox"))).alias("with_bbox"),
+            F.count("bbox").alias("with_bbox"),
         )
     )
 

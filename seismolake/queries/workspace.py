@@ -6,9 +6,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.functions.json_values import number_at, parse_json, text_at
+from seismolake.functions.json_values import number_at, text_at
 from seismolake.functions.sql_text import sql_name, sql_string
 from seismolake.operators.columns import computed_once
+from seismolake.schemas import FLAT_RECORD
 from seismolake.session import scratch_folder, write_and_read
 from seismolake.sources.catalog import create_database
 from seismolake.sources.filesystem import qualified
@@ -19,10 +20,6 @@ from seismolake.sources.warehouse import Warehouse, from_json_text
 LAKE_TABLE = "reports"
 WAREHOUSE_TABLE = "curated_reports"
 
-_STORED_RECORD = """struct<
-    generated: bigint, properties: variant, geometry_type: string,
-    geometry_coordinates: variant, bbox: variant>"""
-
 
 class Workspace:
     """A new folder under ``spark.checkpoint.dir`` and, once asked for, a new catalog database."""
@@ -67,13 +64,20 @@ class Workspace:
     def warehouse(self, by_date: bool = False) -> Warehouse:
         return Warehouse(self.spark, self.database, WAREHOUSE_TABLE, by_date)
 
+    def in_process_database(self) -> dict[str, str]:
+        """JDBC options of a new embedded Derby database, which only a local session can reach."""
+        # Derby would otherwise leave a log file in the working directory.
+        quiet = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        self.spark.sparkContext.setSystemProperty(*quiet)
+        return {"url": f"jdbc:derby:{self.path('derby').removeprefix('file:')};create=true"}
+
     def old_warehouse_rows(self) -> DataFrame:
         return from_json_text(self.input("warehouse_rows"))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add the five fields of the flat record in each ``line``, the nested ones as VARIANT."""
-    decoded = computed_once(lines, record=parse_json("line", _STORED_RECORD))
+    """Add the five fields of the flat record in each ``line`` that ingest has written."""
+    decoded = computed_once(lines, record=F.from_json("line", FLAT_RECORD, {"mode": "FAILFAST"}))
     return decoded.select(*lines.columns, "record.*")
 
 

@@ -11,6 +11,11 @@ RECORD_COLUMNS = ("generated", "properties", "geometry_type", "geometry_coordina
 NESTED_COLUMNS = ("properties", "geometry_coordinates", "bbox")
 WAREHOUSE_COLUMNS = (*RECORD_COLUMNS, "ingest_date")
 
+FLAT_RECORD = """
+    generated BIGINT, properties VARIANT, geometry_type STRING,
+    geometry_coordinates ARRAY<DOUBLE>, bbox ARRAY<DOUBLE>
+"""
+
 WAREHOUSE = """
     generated BIGINT, properties VARIANT, geometry_type STRING,
     geometry_coordinates VARIANT, bbox VARIANT, ingest_date INT

@@ -17,9 +17,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The jobs also run in any session that the caller has built."""
-    builder = SparkSession.builder.appName("seismolake").config(
-        map={"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("seismolake").config(map=dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -37,6 +37,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything below a path, which may be a glob pattern."""
+    to_path, store = _connect(spark, path)
+    found = store.globStatus(to_path(path)) or []
+    return sum(store.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     to_path, store = _connect(spark, path)
     store.mkdirs(to_path(path))

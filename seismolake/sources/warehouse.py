@@ -16,6 +16,7 @@ from seismolake import schemas
 from seismolake.functions.json_values import parse_json
 from seismolake.functions.sql_text import sql_name, sql_string
 from seismolake.operators.curation import with_record_columns
+from seismolake.session import session_settings
 from seismolake.sources.catalog import create_database
 from seismolake.sources.filesystem import find, make_folder
 
@@ -51,12 +52,17 @@ def from_json_text(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse table, which is loaded either as a whole or ``by_date``."""
+    """A warehouse table, which is loaded either as a whole or ``by_date``.
+
+    With ``shred``, each property gets a Parquet column of its own. A load then takes about twice
+    as long, and a query on a few properties about half as long.
+    """
 
     spark: SparkSession
     database: str
     table: str
     by_date: bool = False
+    shred: bool = False
 
     @property
     def name(self) -> str:
@@ -85,9 +91,7 @@ class Warehouse:
         """Make ``rows`` the table's whole content, in one step."""
         if self.by_date:
             raise ValueError(f"{self.name} is loaded date by date")
-        self.create()
-        folder = self._new_folder()
-        conform(rows).write.parquet(folder)
+        folder = self._write(rows)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(folder)}")
         self.spark.catalog.refreshTable(self.name)
 
@@ -95,11 +99,7 @@ class Warehouse:
         """Replace the dates that occur in ``rows``, each in one step, and return them."""
         if not self.by_date:
             raise ValueError(f"{self.name} is loaded as a whole")
-        self.create()
-        folder = self._new_folder()
-        by_date = conform(rows.hint("rebalance", "ingest_date"))
-        by_date.write.partitionBy("ingest_date").parquet(folder)
-
+        folder = self._write(rows.hint("rebalance", "ingest_date"), "ingest_date")
         stored = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         known = {_date(row.partition) for row in stored}
         written = {_date(path): path for path in find(self.spark, folder, "ingest_date=*")}
@@ -116,6 +116,14 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name)
         return list(written)
 
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        self.create()
+        folder = self._new_folder()
+        shredding = {"spark.sql.variant.writeShredding.enabled": str(self.shred).lower()}
+        with session_settings(rows.sparkSession, shredding):
+            conform(rows).write.partitionBy(*partition_by).parquet(folder)
+        return folder
+
     def _new_folder(self) -> str:
         root = self.spark.catalog.getDatabase(sql_name(self.database)).locationUri
         return f"{root}/{self.table}/load-{uuid.uuid4().hex}"

@@ -10,12 +10,12 @@ from seismolake.functions.times import HOUR_MS, floor_div, to_instant
 from seismolake.operators.events import EVENT_KEY, event_reports
 from seismolake.operators.spells import merge_spells
 from seismolake.session import materialize
-from seismolake.streaming.job import AggregateJob, InboxJob
+from seismolake.streaming.job import InboxJob, StatefulJob, mark_new_groups
 
 _CELL = ["cell_x", "cell_y"]
 
 
-class CurrentEvents(AggregateJob):
+class CurrentEvents(StatefulJob):
     """Keep the newest report of every event. A stale revision never overwrites a newer one."""
 
     input_schema = schemas.LAKE_RECORDS
@@ -38,7 +38,7 @@ class CurrentEvents(AggregateJob):
         )
 
 
-class StrongEventAlerts(AggregateJob):
+class StrongEventAlerts(StatefulJob):
     """One alert per event that reaches ``min_mag``, retracted if a revision takes it below."""
 
     input_schema = schemas.LAKE_RECORDS
@@ -75,26 +75,30 @@ class StrongEventAlerts(AggregateJob):
         )
 
 
-class SlidingActivity(AggregateJob):
-    """Each network's exact number of distinct events per hour, for every quarter hour."""
+class SlidingActivity(StatefulJob):
+    """Each network's exact number of distinct events per hour, for every quarter hour.
+
+    The state is one small row per window and event, never a window's whole set of codes. A batch
+    stores what it adds to each window.
+    """
 
     input_schema = schemas.LAKE_RECORDS
     output_schema = "window_start TIMESTAMP, net STRING, events BIGINT, max_mag DOUBLE"
-    key = ("window_start", "net")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         window = F.window(to_instant(F.col("time")), "1 hour", "15 minutes")
         reports = event_reports(rows).select(
             window["start"].alias("window_start"), *EVENT_KEY, known_magnitude().alias("mag")
         )
-        # An event counts when a window first sees it, while every report can raise the maximum.
-        # So the state is one small row per window and event, never a window's whole set of codes.
-        first_seen = reports.select(*self.key, "code").dropDuplicates()
-        return (
-            first_seen.unionByName(reports.drop("code"), allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(F.count("code").alias("events"), F.max("mag").alias("max_mag"))
-        )
+        return mark_new_groups(reports, ["window_start", *EVENT_KEY], F.max("mag").alias("mag"))
+
+    def to_rows(self, changed: DataFrame) -> DataFrame:
+        windows = changed.groupBy("window_start", "net")
+        return windows.agg(F.count_if("is_new").alias("events"), F.max("mag").alias("max_mag"))
+
+    def result(self) -> DataFrame:
+        windows = self.output.read().groupBy("window_start", "net")
+        return windows.agg(F.sum("events").alias("events"), F.max("max_mag").alias("max_mag"))
 
 
 class SwarmSpells(InboxJob):

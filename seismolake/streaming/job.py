@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismolake.session import session_settings
@@ -93,20 +94,36 @@ class InboxJob(StreamJob):
         return self.start_from(reader.parquet(inbox), pace)
 
 
-class AggregateJob(InboxJob):
-    """A streaming aggregate whose changed groups are upserted into a table after every batch."""
+class StatefulJob(InboxJob):
+    """A streaming aggregate, whose changed groups are added to a table after every batch."""
 
     output_schema: ClassVar[str]
-    key: ClassVar[Sequence[str]]
+    key: ClassVar[Sequence[str]] = ()
 
     @property
-    def groups(self) -> Journal:
-        return self.table("groups", self.output_schema, self.key)
+    def output(self) -> Journal:
+        return self.table("output", self.output_schema, self.key)
+
+    def to_rows(self, changed: DataFrame) -> DataFrame:
+        """The table rows for the groups that a batch has changed."""
+        return changed
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.groups.commit(batch, batch_id):
+        if not self.output.commit(self.to_rows(batch), batch_id):
             # The table has this batch already, but the state advances only if the batch is run.
             batch.write.save(format="noop", mode="append")
 
     def result(self) -> DataFrame:
-        return self.groups.read()
+        return self.output.read()
+
+
+def mark_new_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream, and flag a group ``is_new`` in the batch that first brings it.
+
+    This counts each group once, as ``dropDuplicates`` would. Unlike it, copies are merged before
+    the shuffle, so a row that is repeated very often does not swamp one task.
+    """
+    # Within a stream, the current timestamp is the batch's own and survives a restart.
+    stamped = rows.withColumn("_batch_ts", F.current_timestamp())
+    is_new = (F.min("_batch_ts") == F.max("_batch_ts")).alias("is_new")
+    return stamped.groupBy(*keys).agg(is_new, *aggregates)

@@ -11,37 +11,40 @@ from seismolake.operators.columns import join_null_safe
 from seismolake.operators.ordered import min_after, with_running
 from seismolake.operators.spells import merge_spells
 from seismolake.session import materialize
-from seismolake.streaming.job import AggregateJob, InboxJob
+from seismolake.streaming.job import InboxJob, StatefulJob, mark_new_groups
 
 _FUNCTION = ["name", "environment"]
 _MICROSECOND = timedelta(microseconds=1)
 
 
-class ErrorAlarms(AggregateJob):
-    """Alarm on every UTC minute in which an ingest function reports errors."""
+class ErrorAlarms(StatefulJob):
+    """Alarm on every UTC minute in which an ingest function reports errors.
+
+    The state remembers the events seen, and a batch stores what its new ones add to each minute.
+    """
 
     input_schema = schemas.RUN_EVENTS
     output_schema = """
         name STRING, environment STRING, window_start TIMESTAMP, errors BIGINT, invocations BIGINT
     """
-    key = (*_FUNCTION, "window_start")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        minutes = (
-            rows.where(F.col("component") == "ingest")
-            .dropDuplicates(["event_id"])
-            .groupBy(*_FUNCTION, period_start(F.col("ts"), MINUTE_MS).alias("window_start"))
-            .agg(
-                F.sum("errors").alias("errors"),
-                F.count("*").alias("invocations"),
-                F.max("errors").alias("worst"),
-            )
+        events = rows.where(F.col("component") == "ingest").withColumn(
+            "window_start", period_start(F.col("ts"), MINUTE_MS)
         )
-        # Minutes that never saw an error stay in the state and are not written.
-        return minutes.where(F.col("worst") > 0)
+        return mark_new_groups(events, ["event_id", *_FUNCTION, "window_start", "errors"])
+
+    def to_rows(self, changed: DataFrame) -> DataFrame:
+        return _sum_minutes(changed.where("is_new").withColumn("invocations", F.lit(1)))
 
     def result(self) -> DataFrame:
-        return self.groups.read().where(F.col("errors") > 0)
+        return _sum_minutes(self.output.read()).where(F.col("errors") > 0)
+
+
+def _sum_minutes(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_FUNCTION, "window_start").agg(
+        F.sum("errors").alias("errors"), F.sum("invocations").alias("invocations")
+    )
 
 
 class ErrorEpisodes(ErrorAlarms):
@@ -57,13 +60,15 @@ class ErrorEpisodes(ErrorAlarms):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
-        changed = self.groups.last_added().select(*_FUNCTION).distinct()
+        has_errors = F.col("errors") != 0
+        changed = self.output.last_added().where(has_errors).select(*_FUNCTION).distinct()
 
         def affected(rows: DataFrame) -> DataFrame:
             return join_null_safe(rows, changed, _FUNCTION, "left_semi")
 
-        alarms = self.groups.read(narrow=affected).where(F.col("errors") > 0)
-        self.episodes.revise(self.episodes.read(batch_id, affected), _episodes(alarms), batch_id)
+        minutes = _sum_minutes(affected(self.output.read().where(has_errors)))
+        episodes = _episodes(minutes.where(F.col("errors") > 0))
+        self.episodes.revise(self.episodes.read(batch_id, affected), episodes, batch_id)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
