@@ -108,7 +108,10 @@ def run_poll(
 ):
     """Poll every feed each hour and land the answers in the lake."""
     job = FeedPolling(spark, home, lake, _read_feeds(spark, feeds), _service(transport))
-    job.start(_pace(once)).awaitTermination()
+    if once:
+        job.catch_up()
+    else:
+        job.start().awaitTermination()
 
 
 def run_ingest(spark: SparkSession, archive: str, lake: str, log: str, environment: str = "dev"):
@@ -183,7 +186,8 @@ def run_stream(
     if needs and given[needs] is None:
         raise SystemExit(f"The stream {stream} needs --{needs}")
     extra = {needs: given[needs]} if needs else {}
-    job(spark, home, **extra).start(inbox, _pace(once)).awaitTermination()
+    pace = Pace(interval=None) if once else Pace()
+    job(spark, home, **extra).start(inbox, pace).awaitTermination()
 
 
 def run_query(spark: SparkSession, query: str, data_dir: str, destination: str | None = None):
@@ -243,10 +247,6 @@ def _service(transport: str) -> FeedService:
     return FeedService(pkgutil.resolve_name(transport))
 
 
-def _pace(once: bool) -> Pace:
-    return Pace(interval=None) if once else Pace()
-
-
 def _two_part_name(name: str) -> tuple[str, str]:
     database, _, table = name.partition(".")
     if not (database and table):

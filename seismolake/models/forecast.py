@@ -2,8 +2,9 @@
 
 The expected count of a cell in an hour is a weighted sum of *terms*:
 
-- the cell's share of long-term activity, and an even share of the globe, each scaled by how many
-  cells were active per hour lately, which follows changes in the feed's coverage;
+- the share of long-term activity of the cell and of those around it, and an even share of the
+  globe, each scaled by how many cells were active per hour lately, which follows changes in the
+  feed's coverage;
 - earlier events in the cell and in the eight around it, by band of delay. An event counts by its
   productivity, which grows exponentially with magnitude as in the ETAS model (Ogata, 1988).
 
@@ -40,7 +41,8 @@ _TRIGGER_TERMS = {
     for source in ("own", "adjacent")
     for start, stop in DELAY_BANDS
 }
-TERMS = ("background", "anywhere", *_TRIGGER_TERMS)
+_BACKGROUND_TERMS = ("usual_here", "usual_nearby", "anywhere")
+TERMS = (*_BACKGROUND_TERMS, *_TRIGGER_TERMS)
 
 
 class History(NamedTuple):
@@ -110,10 +112,13 @@ def fit(history: History, max_steps: int = 30, tolerance: float = 2e-3) -> DataF
 def forecast(history: History, model: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Expected events in the 24 hours from the origin, by background and by triggering.
 
-    There is a row for every cell that has been active, lies next to recent activity or is among
-    ``cells``. Only triggering by known events is counted, not by events that the day itself brings.
+    There is a row for every cell that has been active, lies next to one, or is among ``cells``.
+    ``secondary_events`` is what those events would go on to trigger within the day. It is a mean
+    that a few large shocks dominate, so it is kept out of ``expected_events``.
     """
-    weights = {row.term: row.weight for row in model.collect()}
+    terms = model.collect()
+    weights = {row.term: row.weight for row in terms}
+    cascade = _cascade_factor({row.term: row.events for row in terms})
     reaches = _reach_in_period(history.origin, history.origin + DAY_HOURS)
     triggering = sum(reach * weights[term] for term, reach in reaches.items())
     recent = history.counts.where(F.col("hour") > history.origin - DELAY_BANDS[-1][1])
@@ -123,13 +128,17 @@ def forecast(history: History, model: DataFrame, cells: DataFrame | None = None)
         listed = listed.join(cells.select(_CELL), _CELL, "full")
 
     level = history.levels.where(F.col("hour") == history.origin).first().level
-    share = F.zeroifnull("share") * weights["background"] + weights["anywhere"] / _GLOBE_CELLS
-    return listed.select(
+    shares = (F.col("share"), F.col("nearby_share"), 1 / _GLOBE_CELLS)
+    background = sum(s * weights[t] for s, t in zip(shares, _BACKGROUND_TERMS)) * level * DAY_HOURS
+    expected = background + F.col("triggered_events")
+    return listed.fillna(0.0).select(
         *_CELL,
         F.timestamp_millis(F.lit(history.origin * HOUR_MS)).alias("forecast_start"),
-        (share * level * DAY_HOURS).alias("background_events"),
-        F.zeroifnull("triggered_events").alias("triggered_events"),
-    ).selectExpr("*", "background_events + triggered_events AS expected_events")
+        background.alias("background_events"),
+        "triggered_events",
+        expected.alias("expected_events"),
+        (expected * (cascade - 1)).alias("secondary_events"),
+    )
 
 
 def backtest(counts: DataFrame) -> DataFrame:
@@ -144,34 +153,53 @@ def backtest(counts: DataFrame) -> DataFrame:
     return expected.join(observed, _CELL, "left").fillna({"observed_events": 0})
 
 
+def _cascade_factor(explained: dict[str, float]) -> float:
+    """How many events one event at a random hour amounts to by the end of its day."""
+    same_day = sum(
+        explained[term] * np.clip(1 - np.arange(start, stop) / DAY_HOURS, 0, 1).mean()
+        for term, (_, start, stop) in _TRIGGER_TERMS.items()
+    )
+    return float(1 / (1 - same_day / max(sum(explained.values()), 1)))
+
+
 def _wrapped(degree: Column) -> Column:
     return (F.pmod(degree + 180, F.lit(360)) - 180).cast("int")
 
 
-def _spread(counts: DataFrame) -> DataFrame:
-    """Each row for its own cell, and its productivity alone for each of the cells around."""
+def _spread(rows: DataFrame, amount: str = "productivity") -> DataFrame:
+    """Repeat each row for the cells around its own, with its amount as ``own`` or ``adjacent``."""
     steps = F.explode(F.lit([-1, 0, 1]))
-    around = counts.withColumn("east", steps).withColumn("north", steps)
+    around = rows.withColumn("east", steps).withColumn("north", steps)
     is_own = (F.col("east") == 0) & (F.col("north") == 0)
-    return around.select(
-        _wrapped(F.col("cell_x") + F.col("east")).alias("cell_x"),
-        (F.col("cell_y") + F.col("north")).alias("cell_y"),
-        "hour",
-        F.when(is_own, F.col("events")).otherwise(0).alias("events"),
-        F.when(is_own, F.col("productivity")).otherwise(0.0).alias("own"),
-        F.when(is_own, 0.0).otherwise(F.col("productivity")).alias("adjacent"),
-    ).where(F.col("cell_y").between(-90, 89))
+    moved = {
+        "cell_x": _wrapped(F.col("cell_x") + F.col("east")),
+        "cell_y": F.col("cell_y") + F.col("north"),
+        "is_own": is_own,
+        "own": F.when(is_own, F.col(amount)).otherwise(0.0),
+        "adjacent": F.when(is_own, 0.0).otherwise(F.col(amount)),
+    }
+    return around.withColumns(moved).where(F.col("cell_y").between(-90, 89))
 
 
 def _cell_shares(counts: DataFrame) -> DataFrame:
     """Each cell's ``share`` of all active days, which aftershocks inflate far less than counts.
 
-    ``other_days`` leaves one day out, so that in training no event is explained by itself.
+    ``nearby_share`` is the mean of the cells around. ``other_days`` leaves one day out, so that in
+    training no event is explained by itself.
     """
     active_days = F.count_distinct(floor_div(F.col("hour"), DAY_HOURS))
     days = counts.groupBy(*_CELL).agg(active_days.alias("days"))
-    return days.withColumn("all_days", days.agg(F.sum("days")).scalar()).selectExpr(
-        *_CELL, "days / all_days AS share", "(days - 1) / all_days AS other_days"
+    return (
+        _spread(days, "days")
+        .groupBy(*_CELL)
+        .agg(F.sum("own").alias("own"), F.sum("adjacent").alias("adjacent"))
+        .withColumn("all_days", days.agg(F.sum("days")).scalar())
+        .selectExpr(
+            *_CELL,
+            "own / all_days AS share",
+            "adjacent / 8 / all_days AS nearby_share",
+            "(own - 1) / all_days AS other_days",
+        )
     )
 
 
@@ -198,14 +226,18 @@ def _design(history: History) -> DataFrame:
     return (
         _spread(history.counts)
         .groupBy(*_CELL, "hour")
-        .agg(*(F.sum(name).alias(name) for name in ("events", "own", "adjacent")))
+        .agg(
+            F.sum(F.when(F.col("is_own"), F.col("events"))).alias("events"),
+            *(F.sum(name).alias(name) for name in ("own", "adjacent")),
+        )
         .select(*_CELL, "hour", "events", *earlier)
         .where(F.col("events") > 0)
         .join(history.shares, _CELL)
         .join(history.levels, "hour")
         .select(
             "events",
-            (F.col("other_days") * F.col("level")).alias("background"),
+            (F.col("other_days") * F.col("level")).alias("usual_here"),
+            (F.col("nearby_share") * F.col("level")).alias("usual_nearby"),
             (F.col("level") / _GLOBE_CELLS).alias("anywhere"),
             *_TRIGGER_TERMS,
         )
@@ -219,7 +251,7 @@ def _exposure(history: History) -> np.ndarray:
     level = past.agg(F.sum("level")).first()[0]
     reaches = _reach_in_period(history.start, history.origin)
     triggers = _spread(history.counts).agg(*map(F.sum, reaches.values())).first()
-    return np.array([total or 0.0 for total in (level, level, *triggers)])
+    return np.array([total or 0.0 for total in (*[level] * len(_BACKGROUND_TERMS), *triggers)])
 
 
 def _reach_in_period(first_hour: int, end_hour: int) -> dict[str, Column]:

@@ -44,13 +44,18 @@ class IngestLog:
     def quarantine(self) -> Journal:
         """Rejected responses, whole, with the ``reason`` and the breaches of the feed schema."""
         schema = f"{schemas.FEED_RESPONSES}, reason STRING, {FAULTS}"
-        return Journal(self.spark, f"{self.path}/quarantine", schema)
+        return Journal(self.spark, f"{self.path}/quarantine", schema, key=["poll_id"])
 
 
 def ingest_to_lake(spark: SparkSession, source: str, lake: str, log_path: str) -> IngestCounts:
-    """Land the responses stored as Parquet at ``source`` in the lake's hourly folders."""
+    """Land the responses stored as Parquet at ``source`` in the lake's hourly folders.
+
+    Polls that the log already has are skipped, so the job can be run again as the source grows. A
+    run that dies while landing may leave lines twice in one hour, which curation then collapses.
+    """
+    log = IngestLog(spark, log_path)
     responses = read_spread(spark, source, schemas.FEED_RESPONSES)
-    return land_responses(responses, lake, IngestLog(spark, log_path))
+    return land_responses(responses.join(log.polls.read(), "poll_id", "left_anti"), lake, log)
 
 
 def land_responses(

@@ -11,7 +11,6 @@ from seismolake.queries.workspace import Workspace, decode_lines
 from seismolake.sources.lake import read_lines
 from seismolake.sources.recordings import REPLAYED_SERVICE, with_recorded_answers
 from seismolake.streaming import events, landing, monitors
-from seismolake.streaming.job import Pace
 from seismolake.streaming.polling import FeedPolling
 from seismolake.streaming.replay import replay
 
@@ -59,7 +58,7 @@ def stream_live_feed_poll(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull(F.max(F.unix_seconds("range_end"))) + 1,
     ).first()
     for until in sorted(((first + last) // 2, last)):
-        job.start(Pace(interval=None), datetime.fromtimestamp(until, UTC)).awaitTermination()
+        job.catch_up(datetime.fromtimestamp(until, UTC))
     return job.result().drop("poll_id")
 
 

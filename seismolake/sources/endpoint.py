@@ -99,7 +99,7 @@ class Endpoint:
             try:
                 codes = self.put(pending, send_no)
             except OSError:
-                continue  # A broken connection accepted nothing: the next send has the same records.
+                continue  # A broken connection has accepted nothing.
             answers = list(zip(pending, codes, strict=True))
             yield from (_receipt(row, send_no, "delivered") for row, code in answers if not code)
             pending = [row for row, code in answers if code]

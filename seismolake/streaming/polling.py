@@ -91,13 +91,21 @@ class FeedPolling(StreamJob):
         self.lake, self.feeds, self.service, self.prepare = lake, feeds, service, prepare
         self.log = IngestLog(spark, home)
 
-    def start(self, pace: Pace = Pace(), until: datetime | None = None) -> StreamingQuery:
+    def start(self, until: datetime | None = None, check_every: str = "1 minute") -> StreamingQuery:
         """Start or resume, polling no window that ends after ``until``."""
         self.spark.dataSource.register(PollClock)
         clock = self.spark.readStream.format(PollClock.name())
         if until is not None:
             clock = clock.option("until_us", round(until.timestamp() * 1_000_000))
-        return self.start_from(clock.load(), pace)
+        return self.start_from(clock.load(), Pace(check_every))
+
+    def catch_up(self, until: datetime | None = None) -> None:
+        """Poll whatever is due, including a batch that a crash left unfinished, then stop."""
+        query = self.start(until, check_every="100 milliseconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The service may answer differently next time, so a repeated batch uses the stored answers.

@@ -1,4 +1,4 @@
-"""A small data folder full of boundary values, ties, nulls and damage, all made up for the tests."""
+"""A data folder full of boundary values, ties, nulls and damage, all made up for the tests."""
 
 import json
 import random
@@ -111,8 +111,8 @@ def _responses(chance: random.Random) -> list[dict]:
     for poll_id, (body, status) in enumerate(answers):
         hour = chance.choice([0, 0, 1, 2, 3.5, 5, 6.5, 9, 12, 21, 40])
         start = at(hours=hour - chance.choice([1, 1, 1.5, 4, 0, -1]))
-        feed_id = chance.choice([1, 1, 2, 2, 3, 5, 6, 99])
-        responses.append(rows.response(poll_id, body, status, hour, feed_id=feed_id, window_start=start))
+        fields = {"feed_id": chance.choice([1, 1, 2, 2, 3, 5, 6, 99]), "window_start": start}
+        responses.append(rows.response(poll_id, body, status, hour, **fields))
     return responses
 
 
