@@ -15,6 +15,7 @@ _REGISTER_BITS = 14
 # Three keys to a 64-bit word, setting six bits each, give about 0.15 percent false positives.
 _KEYS_PER_WORD = 3
 _BITS_SET_PER_KEY = 6
+_SKETCH_SHARDS = 512
 
 
 def daily_event_sketches(records: DataFrame) -> DataFrame:
@@ -61,20 +62,28 @@ def frequent_localities(
 ) -> DataFrame:
     """Every locality with at least ``share`` of the reports, and none below ``share - error``.
 
-    A frequent-items sketch with m counters is off by at most 3.5 / m of all reports. It is sized
-    for less than half the error, and cut in the middle of the tolerated band.
+    The reports are summarised in a fixed number of shards, so that no one task merges the sketches
+    of all others. A sketch with m counters is off by at most 3.5 / m of its reports, and listing
+    only its k most frequent items loses 1 / k more. Together that stays below half the error, and
+    the cut lies in the middle of the tolerated band.
     """
-    cut = share - error / 2
-    most, counters = math.ceil(1 / (share - error)), math.ceil(8 / error)
-    return (
+    listed, counters = math.ceil(4 / error), math.ceil(16 / error)
+    shards = materialize(
         records.select(locality_of("properties.place").alias("locality"))
         .where(F.col("locality") != "")
+        .withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SHARDS)))
+        .groupBy("shard")
         .agg(
-            F.expr(f"approx_top_k(locality, {most}, {counters})").alias("top"),
-            F.count("*").alias("total_reports"),
+            F.expr(f"approx_top_k(locality, {listed}, {counters})").alias("top"),
+            F.count("*").alias("reports"),
         )
-        .select(F.inline("top").alias("locality", "reports"), "total_reports")
-        .where(F.col("reports") >= F.col("total_reports") * cut)
+    )
+    return (
+        shards.select(F.inline("top").alias("locality", "reports"))
+        .groupBy("locality")
+        .agg(F.sum("reports").alias("reports"))
+        .withColumn("total_reports", shards.agg(F.sum("reports")).scalar())
+        .where(F.col("reports") >= F.col("total_reports") * (share - error / 2))
     )
 
 

@@ -13,7 +13,7 @@ _END_MARK = "end-of-json-text"
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Spellings that the JVM reads as a double although they are not numbers: 1d, 2f, 0x1p3.
-_JVM_ONLY_SPELLING = r"[dDfF](\s|$)|[xX]"
+_JVM_ONLY_SPELLING = r"[\d.][dDfFxX]"
 
 
 def parse_json_sql(column: str, as_type: str = "variant") -> str:
@@ -68,7 +68,7 @@ def is_integer(value: Column, path: str) -> Column:
 def is_floats(value: Column, path: str) -> Column:
     """An array, maybe empty, of only finite numbers, booleans and strings holding a number."""
     numbers = F.try_variant_get(value, path, "array<double>")
-    spellings = F.array_join(F.try_variant_get(value, path, "array<string>"), " ")
+    spellings = F.try_variant_get(value, path, "string")
     # An overlap test is false, rather than null, only for an array without null elements.
     unfit = F.arrays_overlap(numbers, F.expr("array(double('nan'), double('inf'), double('-inf'))"))
     return (unfit | spellings.rlike(_JVM_ONLY_SPELLING)).eqNullSafe(False)

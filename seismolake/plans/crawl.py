@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seismolake.operators.json_schema import infer_schema
+from seismolake.session import session_settings
 from seismolake.sources.catalog import LakeTable
 from seismolake.sources.lake import list_files
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class FolderChanges(NamedTuple):
     added: set[str]
@@ -57,6 +60,9 @@ def sync_partitions(table: LakeTable) -> FolderChanges:
 
 def sync_schema(table: LakeTable) -> StructType:
     """Infer one schema over all partitions and give it to the table."""
-    schema = infer_schema(table.lines())
+    # Spark would list the partitions' files in one task per partition, most of them tiny.
+    tasks = str(table.spark.sparkContext.defaultParallelism)
+    with session_settings(table.spark, {_LISTING_TASKS: tasks}):
+        schema = infer_schema(table.lines())
     table.set_schema(schema)
     return schema

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_PARALLEL_MOVES = 8
+_PARALLEL_MOVES = 16
 
 
 def _connect(spark: SparkSession, path: str):

@@ -146,9 +146,9 @@ class Journal:
     def _last_per_key(self, changes: DataFrame) -> DataFrame:
         if not self.key:
             return changes
-        values = [name for name in changes.columns if name not in self.key]
-        last = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "_entry").alias("_last"))
-        return last.select(*self.key, "_last.*").select(changes.columns)
+        # With one aggregate per column, a reader shuffles only the columns that it selects.
+        last = (F.max_by(name, "_entry").alias(name) for name in changes.drop(*self.key).columns)
+        return changes.groupBy(*self.key).agg(*last).select(changes.columns)
 
 
 def _span(entry: int) -> int:

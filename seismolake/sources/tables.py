@@ -41,9 +41,8 @@ def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table, dealing its rows out to all cores if it is too small to be split that far."""
     rows = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and total_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    is_small = total_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
