@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.functions.geo import AXES, cartesian, is_located, map_cell
@@ -45,12 +45,18 @@ def fit(events: DataFrame, zones: int = 40, cell_degrees: float = 0.25, seed: in
 
 def assign(events: DataFrame, centres: DataFrame) -> DataFrame:
     """Give every event the nearest of the few fitted centres, without a shuffle."""
-    placed = centres.selectExpr("struct(*) AS zone", "centre_lon AS lon", "centre_lat AS lat")
-    choices = placed.withColumns(cartesian(1.0)).agg(F.collect_list(F.struct("zone", *AXES)))
-
-    def by_closeness(centre: Column) -> Column:
-        return F.struct(sum(F.col(axis) * centre[axis] for axis in AXES), centre.alias("centre"))
-
-    nearest = F.array_max(F.transform("choices", by_closeness))["centre"]["zone"]
-    offered = events.withColumn("choices", choices.scalar())
-    return computed_once(offered, zone=nearest).select(*EVENT_KEY, "zone.*")
+    zones = centres.selectExpr("*", "centre_lon AS lon", "centre_lat AS lat")
+    known = zones.withColumns(cartesian(1.0)).toArrow()
+    products = (
+        f"x * {centre['x']!r}D + y * {centre['y']!r}D + z * {centre['z']!r}D"
+        for centre in known.to_pylist()
+    )
+    closeness = F.expr(f"array({', '.join(products)})").cast("array<double>")
+    nearest = F.array_position(closeness, F.array_max(closeness)).cast("int")
+    return computed_once(events, nearest=nearest).select(
+        *EVENT_KEY,
+        *(
+            F.element_at(F.lit(known[name].to_numpy()), F.col("nearest")).alias(name)
+            for name in centres.columns
+        ),
+    )

@@ -11,6 +11,7 @@ from seismolake.operators import documents
 from seismolake.session import materialize, staged, write_and_read
 from seismolake.sources.endpoint import Endpoint
 from seismolake.sources.feed_service import FeedService, mark_http_failures
+from seismolake.sources.filesystem import exists
 from seismolake.sources.journal import Journal
 from seismolake.sources.lake import append_by_arrival
 from seismolake.sources.tables import read_spread
@@ -94,6 +95,8 @@ def fetch_and_deliver(
     of a document is sent before all of it has passed. The outcome is fetch_failed, no_document,
     bad_record, delivery_failed or delivered. ``receipts_path`` is a new folder for this run.
     """
+    if exists(polls.sparkSession, f"{receipts_path}/records"):
+        raise FileExistsError(f"{receipts_path} holds the receipts of another run")
     responses = service.fetch(polls, _mark_unusable_answers)
     records = documents.flatten(documents.parse_documents(responses), "poll_id")
     lines = records.select(

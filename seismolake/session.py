@@ -16,8 +16,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The jobs also run in any session that the caller has built."""
-    builder = SparkSession.builder.appName("seismolake").config(map=dict(settings or {}))
+    """Start or join a session in which Spark drops its checkpoints once they are out of use.
+
+    The jobs also run in any session that the caller has built.
+    """
+    builder = SparkSession.builder.appName("seismolake").config(
+        map={"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -19,6 +19,8 @@ from seismolake.sources.tables import empty_table
 # Every 16th entry takes in the 15 before it, every 256th the 255 before it, and so on. Folders to
 # read and rewrites per row both grow with the logarithm of the number of entries.
 FOLD_FACTOR = 16
+# Entries lie in two levels of folders, so that finding the last one never needs a long listing.
+_ENTRIES_PER_SHELF = 512
 
 
 def completed_write(spark: SparkSession, slot: str) -> str | None:
@@ -51,9 +53,10 @@ class Journal:
 
     def next_entry(self) -> int:
         """The number of finished entries."""
-        for slot in reversed(find(self.spark, self.path, "[0-9]*")):
-            if completed_write(self.spark, slot):
-                return int(posixpath.basename(slot)) + 1
+        for shelf in reversed(find(self.spark, self.path, "[0-9]*")):
+            for slot in reversed(find(self.spark, shelf, "[0-9]*")):
+                if completed_write(self.spark, slot):
+                    return int(posixpath.basename(slot)) + 1
         return 0
 
     def read(
@@ -104,10 +107,10 @@ class Journal:
 
     def superseded(self) -> list[str]:
         """Folders whose rows a later entry has taken in. They may be expired."""
-        live = {posixpath.basename(self._slot(n)) for n in _live_entries(0, self.next_entry())}
-        slots = find(self.spark, self.path, "[0-9]*")
-        newest = max(live, default="")
-        return [s for s in slots if (name := posixpath.basename(s)) < newest and name not in live]
+        entries = self.next_entry()
+        live = _live_entries(0, entries)
+        slots = {int(posixpath.basename(s)): s for s in find(self.spark, self.path, "*/[0-9]*")}
+        return [slot for entry, slot in slots.items() if entry < entries and entry not in live]
 
     def _write(self, changes: DataFrame, entry: int | None) -> bool:
         expected = self.next_entry()
@@ -129,7 +132,7 @@ class Journal:
         return True
 
     def _slot(self, entry: int) -> str:
-        return f"{self.path}/{entry:012d}"
+        return f"{self.path}/{entry // _ENTRIES_PER_SHELF:08d}/{entry:010d}"
 
     def _folders(self, start: int, stop: int) -> list[str]:
         folders = [completed_write(self.spark, self._slot(n)) for n in _live_entries(start, stop)]

@@ -13,12 +13,14 @@ from seismolake.session import session_settings
 from seismolake.sources.journal import Journal
 
 # No row is too late, so state is never evicted. It is kept on disk and saved as changes, so that
-# a batch costs what it touches and not what the stream has seen.
+# a batch costs what it touches and not what the stream has seen. Counting its rows would add a
+# lookup to every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

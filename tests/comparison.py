@@ -5,7 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from seismolake.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -20,16 +20,14 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ignoring=()) -> int:
-    """Check names, types and rows, in any row order, and return the number of rows."""
-    actual = result.toArrow().drop_columns(list(ignoring))
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
+    """Check column names, types and rows, in any row order."""
     expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert _types(actual) == _types(expected)
     got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for row, other in zip(got, wanted):
         assert all(map(_same, row, other)), f"{row} != {other} ({len(got)} / {len(wanted)} rows)"
     assert len(got) == len(wanted)
-    return len(got)
 
 
 def _types(table) -> list[tuple[str, str]]:

@@ -135,6 +135,8 @@ def test_an_incremental_run_touches_only_dates_with_new_files(
     everything = lake_files(tmp_path)
     assert curate_new_files(lake, target, progress) == []
     assert lake_files(tmp_path) == everything
+    with pytest.raises(ValueError, match="does not exist"):
+        curate_new_files(lake, Warehouse(spark, database, "forgotten", by_date=True), progress)
 
 
 def test_a_failed_crawl_is_alerted_on_and_stops_the_workflow(spark, tmp_path, database):

@@ -45,7 +45,7 @@ def test_repeated_and_unfinished_writes_do_not_count(spark, tmp_path):
     assert stored.commit(rows(spark, {"a": 1}), 0)
     assert not stored.commit(rows(spark, {"a": 2}), 0)
     stored.commit(rows(spark, {"unfinished": 3}), 1)
-    next(tmp_path.glob("*1/*/_SUCCESS")).unlink()
+    next(tmp_path.glob("*/*1/*/_SUCCESS")).unlink()
     assert tuples(stored.read()) == [("a", 1)]
     assert stored.commit(rows(spark, {"b": 4}), 1)
     assert tuples(stored.read()) == [("a", 1), ("b", 4)]

@@ -6,6 +6,9 @@ from collections import Counter
 import pytest
 
 from seismolake.analytics import sketches
+from seismolake.queries import estimates
+from seismolake.queries.shared_sql import INGEST_DATE
+from tests.comparison import duckdb_over
 from tests.rows import tuples
 
 ROWS = 240_000
@@ -66,3 +69,22 @@ def test_the_filter_misses_no_loaded_event_and_passes_few_others(reports):
     assert answers[True, True] == answers[False, True] + answers[False, False] == 40_000
     assert answers[False, True] < 0.005 * 40_000
     assert summary.count() < 40_000 / 2
+
+
+def test_estimates_hold_on_sample_data_whose_dates_differ_widely_in_size(spark, data_dir):
+    exact = duckdb_over(data_dir)
+    exact.execute(f"""
+        CREATE TABLE dated AS
+        SELECT {INGEST_DATE} AS day, properties.net || ' ' || properties.code AS event,
+               generated - properties.updated AS lag
+        FROM lake_records
+    """)
+    for date, _, *estimated in tuples(estimates.approx_distinct_events(spark, data_dir)):
+        counts = "count(DISTINCT event) FILTER (day = $1), count(DISTINCT event) FILTER (day <= $1)"
+        true = exact.execute(f"SELECT {counts} FROM dated", [date]).fetchone()
+        assert estimated == pytest.approx(true, rel=0.05, abs=2)
+    for date, pct, _, lag in tuples(estimates.approx_lag_quantiles(spark, data_dir)):
+        ranks = "100 * avg((lag <= $2)::INTEGER), 100 * avg((lag < $2)::INTEGER)"
+        query = f"SELECT {ranks} FROM dated WHERE day IS NOT DISTINCT FROM $1"
+        at_or_below, below = exact.execute(query, [date, lag]).fetchone()
+        assert at_or_below >= pct - 1 and below <= pct + 1
