@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.sql_text import sql_string
 
-_END_MARK = "end-of-json-text"
+END_MARK = "end-of-json-text"
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Spellings that the JVM reads as a double although they are not numbers: 1d, 2f, 0x1p3.
@@ -22,8 +22,8 @@ def parse_json_sql(column: str, as_type: str = "variant") -> str:
     # Inside an array, the end mark is the second element only if the text is exactly one value.
     return f"""
         transform(
-            array(try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))),
-            wrapped -> CASE WHEN try_variant_get(wrapped, '$[1]', 'string') = '{_END_MARK}'
+            array(try_parse_json(concat('[', {column}, ',"{END_MARK}"]'))),
+            wrapped -> CASE WHEN try_variant_get(wrapped, '$[1]', 'string') = '{END_MARK}'
                 THEN try_variant_get(wrapped, '$[0]', {sql_string(as_type)}) END
         )[0]
     """
@@ -34,6 +34,25 @@ def parse_json(column: str, as_type: str = "variant") -> Column:
     return F.expr(parse_json_sql(column, as_type))
 
 
+def parse_object_sql(column: str, as_type: str) -> str:
+    """Like :func:`parse_json_sql` for a struct, but twice as fast on text of just that type.
+
+    Such text is read straight into the struct; only the rest goes through VARIANT and its casts.
+    The struct needs a boolean field named :data:`END_MARK`, through which the mark is read.
+    """
+    frame = f"struct<found: array<{as_type}>, misfit: string>"
+    return f"""
+        transform(
+            array(from_json(
+                concat('{{"found":[', {column}, ',{{"{END_MARK}":true}}]}}'), {sql_string(frame)},
+                map('columnNameOfCorruptRecord', 'misfit', 'allowSingleQuotes', 'false',
+                    'allowNonNumericNumbers', 'false'))),
+            framed -> if(framed.misfit IS NULL AND get(framed.found, 1).`{END_MARK}`,
+                framed.found[0], {parse_json_sql(column, as_type)})
+        )[0]
+    """
+
+
 def to_json(value: Column | str) -> Column:
     """Compact JSON text that spells out null fields."""
     return F.to_json(value, {"ignoreNullFields": "false"})

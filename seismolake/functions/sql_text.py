@@ -2,6 +2,10 @@
 
 import re
 
+# Spark expands ``${name}`` even inside a quoted identifier, where it cannot be escaped. SQL with
+# names that come from the data has to be parsed under this setting. A view remembers it.
+NO_SUBSTITUTION = {"spark.sql.variable.substitute": "false"}
+
 
 def sql_string(value: str) -> str:
     """A string literal. ``$`` is escaped too, since Spark expands ``${name}`` inside literals."""

@@ -67,14 +67,18 @@ def _faults(value: Column, fields: Sequence[Field]) -> Column:
     )
 
 
+def _with_document(responses: DataFrame) -> DataFrame:
+    document = F.when(F.col("status") == 200, json.parse_json("body"))
+    return computed_once(responses, document=document)
+
+
 def parse_documents(responses: DataFrame) -> DataFrame:
     """Add the ``document`` in each ``body``, and its ``features``, ``generated`` and ``bbox``.
 
     The document is null unless the status is 200 and the body is JSON. Nothing is checked yet.
     """
-    document = F.when(F.col("status") == 200, json.parse_json("body"))
     return computed_once(
-        computed_once(responses, document=document),
+        _with_document(responses),
         features=F.try_variant_get("document", "$.features", "array<variant>"),
         generated=json.integer_at(F.col("document"), "$.metadata.generated"),
         bbox=F.try_variant_get("document", "$.bbox", "array<double>"),
@@ -115,7 +119,7 @@ def check_documents(responses: DataFrame) -> DataFrame:
 def envelope_faults(responses: DataFrame) -> DataFrame:
     """One row per ``poll_id`` and faulty ``field`` of its envelope, with the ``problem``."""
     faults = _faults(F.col("document"), ENVELOPE_FIELDS)
-    return parse_documents(responses).select("poll_id", F.inline(faults))
+    return _with_document(responses).select("poll_id", F.inline(faults))
 
 
 def feature_faults(responses: DataFrame) -> DataFrame:

@@ -59,17 +59,12 @@ def with_running(
     totals = sliced.groupBy(*keys, "_slice").agg(
         *(running.aggregate(running.value).alias(name) for name, running in carried.items())
     )
-    carries = totals.select(
-        *keys,
-        "_slice",
-        F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
-        *(
-            _scan(running._replace(value=F.col(name), includes_row=False), keys, ["_slice"]).alias(
-                name
-            )
-            for name, running in carried.items()
-        ),
-    )
+    from_other_slices = {
+        name: _scan(running._replace(value=F.col(name), includes_row=False), keys, ["_slice"])
+        for name, running in carried.items()
+    }
+    slices = F.count("*").over(Window.partitionBy(*keys))
+    carries = totals.withColumns({**from_other_slices, "_slices": slices})
     # Only a slice's first and last group can continue in another: at most two rows per slice.
     carries = F.broadcast(carries.where(F.col("_slices") > 1).drop("_slices"))
     values = {

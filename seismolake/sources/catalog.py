@@ -14,9 +14,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seismolake.functions.sql_text import sql_name, sql_string
+from seismolake.functions.sql_text import NO_SUBSTITUTION, sql_name, sql_string
 from seismolake.operators.json_schema import record_sql
 from seismolake.schemas import PARTITION_COLUMNS
+from seismolake.session import session_settings
 from seismolake.sources.filesystem import qualified
 
 _PARTITIONS_PER_STATEMENT = 500
@@ -87,21 +88,17 @@ class LakeTable:
             clauses = ", ".join(map(_partition, group))
             self.spark.sql(f"ALTER TABLE {self.lines_name} DROP IF EXISTS {clauses}")
 
-    def schema(self) -> StructType:
-        """The registered schema without the partition columns; empty before the first crawl."""
-        if not self.spark.catalog.tableExists(self.name):
-            return StructType()
-        return StructType([f for f in self.records().schema if f.name not in PARTITION_COLUMNS])
-
     def set_schema(self, schema: StructType) -> None:
         """Serve every partition under ``schema``. Fields that a record lacks read as null."""
-        self.spark.sql(f"""
+        record, columns = record_sql(schema)
+        statement = f"""
             CREATE OR REPLACE VIEW {self.name} AS
-            SELECT record.*, {", ".join(PARTITION_COLUMNS)}
-            FROM {self.lines_name}
-            LATERAL VIEW explode(array({record_sql(schema)})) parsed AS record
+            SELECT {", ".join(columns)}
+            FROM {self.lines_name} LATERAL VIEW explode(array({record})) parsed AS record
             WHERE record IS NOT NULL
-        """)
+        """
+        with session_settings(self.spark, NO_SUBSTITUTION):
+            self.spark.sql(statement)
 
 
 def _partition(folder: str) -> str:

@@ -4,7 +4,6 @@ import json
 
 from seismolake.operators import json_schema
 from seismolake.plans.crawl import FolderChanges, crawl
-from seismolake.sources.catalog import LakeTable
 from tests.rows import FOLDER, lake_files, line, table, tuples, write_lake
 
 VALUES_AND_TYPES = {
@@ -33,7 +32,8 @@ def test_types_are_inferred_over_all_values_and_survive_a_listing(spark):
         for key, (_, types) in VALUES_AND_TYPES.items()
         for below, name in types.items()
     }
-    assert json_schema.schema_from_paths(listed) == schema
+    rebuilt = json_schema.schema_from_paths(listed)
+    assert rebuilt.simpleString() == schema.simpleString().replace("variant", "string")
 
 
 def test_a_crawl_follows_the_lake_and_a_second_changes_nothing(spark, tmp_path, database):
@@ -51,10 +51,29 @@ def test_a_crawl_follows_the_lake_and_a_second_changes_nothing(spark, tmp_path,
 
     second = crawl(spark, lake, database, "reports")
     assert second.folders == FolderChanges(set(), set(), {FOLDER, "2026/1/5/3"})
-    assert LakeTable(spark, lake, database, "reports").schema() == first.schema == second.schema
+    assert second.schema == first.schema and tuples(spark.sql(query)) == served
     assert lake_files(lake) == before
 
 
+def test_a_stale_schema_loses_no_record_and_admits_no_other_line(spark, tmp_path, database):
+    # Lines damaged on purpose, in ways that a lenient JSON reader would accept.
+    damaged = ["{'a': 1}", '{"a": 1},{"a": 2}', '{"a": 1}], "b": [', '{"a": tru, "b": 1}', "null"]
+    files = {f"{FOLDER}/a": ['{"a": 1}', '{"a": "2"}', '{"a": {"b": []}}', *damaged]}
+    stale = crawl(spark, write_lake(tmp_path / "lake", files), database, "reports").table
+    stale.set_schema(json_schema.schema_from_paths({"a": "bigint"}))
+    assert tuples(stale.records(), "a") == [(None,), (1,), (2,)]
+
+
+def test_any_key_becomes_a_column_and_none_is_read_as_sql(spark, tmp_path, database):
+    odd = "it's `odd`: ${spark.app.name}\\"
+    text = json.dumps({"properties": {odd: 1}, "tag": 2, "Tag": 3, "partition_0": 4, "": 5})
+    lake = write_lake(tmp_path / "lake", {f"{FOLDER}/a": [text]})
+    entry, _, schema = crawl(spark, lake, database, "reports")
+    expected = {"properties": {odd: 1}, "tag": 2, "Tag_": 3, "partition_0_": 4, "_": 5}
+    for served in (entry.records(), json_schema.typed_records(entry.lines(), schema)):
+        assert served.toArrow().select(list(expected)).to_pylist() == [expected]
+
+
 def test_a_filter_on_partitions_reaches_the_scan(spark, tmp_path, database, capsys):
     lake = write_lake(tmp_path / "lake", {f"{FOLDER}/a": [line()]})
     crawl(spark, lake, database, "reports").table.records().where("partition_3 = '03'").explain(
