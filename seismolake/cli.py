@@ -12,27 +12,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from seismolake import schemas
-from seismolake.plans import backfill, compaction, crawl, curate, ingest, workflow
+from seismolake.plans import backfill, compaction, crawl, curate, ingest, line_check, workflow
+from seismolake.plans.alerts import publish_alerts
 from seismolake.plans.run_log import RunLog
 from seismolake.plans.salvage import Salvage
-from seismolake.queries import estimates, events, feed, lake, runs, sequences, streams, warehouse
+from seismolake.queries.index import QUERIES
 from seismolake.session import build_session
 from seismolake.sources.database import DatabaseTable
 from seismolake.sources.endpoint import Endpoint
 from seismolake.sources.feed_service import FeedService
+from seismolake.sources.lake import read_numbered_lines
 from seismolake.sources.warehouse import Warehouse
-from seismolake.streaming import events as event_streams
-from seismolake.streaming import landing, monitors
+from seismolake.streaming import events, landing, monitors
 from seismolake.streaming.job import Pace
 from seismolake.streaming.polling import FeedPolling
 
-QUERIES = {
-    name: function
-    for module in (feed, lake, warehouse, runs, events, sequences, streams, estimates)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Each stream, and the option it needs besides its inbox and its home.
 STREAMS = {
     "ingest": (landing.ResponseIngest, "lake"),
@@ -41,10 +35,10 @@ STREAMS = {
     "error-episodes": (monitors.ErrorEpisodes, None),
     "crawl-job-handoff": (monitors.CrawlJobHandoff, None),
     "feed-silence": (monitors.FeedSilence, "feeds"),
-    "current-events": (event_streams.CurrentEvents, None),
-    "strong-event-alerts": (event_streams.StrongEventAlerts, None),
-    "sliding-activity": (event_streams.SlidingActivity, None),
-    "swarms": (event_streams.SwarmSpells, None),
+    "current-events": (events.CurrentEvents, None),
+    "strong-event-alerts": (events.StrongEventAlerts, None),
+    "sliding-activity": (events.SlidingActivity, None),
+    "swarms": (events.SwarmSpells, None),
 }
 
 _HTTP = "seismolake.sources.feed_service:http_transport"
@@ -66,6 +60,7 @@ _OPTIONS = {
     "once": {"action": "store_true", "help": "take what is due now, then stop"},
     "put": {"help": "module:function that sends one batch to the endpoint"},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "send": {"help": "module:function that publishes one alert"},
     "source": {"help": "the lake's catalog table, as database.table"},
     "stream": {"choices": list(STREAMS)},
     "target": {"help": "the warehouse table, as database.table"},
@@ -116,14 +111,13 @@ def run_poll(
 
 def run_ingest(spark: SparkSession, archive: str, lake: str, log: str, environment: str = "dev"):
     """Validate stored responses and append their records to the lake."""
-    with RunLog(spark, log, environment).stage("ingest", "ingest"):
-        return ingest.ingest_to_lake(spark, archive, lake, f"{log}/ingest")
+    return workflow.run_ingest(spark, archive, lake, RunLog(spark, log, environment))
 
 
 def run_salvage(spark: SparkSession, lake: str, log: str):
     """Land the sound features of the documents in the ingest quarantine."""
     salvage = Salvage(spark, lake, f"{log}/salvage")
-    salvage.run(ingest.IngestLog(spark, f"{log}/ingest").quarantine.read())
+    salvage.run(ingest.IngestLog(spark, log).quarantine.read())
     return f"{salvage.recovered().count()} records recovered so far"
 
 
@@ -166,6 +160,17 @@ def run_increment(spark: SparkSession, lake: str, target: str, home: str):
     return f"dates rebuilt: {curate.curate_new_files(lake, table, home)}"
 
 
+def run_check(spark: SparkSession, lake: str, destination: str):
+    """Copy the lake's damaged lines, with their places and faults, to a quarantine."""
+    check = line_check.quarantine_damaged_lines(read_numbered_lines(spark, lake), destination)
+    return f"{check.sound} sound lines, {check.faulty} faulty"
+
+
+def run_notify(spark: SparkSession, log: str, send: str):
+    """Publish the alerts that have not been published yet."""
+    publish_alerts(RunLog(spark, log).alerts(), f"{log}/published", pkgutil.resolve_name(send))
+
+
 def run_compact(spark: SparkSession, lake: str, destination: str):
     """Write a compact Parquet copy of the lake."""
     compaction.compact_lake(spark, lake, destination).show()
@@ -209,6 +214,8 @@ COMMANDS: Sequence[Callable] = (
     run_curate,
     run_daily,
     run_increment,
+    run_check,
+    run_notify,
     run_compact,
     run_stream,
     run_query,

@@ -42,7 +42,7 @@ class Grid:
 
     cell_km: float
     cell_ms: int
-    crowd: int = 1024
+    crowd: int = 2048
     tile: int = 4096
     fan_out: int = 256
 

@@ -25,6 +25,14 @@ def _new_id() -> int:
     return secrets.randbits(63)
 
 
+@dataclass
+class Run:
+    """A running stage. Ingest counts in ``errors`` the polls that failed without stopping it."""
+
+    run_id: int = field(default_factory=_new_id)
+    errors: int = 0
+
+
 @dataclass(frozen=True)
 class RunLog:
     """One workflow's handle on the run events and alerts that are kept under ``path``."""
@@ -41,30 +49,31 @@ class RunLog:
         return read_or_empty(self.spark, f"{self.path}/alerts", ALERTS)
 
     @contextmanager
-    def stage(self, component: str, name: str) -> Iterator[None]:
+    def stage(self, component: str, name: str) -> Iterator[Run]:
         """Log the start and the end of a block. A failure is logged, alerted on and raised."""
         started, succeeded, failed = STATES[component]
-        run_id, is_ingest = _new_id(), component == "ingest"
+        run, is_ingest = Run(), component == "ingest"
 
         def log(state: str) -> None:
             event = {
                 "event_id": _new_id(),
-                "run_id": run_id,
+                "run_id": run.run_id,
                 "workflow_id": None if is_ingest else self.workflow_id,
                 "ts": datetime.now(UTC),
                 "component": component,
                 "name": name,
                 "environment": self.environment,
                 "state": state,
-                "errors": int(state == failed) if is_ingest else None,
+                "errors": run.errors if is_ingest else None,
             }
             row = self.spark.createDataFrame(pa.Table.from_pylist([event]), schemas.RUN_EVENTS)
             row.write.parquet(f"{self.path}/events", mode="append")
 
         log(started)
         try:
-            yield
+            yield run
         except Exception:
+            run.errors += 1
             log(failed)
             record_alerts(self.spark, f"{self.path}/events", f"{self.path}/alerts")
             raise

@@ -15,6 +15,14 @@ class FlowCounts(NamedTuple):
     load: LoadCounts
 
 
+def run_ingest(spark: SparkSession, responses_path: str, lake: str, log: RunLog) -> IngestCounts:
+    """Ingest as a logged job. Each rejected response is an error, so the error alarm sees it."""
+    with log.stage("ingest", "ingest") as run:
+        counts = ingest_to_lake(spark, responses_path, lake, log.path)
+        run.errors = counts.rejected
+    return counts
+
+
 def run_curation(
     spark: SparkSession, database: str, table: str, target: Target, log: RunLog
 ) -> LoadCounts:
@@ -42,6 +50,5 @@ def feed_to_warehouse(
     log: RunLog,
 ) -> FlowCounts:
     """Ingest stored responses, then run the daily workflow. The quarantine is kept with the log."""
-    with log.stage("ingest", f"{table}-ingest"):
-        ingested = ingest_to_lake(spark, responses_path, lake, f"{log.path}/ingest")
+    ingested = run_ingest(spark, responses_path, lake, log)
     return FlowCounts(ingested, crawl_and_curate(spark, lake, database, table, target, log))

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismolake.sources.filesystem import temporary_folder
+from seismolake.sources.filesystem import qualified, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,13 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None:
-            if not re.match(r"local(\[|$)", context.master):
-                raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="seismolake-")
-        context.setCheckpointDir(folder)
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (current and current.startswith(qualified(spark, configured))):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="seismolake-"))
     return context.getCheckpointDir()
 
 

@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismolake.functions.times import hour_folder
@@ -57,11 +57,37 @@ def _destination(written_file: str, lake: str) -> str:
 
 def read_lines(spark: SparkSession, lake: str) -> DataFrame:
     """Every ``line`` of the lake with its ``folder``. A filter on the folder skips whole files."""
+    return _scan(spark, lake).select("folder", "line")
+
+
+def read_numbered_lines(spark: SparkSession, lake: str) -> DataFrame:
+    """Every ``line`` with its ``folder``, ``file_name`` and ``line_no`` from 1.
+
+    A large file is read in blocks by several tasks. Each numbers its own lines, and is then told
+    how many the blocks before it had.
+    """
+    file, serial, size = ["folder", "file_name"], F.col("serial"), F.col("size")
+    lines = _scan(spark, lake).withColumn("serial", F.monotonically_increasing_id())
+    blocks = (
+        lines.groupBy(*file, "block")
+        .agg(F.min(serial).alias("first"), F.count("*").alias("size"))
+        .withColumn("before", F.sum(size).over(Window.partitionBy(*file).orderBy("block")) - size)
+    )
+    line_no = (F.col("before") + serial - F.col("first") + 1).alias("line_no")
+    return lines.join(blocks, [*file, "block"]).select(*file, line_no, "line")
+
+
+def _scan(spark: SparkSession, lake: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     return (
         spark.read.text(lake, recursiveFileLookup=True)
         .where(_is_lake_file(spark, lake, path))
-        .select(_folder(_unescaped(path)), F.col("value").alias("line"))
+        .select(
+            _folder(_unescaped(path)),
+            _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+        )
     )
 
 

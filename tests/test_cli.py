@@ -7,7 +7,7 @@ import pytest
 from seismolake import schemas
 from seismolake.cli import main
 from seismolake.sources.feed_service import Answer
-from seismolake.streaming.monitors import CrawlJobHandoff
+from seismolake.streaming.monitors import CrawlJobHandoff, ErrorAlarms
 from tests.rows import at, document, feature, feed, table, tuples
 
 SERVICE = f"--transport {__name__}:answer"
@@ -23,6 +23,10 @@ def accept_all(records, send_no):
     return [None] * len(records)
 
 
+def refuse_alert(alert):
+    raise ConnectionError(f"could not send {alert.subject}")
+
+
 @pytest.fixture
 def run(spark, capsys):
     def command(text: str) -> str:
@@ -43,11 +47,20 @@ def test_from_a_backfill_to_the_warehouse(spark, run, tmp_path, database):
     assert "source_rows=6, loaded_rows=3" in run(f"daily {lake} {tables} {log}")
     assert "[20260105]" in run(f"increment {lake} --target {database}.dated --home {tmp_path}/i")
     assert spark.table(f"{database}.dated").count() == 3
+    assert "6 sound lines, 0 faulty" in run(f"check {lake} --destination {tmp_path}/damaged")
+
+    for stream in ("crawl-job-handoff", "error-alarms"):
+        folders = f"--inbox {tmp_path}/log/events --home {tmp_path}/{stream}"
+        run(f"stream --stream {stream} {folders} --once")
+    assert CrawlJobHandoff(spark, f"{tmp_path}/crawl-job-handoff").result().first().job_run_id
+    assert tuples(ErrorAlarms(spark, f"{tmp_path}/error-alarms").result(), "errors") == [(1,)]
+
 
-    home = f"{tmp_path}/handoff"
-    run(f"stream --stream crawl-job-handoff --inbox {tmp_path}/log/events --home {home} --once")
-    ((job_run_id,),) = tuples(CrawlJobHandoff(spark, home).result(), "job_run_id")
-    assert job_run_id is not None
+def test_a_failed_job_ends_in_a_notification(run, tmp_path, database):
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run(f"curate --source {database}.gone --target {database}.curated --log {tmp_path}/log")
+    with pytest.raises(Exception, match="could not send gone-curate - dev"):
+        run(f"notify --log {tmp_path}/log --send {__name__}:refuse_alert")
 
 
 def test_one_poll_is_delivered(run, tmp_path):

@@ -8,6 +8,7 @@ from seismolake import schemas
 from seismolake.operators import documents
 from tests.rows import ABSENT, START_MS, document, feature, response, table, tuples
 
+# Made-up bodies, most of them broken on purpose.
 OUTCOMES = [
     (document(feature()), "ok"),
     (document(feature(), bbox=None, unknown=1), "ok"),

@@ -10,6 +10,7 @@ from seismolake.plans.salvage import Salvage
 from seismolake.sources import filesystem
 from tests.rows import FOLDER, document, feature, lake_codes, response, table, tuples
 
+# Made-up responses; the second and the last are broken on purpose.
 RESPONSES = [
     response(1, document(feature("a"), feature("a"))),
     response(2, document(feature("b"), feature("c", geometry=None)), hour=22),

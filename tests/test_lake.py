@@ -1,15 +1,16 @@
-"""Writing, reading, checking and compacting the lake's files."""
+"""Writing, reading, checking and compacting the lake's files. Damaged lines are made up."""
 
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from seismolake.functions.records import folder_levels, ingest_date
 from seismolake.plans import compaction
 from seismolake.plans.line_check import quarantine_damaged_lines
 from seismolake.session import session_settings
 from seismolake.sources import filesystem
-from seismolake.sources.lake import append_lines, list_files, read_lines
+from seismolake.sources.lake import append_lines, list_files, read_lines, read_numbered_lines
 from tests.rows import FOLDER, lake_files, line, table, tuples, write_lake
 
 OTHER = "2026/01/05/04"
@@ -69,6 +70,25 @@ def test_files_at_other_depths_are_not_part_of_the_lake(spark, tmp_path):
     assert tuples(list_files(spark, lake), "folder", "file_name", "n_bytes") == [(FOLDER, "a", 2)]
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    numbers = [str(number) for number in range(1, 2001)]
+    lake = write_lake(tmp_path, {f"{FOLDER}/a b": numbers, f"{OTHER}/a b": numbers[:3]})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        numbered = tuples(read_numbered_lines(spark, lake))
+    assert numbered == [
+        (folder, "a b", int(text), text)
+        for folder, texts in ((FOLDER, numbers), (OTHER, numbers[:3]))
+        for text in texts
+    ]
+
+
+def test_a_filter_on_the_folder_leaves_other_files_unopened(spark, tmp_path):
+    # Not really compressed, so opening it would fail.
+    lake = write_lake(tmp_path, {f"{FOLDER}/a": ["a"], "2026/01/06/00/b.gz": ["b"]})
+    dated = read_lines(spark, lake).withColumns(folder_levels())
+    assert tuples(dated.where(ingest_date() == 20260105), "line") == [("a",)]
+
+
 def test_damaged_lines_are_counted_and_kept_unchanged(spark, tmp_path):
     cut = line(code="1")[:-9]
     check = quarantine_damaged_lines(
