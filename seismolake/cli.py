@@ -59,7 +59,7 @@ _OPTIONS = {
     "log": {"help": "folder for run events, alerts and the quarantine"},
     "once": {"action": "store_true", "help": "take what is due now, then stop"},
     "put": {"help": "module:function that sends one batch to the endpoint"},
-    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of those below"},
     "send": {"help": "module:function that publishes one alert"},
     "source": {"help": "the lake's catalog table, as database.table"},
     "stream": {"choices": list(STREAMS)},
@@ -236,7 +236,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name, summary = command.__name__.removeprefix("run_"), command.__doc__
-        options = commands.add_parser(name, help=summary, description=summary)
+        options = commands.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=_describe_queries() if command is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             is_required = parameter.default is parameter.empty
@@ -246,6 +252,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe_queries() -> str:
+    return "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+
+
 def _read_feeds(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FEEDS).parquet(path)
 

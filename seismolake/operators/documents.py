@@ -4,6 +4,7 @@ Everything here is a column expression without a shuffle, so it serves batches a
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,17 @@ def _faults(value: Column, fields: Sequence[Field]) -> Column:
     )
 
 
+# These two expressions are large, and a stream needs them for every batch.
+@cache
+def _faults_of_envelope() -> Column:
+    return _faults(F.col("document"), ENVELOPE_FIELDS)
+
+
+@cache
+def _faults_by_feature() -> Column:
+    return F.transform("features", lambda feature: _faults(feature, FEATURE_FIELDS))
+
+
 def _with_document(responses: DataFrame) -> DataFrame:
     document = F.when(F.col("status") == 200, json.parse_json("body"))
     return computed_once(responses, document=document)
@@ -92,11 +104,10 @@ def check_documents(responses: DataFrame) -> DataFrame:
     bad_envelope, bad_feature or bad_record. Otherwise it is ok or empty. One bad feature rejects
     its whole document. ``faults`` names each kind of breach of the feed schema once.
     """
-    in_features = F.transform("features", lambda feature: _faults(feature, FEATURE_FIELDS))
     checked = computed_once(
         parse_documents(responses),
-        _in_envelope=_faults(F.col("document"), ENVELOPE_FIELDS),
-        _in_features=F.array_distinct(F.flatten(in_features)),
+        _in_envelope=_faults_of_envelope(),
+        _in_features=F.array_distinct(F.flatten(_faults_by_feature())),
     )
     outcome = (
         F.when(~F.col("status").eqNullSafe(200), "http_error")
@@ -118,8 +129,7 @@ def check_documents(responses: DataFrame) -> DataFrame:
 
 def envelope_faults(responses: DataFrame) -> DataFrame:
     """One row per ``poll_id`` and faulty ``field`` of its envelope, with the ``problem``."""
-    faults = _faults(F.col("document"), ENVELOPE_FIELDS)
-    return _with_document(responses).select("poll_id", F.inline(faults))
+    return _with_document(responses).select("poll_id", F.inline(_faults_of_envelope()))
 
 
 def feature_faults(responses: DataFrame) -> DataFrame:
@@ -136,8 +146,7 @@ def with_feature_faults(features: DataFrame) -> DataFrame:
 
 def count_bad_features() -> Column:
     """How many of a document's ``features`` break the feed schema."""
-    bad = F.filter("features", lambda feature: F.size(_faults(feature, FEATURE_FIELDS)) > 0)
-    return F.size(bad).cast("bigint")
+    return F.size(F.filter(_faults_by_feature(), lambda faults: F.size(faults) > 0)).cast("bigint")
 
 
 def record_fields(feature: Column) -> dict[str, Column]:

@@ -129,12 +129,13 @@ class SwarmSpells(InboxJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.sightings.commit(batch.distinct(), batch_id)
         seen, pause = self.sightings.last_added(), self.max_pause_ms
-        since, until = map(F.lit, seen.agg(F.min("time") - pause, F.max("time") + pause).first())
-        cells = seen.select(*_CELL).distinct()
+        reach = seen.groupBy(*_CELL).agg(
+            (F.min("time") - pause).alias("since"), (F.max("time") + pause).alias("until")
+        )
 
         def affected(rows: DataFrame) -> DataFrame:
-            in_reach = rows.where((F.col("last") >= since) & (F.col("first") <= until))
-            return in_reach.join(cells, _CELL, "left_semi")
+            in_reach = (F.col("last") >= F.col("since")) & (F.col("first") <= F.col("until"))
+            return rows.join(reach, _CELL).where(in_reach).select(rows.columns)
 
         old = self.spells.read(batch_id, affected)
         periods = old.drop("events").union(seen.select(*_CELL, "time", "time"))
