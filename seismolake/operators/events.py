@@ -8,6 +8,8 @@ from seismolake.functions.json_values import integer_at, number_at, text_at
 from seismolake.functions.records import has_event_key
 
 EVENT_KEY = ["net", "code"]
+# Spark sorts by a prefix of the first column, so the one with more distinct values goes first.
+_GROUPING = EVENT_KEY[::-1]
 
 
 def event_reports(records: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def latest_reports(records: DataFrame, *payload: str) -> DataFrame:
     """
     return (
         event_reports(records)
-        .groupBy(*EVENT_KEY)
+        .groupBy(*_GROUPING)
         .agg(
             F.max(report_order(*payload)).alias("latest"),
             F.count("*").alias("reports"),
@@ -73,7 +75,7 @@ def current_events(records: DataFrame, *fields: str) -> DataFrame:
     # all that is asked for, so it need not be read.
     leading = names[: max(map(names.index, fields), default=0) + 1]
     order = F.struct("updated", "generated", F.struct(*leading).alias("properties"))
-    latest = event_reports(records).groupBy(*EVENT_KEY).agg(F.max(order).alias("latest"))
+    latest = event_reports(records).groupBy(*_GROUPING).agg(F.max(order).alias("latest"))
     return latest.select(*EVENT_KEY, *(f"latest.properties.{name}" for name in fields))
 
 
