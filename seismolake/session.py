@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seismolake.sources.filesystem import qualified, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHREDDING_SETTING = "spark.sql.variant.writeShredding.enabled"
 
 
 def build_session(

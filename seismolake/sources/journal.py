@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from seismolake.session import SHREDDING_SETTING, session_settings
 from seismolake.sources.filesystem import find
 from seismolake.sources.tables import empty_table
 
@@ -128,7 +129,9 @@ class Journal:
         )
         if folded:
             changes = self._last_per_key(changes.unionByName(earlier)).hint("rebalance")
-        write_once(self.spark, changes.write.format("parquet"), self._slot(expected))
+        # VARIANT values are always read back whole, so splitting them into columns would not pay.
+        with session_settings(changes.sparkSession, {SHREDDING_SETTING: "false"}):
+            write_once(self.spark, changes.write.format("parquet"), self._slot(expected))
         return True
 
     def _slot(self, entry: int) -> str:

@@ -16,7 +16,7 @@ from seismolake import schemas
 from seismolake.functions.json_values import parse_json
 from seismolake.functions.sql_text import sql_name, sql_string
 from seismolake.operators.curation import with_record_columns
-from seismolake.session import session_settings
+from seismolake.session import SHREDDING_SETTING, session_settings
 from seismolake.sources.catalog import create_database
 from seismolake.sources.filesystem import find, make_folder
 
@@ -119,8 +119,7 @@ class Warehouse:
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         self.create()
         folder = self._new_folder()
-        shredding = {"spark.sql.variant.writeShredding.enabled": str(self.shred).lower()}
-        with session_settings(rows.sparkSession, shredding):
+        with session_settings(rows.sparkSession, {SHREDDING_SETTING: str(self.shred).lower()}):
             conform(rows).write.partitionBy(*partition_by).parquet(folder)
         return folder
 
