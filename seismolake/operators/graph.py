@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismolake.operators.skew import salted_join
 from seismolake.session import materialize
 
 _LINKS_IN_MEMORY = 2_000_000
@@ -22,23 +23,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). The small star is done by merging all links that meet in a task. The number
     of links never grows, and a node's neighbours are never gathered in one place.
     """
-    first, second = edges.columns
-    links = edges.where(F.col(first) != F.col(second)).select(
-        F.greatest(first, second).alias("node"), F.least(first, second).alias("component")
-    )
+    links = pointing_down(edges)
     while True:
         links = materialize(links.hint("rebalance", "node").mapInArrow(_merge_links, links.schema))
-        if _forms_stars(links):
+        if forms_stars(links):
             return links
-        least = links.groupBy(F.col("node").alias("component")).agg(
-            F.min("component").alias("further")
-        )
-        links = links.join(least, "component", "left").select(
-            "node", F.coalesce("further", "component").alias("component")
-        )
+        links = large_star(links)
+
+
+def pointing_down(edges: DataFrame) -> DataFrame:
+    """Undirected edges as links from the greater ``node`` to the lesser ``component``."""
+    first, second = edges.columns
+    return edges.where(F.col(first) != F.col(second)).select(
+        F.greatest(first, second).alias("node"), F.least(first, second).alias("component")
+    )
+
+
+def large_star(links: DataFrame) -> DataFrame:
+    """Move the lesser end of each link on to the least node that this end points at."""
+    least = links.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("further"))
+    moved = salted_join(links, least, ["component"], "node", "left")
+    return moved.select("node", F.coalesce("further", "component").alias("component"))
 
 
-def _forms_stars(links: DataFrame) -> bool:
+def forms_stars(links: DataFrame) -> bool:
     """Whether every node that points at a component does so once, and none points at it."""
     ends = links.select(F.posexplode(F.array("component", "node")).alias("points", "node"))
     roles = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("links"))
@@ -61,14 +69,20 @@ def _to_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Point every node straight at the least node that these links connect it with."""
     nodes = pc.unique(pa.concat_arrays(links.columns)).sort()
     left, right = (pc.index_in(column, nodes).to_numpy() for column in links.columns)
-    root = np.arange(len(nodes))
+    root = merge_roots(np.arange(len(nodes)), left, right)
+    members = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(members), nodes.take(root[members])], schema=links.schema)
+
+
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each numbered node's least connected node, given those so far and further links."""
+    root, left, right = root.copy(), root[left], root[right]
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root[root] != root).any():
             root = root[root]
         left, right = root[left], root[right]
-    members = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch([nodes.take(members), nodes.take(root[members])], schema=links.schema)
+    return root
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -82,15 +96,11 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
     while True:
         above = paths.select(F.col("node").alias("root"), F.struct("*").alias("above"))
-        climbed = (
-            paths.where(~F.col("done"))
-            .join(above, "root", "left")
-            .select(
-                "node",
-                F.coalesce("above.root", "root").alias("root"),
-                (F.col("steps") + F.zeroifnull("above.steps")).alias("steps"),
-                F.coalesce("above.done", F.lit(True)).alias("done"),
-            )
+        climbed = salted_join(paths.where(~F.col("done")), above, ["root"], "node", "left").select(
+            "node",
+            F.coalesce("above.root", "root").alias("root"),
+            (F.col("steps") + F.zeroifnull("above.steps")).alias("steps"),
+            F.coalesce("above.done", F.lit(True)).alias("done"),
         )
         paths = materialize(paths.where("done").unionByName(climbed))
         if paths.where(~F.col("done")).isEmpty():

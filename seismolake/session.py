@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from seismolake.sources.filesystem import qualified, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHREDDING_SETTING = "spark.sql.variant.writeShredding.enabled"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def build_session(
@@ -72,8 +75,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Store ``rows`` as a new Parquet table and return that table."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    """Store ``rows`` as a new Parquet table and return that table.
+
+    Nothing needs the shuffles behind a written table, so Spark may free their files at once.
+    """
+    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -83,3 +90,15 @@ def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with temporary_folder(spark, shared_folder(spark)) as folder:
         yield write_and_read(rows, f"{folder}/rows", *partition_by)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a shared Parquet table that stays after the job."""
+    return write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that stores intermediate results in shared tables until the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
