@@ -105,10 +105,11 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = _split_blocks(page)
+    # Furniture is no neighbour: an advert in the middle of an article must not cut it in two.
+    blocks = [block for block in _split_blocks(page) if block.region >= _UNMARKED]
     labels = [_first_label(block, rules) for block in blocks]
     region = _main_region(blocks, labels)
-    chosen = [pair for pair in zip(blocks, labels) if region == _UNMARKED or pair[0].region >= region]
+    chosen = [(block, label) for block, label in zip(blocks, labels) if block.region >= region]
     # The edge of a marked article vouches for its blocks. The edge of a page does so only if
     # nothing on the page is plainly good.
     edge = "good" if region > _UNMARKED or "good" not in labels else "bad"
@@ -123,8 +124,6 @@ def _main_texts(rules: BlockRules, pages: pa.Array) -> pa.Array:
 
 def _first_label(block: _Block, rules: BlockRules) -> str:
     """Good or bad if the block speaks for itself; else short, or likely if it reads like prose."""
-    if block.region < _UNMARKED:
-        return "bad"
     marked = block.region > _UNMARKED
     if marked and block.tag == "h1":
         return "good"
@@ -136,7 +135,7 @@ def _first_label(block: _Block, rules: BlockRules) -> str:
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if density >= rules.many_stop_words and (marked or len(block.text) >= rules.long):
         return "good"
-    return "likely" if marked or density >= rules.some_stop_words else "bad"
+    return "likely" if marked or block.tag == "p" or density >= rules.some_stop_words else "bad"
 
 
 def _main_region(blocks: list[_Block], labels: list[str]) -> int:
