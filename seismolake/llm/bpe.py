@@ -129,8 +129,8 @@ class _Encoder(dict):
     def encode(self, text: str, has_new_characters: bool) -> bytes:
         pattern = self.careful_pieces if has_new_characters else self.usual_pieces
         return b"".join(
-            self.special[part] if odd % 2 else b"".join(map(self.__getitem__, pattern.findall(part)))
-            for odd, part in enumerate(self.around_special.split(text))
+            self.special.get(part) or b"".join(map(self.__getitem__, pattern.findall(part)))
+            for part in self.around_special.split(text)
         )
 
     def __missing__(self, piece: str) -> bytes:

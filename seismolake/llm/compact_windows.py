@@ -46,7 +46,8 @@ def signature_intervals(
     """
     divisions = []
     for multiplier in multipliers:
-        lefts, pivots, rights = compact_windows(tokens.astype(np.uint32) * multiplier, offsets, width)
+        ranks = tokens.astype(np.uint32) * multiplier
+        lefts, pivots, rights = compact_windows(ranks, offsets, width)
         starts = (np.maximum(lefts, pivots - width + 1), np.minimum(pivots, rights - width))
         divisions.append((*starts, tokens[pivots]))
     firsts = np.unique(np.concatenate([division[0] for division in divisions]))

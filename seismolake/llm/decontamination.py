@@ -24,8 +24,8 @@ _MAX_FILTER_LONGS = 2**22
 # A shingle sets four bits of one long. These are the places of their numbers in its hash.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 _ITEM = "struct<words: array<string>, shingles: array<bigint>>"
-_PROBES = """struct<n_words: bigint,
-    probes: array<struct<shingle: bigint, position: bigint, context_start: bigint, context: string>>>
+_PROBES = """struct<n_words: bigint, probes: array<
+    struct<shingle: bigint, position: bigint, context_start: bigint, context: string>>>
 """
 
 

@@ -98,7 +98,7 @@ def _tile_links(points: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def quantise(vectors: pa.Array) -> pa.Array:
-    """For each vector's direction: int8 ``values``, their ``scale`` and the length of the ``error``."""
+    """Each vector's direction as int8 ``values`` and a ``scale``, and the size of the ``error``."""
     lengths = vectors.value_lengths().to_numpy()
     starts = offsets_of(lengths)[:-1]
     values = vectors.flatten().to_numpy()
@@ -149,7 +149,8 @@ def _confirm(tile: pa.Table, min_cosine: float) -> pa.Table:
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for left, right in _possible_pairs(tile, min_cosine):
         rows, starts = np.unique(left, return_index=True)
-        dots = [vectors[others] @ vectors[row] for row, others in zip(rows, np.split(right, starts[1:]))]
+        partners = zip(rows, np.split(right, starts[1:]))
+        dots = [vectors[others] @ vectors[row] for row, others in partners]
         linked = np.concatenate([[], *dots]) / (norms[left] * norms[right]) >= min_cosine
         left, right = left[linked], right[linked]
         np.add.at(n_links, left, copies[right])

@@ -53,7 +53,10 @@ class HammingIndex:
         return F.expr(" + ".join(errors)) <= self.max_distance
 
     def shared_buckets(self, signatures: DataFrame) -> DataFrame:
-        """Per ``id`` whose ``signature`` meets another: those ``buckets`` and their total ``load``."""
+        """Per ``id`` whose ``signature`` meets another: those ``buckets``, and their ``load``.
+
+        The load is the sum of their sizes.
+        """
         exact_symbols = self.chunk_symbols - self.max_distance // self.chunks
         masks = [
             self._in_symbols((1 << self.symbol_bits) - 1, symbols)

@@ -31,7 +31,7 @@ _OPEN_WINDOWS = "array<struct<start: bigint, content: bigint, opening: bigint>>"
 
 @dataclass(frozen=True)
 class PassageRule:
-    """Two passages of at least ``min_words`` repeat if their shingles reach a Jaccard ``similarity``.
+    """Passages of ``min_words`` or more repeat if their shingles reach a Jaccard ``similarity``.
 
     Exact repeats are always found. A window of ``min_words`` with similarity s shares a key with
     probability 1 - (1 - s ** band_hashes) ** bands, which is 0.95 at 0.8; a longer passage has
@@ -57,10 +57,10 @@ class PassageRule:
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a smaller integer ``doc_id`` has.
 
-    Words are separated by ASCII white space, with A-Z lower-cased. A cut takes a passage's words and
-    the white space after them; all else stays as it was. Every row is returned with its columns,
-    ``n_removed`` (words) and ``passages``: the ``start`` and ``stop`` of each cut in words of the old
-    text, and a ``source_id`` that it repeats. These replace columns of the same names.
+    Words are separated by ASCII white space, with A-Z lower-cased. A cut takes a passage's words
+    and the white space after them; all else stays as it was. Every row is returned with its
+    columns, ``n_removed`` (words) and ``passages``: the ``start`` and ``stop`` of each cut in words
+    of the old text, and a ``source_id`` that it repeats. These replace columns of the same names.
 
     Repeats within one document, or among rows that share an id, stay. Null and short texts, and
     rows without an id, are returned unchanged.
@@ -246,7 +246,7 @@ def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _near_passages(rule: PassageRule, own: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
-    """The longest spans of words that begin and end with shared shingles and resemble the source."""
+    """The longest word spans that begin and end with shared shingles and resemble the source."""
     runs = true_runs(_is_in(own, source))
     shared, passages, reached = offsets_of(runs[:, 1] - runs[:, 0]), [], 0
     for number, start in enumerate(runs[:, 0].tolist()):

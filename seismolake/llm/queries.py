@@ -50,7 +50,8 @@ WITH RECURSIVE split AS (
     ) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), links AS (
     SELECT pairs.doc_id, other
     FROM (
@@ -73,7 +74,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents in shards of at most 16 MiB of text, and read back where each one lies."""
+    """Write the documents in shards of at most 16 MiB of text, and read back their places."""
     docs = corpus_table(spark, data_dir, "documents")
     shards = write_shards(docs, scratch_folder(spark, "shards"), SHARD_BYTES)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
@@ -184,7 +185,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and of their decoded text."""
     codec = BytePairCodec(spark, TOKENIZER_FILE)
     docs = corpus_table(spark, data_dir, "documents")
     return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(

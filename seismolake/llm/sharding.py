@@ -56,7 +56,7 @@ def assign_shards(
 def write_shards(
     rows: DataFrame, path: str, max_bytes: int, key: str = "doc_id", payload: str = "text"
 ) -> DataFrame:
-    """Write one Parquet file per shard of ``assign_shards`` to a new folder, and return that table."""
+    """Write one Parquet file per shard of ``assign_shards`` to a new folder, and return them."""
     sharded = assign_shards(rows, max_bytes, key, payload)
     ordered = sharded.repartition("shard").sortWithinPartitions("shard", key)
     ordered.write.partitionBy("shard").parquet(path, compression="zstd")
@@ -81,7 +81,8 @@ def shard_directory(sizes: DataFrame, max_bytes: int) -> DataFrame:
             inside = _prefix("hash", F.lit(depth)) == F.col("prefix")
             sizes, decided = sizes.join(oversized, inside, "semi"), depth
             heaviest = oversized.agg(F.max("total")).first()[0]
-        return stored(reduce(DataFrame.union, buckets).drop("splits", "parent_splits").hint("rebalance"))
+        directory = reduce(DataFrame.union, buckets).drop("splits", "parent_splits")
+        return stored(directory.hint("rebalance"))
 
 
 def _prefix(hashes: str, depth: Column) -> Column:

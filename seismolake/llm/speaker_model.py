@@ -1,7 +1,8 @@
 """A hidden Markov model of who speaks each line of a transcript.
 
 A line shows a symbol: its kind of speaker marker, whether it asks a question and whether it is
-long. Its hidden state is the transcript's style, the speaker's role and the line's part in the turn.
+long. Its hidden state is the transcript's style, the speaker's role and the line's part in the
+turn.
 """
 
 from collections.abc import Iterable
@@ -63,7 +64,7 @@ _PRIOR_LINES = 200
 
 
 def marker_pattern(label: str = _NAME) -> str:
-    """A speaker marker at the start of a line: ``X:``, ``### X:``, ``**X:**``, ``[X]`` or ``<X>``."""
+    """A speaker marker that starts a line: ``X:``, ``### X:``, ``**X:**``, ``[X]`` or ``<X>``."""
     clock = r"(?:\[?\d{1,2}:\d\d(?::\d\d)?\]? )?"
     name = f"(?:{label})"
     forms = rf"(?:#{{1,4}} )?{name}:|\*\*{name}(?::\*\*|\*\*:)|\[{name}\]:?|<\|?{name}\|?>"

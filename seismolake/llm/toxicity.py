@@ -301,4 +301,5 @@ def _segments(lexicons: Broadcast, texts: pa.Array) -> pa.Array:
         )
     )
     segments = records(start=start - origin, stop=stop - origin, score=table[:, 2].round(6))
-    return records(n_words=words.counts, segments=lists(firsts.searchsorted(words.offsets), segments))
+    by_text = lists(firsts.searchsorted(words.offsets), segments)
+    return records(n_words=words.counts, segments=by_text)

@@ -61,7 +61,7 @@ def parse_transcripts(
 
 
 def render_turn(role: Column | str, content: Column | str) -> Column:
-    """A turn in ChatML. Its delimiters are broken up inside the content, which cannot forge turns."""
+    """A turn in ChatML. Delimiters inside the content are broken up, so it cannot forge turns."""
     safe = F.regexp_replace(content, r"<\|(im_start|im_end)\|>", "< |$1| >")
     return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", role, safe)
 

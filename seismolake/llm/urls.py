@@ -15,25 +15,27 @@ from seismolake.session import Store, scratch_tables, stored
 
 # Link and meta tags, outside comments and scripts.
 _TAG = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\s[^<>]*>)"
-_CANONICAL = r"""(?is)^<link\b(?=.*\srel\s*=\s*["']?\s*canonical\b).*\shref\s*=\s*["']?\s*([^"'\s>]+)"""
-_REFRESH = r"""(?is)^<meta\b(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^"'\s>]+)"""
+_VALUE = r"""\s*=\s*["']?\s*([^"'\s>]+)"""
+_CANONICAL = r"""(?is)^<link\b(?=.*\srel\s*=\s*["']?\s*canonical\b).*\shref""" + _VALUE
+_REFRESH = r"""(?is)^<meta\b(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url""" + _VALUE
 # Query parameters that track visitors and do not choose content.
 _TRACKING = r"(?i)(^|&)(utm_[a-z]+|gclid|fbclid)=[^&]*"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """For each row of ``page_id``, ``url`` and ``html``: ``host``, ``path``, ``rule`` and ``verdict``.
+    """The ``host``, ``path``, ``rule`` and ``verdict`` of each ``page_id``, by its ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block). A rule fits its host and all
     subdomains if the path starts with the rule's. The longest rule wins, and of equals an allow.
 
     A page without a rule is allowed unless an alias is blocked by rule and no alias is allowed by
     rule; ``blocked_alias`` then names the least such address. Aliases are connected, in either
-    direction and to any depth, by canonical links, refresh tags and the ``url`` and ``target`` of
-    ``redirects``. They need not be among the pages.
+    direction and to any depth, by the canonical links and refresh tags in ``html`` and by the
+    ``url`` and ``target`` of ``redirects``. They need not be among the pages.
 
     A null url, or one without ``://``, has an empty host and path and is allowed. Null html has no
-    links, rules with nulls are ignored, repeated rows are each judged, and other columns are ignored.
+    links, rules with nulls are ignored, repeated rows are each judged, and other columns are
+    ignored.
     """
     with scratch_tables(pages.sparkSession) as store:
         pages = store(pages.select("page_id", "url", _declared_targets("html").alias("targets")))
@@ -134,7 +136,8 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     domains = F.expr(f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))")
     suffixes = urls.withColumn("domain", F.explode(F.array_distinct(domains)))
     rule = F.concat("domain", "path_prefix").alias("rule")
-    rank = F.struct(F.length(rule), F.col("verdict") == "allow", F.length("domain"), rule, "verdict")
+    allows = F.col("verdict") == "allow"
+    rank = F.struct(F.length(rule), allows, F.length("domain"), rule, "verdict")
     return (
         salted_join(suffixes, rules, ["domain"], "url")
         .where(F.col("path").startswith(F.col("path_prefix")))

@@ -77,7 +77,7 @@ class Words:
         longer = np.flatnonzero(lengths > 8)
         hashes[longer] = mix(hashes[longer] ^ self._eight_bytes(self.stops[longer] - 8))
         longest = longer[lengths[longer] > 16]
-        hashes[longest] = [xxhash.xxh3_64_intdigest(word) for word in self.cut(longest, longest + 1)]
+        hashes[longest] = list(map(xxhash.xxh3_64_intdigest, self.cut(longest, longest + 1)))
         return hashes
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:

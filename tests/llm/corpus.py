@@ -13,8 +13,8 @@ _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def prose(seed, n_words: int) -> list[str]:
     """Words that no other seed shares."""
-    draw = random.Random(str(seed))
-    return ["".join(draw.choices("abcdefghijklmnopéß", k=draw.randint(6, 19))) for _ in range(n_words)]
+    draw, letters = random.Random(str(seed)), "abcdefghijklmnopéß"
+    return ["".join(draw.choices(letters, k=draw.randint(6, 19))) for _ in range(n_words)]
 
 
 def edited(words: list[str], places: Iterable[int], mark="x") -> list[str]:

@@ -29,11 +29,12 @@ def test_awkward_texts_get_the_librarys_ids_and_come_back_unchanged(spark, codec
     code_points = [chr(n) for n in range(0x34000) if not 0xD800 <= n < 0xE000]
     alphabets = ("ab", "etaoin", "-=_*.", "0123456789", " \t\n\r\x1c\x85\xa0's", "éñßü漢字😀")
     texts = [
-        *(None, "", " ", "same", "same", "It's   they'LL\n\n  go ", "a<|endoftext|> <|endoftext|><|end"),
+        *(None, "", " ", "same", "same", "It's   they'LL\n\n  go "),
+        "a<|endoftext|> <|endoftext|><|end",
         *("".join(draw.choices(letters, k=draw.randint(1, 300))) for letters in alphabets * 60),
         *(letter * size for letter in "a0=. \né" for size in (2, 3, 5, 31, 64, 65, 1000)),
         "".join(draw.choices("abcdefgh", k=100_000)),
-        "".join(library.decode([i]) for i in draw.choices(range(50_000), k=30_000)).replace(" ", ""),
+        library.decode(draw.choices(range(50_000), k=30_000)).replace(" ", ""),
         "".join(f"{letter}'s" for letter in code_points[::7]),
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(2)

@@ -45,7 +45,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     }
     labels = [(i, 0) for i in range(200)] + [(i, 1) for i in range(300, 325)]
     docs = [*(clean | toxic | faulty).items(), (0, clean[0])]
-    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs, labels, [(1, text(question))]))
+    folder = write_tables(spark, tmp_path, docs, labels, [(1, text(question))])
+    result = corpus_pipeline.run(spark, folder)
 
     rows, expected = result.collect(), clean | {402: text(prose("second", 80))}
     assert result.columns == ["doc_id", "text", "n_chars", *CLASHING, "n_tokens"]

@@ -25,7 +25,7 @@ from tests.llm.corpus import (
 
 def brute_force(texts: dict[int, str | None]) -> list[tuple]:
     split = {doc_id: words_of(content) for doc_id, content in texts.items()}
-    sets = {i: set(runs_of(words, min(5, len(words))) if words else ()) for i, words in split.items()}
+    sets = {i: set(runs_of(own, min(5, len(own))) if own else ()) for i, own in split.items()}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
@@ -67,7 +67,8 @@ def test_groups_equal_brute_force_around_the_threshold_and_on_odd_texts(spark, m
         *[text(prose("copy", 30))] * 70,
         *(text(edge[:size]) for size in (104, 84, 67)),
         *(text(long), text(long[:-2000]), text(long[:30_000], prose("tail", 30_000))),
-        *(None, None, "", " \n", "Two words", "two\tWORDS ", "words two", "É", "é", "a " * 9, "a " * 7),
+        *(None, None, "", " \n", "Two words", "two\tWORDS ", "words two", "É", "é"),
+        *("a " * 9, "a " * 7),
     ]
     by_id = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
     docs = spark.createDataFrame(list(by_id.items()), DOCS)

@@ -88,13 +88,15 @@ def test_near_copies_are_cut_whole_and_distant_or_short_ones_stay(spark):
 def test_odd_rows_and_the_text_around_a_cut_stay_as_they_are(spark):
     passage, own = text(prose("shared", 60)), text(prose("own", 60))
     framed = f" Héllo,\t you\n{passage.replace('a', 'A')}\n\nThe  end "
-    unchanged = [(None, passage), (1, passage), (1, passage), (3, None), (4, ""), (5, f"{own} {own}")]
-    docs = spark.createDataFrame([*unchanged, (6, framed), (6, framed), (6, "x"), (7, passage)], DOCS)
+    unchanged = [(None, passage), (1, passage), (1, passage), (3, None), (4, "")]
+    unchanged.append((5, f"{own} {own}"))
+    rows = [*unchanged, (6, framed), (6, framed), (6, "x"), (7, passage)]
+    docs = spark.createDataFrame(rows, DOCS)
     clashing = dict.fromkeys(["row", "spans", "version", "cut", "passages"], F.lit("mine"))
     found = remove_repeated_passages(docs.withColumns(clashing))
     assert found.columns == ["doc_id", "text", *clashing, "n_removed"]
-    cut = [(6, " Héllo,\t you\nThe  end ")] * 2
-    assert rows_of(found.where("row = 'mine'")["doc_id", "text"]) == [*unchanged, *cut, (6, "x"), (7, "")]
+    cut = [(6, " Héllo,\t you\nThe  end ")] * 2 + [(6, "x"), (7, "")]
+    assert rows_of(found.where("row = 'mine'")["doc_id", "text"]) == unchanged + cut
 
 
 def test_an_empty_table_stays_empty(spark):

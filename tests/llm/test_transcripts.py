@@ -60,7 +60,7 @@ def test_roles_are_recovered_from_markers_and_from_context(spark):
 def test_a_transcript_in_many_sections_is_parsed_as_it_is_in_one_piece(spark, many_tasks):
     kinds = ["Ann: so?", "Bob: well", "more", "more", "", "```", "User: ok", "AI: fine"]
     lines = random.Random(9).choices(kinds, k=500)
-    rows = [(1, 0, "\n".join(lines)), *((2, number, line) for number, line in enumerate(lines, -30))]
+    rows = [(1, 0, "\n".join(lines)), *((2, at, line) for at, line in enumerate(lines, -30))]
     turns = parse_transcripts(spark.createDataFrame(rows, PIECES), section_pieces=8)
     whole, split = (rows_of(turns.where(F.col("conv_id") == i).drop("conv_id")) for i in (1, 2))
     assert whole == split and len(whole) > 50

@@ -17,7 +17,12 @@ def canonical(target: str) -> str:
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "http://Example.COM/en/a?x#y": ("example.com", "/en/a", "example.com/en/", "block"),
-        "https://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "https://a.www.example.com/en/": (
+            "a.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         "https://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "https://example.com?to=http://a.net/es/": ("example.com", "", None, "allow"),
@@ -66,7 +71,8 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(spark, many_tasks):
 
 
 def test_empty_tables_are_judged(spark):
-    pages, rules = spark.createDataFrame([(1, "http://a.test/", "")], PAGES), spark.createDataFrame([], RULES)
+    pages = spark.createDataFrame([(1, "http://a.test/", "")], PAGES)
+    rules = spark.createDataFrame([], RULES)
     assert judge_urls(pages, rules).first().verdict == "allow"
     assert judge_urls(pages.limit(0), rules).isEmpty()
 
