@@ -11,6 +11,7 @@ from seismolake.operators.events import EVENT_KEY, event_reports
 from seismolake.operators.spells import merge_spells
 from seismolake.session import materialize
 from seismolake.streaming.job import InboxJob, StatefulJob, mark_new_groups
+from seismolake.streaming.touched import in_any, touched_days
 
 _CELL = ["cell_x", "cell_y"]
 
@@ -144,13 +145,13 @@ class SwarmSpells(InboxJob):
 
     def _count_events(self, spells: DataFrame) -> DataFrame:
         """A slot of ``max_pause_ms`` belongs to one spell at most, so slots join the two sides."""
-        period = map(F.lit, spells.agg(F.min("first"), F.max("last")).first())
+        days = touched_days(spells, F.col("first"), F.col("last"))
         first, last, slot = (
             floor_div(F.col(name), self.max_pause_ms) for name in ("first", "last", "time")
         )
         return (
             self.sightings.read()
-            .where(F.col("time").between(*period))
+            .where(in_any(days, F.col("time").between))
             .withColumn("slot", slot)
             .join(spells.withColumn("slot", F.explode(F.sequence(first, last))), [*_CELL, "slot"])
             .groupBy(*spells.columns)

@@ -12,6 +12,7 @@ from seismolake.operators.ordered import min_after, with_running
 from seismolake.operators.spells import merge_spells
 from seismolake.session import materialize
 from seismolake.streaming.job import InboxJob, StatefulJob, mark_new_groups
+from seismolake.streaming.touched import instant_in, touched_days
 
 _FUNCTION = ["name", "environment"]
 _MICROSECOND = timedelta(microseconds=1)
@@ -61,19 +62,38 @@ class ErrorEpisodes(ErrorAlarms):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
         has_errors = F.col("errors") != 0
-        changed = self.output.last_added().where(has_errors).select(*_FUNCTION).distinct()
-
-        def affected(rows: DataFrame) -> DataFrame:
-            return join_null_safe(rows, changed, _FUNCTION, "left_semi")
-
-        minutes = _sum_minutes(affected(self.output.read().where(has_errors)))
-        episodes = _episodes(minutes.where(F.col("errors") > 0))
-        self.episodes.revise(self.episodes.read(batch_id, affected), episodes, batch_id)
+        minute_ms = F.unix_millis("window_start")
+        changed = self.output.last_added().where(has_errors)
+        changed = changed.select(*_FUNCTION, minute_ms, minute_ms + MINUTE_MS)
+        known = self.episodes.read(
+            batch_id, lambda rows: join_null_safe(rows, _hull(changed), _FUNCTION, "left_semi")
+        )
+        # Only an episode that touches a changed minute can grow, shrink or join another.
+        raised_ms, cleared_ms = F.unix_millis("raised_ts"), F.unix_millis("cleared_ts")
+        old = materialize(
+            join_null_safe(known, _hull(changed), _FUNCTION, "inner")
+            .where((cleared_ms >= F.col("since")) & (raised_ms <= F.col("until")))
+            .select(known.columns)
+        )
+        reach = materialize(_hull(changed.union(old.select(*_FUNCTION, raised_ms, cleared_ms))))
+        days = touched_days(reach, F.col("since"), F.col("until"))
+        counts = self.output.read().where(has_errors & instant_in("window_start", days))
+        counts = join_null_safe(counts, reach, _FUNCTION, "inner").where(
+            (minute_ms >= F.col("since")) & (minute_ms < F.col("until"))
+        )
+        episodes = _episodes(_sum_minutes(counts).where(F.col("errors") > 0))
+        self.episodes.revise(old, episodes, batch_id)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
 
 
+def _hull(periods: DataFrame) -> DataFrame:
+    """Per function, the milliseconds ``since`` its first period began ``until`` its last ended."""
+    by_function = periods.toDF(*_FUNCTION, "since", "until").groupBy(*_FUNCTION)
+    return by_function.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+
 def _episodes(alarms: DataFrame) -> DataFrame:
     """Within an unbroken run, a minute's number and its rank differ by the same amount.
 
@@ -97,7 +117,7 @@ class CrawlJobHandoff(InboxJob):
     """Match every successful crawl with the job start that follows it within ``patience``.
 
     A crawl is listed at once and gains its match whenever that arrives, so a missed handoff shows
-    as a row without a job. A batch recomputes only the workflows that it has events of.
+    as a row without a job. A batch recomputes only the workflows and days that it has events of.
     """
 
     input_schema = schemas.RUN_EVENTS
@@ -123,14 +143,20 @@ class CrawlJobHandoff(InboxJob):
         events = materialize(batch)
         self.starts.commit(events.where("is_start"), batch_id)
         workflows = events.select("workflow_id").distinct()
+        patience_ms = self.patience_us // 1000 + 1
+        days = touched_days(events, F.unix_millis("ts") - patience_ms, F.unix_millis("ts"))
 
         def affected(rows: DataFrame) -> DataFrame:
             return rows.join(workflows, "workflow_id", "left_semi")
 
-        known = self.handoffs.read(batch_id, affected).select("event_id", "workflow_id", "crawl_ts")
-        crawls = events.where("NOT is_start").select("event_id", "workflow_id", "ts").union(known)
+        # A crawl's time never changes, so it picks rows as safely as its key does.
+        in_days = instant_in("crawl_ts", days)
+        known = self.handoffs.read(batch_id, lambda rows: affected(rows.where(in_days)))
+        crawls = events.where("NOT is_start").select("event_id", "workflow_id", "ts")
+        crawls = crawls.union(known.select("event_id", "workflow_id", "crawl_ts"))
+        starts = affected(self.starts.read().where(instant_in("ts", days, patience_ms)))
         # On one time line per workflow, a crawl sorts before the starts of the same instant.
-        line = crawls.unionByName(self.starts.read(narrow=affected), allowMissingColumns=True)
+        line = crawls.unionByName(starts, allowMissingColumns=True)
         start = F.when(F.isnotnull("run_id"), F.struct("ts", "run_id"))
         matched = with_running(
             line.distinct(), ["workflow_id"], ["ts", "run_id", "event_id"], job=min_after(start)
