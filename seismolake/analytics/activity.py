@@ -11,6 +11,7 @@ from seismolake.functions.records import has_magnitude, known_magnitude, list_it
 from seismolake.functions.times import HOUR_MS, floor_div, utc_day
 from seismolake.operators.events import EVENT_KEY, current_events
 from seismolake.operators.ordered import max_before, row_number, sum_so_far, with_running
+from seismolake.session import materialize
 
 
 def activity_rollup(records: DataFrame) -> DataFrame:
@@ -44,10 +45,11 @@ def activity_rollup(records: DataFrame) -> DataFrame:
 
 def strongest_by_region(records: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` strongest events of every region that the place texts name."""
-    events = (
+    events = materialize(
         current_events(records, "mag", "place", "time")
         .withColumn("region", region_of("place"))
         .where(has_magnitude() & (F.col("region") != ""))
+        .drop("place")
     )
     sizes = events.groupBy("region").agg(F.count("*").alias("region_events"))
     # Spark applies the rank limit before the shuffle too, so a task sends few rows per region.

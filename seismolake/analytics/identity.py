@@ -9,6 +9,7 @@ from seismolake.operators.events import EVENT_KEY, current_events, placed_events
 from seismolake.operators.graph import connected_components
 from seismolake.operators.pair_rules import PairRules
 from seismolake.operators.proximity import Grid, Neighbourhood
+from seismolake.operators.skew import salted_join
 from seismolake.session import materialize
 
 
@@ -30,14 +31,11 @@ def identity_groups(records: DataFrame) -> DataFrame:
         .join(linked, "node", "left_anti")
         .withColumnRenamed("least", "component")
     )
-    return (
-        linked.unionByName(leaders)
-        .join(sizes, "component", "left")
-        .select(
-            F.col("node").alias("event_id"),
-            F.col("component").alias("group_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
+    members = linked.unionByName(leaders)
+    return salted_join(members, sizes, ["component"], "node", "left").select(
+        F.col("node").alias("event_id"),
+        F.col("component").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 

@@ -13,6 +13,7 @@ from seismolake.operators.events import EVENT_KEY, placed_events
 from seismolake.operators.graph import connected_components, trace_roots
 from seismolake.operators.pair_rules import PairRules
 from seismolake.operators.proximity import Grid, Neighbourhood
+from seismolake.operators.skew import salted_join, with_totals
 from seismolake.session import materialize
 
 _STRONGER = PairRules(where=lambda ops, event, earlier: earlier["mag"] > event["mag"])
@@ -67,24 +68,21 @@ def aftershock_trees(records: DataFrame, max_km: float = 20.0, max_ms: int = DAY
     )
     triggered = triggers.summarise(events, events)
     parents = materialize(triggered.select(key.alias("node"), "best.parent"))
-    paths = trace_roots(parents)
-    sizes = paths.groupBy("root").agg(F.count("*").alias("descendants"))
-    return (
+    traced = materialize(
         events.select(key.alias("node"))
         .join(parents, "node", "left")
-        .join(paths, "node", "left")
+        .join(trace_roots(parents), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
-        .join(sizes, "root", "left")
-        .select(
-            "node.*",
-            *(
-                F.col(f"{relative}.{part}").alias(f"{relative}_{part}")
-                for relative in ("parent", "root")
-                for part in EVENT_KEY
-            ),
-            F.zeroifnull("steps").alias("generation"),
-            (F.zeroifnull("descendants") + 1).alias("tree_size"),
-        )
+    )
+    return with_totals(traced, ["root"], "node", tree_size=F.count("*")).select(
+        "node.*",
+        *(
+            F.col(f"{relative}.{part}").alias(f"{relative}_{part}")
+            for relative in ("parent", "root")
+            for part in EVENT_KEY
+        ),
+        F.zeroifnull("steps").alias("generation"),
+        "tree_size",
     )
 
 
@@ -142,12 +140,12 @@ def _name_clusters(events: DataFrame, neighbours: Neighbourhood) -> DataFrame:
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    names = cliques.groupBy("component").agg(F.min("least").alias("cluster"))
+    named = with_totals(cliques, ["component"], "node", cluster=F.min("least"))
     members = cores.select(*EVENT_KEY, F.col("clique").alias("node")).unionByName(
         touching.where(F.isnotnull("border")).select("border.*", "node")
     )
     return (
-        members.join(cliques.join(names, "component"), "node")
+        salted_join(members, named, ["node"], "code")
         .groupBy(*EVENT_KEY)
         .agg(F.min("cluster").alias("cluster"))
     )

@@ -93,8 +93,9 @@ def membership_filter(reports: DataFrame) -> DataFrame:
     All bits of a key lie in one word, so building is an aggregate and testing is a join. Neither
     needs the filter to fit on one machine.
     """
-    keys = materialize(reports.where(has_event_key()).select(*EVENT_KEY).distinct())
-    words = F.lit(keys.count() // _KEYS_PER_WORD + 1).cast("bigint")
+    keys = materialize(reports.where(has_event_key()).select(*EVENT_KEY))
+    estimate = keys.agg(F.approx_count_distinct(F.xxhash64(*EVENT_KEY))).first()[0]
+    words = F.lit(estimate // _KEYS_PER_WORD + 1).cast("bigint")
     return (
         keys.groupBy(_word_no(words))
         .agg(F.bit_or(_key_bits()).alias("bits"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.operators.events import EVENT_KEY, current_events
+from seismolake.operators.skew import salted_join
 
 MEASURES = ("nst", "gap", "rms")
 # The chi-squared value with three degrees of freedom that one event in a thousand exceeds.
@@ -60,7 +61,7 @@ def score(vectors: DataFrame, model: DataFrame) -> DataFrame:
         for name, residual in zip(MEASURES, (nst, gap, rms))
     )
     return (
-        vectors.join(factors, "net")
+        salted_join(vectors, factors, ["net"], "code")
         .select(*EVENT_KEY, distance.alias("score"))
         .withColumn("is_outlier", F.col("score") > OUTLIER_SCORE)
     )

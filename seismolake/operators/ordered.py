@@ -56,7 +56,13 @@ def with_running(
         .withColumn("_slice", F.spark_partition_id())
     )
     carried = {f"_carried_{name}": running for name, running in columns.items()}
-    totals = sliced.groupBy(*keys, "_slice").agg(
+    # Only a slice's first and last group can continue in another: at most two rows per slice.
+    key = F.struct(*keys)
+    ends = sliced.groupBy("_slice").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    at_ends = sliced.join(F.broadcast(ends), "_slice").where(
+        (key == F.col("_first")) | (key == F.col("_last"))
+    )
+    totals = at_ends.groupBy(*keys, "_slice").agg(
         *(running.aggregate(running.value).alias(name) for name, running in carried.items())
     )
     from_other_slices = {
@@ -65,7 +71,6 @@ def with_running(
     }
     slices = F.count("*").over(Window.partitionBy(*keys))
     carries = totals.withColumns({**from_other_slices, "_slices": slices})
-    # Only a slice's first and last group can continue in another: at most two rows per slice.
     carries = F.broadcast(carries.where(F.col("_slices") > 1).drop("_slices"))
     values = {
         name: running.merge(_scan(running, [*keys, "_slice"], order), F.col(f"_carried_{name}"))

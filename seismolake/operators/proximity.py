@@ -24,6 +24,7 @@ from seismolake.functions.times import floor_div
 from seismolake.operators.events import EVENT_KEY
 from seismolake.operators.ordered import row_number, with_running
 from seismolake.operators.pair_rules import SPARK_OPS, Box, PairRules
+from seismolake.operators.skew import salted_join
 from seismolake.session import materialize
 
 _CELL = ["cell_x", "cell_y", "cell_z", "cell_t"]
@@ -134,14 +135,15 @@ class Neighbourhood:
         return filed
 
     def _join(self, placed: DataFrame, filed: DataFrame) -> DataFrame:
-        """The matches in ordinary cells, where a probe meets at most ``crowd`` targets."""
+        """The matches in ordinary cells: at most ``crowd`` targets, and any number of probes."""
+        targets = filed.select(*_TREE, "best", F.col("point").alias("target"))
         pair = (F.col("point"), F.col("target"))
         cost, total = (
             (rule(SPARK_OPS, *pair) if rule else F.lit(0)).cast("double")
             for rule in (self.rules.cost, self.rules.weight)
         )
         return (
-            placed.join(filed.select(*_TREE, "best", F.col("point").alias("target")), _CELL)
+            salted_join(placed, targets, _CELL, "key")
             .where(self.rules.match(*pair))
             .withColumns({"matches": F.lit(1).cast("bigint"), "cost": cost, "total": total})
             .select("key", "per", "matches", "cost", "best", "total")
