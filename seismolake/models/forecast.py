@@ -9,8 +9,10 @@ The expected count of a cell in an hour is a weighted sum of *terms*:
   productivity, which grows exponentially with magnitude as in the ETAS model (Ogata, 1988).
 
 The weights make a free-form decay curve and are fitted by expectation-maximisation (Marsan and
-Lengliné, 2008). Events are summed per cell and hour first, and only hours that have events need a
-row, so the work is bounded by the grid and no two events are ever paired.
+Lengliné, 2008), for several growth rates of productivity at once; the likeliest is kept. Events are
+summed per cell and hour first, and only hours that have events need a row, so the work is bounded
+by the grid and no two events are ever paired. What an event triggers within its own hour is part of
+that hour's count, so the terms that explain the count include it.
 """
 
 from itertools import pairwise
@@ -29,10 +31,13 @@ from seismolake.operators.events import current_events
 from seismolake.session import materialize
 
 DAY_HOURS = 24
-# Bands of delay in hours, from the first number up to but not including the second.
-DELAY_BANDS = tuple(pairwise((1, 2, 4, 8, 16, 32, 64, 169)))
-# An event triggers ten to the power of this times its magnitude, up to a constant factor.
-PRODUCTIVITY_EXPONENT = 0.8
+# Bands of delay in hours, from the first number up to but not including the second. The last one
+# ends beyond the calendar.
+DELAY_BANDS = tuple(pairwise((1, 2, 4, 8, 16, 32, 64, 169, 10**9)))
+# An event triggers ten to the power of one of these times its magnitude, up to a constant factor.
+PRODUCTIVITY_EXPONENTS = (0.4, 0.6, 0.8, 1.0, 1.2)
+# The plain forecast to compare with is a cell's mean over this many days.
+PLAIN_RATE_DAYS = 7
 
 _CELL = ["cell_x", "cell_y"]
 _GLOBE_CELLS = 360 * 180
@@ -58,8 +63,10 @@ class History(NamedTuple):
 def hourly_counts(records: DataFrame) -> DataFrame:
     """The stored ``events`` and ``productivity`` of every one-degree cell and hour that has any.
 
-    Events dated before 1970, or later than the poll that reported them, are left out.
+    There is a productivity for each exponent. Events dated before 1970, or later than the poll that
+    reported them, are left out.
     """
+    sums = (F.sum(F.pow(10.0, F.col("mag") * exponent)) for exponent in PRODUCTIVITY_EXPONENTS)
     events = current_events(records, "time", "generated", "mag", "lon", "lat").where(
         is_located() & has_magnitude() & F.col("time").between(0, F.col("generated"))
     )
@@ -70,7 +77,7 @@ def hourly_counts(records: DataFrame) -> DataFrame:
             floor_div(F.col("time"), HOUR_MS).alias("hour"),
         ).agg(
             F.count("*").alias("events"),
-            F.sum(F.pow(10.0, F.col("mag") * PRODUCTIVITY_EXPONENT)).alias("productivity"),
+            F.array(*sums).alias("productivity"),
         )
     )
 
@@ -84,45 +91,50 @@ def history_of(counts: DataFrame, held_out_hours: int = 0) -> History:
     return History(known, materialize(_cell_shares(known)), levels, start, origin)
 
 
-def fit(history: History, max_steps: int = 30, tolerance: float = 2e-3) -> DataFrame:
-    """The ``weight`` of each ``term``, and the number of past ``events`` that it explains.
+def fit(history: History, max_steps: int = 300, tolerance: float = 2e-3) -> DataFrame:
+    """The ``weight`` of each ``term``, the past ``events`` that it explains, and the ``exponent``.
 
     Each step shares out every observed count among the terms in proportion to their part in its
-    expected count, and scales each weight so that its term would produce just that many events.
+    expected count, and scales each weight so that its term would produce just that many events. The
+    fit has converged once a step moves less than the share ``tolerance`` of the events.
     """
-    design = materialize(_design(history))
-    exposure = _exposure(history)
-    explained = np.ones(len(TERMS))
+    design, exposure = materialize(_design(history)), _exposure(history)
+    explained = np.ones_like(exposure)
     rate = " + ".join(f"{term} * weights[{at}]" for at, term in enumerate(TERMS))
+    shares = [F.expr(f"try_divide(events * {term}, rate)") for term in TERMS]
     for _ in range(max_steps):
         weights = _ratio(explained, exposure)
         # Passing the weights as one opaque array lets every step reuse the same generated code.
-        shares = (
-            computed_once(design, weights=F.lit(weights))
-            .selectExpr("*", f"try_divide(events, {rate}) AS surprise")
-            .selectExpr(*(f"zeroifnull(sum({term} * surprise))" for term in TERMS))
+        own = F.slice(F.lit(weights.ravel()), F.col("candidate") * len(TERMS) + 1, len(TERMS))
+        sums = _sums_by_candidate(
+            computed_once(design, weights=own).selectExpr("*", f"{rate} AS rate"),
+            [F.expr("events * ln(rate)"), *shares],
         )
-        before, explained = explained, weights * np.array(shares.first())
-        if np.abs(explained - before).sum() <= tolerance * explained.sum():
-            break
-    table = pa.table({"term": TERMS, "weight": _ratio(explained, exposure), "events": explained})
-    return design.sparkSession.createDataFrame(table)
+        best = np.argmax(sums[:, 0] - (weights * exposure).sum(axis=1))
+        before, explained = explained, weights * sums[:, 1:]
+        if np.all(np.abs(explained - before).sum(axis=1) <= tolerance * explained.sum(axis=1)):
+            weight, events = _ratio(explained, exposure)[best], explained[best]
+            table = pa.table({"term": TERMS, "weight": weight, "events": events})
+            model = design.sparkSession.createDataFrame(table)
+            return model.withColumn("exponent", F.lit(PRODUCTIVITY_EXPONENTS[best]))
+    raise RuntimeError(f"The forecast model has not converged after {max_steps} steps")
 
 
 def forecast(history: History, model: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Expected events in the 24 hours from the origin, by background and by triggering.
 
     There is a row for every cell that has been active, lies next to one, or is among ``cells``.
-    ``secondary_events`` is what those events would go on to trigger within the day. It is a mean
-    that a few large shocks dominate, so it is kept out of ``expected_events``.
+    ``secondary_events`` is what those events go on to trigger within the day, and
+    ``expected_events`` is the sum of all three.
     """
     terms = model.collect()
     weights = {row.term: row.weight for row in terms}
     cascade = _cascade_factor({row.term: row.events for row in terms})
     reaches = _reach_in_period(history.origin, history.origin + DAY_HOURS)
     triggering = sum(reach * weights[term] for term, reach in reaches.items())
-    recent = history.counts.where(F.col("hour") > history.origin - DELAY_BANDS[-1][1])
-    triggered = _spread(recent).groupBy(*_CELL).agg(F.sum(triggering).alias("triggered_events"))
+    productivity = F.col("productivity")[PRODUCTIVITY_EXPONENTS.index(terms[0].exponent)]
+    past = history.counts.withColumn("productivity", productivity)
+    triggered = _spread(past).groupBy(*_CELL).agg(F.sum(triggering).alias("triggered_events"))
     listed = history.shares.join(triggered, _CELL, "full")
     if cells is not None:
         listed = listed.join(cells.select(_CELL), _CELL, "full")
@@ -130,27 +142,42 @@ def forecast(history: History, model: DataFrame, cells: DataFrame | None = None)
     level = history.levels.where(F.col("hour") == history.origin).first().level
     shares = (F.col("share"), F.col("nearby_share"), 1 / _GLOBE_CELLS)
     background = sum(s * weights[t] for s, t in zip(shares, _BACKGROUND_TERMS)) * level * DAY_HOURS
-    expected = background + F.col("triggered_events")
+    first_hand = background + F.col("triggered_events")
     return listed.fillna(0.0).select(
         *_CELL,
         F.timestamp_millis(F.lit(history.origin * HOUR_MS)).alias("forecast_start"),
         background.alias("background_events"),
         "triggered_events",
-        expected.alias("expected_events"),
-        (expected * (cascade - 1)).alias("secondary_events"),
+        (first_hand * (cascade - 1)).alias("secondary_events"),
+        (first_hand * cascade).alias("expected_events"),
     )
 
 
 def backtest(counts: DataFrame) -> DataFrame:
-    """Forecast the last 24 hours from those before alone, beside the ``observed_events``."""
+    """Forecast the last 24 hours from those before alone, beside the ``observed_events``.
+
+    ``skill`` is by how much the Poisson log-likelihood of a cell's count exceeds that under its
+    ``plain_rate_events``, its recent daily mean with half an event added.
+    """
     history = history_of(counts, held_out_hours=DAY_HOURS)
-    observed = (
-        counts.where(F.col("hour") >= history.origin)
+    held_out = F.col("hour") >= history.origin
+    seen = (
+        counts.where(F.col("hour") >= history.origin - PLAIN_RATE_DAYS * DAY_HOURS)
         .groupBy(*_CELL)
-        .agg(F.sum("events").alias("observed_events"))
+        .agg(
+            F.sum(F.when(held_out, F.col("events"))).alias("later"),
+            F.sum(F.when(~held_out, F.col("events"))).alias("earlier"),
+        )
+    )
+    cells, expected = forecast(history, fit(history), seen), F.col("expected_events")
+    observed, plain = F.zeroifnull("later"), (F.zeroifnull("earlier") + 0.5) / PLAIN_RATE_DAYS
+    skill = observed * F.log(F.greatest(expected, F.lit(1e-9)) / plain) - (expected - plain)
+    return cells.join(seen, _CELL, "left").select(
+        *cells.columns,
+        observed.alias("observed_events"),
+        plain.alias("plain_rate_events"),
+        skill.alias("skill"),
     )
-    expected = forecast(history, fit(history), observed)
-    return expected.join(observed, _CELL, "left").fillna({"observed_events": 0})
 
 
 def _cascade_factor(explained: dict[str, float]) -> float:
@@ -216,25 +243,40 @@ def _levels(counts: DataFrame, start: int, origin: int) -> DataFrame:
     )
 
 
+def _by_candidate(counts: DataFrame) -> DataFrame:
+    """Repeat each row for every ``candidate`` exponent, with the ``productivity`` under it."""
+    each = F.posexplode("productivity").alias("candidate", "productivity")
+    return counts.select(*_CELL, "hour", "events", each)
+
+
+def _sums_by_candidate(rows: DataFrame, values: list[Column]) -> np.ndarray:
+    sums = np.zeros((len(PRODUCTIVITY_EXPONENTS), len(values)))
+    totals = rows.groupBy("candidate").agg(*(F.zeroifnull(F.sum(value)) for value in values))
+    for candidate, *own in totals.collect():
+        sums[candidate] = own
+    return sums
+
+
 def _design(history: History) -> DataFrame:
     """The ``events`` and the value of every term, for each cell and hour that has events."""
-    in_time = Window.partitionBy(*_CELL).orderBy("hour")
+    in_time = Window.partitionBy("candidate", *_CELL).orderBy("hour")
     earlier = (
         F.sum(source).over(in_time.rangeBetween(1 - stop, -start)).alias(term)
         for term, (source, start, stop) in _TRIGGER_TERMS.items()
     )
     return (
-        _spread(history.counts)
-        .groupBy(*_CELL, "hour")
+        _spread(_by_candidate(history.counts))
+        .groupBy("candidate", *_CELL, "hour")
         .agg(
             F.sum(F.when(F.col("is_own"), F.col("events"))).alias("events"),
             *(F.sum(name).alias(name) for name in ("own", "adjacent")),
         )
-        .select(*_CELL, "hour", "events", *earlier)
+        .select("candidate", *_CELL, "hour", "events", *earlier)
         .where(F.col("events") > 0)
         .join(history.shares, _CELL)
         .join(history.levels, "hour")
         .select(
+            "candidate",
             "events",
             (F.col("other_days") * F.col("level")).alias("usual_here"),
             (F.col("nearby_share") * F.col("level")).alias("usual_nearby"),
@@ -250,8 +292,8 @@ def _exposure(history: History) -> np.ndarray:
     past = history.levels.where(F.col("hour") < history.origin)
     level = past.agg(F.sum("level")).first()[0]
     reaches = _reach_in_period(history.start, history.origin)
-    triggers = _spread(history.counts).agg(*map(F.sum, reaches.values())).first()
-    return np.array([total or 0.0 for total in (*[level] * len(_BACKGROUND_TERMS), *triggers)])
+    triggers = _sums_by_candidate(_spread(_by_candidate(history.counts)), list(reaches.values()))
+    return np.hstack([np.full((len(triggers), len(_BACKGROUND_TERMS)), level or 0.0), triggers])
 
 
 def _reach_in_period(first_hour: int, end_hour: int) -> dict[str, Column]:
@@ -266,4 +308,4 @@ def _reach_in_period(first_hour: int, end_hour: int) -> dict[str, Column]:
 
 
 def _ratio(events: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-    return np.divide(events, exposure, out=np.zeros(len(events)), where=exposure > 0)
+    return np.divide(events, exposure, out=np.zeros_like(events), where=exposure > 0)

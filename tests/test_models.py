@@ -153,3 +153,11 @@ def test_the_forecast_expects_aftershocks_where_a_shock_has_just_struck(spark):
     struck, quiet = cells.loc[90], cells.drop(90)
     assert struck.expected_events == pytest.approx(struck.observed_events, rel=0.2)
     assert quiet.expected_events.mean() == pytest.approx(2, rel=0.25)
+
+
+def test_the_forecast_beats_a_plain_rate_per_cell_on_the_held_out_day(lake):
+    cells = forecast.backtest(forecast.hourly_counts(lake)).toPandas()
+    parts = cells.background_events + cells.triggered_events + cells.secondary_events
+    assert cells.expected_events.to_numpy() == pytest.approx(parts.to_numpy())
+    assert cells.expected_events.sum() == pytest.approx(cells.observed_events.sum(), rel=0.25)
+    assert cells.skill.sum() > 0
