@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.functions.json_values import integer_at, number_at, text_at
+from seismolake.functions.json_values import number_at, text_at, whole_number_at
 from seismolake.functions.times import to_instant
 
 # Some publishers write this text where they mean null.
@@ -16,13 +16,13 @@ def typed_rows(warehouse: DataFrame) -> DataFrame:
     return warehouse.select(
         "ingest_date",
         to_instant(F.col("generated")).alias("generated_ts"),
-        to_instant(integer_at(properties, "$.time")).alias("event_ts"),
+        to_instant(whole_number_at(properties, "$.time")).alias("event_ts"),
         *(
             F.nullif(text_at(properties, f"$.{name}"), F.lit(NULL_TEXT)).alias(name)
             for name in ("net", "code", "place", "alert")
         ),
         *(number_at(properties, f"$.{name}").alias(name) for name in ("mag", "mmi")),
-        integer_at(properties, "$.felt").alias("felt"),
+        whole_number_at(properties, "$.felt").alias("felt"),
         *(
             number_at(position, f"$[{index}]").alias(name)
             for index, name in enumerate(("lon", "lat", "depth"))

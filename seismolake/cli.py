@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seismolake import schemas
 from seismolake.plans import backfill, compaction, crawl, curate, ingest, line_check, workflow
-from seismolake.plans.alerts import publish_alerts
+from seismolake.plans.healing import Healing
 from seismolake.plans.run_log import RunLog
 from seismolake.plans.salvage import Salvage
 from seismolake.queries.index import QUERIES
@@ -22,6 +22,7 @@ from seismolake.sources.database import DatabaseTable
 from seismolake.sources.endpoint import Endpoint
 from seismolake.sources.feed_service import FeedService
 from seismolake.sources.lake import read_numbered_lines
+from seismolake.sources.notifications import Topic
 from seismolake.sources.warehouse import Warehouse
 from seismolake.streaming import events, landing, monitors
 from seismolake.streaming.job import Pace
@@ -64,6 +65,7 @@ _OPTIONS = {
     "source": {"help": "the lake's catalog table, as database.table"},
     "stream": {"choices": list(STREAMS)},
     "target": {"help": "the warehouse table, as database.table"},
+    "topic": {"help": "name of the notification topic, which is passed to --send"},
     "transport": {"help": "module:function that answers one poll; by default an HTTP GET"},
 }
 
@@ -121,10 +123,21 @@ def run_salvage(spark: SparkSession, lake: str, log: str):
     return f"{salvage.recovered().count()} records recovered so far"
 
 
+def run_heal(spark: SparkSession, feeds: str, lake: str, log: str, transport: str = _HTTP):
+    """Fetch and land the periods that no accepted poll of the ingest log covers."""
+    polls = ingest.IngestLog(spark, log).polls.read()
+    healing = Healing(spark, lake, f"{log}/healed")
+    gaps = healing.run(_read_feeds(spark, feeds), polls, _service(transport))
+    return f"{gaps.count()} gaps still open"
+
+
 def run_crawl(spark: SparkSession, lake: str, source: str):
     """Register or update the lake's catalog table."""
-    _, folders, schema = crawl.crawl(spark, lake, *_two_part_name(source))
-    return f"{len(folders.added)} added, {len(folders.dropped)} dropped\n{schema.treeString()}"
+    _, folders, schema, skipped, too_large = crawl.crawl(spark, lake, *_two_part_name(source))
+    return (
+        f"{len(folders.added)} folders added, {len(folders.dropped)} dropped\n"
+        f"{skipped} lines skipped, {too_large} of them too large\n{schema.treeString()}"
+    )
 
 
 def run_curate(
@@ -166,9 +179,11 @@ def run_check(spark: SparkSession, lake: str, destination: str):
     return f"{check.sound} sound lines, {check.faulty} faulty"
 
 
-def run_notify(spark: SparkSession, log: str, send: str):
-    """Publish the alerts that have not been published yet."""
-    publish_alerts(RunLog(spark, log).alerts(), f"{log}/published", pkgutil.resolve_name(send))
+def run_notify(spark: SparkSession, log: str, topic: str, send: str):
+    """Publish the job, crawler and ingest alerts that have not been published yet."""
+    alerts, receipts = RunLog(spark, log).alerts(), f"{log}/receipts"
+    if failing := Topic(topic, pkgutil.resolve_name(send)).publish(alerts, receipts):
+        raise SystemExit(f"{failing} alerts wait for the next run; their errors are in {receipts}")
 
 
 def run_compact(spark: SparkSession, lake: str, destination: str):
@@ -210,6 +225,7 @@ COMMANDS: Sequence[Callable] = (
     run_poll,
     run_ingest,
     run_salvage,
+    run_heal,
     run_crawl,
     run_curate,
     run_daily,

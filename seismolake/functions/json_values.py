@@ -14,6 +14,17 @@ _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Spellings that the JVM reads as a double although they are not numbers: 1d, 2f, 0x1p3.
 _JVM_ONLY_SPELLING = r"[\d.][dDfFxX]"
+# Spark's parser refuses a string of more characters than this, and a value of more than 128 MiB.
+_SURELY_READABLE_BYTES = 20_000_000
+
+# Patterns over the compact text that Spark prints for a VARIANT.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NULL_MEMBERS = (
+    rf"""\G((?:[^",]++|,?{_STRING}(?!:null)|,(?!"))*+)"""
+    rf"(?:(?:,{_STRING}:null)++|(?:{_STRING}:null,?)++)"
+)
+_STRING_NUMBER_OR_OTHER = rf'{_STRING}|-?\d[\d.E-]*|[^"\d-]+'
+_FLOAT_ENDING = r"\d(?:\.0|E-?\d+)"
 
 
 def parse_json_sql(column: str, as_type: str = "variant") -> str:
@@ -58,6 +69,33 @@ def to_json(value: Column | str) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def may_be_too_large(column: str) -> Column:
+    """Whether :func:`parse_json` might give null for a text although it is JSON."""
+    return F.octet_length(column) > _SURELY_READABLE_BYTES
+
+
+def comparable_json(printed: Column) -> Column:
+    """A text that two JSON values share exactly if they are equal, from their printed VARIANTs.
+
+    Printing has sorted the keys and settled spacing and escapes. Here null members go as well, and
+    numbers that were written with an exponent are spelled like the others.
+    """
+    text = F.regexp_replace(printed, _UP_TO_NULL_MEMBERS, "$1")
+    tokens = F.regexp_extract_all(text, F.lit(_STRING_NUMBER_OR_OTHER), 0)
+    respelled = F.array_join(F.transform(tokens, _without_exponent), "")
+    return F.when(printed.rlike(rf"{_FLOAT_ENDING}[,\]}}]"), respelled).otherwise(text)
+
+
+def _without_exponent(token: Column) -> Column:
+    decimals = (token.try_cast(f"decimal(38, {scale})") for scale in (0, 18, 37))
+    exact = (
+        F.when(value.cast("double") == token.try_cast("double"), F.to_json(value.cast("variant")))
+        for value in decimals
+    )
+    is_float = token.rlike(rf"^[-\d.]*{_FLOAT_ENDING}$")
+    return F.coalesce(F.when(is_float, F.coalesce(*exact)), token)
+
+
 def is_present(value: Column, path: str) -> Column:
     return F.isnotnull(F.try_variant_get(value, path, "string"))
 
@@ -110,6 +148,12 @@ def number_at(value: Column, path: str) -> Column:
     return F.when(spelling.rlike(_NUMBER), spelling.try_cast("double"))
 
 
+def whole_number_at(value: Column, path: str) -> Column:
+    """A number without a fraction, quoted or not. Unlike :func:`integer_at`, it rounds nothing."""
+    number = number_at(value, path)
+    return F.when(number % 1 == 0, F.coalesce(integer_at(value, path), number.try_cast("bigint")))
+
+
 def object_at(value: Column, path: str) -> Column:
     return F.when(is_object(value, path), F.try_variant_get(value, path, "variant"))
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismolake.functions.json_values import comparable_json, integer_at
 from seismolake.functions.records import ingest_date
 from seismolake.functions.sql_text import sql_name
-from seismolake.schemas import RECORD_COLUMNS
+from seismolake.operators.columns import computed_once
+from seismolake.operators.json_schema import with_record
+from seismolake.schemas import NESTED_COLUMNS, PARTITION_COLUMNS, RECORD_COLUMNS
 
 
 def with_record_columns(rows: DataFrame) -> DataFrame:
@@ -26,3 +29,27 @@ def curate(lake_rows: DataFrame) -> DataFrame:
     distinct = rows.groupBy(ingest_date(), *columns).agg(F.count("*").alias("copies"))
     record = [F.col(f"_{rows.columns.index(name)}").alias(name) for name in RECORD_COLUMNS]
     return distinct.select(*record, "ingest_date", "copies")
+
+
+def curate_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`curate` for each raw ``line`` with its partitions; those not objects are skipped.
+
+    Records are compared as JSON values and not under a schema, so that no result depends on other
+    lines. Null and absent members are equal, as are 1 and 1.0, but 3 and "3" are not. Of equal
+    records, the one that prints first is stored, with every value as it came.
+    """
+    records = with_record(lines).where(F.isnotnull("record"))
+    content = F.unhex(F.sha2(comparable_json(F.col("printed")), 256))
+    distinct = (
+        computed_once(records, printed=F.to_json("record"))
+        .groupBy(content.alias("content"), *PARTITION_COLUMNS)
+        .agg(F.min("printed").alias("printed"), F.count("*").alias("copies"))
+    )
+    record = F.col("record")
+    nested = {name: F.try_variant_get(record, f"$.{name}", "variant") for name in NESTED_COLUMNS}
+    fields = {name: F.when(~F.is_variant_null(value), value) for name, value in nested.items()} | {
+        "generated": integer_at(record, "$.generated"),
+        "geometry_type": F.try_variant_get(record, "$.geometry_type", "string"),
+    }
+    stored = computed_once(distinct, record=F.parse_json("printed")).withColumns(fields)
+    return stored.select(*RECORD_COLUMNS, ingest_date(), "copies")

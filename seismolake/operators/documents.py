@@ -102,7 +102,8 @@ def check_documents(responses: DataFrame) -> DataFrame:
 
     The outcome is the first stage that turns the response away: http_error, malformed,
     bad_envelope, bad_feature or bad_record. Otherwise it is ok or empty. One bad feature rejects
-    its whole document. ``faults`` names each kind of breach of the feed schema once.
+    its whole document. ``faults`` names each kind of breach of the feed schema once. An unreadable
+    body so long that Spark's limits may be the cause is too_large instead of malformed.
     """
     checked = computed_once(
         parse_documents(responses),
@@ -111,6 +112,7 @@ def check_documents(responses: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(~F.col("status").eqNullSafe(200), "http_error")
+        .when(F.isnull("document") & json.may_be_too_large("body"), "too_large")
         .when(F.isnull("document"), "malformed")
         .when(F.size("_in_envelope") > 0, "bad_envelope")
         .when(F.size("_in_features") > 0, "bad_feature")

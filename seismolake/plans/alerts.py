@@ -1,12 +1,13 @@
-"""Turning failed runs into alerts, and publishing each alert once."""
+"""Turning failed runs and ingest errors into alerts."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake import schemas
-from seismolake.session import materialize
+from seismolake.functions.times import MINUTE_MS, iso_seconds, period_start
+from seismolake.operators.columns import join_null_safe
 from seismolake.sources.tables import read_or_empty
 
 ALERTS = """
@@ -19,6 +20,8 @@ SUBJECT = "%s - %s"
 MESSAGE = "ALARM:\n %s failed in %s!"
 NAME_LENGTH = 60
 DEFAULT_ENVIRONMENT = "dev"
+CRAWLER_MESSAGE = "Crawler %s failed."
+INGEST_MESSAGE = "Ingest %s has errors in %s since %s UTC."
 
 
 def failure_alerts(run_events: DataFrame) -> DataFrame:
@@ -38,20 +41,46 @@ def failure_alerts(run_events: DataFrame) -> DataFrame:
     return alerts.distinct()
 
 
-def record_alerts(spark: SparkSession, run_log_path: str, alerts_path: str) -> DataFrame:
+def ingest_alerts(run_events: DataFrame) -> DataFrame:
+    """One alert per UTC minute in which an ingest function has errors after a minute without.
+
+    The least ``event_id`` of the function in that minute stands for the alert.
+    """
+    minute = ["name", "environment", "ts"]
+    alarms = (
+        run_events.where(F.col("component") == "ingest")
+        .withColumn("ts", period_start(F.col("ts"), MINUTE_MS))
+        .select("event_id", *minute, "errors")
+        .distinct()
+        .groupBy(minute)
+        .agg(F.min("event_id").alias("event_id"), F.sum("errors").alias("errors"))
+        .where(F.col("errors") > 0)
+    )
+    next_minute = F.timestamp_millis(F.unix_millis("ts") + MINUTE_MS)
+    continued = alarms.select("name", "environment", next_minute.alias("ts"))
+    environment = F.coalesce("environment", F.lit(DEFAULT_ENVIRONMENT))
+    message = F.format_string(INGEST_MESSAGE, "name", environment, iso_seconds(F.col("ts")))
+    return join_null_safe(alarms, continued, minute, "left_anti").select(
+        "event_id", "ts", F.lit("ingest").alias("component"), "name", message.alias("message")
+    )
+
+
+def all_alerts(run_events: DataFrame) -> DataFrame:
+    """The alerts of jobs, crawlers and ingest functions, each with a message to publish."""
+    failures = failure_alerts(run_events).withColumn(
+        "message", F.coalesce("message", F.format_string(CRAWLER_MESSAGE, "name"))
+    )
+    return failures.unionByName(ingest_alerts(run_events), allowMissingColumns=True)
+
+
+def record_alerts(
+    spark: SparkSession,
+    run_log_path: str,
+    alerts_path: str,
+    find_alerts: Callable[[DataFrame], DataFrame] = all_alerts,
+) -> DataFrame:
     """Add the run log's new alerts to the table at ``alerts_path``, and return that table."""
-    alerts = failure_alerts(spark.read.schema(schemas.RUN_EVENTS).parquet(run_log_path))
+    alerts = find_alerts(spark.read.schema(schemas.RUN_EVENTS).parquet(run_log_path))
     new = alerts.join(read_or_empty(spark, alerts_path, ALERTS), "event_id", "left_anti")
     new.write.parquet(alerts_path, mode="append")
     return read_or_empty(spark, alerts_path, ALERTS)
-
-
-def publish_alerts(alerts: DataFrame, published_path: str, notify: Callable[[Row], None]) -> None:
-    """Call ``notify`` on executors for each alert that has not been published before.
-
-    Alerts count as published only after all calls succeeded, so one may repeat but none is lost.
-    """
-    published = read_or_empty(alerts.sparkSession, published_path, "event_id BIGINT")
-    waiting = materialize(alerts.join(published, "event_id", "left_anti"))
-    waiting.foreach(notify)
-    waiting.select("event_id").write.parquet(published_path, mode="append")

@@ -1,6 +1,7 @@
 """Planning and fetching past periods of a feed."""
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -18,11 +19,14 @@ from seismolake.sources.tables import read_or_empty
 
 ARCHIVE = f"{schemas.FEED_RESPONSES}, attempts INT, fetched BOOLEAN"
 
+# Adds to planned polls the columns that a transport needs, and may leave some polls out.
+Prepare = Callable[[DataFrame], DataFrame]
+
 _WINDOWS_PER_BLOCK = 4096
 _HALVINGS_PER_PASS = 9
 
 
-def plan_requests(feeds: DataFrame) -> DataFrame:
+def plan_requests(feeds: DataFrame, *carried: str) -> DataFrame:
     """Cut each feed's range into windows of ``window_hours`` and give each its request ``url``.
 
     Windows are absolute and half-open, so a backfill asks for the same data whenever it runs.
@@ -31,6 +35,7 @@ def plan_requests(feeds: DataFrame) -> DataFrame:
     ranges = feeds.select(
         "feed_id",
         "api_url",
+        *carried,
         F.unix_micros("range_start").alias("start_us"),
         F.unix_micros("range_end").alias("end_us"),
         (F.coalesce("window_hours", F.lit(1)) * HOUR_US).alias("step_us"),
@@ -49,9 +54,16 @@ def plan_requests(feeds: DataFrame) -> DataFrame:
         window_start.alias("window_start"),
         window_end.alias("window_end"),
         _request_url(window_start, window_end).alias("url"),
+        *carried,
     )
 
 
+def hour_at_or_before(moment_us: Column) -> Column:
+    """The last full hour up to a moment, counting hours from the feed's ``range_start``."""
+    into_hour = F.pmod(moment_us - F.unix_micros("range_start"), F.lit(HOUR_US))
+    return F.timestamp_micros(moment_us - into_hour)
+
+
 def _request_url(start: Column, end: Column) -> Column:
     return F.concat(
         "api_url",

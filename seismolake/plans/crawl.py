@@ -1,16 +1,19 @@
 """Crawl: bring a lake's catalog entry in line with its files."""
 
+import logging
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seismolake.operators.json_schema import infer_schema
+from seismolake.operators.json_schema import Inference, infer_schema
 from seismolake.session import session_settings
 from seismolake.sources.catalog import LakeTable
 from seismolake.sources.lake import list_files
 
+logger = logging.getLogger(__name__)
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -34,17 +37,19 @@ class Crawl(NamedTuple):
     table: LakeTable
     folders: FolderChanges
     schema: StructType
+    skipped_lines: int
+    too_large_lines: int
 
 
 def crawl(spark: SparkSession, lake: str, database: str, table: str) -> Crawl:
     """Register or update ``database.table`` from every file of the lake.
 
-    Curation compares the columns of this table, so it has to follow a crawl: under a stale schema,
-    records that differ only in a new property would pass for copies.
+    Curation reads the folders that are registered here, so it has to follow a crawl. Lines that
+    the table does not serve are counted; ``line_check`` says which they are and why.
     """
     entry = LakeTable(spark, lake, database, table)
     entry.create()
-    return Crawl(entry, sync_partitions(entry), sync_schema(entry))
+    return Crawl(entry, sync_partitions(entry), *sync_schema(entry))
 
 
 def sync_partitions(table: LakeTable) -> FolderChanges:
@@ -58,11 +63,13 @@ def sync_partitions(table: LakeTable) -> FolderChanges:
     return changes
 
 
-def sync_schema(table: LakeTable) -> StructType:
+def sync_schema(table: LakeTable) -> Inference:
     """Infer one schema over all partitions and give it to the table."""
     # Spark would list the partitions' files in one task per partition, most of them tiny.
     tasks = str(table.spark.sparkContext.defaultParallelism)
     with session_settings(table.spark, {_LISTING_TASKS: tasks}):
-        schema = infer_schema(table.lines())
-    table.set_schema(schema)
-    return schema
+        found = infer_schema(table.lines())
+    if found.too_large_lines:
+        logger.warning("%s has %d lines too large to read", table.name, found.too_large_lines)
+    table.set_schema(found.schema)
+    return found

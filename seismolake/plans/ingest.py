@@ -1,5 +1,6 @@
 """Ingest: from feed responses to JSON lines in the lake, or at a delivery endpoint."""
 
+import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,13 +14,13 @@ from seismolake.sources.endpoint import Endpoint
 from seismolake.sources.feed_service import FeedService, mark_http_failures
 from seismolake.sources.filesystem import exists
 from seismolake.sources.journal import Journal
-from seismolake.sources.lake import append_by_arrival
-from seismolake.sources.tables import read_spread
+from seismolake.sources.lake import finish_delivery, in_arrival_folders, prepare_delivery
 
 FAULTS = "faults ARRAY<STRUCT<field: STRING, problem: STRING>>"
 _POLLS = """
     poll_id BIGINT, feed_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP,
-    outcome STRING, submitted BIGINT
+    arrival_ts TIMESTAMP, attempts INT, fetched BOOLEAN, outcome STRING, submitted BIGINT,
+    delivery_id STRING
 """
 
 
@@ -51,41 +52,60 @@ class IngestLog:
 def ingest_to_lake(spark: SparkSession, source: str, lake: str, log_path: str) -> IngestCounts:
     """Land the responses stored as Parquet at ``source`` in the lake's hourly folders.
 
-    Polls that the log already has are skipped, so the job can be run again as the source grows. A
-    run that dies while landing may leave lines twice in one hour, which curation then collapses.
+    Polls that the log already has are skipped, so the job can be run again as the source grows.
+    Each poll lands once, wherever an earlier run died.
     """
     log = IngestLog(spark, log_path)
-    responses = read_spread(spark, source, schemas.FEED_RESPONSES)
+    responses = spark.read.schema(schemas.FEED_RESPONSES).parquet(source)
     return land_responses(responses.join(log.polls.read(), "poll_id", "left_anti"), lake, log)
 
 
 def land_responses(
-    responses: DataFrame,
-    lake: str,
-    log: IngestLog,
-    entry: int | None = None,
-    delivery_id: str | None = None,
+    responses: DataFrame, lake: str, log: IngestLog, entry: int | None = None
 ) -> IngestCounts:
     """Append the records of accepted responses to the folders of their arrival hours.
 
     A rejected response goes to the quarantine and stops no other. A stream passes its batch number
-    as ``entry``, and a ``delivery_id``, which make repeating the call harmless.
+    as ``entry``, which makes repeating the call harmless. The log keeps ``attempts`` and
+    ``fetched`` where the responses have them.
     """
     accepted = F.col("outcome").isin(*documents.ACCEPTED)
+    unknown = dict.fromkeys({"attempts", "fetched"} - set(responses.columns), F.lit(None))
     verdict = [*responses.drop("body").columns, "outcome", "faults", "submitted"]
     rejected_body = F.when(~accepted, F.col("body")).alias("body")
     checked = documents.check_documents(responses)
     records = documents.flatten(checked, *verdict, rejected_body, keep_all=True)
     # One pass over the bodies serves the lake, the quarantine and the counts.
     with staged(records.select(*verdict, "body", "pos", documents.record_line())) as stored:
-        polls = stored.where(F.zeroifnull("pos") == 0)
+        polls = stored.where(F.zeroifnull("pos") == 0).withColumns(unknown)
         log.quarantine.commit(polls.where(~accepted).withColumn("reason", F.col("outcome")), entry)
-        append_by_arrival(stored.where(F.isnotnull("pos")), lake, delivery_id)
-        log.polls.commit(polls, entry)
+        land_and_log(stored.where(F.isnotnull("pos")), lake, log.polls, polls, entry)
         totals = polls.agg(F.count("*"), F.count_if(~accepted), F.zeroifnull(F.sum("submitted")))
         return IngestCounts(*totals.first())
 
 
+def land_and_log(
+    lines: DataFrame, lake: str, log: Journal, rows: DataFrame, entry: int | None = None
+) -> None:
+    """Land ``lines`` by their arrival hours and add ``rows`` to a log, both or neither.
+
+    The files are written out of sight, and count from the moment the log has their ``delivery_id``.
+    Only then are they moved in. If that is interrupted, the next call completes it.
+    """
+    finish_last_delivery(lake, log)
+    if entry == log.next_entry() - 1:
+        return
+    delivery_id = uuid.uuid4().hex
+    prepare_delivery(in_arrival_folders(lines), lake, delivery_id)
+    log.commit(rows.withColumn("delivery_id", F.lit(delivery_id)), entry)
+    finish_delivery(log.spark, lake, delivery_id)
+
+
+def finish_last_delivery(lake: str, log: Journal) -> None:
+    if last := log.last_added().select("delivery_id").first():
+        finish_delivery(log.spark, lake, last.delivery_id)
+
+
 def fetch_and_deliver(
     polls: DataFrame, service: FeedService, endpoint: Endpoint, receipts_path: str
 ) -> DataFrame:
@@ -97,7 +117,7 @@ def fetch_and_deliver(
     """
     if exists(polls.sparkSession, f"{receipts_path}/records"):
         raise FileExistsError(f"{receipts_path} holds the receipts of another run")
-    responses = service.fetch(polls, _mark_unusable_answers)
+    responses = service.fetch(polls, mark_unusable_answers)
     records = documents.flatten(documents.parse_documents(responses), "poll_id")
     lines = records.select(
         "poll_id", "pos", F.col("pos").cast("bigint").alias("record_id"), documents.record_line()
@@ -130,7 +150,8 @@ def fetch_and_deliver(
     return write_and_read(receipts, f"{receipts_path}/polls")
 
 
-def _mark_unusable_answers(responses: DataFrame) -> DataFrame:
+def mark_unusable_answers(responses: DataFrame) -> DataFrame:
+    """Add each answer's ``outcome``, and ``fetched``: false for an error or an unfit body."""
     usable = (F.col("status") != 200) | F.col("outcome").isin(*documents.WELL_FORMED)
     return mark_http_failures(documents.check_documents(responses)).select(
         *responses.columns, "outcome", (F.col("fetched") & usable).alias("fetched")

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from seismolake.functions.json_values import is_floats, is_present
+from seismolake.functions.json_values import is_floats, is_present, may_be_too_large
 from seismolake.operators.columns import computed_once
 from seismolake.operators.json_schema import with_record
 from seismolake.session import write_and_read
@@ -32,6 +32,7 @@ def _first_fault() -> Column:
     record = F.col("record")
     return (
         F.when(F.trim("line") == "", "blank")
+        .when(record.isNull() & may_be_too_large("line"), "too_large")
         .when(record.isNull(), "malformed")
         .when(~is_present(record, "$.generated"), "generated")
         .when(~is_present(record, "$.geometry_type"), "geometry_type")

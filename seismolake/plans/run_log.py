@@ -50,7 +50,7 @@ class RunLog:
 
     @contextmanager
     def stage(self, component: str, name: str) -> Iterator[Run]:
-        """Log the start and the end of a block. A failure is logged, alerted on and raised."""
+        """Log the start and end of a block, and alert on errors. A failure is also raised."""
         started, succeeded, failed = STATES[component]
         run, is_ingest = Run(), component == "ingest"
 
@@ -68,6 +68,8 @@ class RunLog:
             }
             row = self.spark.createDataFrame(pa.Table.from_pylist([event]), schemas.RUN_EVENTS)
             row.write.parquet(f"{self.path}/events", mode="append")
+            if run.errors:
+                record_alerts(self.spark, f"{self.path}/events", f"{self.path}/alerts")
 
         log(started)
         try:
@@ -75,6 +77,5 @@ class RunLog:
         except Exception:
             run.errors += 1
             log(failed)
-            record_alerts(self.spark, f"{self.path}/events", f"{self.path}/alerts")
             raise
         log(succeeded)

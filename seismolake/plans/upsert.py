@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismolake.functions.json_values import to_json
 from seismolake.functions.records import has_event_key
 from seismolake.operators.events import EVENT_KEY
 from seismolake.session import materialize
@@ -25,9 +26,15 @@ def lake_reports(records: DataFrame) -> DataFrame:
         *(f"properties.{name}" for name in (*EVENT_KEY, "updated", "mag")),
         "generated",
         *(F.to_variant_object(name).alias(name) for name in _CONTENT),
+        _fingerprint(),
     )
 
 
+def _fingerprint() -> Column:
+    """A digest of a report. It is far cheaper to make from structs than from VARIANT values."""
+    return F.unhex(F.md5(to_json(F.struct("generated", *_CONTENT)))).alias("fingerprint")
+
+
 @dataclass(frozen=True)
 class EventTable:
     """The newest report of every event, and the reports that name no event, under ``path``."""
@@ -41,18 +48,21 @@ class EventTable:
 
     @property
     def set_aside(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/set_aside", _REPORT)
+        return Journal(self.spark, f"{self.path}/set_aside", f"{_REPORT}, fingerprint BINARY")
 
     def merge(self, reports: DataFrame) -> DataFrame:
         """Merge reports in, and return each of their keys as inserted, updated or stale.
 
-        Only rows that change are written, so merging the same reports again stores no event.
+        Only rows that change are written, so merging the same reports again stores nothing. Among
+        reports of one version, a digest of their content picks the same one in every run.
         """
-        version = F.struct(*_VERSION)
+        if "fingerprint" not in reports.columns:
+            reports = reports.select("*", _fingerprint())
+        version, order = F.struct(*_VERSION), F.struct(*_VERSION, "fingerprint")
         newest = (
             reports.where(has_event_key())
             .groupBy(*EVENT_KEY)
-            .agg(F.max_by(F.struct(*_VERSION, *_CONTENT), version).alias("report"))
+            .agg(F.max_by(F.struct(*_VERSION, *_CONTENT), order).alias("report"))
             .select(*EVENT_KEY, "report.*")
         )
         stored = self.events.read().select(*EVENT_KEY, version.alias("stored"))
@@ -62,6 +72,7 @@ class EventTable:
             .otherwise("stale")
         )
         decided = materialize(newest.join(stored, EVENT_KEY, "left").withColumn("outcome", outcome))
-        self.set_aside.commit(reports.where(~has_event_key()))
+        keyless = reports.where(~has_event_key()).dropDuplicates(["fingerprint"])
+        self.set_aside.commit(keyless.join(self.set_aside.read(), "fingerprint", "left_anti"))
         self.events.commit(decided.where(F.col("outcome") != "stale"))
         return decided.select(*EVENT_KEY, "outcome")

@@ -1,4 +1,4 @@
-"""Sketches and fitted models."""
+"""Sketches and fitted models. A model is saved to the new folder ``model_path``, if given."""
 
 import logging
 from datetime import UTC, datetime
@@ -18,7 +18,7 @@ from seismolake.models import (
 from seismolake.operators.events import warehouse_reports
 from seismolake.queries import shared_sql as sql
 from seismolake.queries.workspace import Workspace
-from seismolake.session import materialize
+from seismolake.session import materialize, write_and_read
 from seismolake.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -51,21 +51,25 @@ def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.screen_events(work.input("lake_records"), work.store(loaded, "filter"))
 
 
-def event_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_type_classifier(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Learn to tell blasts from quakes, save the model, and score the newer events."""
     work = Workspace(spark, data_dir)
     report = blast_classifier.train_and_score(
-        work.input("lake_records"), TRAINING_CUTOFF_MS, work.path("model")
+        work.input("lake_records"), TRAINING_CUTOFF_MS, work.model_path(model_path)
     )
     logger.info("Area under the ROC curve on held-out events: %s", report.area_under_roc)
     return report.scores
 
 
-def magnitude_revision_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def magnitude_revision_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Learn how automatic magnitudes get corrected, save the model, and predict newer events."""
     work = Workspace(spark, data_dir)
     report = magnitude_revision.train_and_predict(
-        work.input("lake_records"), TRAINING_CUTOFF_MS, work.path("model")
+        work.input("lake_records"), TRAINING_CUTOFF_MS, work.model_path(model_path)
     )
     logger.info("Held-out error: %s, automatic: %s", report.model_error, report.automatic_error)
     return report.predictions
@@ -88,11 +92,14 @@ FROM automatic LEFT JOIN reviewed USING (net, code) WHERE automatic.updated >= {
 """
 
 
-def felt_intensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def felt_intensity_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Fit felt intensity to magnitude and depth, save the fit, and estimate it for every event."""
     work = Workspace(spark, data_dir)
     events = materialize(felt_intensity.intensity_inputs(work.input("lake_records")))
-    return felt_intensity.predict(events, work.store(felt_intensity.fit(events), "model"))
+    model = write_and_read(felt_intensity.fit(events), work.model_path(model_path))
+    return felt_intensity.predict(events, model)
 
 
 FELT_INTENSITY_MODEL_SQL = f"""
@@ -113,18 +120,24 @@ FROM inputs, fit
 """
 
 
-def source_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_zone_clusters(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Learn 40 source zones from the epicentres, save their centres, and assign every event."""
     work = Workspace(spark, data_dir)
     events = materialize(source_zones.epicentres(work.input("lake_records")))
-    return source_zones.assign(events, work.store(source_zones.fit(events), "centres"))
+    model = write_and_read(source_zones.fit(events), work.model_path(model_path))
+    return source_zones.assign(events, model)
 
 
-def solution_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def solution_outliers(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Learn and save each network's usual solution quality, and score its events against it."""
     work = Workspace(spark, data_dir)
     vectors = materialize(solution_quality.quality_vectors(work.input("lake_records")))
-    return solution_quality.score(vectors, work.store(solution_quality.fit(vectors), "model"))
+    model = write_and_read(solution_quality.fit(vectors), work.model_path(model_path))
+    return solution_quality.score(vectors, model)
 
 
 SOLUTION_OUTLIERS_SQL = f"""
@@ -164,11 +177,14 @@ WHERE e.mag < m.mag AND {sql.distance_km("e", "m")} <= 50 GROUP BY ALL HAVING co
 """
 
 
-def aftershock_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def aftershock_forecast(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Fit and save a self-exciting model, and forecast the next day's events per map cell."""
     work = Workspace(spark, data_dir)
     history = forecast.history_of(forecast.hourly_counts(work.input("lake_records")))
-    return forecast.forecast(history, work.store(forecast.fit(history), "model"))
+    model = write_and_read(forecast.fit(history), work.model_path(model_path))
+    return forecast.forecast(history, model)
 
 
 def aftershock_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,27 @@
 
 import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.analytics import feed_audit
+from seismolake.functions.json_values import integer_at, text_at
 from seismolake.operators import documents
 from seismolake.operators.packing import pack_batches
 from seismolake.plans import backfill, ingest
+from seismolake.plans.healing import Healing
 from seismolake.plans.salvage import Salvage
 from seismolake.queries import shared_sql as sql
 from seismolake.queries.workspace import Workspace, decode_lines, record_summary
 from seismolake.sources.lake import read_lines
 from seismolake.sources.recordings import (
     REPLAYED_ENDPOINT,
+    REPLAYED_HOURS,
     REPLAYED_SERVICE,
+    only_recorded,
+    recorded_hours,
     recorded_polls,
     with_recorded_rejections,
 )
@@ -86,6 +92,42 @@ GAP_REFETCH_REQUESTS_SQL = _requests_sql(f"""(
     FROM ({POLL_GAPS_SQL}) JOIN feeds USING (feed_id))""")
 
 
+def gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the hours with gaps from the recorded service, and read back the lines that land."""
+    work = Workspace(spark, data_dir)
+    still_open = Healing(spark, work.lake, work.path("healed")).run(
+        work.input("feeds"),
+        documents.check_documents(work.input("feed_responses")),
+        REPLAYED_HOURS,
+        partial(only_recorded, recorded_hours(work.input("hourly_answers"))),
+    )
+    logger.info("%d gaps are still open", work.store(still_open, "open_gaps").count())
+    return decode_lines(read_lines(spark, work.lake)).select(
+        "folder",
+        "generated",
+        integer_at(F.col("properties"), "$.time").alias("event_time"),
+        text_at(F.col("properties"), "$.code").alias("code"),
+    )
+
+
+GAP_BACKFILL_SQL = f"""
+WITH open_gaps AS ({POLL_GAPS_SQL}), {sql.HOURLY_ATTEMPTS},
+timed AS (
+    SELECT feed_records.*, feed_id, epoch_us(window_start) AS start_us,
+           {sql.json_integer("properties", "$.time")} AS event_time,
+           event_time::HUGEINT * 1000 AS us
+    FROM feed_records JOIN last_attempts USING (poll_id)
+    WHERE feed_records.outcome = 'ok' AND json_type(properties, '$.time') IN ('BIGINT', 'UBIGINT')
+)
+SELECT {sql.hour_folder("arrival_ts")} AS folder, generated, event_time,
+       {sql.json_text("properties", "$.code")} AS code
+FROM timed JOIN feeds USING (feed_id) JOIN open_gaps USING (feed_id)
+WHERE (start_us - epoch_us(range_start)) % 3600000000 = 0
+  AND us >= greatest(start_us, epoch_us(gap_start))
+  AND us < least(start_us + 3600000000, epoch_us(gap_end))
+"""
+
+
 def backfill_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request windows that hold at most 50 events each, for a feed that has no paging."""
     return backfill.split_windows(read_table(spark, data_dir, "lake_records"))

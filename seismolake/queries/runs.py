@@ -1,18 +1,22 @@
 """Alerts and audits from the run log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seismolake.analytics import runs
-from seismolake.plans.alerts import record_alerts
+from seismolake.plans import alerts
 from seismolake.queries import shared_sql as sql
 from seismolake.queries.workspace import Workspace
+from seismolake.sources.notifications import Topic, receipts
+from seismolake.sources.recordings import replay_notification, skip_wait, with_recorded_refusals
 from seismolake.sources.tables import read_table
 
 
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an alert for every failed job and crawl, and read the alerts back."""
     work = Workspace(spark, data_dir)
-    return record_alerts(spark, work.input_path("run_events"), work.path("alerts"))
+    run_log = work.input_path("run_events")
+    return alerts.record_alerts(spark, run_log, work.path("alerts"), alerts.failure_alerts)
 
 
 FAILURE_ALERTS_SQL = f"""
@@ -27,6 +31,49 @@ FROM run_events WHERE component = 'crawler' AND state = 'Failed'
 """
 
 
+def alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all alerts, publish them to the replayed service run by run, and read the receipts."""
+    work = Workspace(spark, data_dir)
+    stored = alerts.record_alerts(spark, work.input_path("run_events"), work.path("alerts"))
+    replayed = with_recorded_refusals(stored, work.input("publish_faults"))
+    topic = Topic("pipeline-alerts", replay_notification, wait=skip_wait)
+    failing = True
+    while failing:
+        failing = topic.publish(replayed, work.path("receipts"))
+    published = receipts(spark, work.path("receipts")).read().where(F.isnull("error"))
+    return stored.join(published, "event_id").select(
+        "event_id", "component", "subject", "message", F.col("attempt").alias("attempts"), "run_no"
+    )
+
+
+ALERT_PUBLISH_SQL = f"""
+WITH alarms AS (
+    SELECT name, environment, date_trunc('minute', {sql.utc("ts")}) AS since, min(event_id) AS id
+    FROM (SELECT DISTINCT * FROM run_events) WHERE component = 'ingest'
+    GROUP BY ALL HAVING sum(errors) > 0
+),
+alerts AS (
+    SELECT event_id, component, subject, coalesce(message, 'Crawler ' || name || ' failed.') message
+    FROM ({FAILURE_ALERTS_SQL})
+    UNION ALL
+    SELECT id, 'ingest', NULL,
+           'Ingest ' || name || ' has errors in ' || coalesce(environment, 'dev')
+           || strftime(since, ' since %Y-%m-%dT%H:%M:%S UTC.')
+    FROM alarms alarm WHERE NOT EXISTS (
+        FROM alarms earlier WHERE earlier.since = alarm.since - INTERVAL 1 MINUTE
+            AND earlier.name = alarm.name
+            AND earlier.environment IS NOT DISTINCT FROM alarm.environment)
+),
+successes AS (
+    (SELECT event_id, 1 AS attempt FROM alerts
+     UNION SELECT event_id, attempt + 1 FROM publish_faults)
+    EXCEPT SELECT event_id, attempt FROM publish_faults
+)
+SELECT alerts.*, min(attempt) AS attempts, (min(attempt) + 3) // 4 AS run_no
+FROM alerts JOIN successes USING (event_id) WHERE attempt > 0 GROUP BY ALL
+"""
+
+
 def workflow_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each daily workflow ended, and whether its job waited for a successful crawl."""
     return runs.audit_workflows(read_table(spark, data_dir, "run_events"))

@@ -84,6 +84,11 @@ def json_number(value: str, path: str) -> str:
     return f"try_cast({value} ->> '{path}' AS DOUBLE)"
 
 
+def json_whole_number(value: str, path: str) -> str:
+    return f"""CASE WHEN {json_number(value, path)} % 1 = 0
+        THEN try_cast({value} ->> '{path}' AS BIGINT) END"""
+
+
 def json_integer(value: str, path: str) -> str:
     text = f"({value} ->> '{path}')"
     return f"""CASE
@@ -189,6 +194,24 @@ feed_records AS (
     FROM features JOIN polls USING (poll_id) WHERE len(features.faults) = 0
 )"""
 
+# Each attempt that is made at a recorded hour, and the last of them. Both of the tables that
+# ``FEED_RECORDS`` defines, ``polls`` and ``feed_records``, are then about these attempts.
+HOURLY_ATTEMPTS = f"""
+attempts AS (
+    SELECT {{feed: feed_id, start: window_start, number: number}} AS poll_id,
+           number::INTEGER AS number, feed_id, window_start, status, body, arrival_ts
+    FROM hourly_answers JOIN range(1, 4) numbers(number) ON attempt BETWEEN 1 AND number
+    WINDOW own AS (PARTITION BY feed_id, window_start, number)
+    QUALIFY row_number() OVER (own ORDER BY attempt DESC) = 1 AND min(attempt) OVER own = 1
+),
+{FEED_RECORDS.replace("FROM feed_responses", "FROM attempts")},
+last_attempts AS (
+    SELECT *, coalesce(status, 400) < 400
+              AND outcome NOT IN ('malformed', 'bad_envelope', 'bad_feature') AS fetched
+    FROM polls WHERE fetched OR number = 3
+    QUALIFY row_number() OVER (PARTITION BY feed_id, window_start ORDER BY number) = 1
+)"""
+
 POSITION = """
     geometry_coordinates[1] AS lon, geometry_coordinates[2] AS lat,
     geometry_coordinates[3] AS depth, bbox[1] AS bbox_west"""

@@ -1,15 +1,17 @@
 """The streams, each replayed over a stored table with a stop and a restart on the way."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.json_values import is_object
+from seismolake.functions.times import HOUR_MS, SECOND_MS
 from seismolake.queries import shared_sql as sql
 from seismolake.queries.workspace import Workspace, decode_lines
 from seismolake.sources.lake import read_lines
-from seismolake.sources.recordings import REPLAYED_SERVICE, with_recorded_answers
+from seismolake.sources.recordings import REPLAYED_HOURS, only_recorded, recorded_hours
 from seismolake.streaming import events, landing, monitors
 from seismolake.streaming.polling import FeedPolling
 from seismolake.streaming.replay import replay
@@ -39,27 +41,35 @@ FROM feed_records WHERE outcome = 'ok' GROUP BY ALL
 
 
 def stream_live_feed_poll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll every feed hourly against the recorded service, stop halfway, and catch up.
-
-    Returns the outcome of each poll. A window of which there is no recording gets no answer.
-    """
+    """Poll every feed hourly against the recorded service, stop halfway, and catch up."""
     work = Workspace(spark, data_dir)
-    feeds, responses, faults = map(work.input, ("feeds", "feed_responses", "fetch_faults"))
-    job = FeedPolling(
-        spark,
-        work.folder,
-        work.lake,
-        feeds,
-        REPLAYED_SERVICE,
-        prepare=lambda polls: with_recorded_answers(polls, responses, faults),
-    )
+    feeds, hours = work.input("feeds"), recorded_hours(work.input("hourly_answers"))
+    prepare = partial(only_recorded, work.store(hours, "recording"))
+    job = FeedPolling(spark, work.folder, work.lake, feeds, REPLAYED_HOURS, prepare)
     first, last = feeds.agg(
         F.zeroifnull(F.min(F.unix_seconds("range_start"))),
-        F.zeroifnull(F.max(F.unix_seconds("range_end"))) + 1,
+        F.zeroifnull(F.max(F.unix_seconds("range_end"))) + 2 * HOUR_MS // SECOND_MS,
     ).first()
-    for until in sorted(((first + last) // 2, last)):
-        job.catch_up(datetime.fromtimestamp(until, UTC))
-    return job.result().drop("poll_id")
+    for now in sorted(((first + last) // 2, last)):
+        job.catch_up(datetime.fromtimestamp(now, UTC))
+    return job.result()
+
+
+STREAM_LIVE_FEED_POLL_SQL = f"""
+WITH {sql.HOURLY_ATTEMPTS},
+hours AS (
+    SELECT feed_id, unnest(range(epoch_us(range_start), epoch_us(range_end), 3600000000)) AS start
+    FROM feeds
+)
+SELECT hours.feed_id, make_timestamp(start) AS window_start, coalesce(number, 0) AS attempts,
+       CASE WHEN number IS NULL THEN 'unrecorded' WHEN NOT fetched THEN 'fetch_failed'
+            WHEN status <> 200 THEN 'no_document'
+            WHEN answer.outcome = 'bad_record' THEN 'bad_record' ELSE 'landed' END AS outcome,
+       CASE WHEN answer.outcome = 'ok' THEN len(features) ELSE 0 END AS records,
+       CASE WHEN answer.outcome = 'ok' THEN {sql.hour_folder("arrival_ts")} END AS folder
+FROM hours LEFT JOIN last_attempts answer
+    ON answer.feed_id = hours.feed_id AND epoch_us(answer.window_start) = start
+"""
 
 
 def stream_buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

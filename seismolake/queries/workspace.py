@@ -1,5 +1,6 @@
 """A place of its own for each run of a query, and the flat form in which records are returned."""
 
+import logging
 import posixpath
 from functools import cached_property
 
@@ -17,6 +18,8 @@ from seismolake.sources.lake import append_lines
 from seismolake.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from seismolake.sources.warehouse import Warehouse, from_json_text
 
+logger = logging.getLogger(__name__)
+
 LAKE_TABLE = "reports"
 WAREHOUSE_TABLE = "curated_reports"
 
@@ -33,6 +36,12 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def model_path(self, chosen: str | None) -> str:
+        """Where a model is saved: at the caller's path, or else in the workspace."""
+        path = chosen or self.path("model")
+        logger.info("Saving the model to %s", path)
+        return path
+
     @cached_property
     def database(self) -> str:
         name = posixpath.basename(self.folder).replace("-", "_")

@@ -64,3 +64,10 @@ RUN_EVENTS = """
     event_id BIGINT, run_id BIGINT, workflow_id BIGINT, ts TIMESTAMP, component STRING,
     name STRING, environment STRING, state STRING, errors INT
 """
+
+HOURLY_ANSWERS = """
+    feed_id BIGINT, window_start TIMESTAMP, attempt INT, status INT, body STRING,
+    arrival_ts TIMESTAMP
+"""
+
+PUBLISH_FAULTS = "event_id BIGINT, attempt INT, error_code STRING"

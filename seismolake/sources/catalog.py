@@ -29,6 +29,11 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} {place}")
 
 
+def lines_table(database: str, table: str) -> str:
+    """The name of the text table behind a crawled table."""
+    return sql_name(database, f"{table}_lines")
+
+
 @dataclass(frozen=True)
 class LakeTable:
     """The catalog entry of the lake at ``location``. No method touches the lake's files."""
@@ -44,7 +49,7 @@ class LakeTable:
 
     @property
     def lines_name(self) -> str:
-        return sql_name(self.database, f"{self.table}_lines")
+        return lines_table(self.database, self.table)
 
     def create(self) -> None:
         """Register the lake without partitions, unless it is registered already."""

@@ -1,5 +1,7 @@
 """Delivering JSON lines to an endpoint that takes bounded batches and may reject single records."""
 
+import logging
+import math
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -11,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismolake.operators.documents import line_bytes
 from seismolake.operators.packing import BatchLimits, assign_batches
-from seismolake.session import staged
+from seismolake.session import staged, stored
 from seismolake.sources.journal import Journal
 
 # Seconds to wait before the first send of a batch and before each of its five resends.
@@ -32,17 +35,19 @@ _RECEIPTS_IN_MEMORY = 10_000
 
 Record = dict[str, Any]
 # Called on executors with the rows of one batch and the send number from 1. It sends each row's
-# ``line`` and returns an error code per row, null or empty for those it accepted.
+# ``line`` and returns an error code per row, null or empty for those it accepted. If it raises,
+# it has accepted none.
 Put = Callable[[list[Record], int], Sequence[str | None]]
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """Where lines go. ``wave_batches`` is the most batches of one poll that one task sends."""
+    """Where lines go. A wave holds about ``wave_bytes``, and at most ``wave_batches`` of a poll."""
 
     put: Put
     limits: BatchLimits = BatchLimits()
     wave_batches: int = 256
+    wave_bytes: int = 64 * 2**30
     wait: Callable[[float], None] = time.sleep
 
     def deliver(self, lines: DataFrame, receipts_path: str) -> DataFrame:
@@ -51,29 +56,49 @@ class Endpoint:
         ``lines`` needs ``poll_id``, ``pos``, ``record_id`` and ``line``. A record still rejected
         after five resends is 'failed' and ends its poll, whose later batches stay 'unsent'.
 
-        Polls are sent in parallel, but the batches of one poll must follow each other. A very long
-        poll therefore goes out in waves, each a job that stores its receipts. Calling again with
-        the same lines and path skips finished waves. Delivery is at least once: a task that is
-        lost repeats its part of the current wave.
+        Polls are sent in parallel, but the batches of one poll must follow each other. The lines
+        go out in waves, each a job that stores its receipts. Calling again with the same path sends
+        only the lines without a receipt. Delivery is at least once: a task that is lost repeats its
+        part of the current wave.
         """
         spark = lines.sparkSession
         receipts = Journal(spark, receipts_path, RECEIPTS)
-        wave = F.floor(F.col("batch_no") / self.wave_batches)
-        with staged(assign_batches(lines, self.limits).withColumn("wave", wave), "wave") as packed:
-            last_wave = packed.agg(F.max("wave")).first()[0] or 0
-            for number in range(receipts.next_entry(), last_wave + 1):
-                failures = receipts.read(before=number).where(F.col("outcome") == "failed")
+        waiting = self._in_waves(lines).join(receipts.read(), ["poll_id", "record_id"], "left_anti")
+        with staged(waiting, "wave") as waves:
+            for (number,) in sorted(waves.select("wave").distinct().collect()):
+                failures = receipts.read().where(F.col("outcome") == "failed")
                 ended = failures.select("poll_id", F.lit(True).alias("poll_ended")).distinct()
-                sent = (
-                    packed.where(F.col("wave") == number)
+                receipts.commit(
+                    waves.where(F.col("wave") == number)
+                    .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "poll_id")
                     .join(ended, "poll_id", "left")
-                    .repartition(spark.sparkContext.defaultParallelism, "poll_id")
                     .sortWithinPartitions("poll_id", "pos", "record_id")
                     .mapInArrow(self._send_partition, RECEIPTS)
                 )
-                receipts.commit(sent, number)
         return receipts.read()
 
+    def _in_waves(self, lines: DataFrame) -> DataFrame:
+        """Add each line's ``wave``, and the number of the ``first_batch`` of its poll in it.
+
+        Where a long poll passes from one wave to the next is worked out from sizes alone.
+        """
+        lines = lines.withColumn("n_bytes", line_bytes())
+        sizes = stored(lines.select("poll_id", "pos", "record_id", "n_bytes"))
+        shares = math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 1) / self.wave_bytes)
+        place = F.struct("pos", "record_id")
+        borders = stored(
+            assign_batches(sizes, self.limits)
+            .where(F.col("batch_no") >= self.wave_batches)
+            .groupBy("poll_id", F.floor(F.col("batch_no") / self.wave_batches))
+            .agg(F.min(place).alias("border"))
+            .groupBy("poll_id")
+            .agg(F.collect_list("border").alias("borders"))
+        )
+        passed = F.zeroifnull(F.array_size(F.filter("borders", lambda border: border <= place)))
+        share = F.pmod(F.xxhash64("poll_id"), F.lit(shares))
+        columns = {"wave": passed * shares + share, "first_batch": passed * self.wave_batches}
+        return lines.join(borders, "poll_id", "left").withColumns(columns).drop("borders")
+
     def _send_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in batch.to_pylist())
         polls = groupby(records, itemgetter("poll_id"))
@@ -83,8 +108,7 @@ class Endpoint:
 
     def _send_poll(self, records: Iterable[Record]) -> Iterator[Record]:
         ended = False
-        for _, members in groupby(records, itemgetter("batch_no")):
-            batch = list(members)
+        for batch in self._batches(records):
             if ended or batch[0]["poll_ended"]:
                 yield from (_receipt(record, 0, "unsent") for record in batch)
                 continue
@@ -92,15 +116,27 @@ class Endpoint:
                 ended = ended or receipt["outcome"] == "failed"
                 yield receipt
 
+    def _batches(self, records: Iterable[Record]) -> Iterator[list[Record]]:
+        """Fill batches greedily, and give each record its ``batch_no``."""
+        batch, n_bytes, closed = [], 0, 0
+        for record in records:
+            n_bytes += record["n_bytes"]
+            if batch and (len(batch) == self.limits.records or n_bytes > self.limits.n_bytes):
+                yield batch
+                batch, n_bytes, closed = [], record["n_bytes"], closed + 1
+            record["batch_no"] = record["first_batch"] + closed
+            batch.append(record)
+        yield batch
+
     def _send_batch(self, pending: list[Record]) -> Iterator[Record]:
         for send_no, seconds in enumerate(SEND_WAITS, start=1):
             if seconds:
                 self.wait(seconds)
             try:
-                codes = self.put(pending, send_no)
-            except OSError:
-                continue  # A broken connection has accepted nothing.
-            answers = list(zip(pending, codes, strict=True))
+                answers = list(zip(pending, self.put(pending, send_no), strict=True))
+            except Exception:
+                logging.getLogger(__name__).exception("Send %d of a batch failed", send_no)
+                continue
             yield from (_receipt(row, send_no, "delivered") for row, code in answers if not code)
             pending = [row for row, code in answers if code]
             if not pending:

@@ -1,5 +1,6 @@
 """Fetching polls from the feed service, many at once and with retries."""
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -40,18 +41,25 @@ class Answer(NamedTuple):
 
 
 # Called on executors with the poll's row, the attempt number from 1 and the timeout in seconds.
+# If it raises, the attempt has failed without an answer.
 Transport = Callable[[Mapping[str, Any], int, float], Answer]
 
 
 def http_transport(poll: Mapping[str, Any], attempt: int, timeout: float) -> Answer:
-    """GET the poll's ``url``. Addresses come from a table, so only web addresses are opened."""
+    """GET the poll's ``url``. Addresses come from a table, so only web addresses are opened.
+
+    The body is kept whatever the status. A byte that is not UTF-8 is spelled out like ``\\xff``,
+    which no JSON text may hold, so such a body is quarantined and never lands with altered text.
+    """
     try:
         if urlsplit(poll["url"]).scheme not in ("http", "https"):
             return Answer(None)
-        with urlopen(poll["url"], timeout=timeout) as response:
-            return Answer(response.status, response.read().decode("utf-8", "replace"))
-    except HTTPError as refusal:
-        return Answer(refusal.code)
+        try:
+            response = urlopen(poll["url"], timeout=timeout)
+        except HTTPError as refusal:
+            response = refusal
+        with response:
+            return Answer(response.status, response.read().decode("utf-8", "backslashreplace"))
     except (OSError, HTTPException, ValueError):
         return Answer(None)
 
@@ -107,7 +115,11 @@ def _ask(
             polls = batch.slice(start, _BODIES_IN_MEMORY)
             statuses, bodies, arrivals = [], [], []
             for poll in polls.to_pylist():
-                answer = transport(poll, attempt, timeout)
+                try:
+                    answer = transport(poll, attempt, timeout)
+                except Exception:
+                    logging.getLogger(__name__).exception("Attempt %d of a poll failed", attempt)
+                    answer = Answer(None)
                 statuses.append(answer.status)
                 bodies.append(answer.body)
                 arrivals.append(answer.arrival_ts or datetime.now(UTC))

@@ -2,12 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+WORK_PREFIX = "_work-"
+
 _PARALLEL_MOVES = 16
 
 
@@ -29,19 +31,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(to_path(path))
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """Those of the paths, all in one file system, that exist."""
+    if not paths:
+        return set()
+    to_path, store = _connect(spark, paths[0])
+    return {path for path in paths if store.exists(to_path(path))}
+
+
+def as_literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
     to_path, store = _connect(spark, folder)
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    found = store.globStatus(to_path(f"{literal}/{pattern}")) or []
+    found = store.globStatus(to_path(f"{as_literal(folder)}/{pattern}")) or []
     return sorted(status.getPath().toString() for status in found)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything below a path, which may be a glob pattern."""
-    to_path, store = _connect(spark, path)
-    found = store.globStatus(to_path(path)) or []
-    return sum(store.getContentSummary(status.getPath()).getLength() for status in found)
+def entries_below(spark: SparkSession, folders: Sequence[str], levels: int = 1) -> list[str]:
+    """The paths so many levels below the folders, hidden ones too, and the files on the way.
+
+    Each level takes one call, however many entries it has.
+    """
+    if not folders:
+        return []
+    texts, hadoop_texts, file_util, arrays = (
+        getattr(spark._jvm, f"org.apache.{name}")
+        for name in (
+            "commons.lang3.StringUtils",
+            "hadoop.util.StringUtils",
+            "hadoop.fs.FileUtil",
+            "commons.collections4.iterators.ArrayIterator",
+        )
+    )
+    _, store = _connect(spark, folders[0])
+    paths = hadoop_texts.stringToPath(texts.split("\0".join(folders), "\0"))
+    for _ in range(levels):
+        paths = file_util.stat2Paths(store.listStatus(paths))
+    return sorted(filter(None, texts.join(arrays(paths), "\0").split("\0")))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -74,7 +104,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     This is the only place where the library deletes files, and only from the folder made here.
     """
     to_path, store = _connect(spark, parent)
-    folder = f"{parent}/_work-{uuid.uuid4().hex}"
+    folder = f"{parent}/{WORK_PREFIX}{uuid.uuid4().hex}"
     store.mkdirs(to_path(folder))
     try:
         yield folder

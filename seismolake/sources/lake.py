@@ -1,5 +1,6 @@
 """The lake: text files of JSON lines in bare year/month/day/hour folders."""
 
+import posixpath
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from seismolake.functions.times import hour_folder
 from seismolake.schemas import PARTITION_COLUMNS
 from seismolake.session import session_settings
 from seismolake.sources import filesystem
-from seismolake.sources.journal import write_once
+from seismolake.sources.journal import completed_write, write_once
 
 # Adaptive execution splits a crowded hour over many tasks. It must not merge quiet hours into one
 # task, because their cost lies in creating files rather than in bytes.
@@ -17,11 +18,16 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
 }
+_DELIVERIES = "_deliveries"
 
 
 def append_by_arrival(lines: DataFrame, lake: str, delivery_id: str | None = None) -> None:
     """Add each ``line`` to the folder of the UTC hour of its ``arrival_ts``."""
-    append_lines(lines.withColumn("folder", hour_folder(F.col("arrival_ts"))), lake, delivery_id)
+    append_lines(in_arrival_folders(lines), lake, delivery_id)
+
+
+def in_arrival_folders(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("folder", hour_folder(F.col("arrival_ts")))
 
 
 def append_lines(lines: DataFrame, lake: str, delivery_id: str | None = None) -> None:
@@ -30,29 +36,84 @@ def append_lines(lines: DataFrame, lake: str, delivery_id: str | None = None) ->
     Files are written beside the lake's folders and moved in once all are complete. Calls that
     share a ``delivery_id`` land their lines once: a repeat only finishes any interrupted moves.
     """
+    spark = lines.sparkSession
     if delivery_id is not None:
-        _land(lines, lake, f"{lake}/_deliveries/{delivery_id}")
+        prepare_delivery(lines, lake, delivery_id)
+        finish_delivery(spark, lake, delivery_id)
         return
-    with filesystem.temporary_folder(lines.sparkSession, lake) as slot:
-        _land(lines, lake, slot)
+    with filesystem.temporary_folder(spark, lake) as slot:
+        _move_in(spark, _write(_by_folder(lines), slot), lake)
 
 
-def _land(lines: DataFrame, lake: str, slot: str) -> None:
-    spark = lines.sparkSession
-    with session_settings(spark, _WRITE_SETTINGS):
-        by_folder = lines.select("folder", "line").hint("rebalance", "folder")
-        written = write_once(spark, by_folder.write.partitionBy("folder").format("text"), slot)
-    files = filesystem.find(spark, written, "folder=*/part-*")
-    filesystem.move_all(spark, {path: _destination(path, lake) for path in files})
+def append_files(lines: DataFrame, lake: str) -> None:
+    """Like :func:`append_lines`, but with one new file per ``file_name``, in ``line_no`` order."""
+    spark, cores = lines.sparkSession, lines.sparkSession.sparkContext.defaultParallelism
+    # A task writes one file per folder, so the files of a folder go to different tasks.
+    nth = F.row_number().over(Window.partitionBy("folder").orderBy("file_name")) - 1
+    task = nth * cores + F.pmod(F.hash("folder"), F.lit(cores))
+    files = lines.select("folder", "file_name").distinct().withColumn("task", task)
+    tasks = files.agg(F.zeroifnull(F.max("task")) + 1).first()[0]
+    dealt = lines.join(files, ["folder", "file_name"]).repartitionById(tasks, "task")
+    with filesystem.temporary_folder(spark, lake) as slot:
+        _move_in(spark, _write(dealt.sortWithinPartitions("folder", "line_no"), slot), lake)
+
+
+def prepare_delivery(lines: DataFrame, lake: str, delivery_id: str) -> None:
+    """Write the files of a delivery where no reader sees them, unless they are there already."""
+    _write(_by_folder(lines), f"{lake}/{_DELIVERIES}/{delivery_id}")
+
+
+def finish_delivery(spark: SparkSession, lake: str, delivery_id: str) -> None:
+    """Move whatever is left of a prepared delivery into the lake."""
+    if written := completed_write(spark, f"{lake}/{_DELIVERIES}/{delivery_id}"):
+        _move_in(spark, written, lake)
+
 
+def _by_folder(lines: DataFrame) -> DataFrame:
+    return lines.select("folder", "line").hint("rebalance", "folder")
 
-def _destination(written_file: str, lake: str) -> str:
-    _, partition, name = written_file.rsplit("/", 2)
-    folder = unquote(partition.removeprefix("folder="))
+
+def _write(lines: DataFrame, slot: str) -> str:
+    writer = lines.select("folder", "line").write.partitionBy("folder").format("text")
+    with session_settings(lines.sparkSession, _WRITE_SETTINGS):
+        return write_once(lines.sparkSession, writer, slot)
+
+
+def _move_in(spark: SparkSession, written: str, lake: str) -> None:
+    """A new hour moves in as one folder. Only files that join an existing hour move singly."""
+    folders = filesystem.find(spark, written, "folder=*")
+    hours = {folder: f"{lake}/{_folder_name(folder)}" for folder in folders}
+    taken = filesystem.existing(spark, list(hours.values()))
+    moves = {folder: hour for folder, hour in hours.items() if hour not in taken}
+    for path in filesystem.entries_below(spark, [path for path in folders if path not in moves]):
+        folder, file_name = posixpath.split(path)
+        moves[path] = f"{hours[folder]}/{file_name}"
+    filesystem.move_all(spark, moves)
+
+
+def _folder_name(written_folder: str) -> str:
+    folder = unquote(posixpath.basename(written_folder).removeprefix("folder="))
     levels = folder.split("/")
-    if len(levels) != len(PARTITION_COLUMNS) or any(level[:1] in "._" for level in levels):
+    if len(levels) != len(PARTITION_COLUMNS) or {"", ".", ".."} & {*levels} or _is_own(levels[0]):
         raise ValueError(f"{folder!r} is not four folder levels that a reader would find")
-    return f"{lake}/{folder}/{name.removesuffix('.txt')}.json"
+    return folder
+
+
+def _is_own(top_level: str) -> bool:
+    """Whether a folder at the top of the lake holds files that have not landed yet."""
+    return top_level == _DELIVERIES or top_level.startswith(filesystem.WORK_PREFIX)
+
+
+def _roots(spark: SparkSession, lake: str) -> list[str]:
+    """The lake, and those of its folders that Spark would take for hidden and skip."""
+    top = filesystem.entries_below(spark, [lake])
+    years = [path for path in top if not _is_own(posixpath.basename(path))]
+    roots = [lake]
+    for path in filesystem.entries_below(spark, years, len(PARTITION_COLUMNS) - 1):
+        levels = path.split("/")[years[0].count("/") :]
+        if len(levels) == len(PARTITION_COLUMNS) and any(level[0] in "._" for level in levels):
+            roots.append(filesystem.as_literal(path))
+    return roots
 
 
 def read_lines(spark: SparkSession, lake: str) -> DataFrame:
@@ -80,7 +141,7 @@ def read_numbered_lines(spark: SparkSession, lake: str) -> DataFrame:
 def _scan(spark: SparkSession, lake: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     return (
-        spark.read.text(lake, recursiveFileLookup=True)
+        spark.read.text(_roots(spark, lake), recursiveFileLookup=True)
         .where(_is_lake_file(spark, lake, path))
         .select(
             _folder(_unescaped(path)),
@@ -95,7 +156,7 @@ def list_files(spark: SparkSession, lake: str) -> DataFrame:
     """``folder``, ``file_name``, ``n_bytes`` and ``modified_ts`` of every file; none is opened."""
     path = F.col("path")
     return (
-        spark.read.load(lake, format="binaryFile", recursiveFileLookup=True)
+        spark.read.load(_roots(spark, lake), format="binaryFile", recursiveFileLookup=True)
         .where(_is_lake_file(spark, lake, path))
         .select(
             _folder(path),

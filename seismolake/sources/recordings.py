@@ -25,15 +25,25 @@ def recorded_polls(responses: DataFrame, faults: DataFrame) -> DataFrame:
     return polls.join(faults_by_poll, "poll_id", "left")
 
 
-def with_recorded_answers(polls: DataFrame, responses: DataFrame, faults: DataFrame) -> DataFrame:
-    """Add to newly planned polls the first recording, if any, that ends at the same moment."""
-    moment = ["feed_id", "window_end"]
-    recordings = (
-        recorded_polls(responses, faults)
-        .groupBy(*moment)
-        .agg(F.min_by(F.struct("recorded", "recorded_faults"), "poll_id").alias("first"))
+def recorded_hours(answers: DataFrame) -> DataFrame:
+    """Per feed and hour whose first attempt was recorded, the ``recorded`` answers in order."""
+    return (
+        answers.where(F.col("attempt").between(1, ATTEMPTS))
+        .groupBy("feed_id", "window_start")
+        .agg(F.sort_array(F.collect_set(F.struct("attempt", *Answer._fields))).alias("recorded"))
+        .where(F.col("recorded")[0]["attempt"] == 1)
     )
-    return polls.join(recordings.select(*moment, "first.*"), moment, "left")
+
+
+def only_recorded(hours: DataFrame, polls: DataFrame) -> DataFrame:
+    """Those of the one-hour polls that :func:`recorded_hours` can answer, with their answers."""
+    return polls.join(hours, ["feed_id", "window_start"])
+
+
+def with_recorded_refusals(alerts: DataFrame, faults: DataFrame) -> DataFrame:
+    """Add to each alert the ``refused_attempts`` at which the notification service failed."""
+    refusals = faults.groupBy("event_id").agg(F.collect_set("attempt").alias("refused_attempts"))
+    return alerts.join(refusals, "event_id", "left")
 
 
 def with_recorded_rejections(lines: DataFrame, faults: DataFrame) -> DataFrame:
@@ -47,8 +57,6 @@ def with_recorded_rejections(lines: DataFrame, faults: DataFrame) -> DataFrame:
 
 
 def _replay_answer(poll: Mapping[str, Any], attempt: int, timeout: float) -> Answer:
-    if poll["recorded"] is None:
-        return Answer(None, None, poll["window_end"])
     answer = Answer(**poll["recorded"])
     for fault in poll["recorded_faults"] or ():
         if fault["attempt"] == attempt:
@@ -56,6 +64,17 @@ def _replay_answer(poll: Mapping[str, Any], attempt: int, timeout: float) -> Ans
     return answer
 
 
+def _replay_hour(poll: Mapping[str, Any], attempt: int, timeout: float) -> Answer:
+    """The service keeps giving its last recorded answer."""
+    *_, latest = (answer for answer in poll["recorded"] if answer["attempt"] <= attempt)
+    return Answer(*map(latest.get, Answer._fields))
+
+
+def replay_notification(topic: str, alert: Mapping[str, Any], attempt: int) -> None:
+    if attempt in (alert["refused_attempts"] or ()):
+        raise ConnectionError(f"{topic} did not take attempt {attempt}")
+
+
 def _replay_put(records: list[Record], send_no: int) -> list[str | None]:
     return [
         "rejected" if send_no in (record.get("rejected_sends") or ()) else None
@@ -68,4 +87,5 @@ def skip_wait(seconds: float) -> None:
 
 
 REPLAYED_SERVICE = FeedService(transport=_replay_answer, wait=skip_wait)
+REPLAYED_HOURS = FeedService(transport=_replay_hour, wait=skip_wait)
 REPLAYED_ENDPOINT = Endpoint(put=_replay_put, wait=skip_wait)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seismolake import schemas
-from seismolake.sources.filesystem import exists, total_bytes
+from seismolake.sources.filesystem import exists
 
 TABLE_SCHEMAS = {
     "feeds": schemas.FEEDS,
@@ -18,11 +18,9 @@ TABLE_SCHEMAS = {
     "lake_records": schemas.LAKE_RECORDS,
     "warehouse_rows": schemas.WAREHOUSE_ROWS,
     "run_events": schemas.RUN_EVENTS,
+    "hourly_answers": schemas.HOURLY_ANSWERS,
+    "publish_faults": schemas.PUBLISH_FAULTS,
 }
-# Tables of JSON text, which is small on disk and costly to parse.
-_JSON_TABLES = ("feed_responses", "lake_lines")
-# Spark does not cut a file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,18 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the named tables of a data folder."""
-    path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
-    if name in _JSON_TABLES:
-        return read_spread(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table, dealing its rows out to all cores if it is too small to be split that far."""
-    rows = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = total_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -116,6 +116,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name)
         return list(written)
 
+    def unused_loads(self) -> list[str]:
+        """The folders of earlier and failed loads, which may be expired between loads."""
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
+        location = about.where("col_name = 'Location'").first().data_type
+        served = [location, *self.read().inputFiles()]
+        in_use = {level for path in served for level in path.split("/")}
+        loads = find(self.spark, posixpath.dirname(self._new_folder()), "load-*")
+        return [folder for folder in loads if posixpath.basename(folder) not in in_use]
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         self.create()
         folder = self._new_folder()

@@ -22,7 +22,7 @@ class ResponseIngest(InboxJob):
         self.log = IngestLog(spark, home)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        land_responses(batch, self.lake, self.log, batch_id, self.delivery_id(batch_id))
+        land_responses(batch, self.lake, self.log, batch_id)
 
     def result(self) -> DataFrame:
         """The outcome of every poll."""

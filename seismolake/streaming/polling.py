@@ -1,28 +1,34 @@
 """Polling the feed service as a stream that catches up on whatever it missed while stopped."""
 
+import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seismolake import schemas
-from seismolake.functions.times import CALENDAR_MS, HOUR_US
-from seismolake.plans.backfill import plan_requests, with_poll_ids
-from seismolake.plans.ingest import IngestLog, land_responses
+from seismolake.functions.times import CALENDAR_MS, HOUR_US, hour_folder
+from seismolake.plans.backfill import Prepare, hour_at_or_before, plan_requests, with_poll_ids
+from seismolake.plans.ingest import (
+    IngestLog,
+    finish_last_delivery,
+    land_responses,
+    mark_unusable_answers,
+)
+from seismolake.session import materialize
 from seismolake.sources.feed_service import FeedService
-from seismolake.sources.journal import completed_write, write_once
 from seismolake.streaming.job import Pace, StreamJob
 
 
 class PollClock(DataSource):
     """A source whose offset is the time polled up to. Each batch is the one period since then.
 
-    It advances at every full hour, or stands at the option ``until_us`` if that is earlier.
+    It advances at every full hour. With the option ``until_us``, it stands at that time instead.
     """
 
     @classmethod
@@ -45,7 +51,7 @@ class _ClockReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         full_hour = time.time_ns() // 1000 // HOUR_US * HOUR_US
-        return {"us": min(full_hour, int(self.until_us or full_hour))}
+        return {"us": int(self.until_us or full_hour)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition((start["us"], end["us"]))]
@@ -55,27 +61,25 @@ class _ClockReader(DataSourceStreamReader):
 
 
 def due_polls(feeds: DataFrame, after_us: int, until_us: int) -> DataFrame:
-    """The one-hour windows of each feed that end after ``after_us`` and by ``until_us``."""
-    start, end = F.unix_micros("range_start"), F.unix_micros("range_end")
-
-    def polled_by(moment_us: int) -> Column:
-        whole_hours = F.lit(moment_us) - F.pmod(F.lit(moment_us) - start, F.lit(HOUR_US))
-        reached = F.when(end <= moment_us, end).otherwise(F.greatest(whole_hours, start))
-        return F.timestamp_micros(reached)
+    """The one-hour windows of each feed that end after ``after_us`` and by ``until_us``.
 
+    They count from the start of the feed's range, and the last one may reach beyond its end.
+    """
+    last_end = F.unix_micros("range_end") + (HOUR_US - 1)
     due = {
-        "range_start": polled_by(after_us),
-        "range_end": polled_by(until_us),
+        "range_start": F.greatest(hour_at_or_before(F.lit(after_us)), F.col("range_start")),
+        "range_end": hour_at_or_before(F.least(F.lit(until_us), last_end)),
         "window_hours": F.lit(1),
     }
-    return with_poll_ids(plan_requests(feeds.where(end > start).withColumns(due)))
+    return with_poll_ids(plan_requests(feeds.withColumns(due)))
 
 
 class FeedPolling(StreamJob):
     """Poll every feed each hour for the hour before, and land the answers in the lake.
 
-    Windows are absolute, so the hours missed during a stop are fetched at the next start, spread
-    over the executors. ``prepare`` may add columns that the service's transport needs.
+    Windows are absolute, so the hours missed during a stop are fetched at the next start, in
+    batches of about ``polls_per_batch`` that are each logged by themselves. ``prepare`` may add
+    columns that the transport needs, and leave out polls that a recording cannot answer.
     """
 
     def __init__(
@@ -85,14 +89,16 @@ class FeedPolling(StreamJob):
         lake: str,
         feeds: DataFrame,
         service: FeedService = FeedService(),
-        prepare: Callable[[DataFrame], DataFrame] = lambda polls: polls,
+        prepare: Prepare = lambda polls: polls,
+        polls_per_batch: int = 250_000,
     ):
         super().__init__(spark, home)
         self.lake, self.feeds, self.service, self.prepare = lake, feeds, service, prepare
+        self.polls_per_batch = polls_per_batch
         self.log = IngestLog(spark, home)
 
     def start(self, until: datetime | None = None, check_every: str = "1 minute") -> StreamingQuery:
-        """Start or resume, polling no window that ends after ``until``."""
+        """Start or resume, by the real clock or by one that stands at ``until``."""
         self.spark.dataSource.register(PollClock)
         clock = self.spark.readStream.format(PollClock.name())
         if until is not None:
@@ -108,17 +114,33 @@ class FeedPolling(StreamJob):
             query.stop()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The service may answer differently next time, so a repeated batch uses the stored answers.
-        slot = f"{self.home}/responses/{batch_id}"
-        schema = StructType.fromDDL(schemas.FEED_RESPONSES)
-        folder = completed_write(self.spark, slot)
-        if folder is None:
-            polls = self.prepare(due_polls(self.feeds, *batch.first()))
-            answers = self.service.fetch(polls).select(schema.names)
-            folder = write_once(self.spark, answers.write.format("parquet"), slot)
-        responses = self.spark.read.schema(schema).parquet(folder)
-        land_responses(responses, self.lake, self.log, batch_id, self.delivery_id(batch_id))
+        after_us, until_us = batch.first()
+        finish_last_delivery(self.lake, self.log.polls)
+        logged = self.log.polls.read().where(f"window_end > timestamp_micros({after_us})")
+        due = materialize(due_polls(self.feeds, after_us, until_us).join(logged, "poll_id", "anti"))
+        shares = math.ceil(due.count() / self.polls_per_batch)
+        for share in range(shares):
+            self._poll(due.where(F.pmod("poll_id", F.lit(shares)) == share))
+
+    def _poll(self, polls: DataFrame) -> None:
+        answers = self.service.fetch(self.prepare(polls), mark_unusable_answers)
+        unasked = polls.join(answers, "poll_id", "anti").withColumn("attempts", F.lit(0))
+        columns = [*StructType.fromDDL(schemas.FEED_RESPONSES).names, "attempts", "fetched"]
+        responses = answers.select(columns).unionByName(unasked, allowMissingColumns=True)
+        land_responses(responses, self.lake, self.log)
 
     def result(self) -> DataFrame:
-        """The outcome of every poll."""
-        return self.log.polls.read()
+        """Every poll's ``attempts`` and ``outcome``, its ``records`` and their ``folder``."""
+        outcome = (
+            F.when(F.col("attempts") == 0, "unrecorded")
+            .when(~F.col("fetched"), "fetch_failed")
+            .when(F.col("outcome") == "http_error", "no_document")
+            .when(F.col("outcome") == "bad_record", "bad_record")
+            .otherwise("landed")
+        )
+        return self.log.polls.read().select(
+            *("feed_id", "window_start", "attempts"),
+            outcome.alias("outcome"),
+            F.col("submitted").alias("records"),
+            F.when(F.col("submitted") > 0, hour_folder(F.col("arrival_ts"))).alias("folder"),
+        )

@@ -2,6 +2,8 @@
 
 import json
 import random
+from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -49,6 +51,12 @@ def awkward_tables() -> dict[str, list[dict]]:
         "lake_records": records,
         "warehouse_rows": _warehouse_rows(chance, records),
         "run_events": _run_events(chance),
+        "hourly_answers": _hourly_answers(chance, responses),
+        "publish_faults": [
+            {"event_id": event_id, "attempt": attempt, "error_code": chance.choice([None, "Busy"])}
+            for event_id in range(450)
+            for attempt in [*range(1, chance.choice([1, 1, 2, 4, 5, 10])), 3, 12]
+        ],
     }
 
 
@@ -116,6 +124,20 @@ def _responses(chance: random.Random) -> list[dict]:
     return responses
 
 
+def _hourly_answers(chance: random.Random, responses: list[dict]) -> list[dict]:
+    answers = []
+    for feed, hour, attempt in product(_feeds(), range(-1, 31), range(1, 5)):
+        start_ms = START_MS + hour * HOUR_MS
+        times = [start_ms + ms for ms in (-1, 0, 999, 1000, HOUR_MS // 2, HOUR_MS)]
+        times += [None, str(start_ms), start_ms + 0.5]
+        timed = document(*(feature(properties={"time": time, "code": hour}) for time in times * 2))
+        answer = chance.choice([rows.response(0, timed, hour=hour % 3), chance.choice(responses)])
+        start = feed["range_start"] + timedelta(hours=hour)
+        if chance.random() < 0.7:
+            answers.append(answer | feed | {"window_start": start, "attempt": attempt})
+    return answers + answers[:30]
+
+
 def _outbox(chance: random.Random) -> list[dict]:
     sizes_by_poll = [
         [5] * 498,
@@ -244,6 +266,8 @@ def _warehouse_rows(chance: random.Random, records: list[dict]) -> list[dict]:
         {"properties": json.dumps(quoted), "geometry_coordinates": '["1.5", "x"]', "bbox": "[]"},
         {"properties": '{"net": "zz", "code": "1"', "geometry_coordinates": "[1, 2"},
         {"properties": '{"net": "zz", "code": "1"} and more', "geometry_coordinates": "{}"},
+        {"properties": '{"time": true, "felt": 3.7}'},
+        {"properties": '{"time": "5.0", "felt": 3.0}'},
         {"properties": "[1]", "ingest_date": -1},
     ]
     return stored + stored[:20] + unusual

@@ -1,17 +1,46 @@
 """Recording and publishing alerts."""
 
 from seismolake import schemas
-from seismolake.plans.alerts import publish_alerts, record_alerts
+from seismolake.plans.alerts import ingest_alerts, record_alerts
+from seismolake.sources.notifications import Topic, receipts
+from seismolake.sources.recordings import skip_wait
 from tests.calls import CallLog
 from tests.rows import run_event, table, tuples
 
 
-def test_an_event_is_alerted_on_and_published_once(spark, tmp_path):
-    log, published = str(tmp_path / "log"), CallLog(tmp_path / "calls")
-    failed = run_event(1, "job", "FAILED")
-    for events in ([failed, failed], [failed, run_event(2, "crawler", "Failed")], []):
+def test_an_event_is_alerted_on_once_and_sent_until_it_is_published(spark, tmp_path):
+    def send(topic, alert, attempt):
+        sent.note([alert["event_id"], attempt])
+        assert topic == "duty" and alert["name"] in alert["message"]
+        if alert["event_id"] == 1 and attempt < 6:
+            raise ConnectionError
+
+    log, path, sent = f"{tmp_path}/log", f"{tmp_path}/receipts", CallLog(tmp_path / "calls")
+    failed, still_failing = run_event(1, "job", "FAILED"), []
+    for events in ([failed, failed, run_event(2, "crawler", "Failed")], [failed], []):
         table(spark, schemas.RUN_EVENTS, events).write.parquet(log, mode="append")
         alerts = record_alerts(spark, log, str(tmp_path / "alerts"))
-        publish_alerts(alerts, f"{tmp_path}/sent", lambda alert: published.note(alert.event_id))
+        still_failing.append(Topic("duty", send, wait=skip_wait).publish(alerts, path))
+
+    assert still_failing == [1, 0, 0]
     assert tuples(alerts, "event_id", "subject") == [(1, "job - dev"), (2, None)]
-    assert published.calls() == [1, 2]
+    assert tuples(receipts(spark, path).read()) == [
+        *((1, attempt, "ConnectionError()", 1) for attempt in (1, 2, 3, 4)),
+        (1, 5, "ConnectionError()", 2),
+        (1, 6, None, 2),
+        (2, 1, None, 1),
+    ]
+    assert sorted(sent.calls()) == [*([1, attempt] for attempt in range(1, 7)), [2, 1]]
+
+
+def test_ingest_alerts_when_errors_begin_and_not_while_they_last(spark):
+    events = [
+        run_event(1, "ingest", "SUCCEEDED", seconds=59, errors=None),
+        run_event(2, "ingest", "FAILED", seconds=0, errors=1),
+        run_event(3, "ingest", "FAILED", seconds=60, errors=2),
+        run_event(4, "ingest", "FAILED", seconds=60, errors=1, environment=None),
+        run_event(5, "ingest", "SUCCEEDED", seconds=120, errors=0),
+        run_event(6, "ingest", "FAILED", seconds=180, errors=1),
+    ]
+    alerts = ingest_alerts(table(spark, schemas.RUN_EVENTS, events * 2))
+    assert tuples(alerts, "event_id") == [(1,), (4,), (6,)]

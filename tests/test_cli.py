@@ -6,7 +6,9 @@ import pytest
 
 from seismolake import schemas
 from seismolake.cli import main
+from seismolake.plans.run_log import RunLog
 from seismolake.sources.feed_service import Answer
+from seismolake.sources.notifications import receipts
 from seismolake.streaming.monitors import CrawlJobHandoff, ErrorAlarms
 from tests.rows import at, document, feature, feed, table, tuples
 
@@ -23,8 +25,8 @@ def accept_all(records, send_no):
     return [None] * len(records)
 
 
-def refuse_alert(alert):
-    raise ConnectionError(f"could not send {alert.subject}")
+def refuse_alert(topic, alert, attempt):
+    raise ConnectionError(f"could not send {alert['subject']} to {topic}")
 
 
 @pytest.fixture
@@ -54,13 +56,17 @@ def test_from_a_backfill_to_the_warehouse(spark, run, tmp_path, database):
         run(f"stream --stream {stream} {folders} --once")
     assert CrawlJobHandoff(spark, f"{tmp_path}/crawl-job-handoff").result().first().job_run_id
     assert tuples(ErrorAlarms(spark, f"{tmp_path}/error-alarms").result(), "errors") == [(1,)]
+    assert tuples(RunLog(spark, f"{tmp_path}/log").alerts(), "component") == [("ingest",)]
+    assert "0 gaps still open" in run(f"heal --feeds {tmp_path}/feeds {lake} {log} {SERVICE}")
 
 
-def test_a_failed_job_ends_in_a_notification(run, tmp_path, database):
+def test_a_failed_job_ends_in_a_notification(spark, run, tmp_path, database):
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
         run(f"curate --source {database}.gone --target {database}.curated --log {tmp_path}/log")
-    with pytest.raises(Exception, match="could not send gone-curate - dev"):
-        run(f"notify --log {tmp_path}/log --send {__name__}:refuse_alert")
+    with pytest.raises(SystemExit, match="1 alerts wait"):
+        run(f"notify --log {tmp_path}/log --topic duty --send {__name__}:refuse_alert")
+    error = receipts(spark, f"{tmp_path}/log/receipts").read().first().error
+    assert "could not send gone-curate - dev to duty" in error
 
 
 def test_one_poll_is_delivered(run, tmp_path):

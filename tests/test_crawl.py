@@ -4,6 +4,8 @@ import json
 
 from seismolake.operators import json_schema
 from seismolake.plans.crawl import FolderChanges, crawl
+from seismolake.plans.line_check import quarantine_damaged_lines
+from seismolake.sources.lake import append_lines, prepare_delivery, read_lines
 from tests.rows import FOLDER, lake_files, line, table, tuples, write_lake
 
 VALUES_AND_TYPES = {
@@ -25,7 +27,8 @@ VALUES_AND_TYPES = {
 def test_types_are_inferred_over_all_values_and_survive_a_listing(spark):
     texts = [json.dumps({key: v}) for key, (values, _) in VALUES_AND_TYPES.items() for v in values]
     lines = table(spark, "line STRING", [{"line": text} for text in [*texts, '[{"no": 1}]', "{"]])
-    schema = json_schema.infer_schema(lines)
+    schema, *skipped = json_schema.infer_schema(lines)
+    assert skipped == [2, 0]
     listed = dict(tuples(json_schema.describe_schema(spark, schema)))
     assert listed == {
         key + below: name
@@ -68,10 +71,9 @@ def test_any_key_becomes_a_column_and_none_is_read_as_sql(spark, tmp_path, datab
     odd = "it's `odd`: ${spark.app.name}\\"
     text = json.dumps({"properties": {odd: 1}, "tag": 2, "Tag": 3, "partition_0": 4, "": 5})
     lake = write_lake(tmp_path / "lake", {f"{FOLDER}/a": [text]})
-    entry, _, schema = crawl(spark, lake, database, "reports")
+    served = crawl(spark, lake, database, "reports").table.records()
     expected = {"properties": {odd: 1}, "tag": 2, "Tag_": 3, "partition_0_": 4, "_": 5}
-    for served in (entry.records(), json_schema.typed_records(entry.lines(), schema)):
-        assert served.toArrow().select(list(expected)).to_pylist() == [expected]
+    assert served.toArrow().select(list(expected)).to_pylist() == [expected]
 
 
 def test_a_filter_on_partitions_reaches_the_scan(spark, tmp_path, database, capsys):
@@ -81,3 +83,25 @@ def test_a_filter_on_partitions_reaches_the_scan(spark, tmp_path, database, caps
     )
     (pruning,) = [text for text in capsys.readouterr().out.splitlines() if "PartitionFil" in text]
     assert "= 03" in pruning
+
+
+def test_levels_that_look_hidden_are_served_but_unfinished_deliveries_are_not(
+    spark, tmp_path, database
+):
+    folders = [".old/1/2/3", "2026/01/_[05]/03", "2026/01/05/_03", "_restored/01/05/03"]
+    lines = spark.createDataFrame([(folder, "{}") for folder in folders], ["folder", "line"])
+    lake = str(tmp_path / "lake")
+    append_lines(lines, lake)
+    prepare_delivery(lines, lake, "unfinished")
+    crawled = crawl(spark, lake, database, "reports").table.records()
+    assert sorted(map("/".join, tuples(crawled))) == sorted(folders)
+    assert read_lines(spark, lake).count() == len(folders)
+
+
+def test_a_line_beyond_the_parsers_limit_is_reported_as_such(spark, tmp_path, database):
+    lines = [line(), line(note="x" * 21_000_000), "{"]
+    lake = write_lake(tmp_path / "lake", {f"{FOLDER}/a": lines})
+    found = crawl(spark, lake, database, "reports")
+    assert (found.skipped_lines, found.too_large_lines) == (2, 1)
+    check = quarantine_damaged_lines(read_lines(spark, lake), str(tmp_path / "damaged"))
+    assert tuples(check.quarantine, "reason") == [("malformed",), ("too_large",)]

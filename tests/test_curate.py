@@ -5,15 +5,18 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from seismolake.operators.curation import curate
+from seismolake.functions.records import folder_levels
+from seismolake.operators.curation import curate, curate_lines
 from seismolake.plans import workflow
 from seismolake.plans.curate import LoadCounts, curate_new_files, full_refresh, reload_dates
 from seismolake.plans.run_log import RunLog
 from seismolake.plans.upsert import EventTable, lake_reports
 from seismolake.queries.workspace import Workspace
 from seismolake.sources.database import DatabaseTable
+from seismolake.sources.lake import append_lines
+from seismolake.sources.tables import read_table
 from seismolake.sources.warehouse import Warehouse
-from tests.rows import FOLDER, lake_files, line, record, records, tuples, write_lake
+from tests.rows import FOLDER, lake_files, line, record, records, table, tuples, write_lake
 
 NEXT_HOUR, NEXT_DAY = "2026/01/05/04", "2026/01/06/00"
 
@@ -41,6 +44,53 @@ def test_copies_collapse_within_an_hour_only(spark):
     assert tuples(curated, "ingest_date", "copies") == expected
 
 
+# Two spellings of a record's properties, and whether they are the same record.
+SPELLINGS = [
+    ('{"y": {"a": 1, "b": null}}', '{"y": {"a": 1}}', True),
+    ('{"a": null, "b": null, "c": 1, "d": null, "e": [{"f": null}]}', '{"e": [{}], "c": 1}', True),
+    (r'{"a\"\\": null, "\u00e9": "\/"}', '{"é": "/"}', True),
+    ('{"n": [1, 2.5, 0.0001, 1767100000000]}', '{"n": [1.0, 25e-1, 1E-4, 1.7671e12]}', True),
+    ('{"n": 1e0, "z": -0.0}', '{"n": 1, "z": 0}', True),
+    ('{"n": 9007199254740993}', '{"n": 9007199254740992}', False),
+    ('{"n": 0.5, "y": "None"}', '{"n": 0.5}', False),
+    ('{"code": 3}', '{"code": "3"}', False),
+    ('{"code": 70000001}', '{"code": 1.5}', False),
+    ('{"s": "[1.0]"}', '{"s": "[1]"}', False),
+    ('{"s": ["a,", ":null,"]}', '{"s": ["a,"]}', False),
+    ('{"list": [1, null]}', '{"list": [1]}', False),
+]
+
+
+def test_raw_records_collapse_only_if_equal_and_keep_their_values(spark):
+    lines = [
+        {"folder": f"1/0/{case:02}/0", "line": f'{{"properties": {text}}}'}
+        for case, (*texts, _) in enumerate(SPELLINGS)
+        for text in texts
+    ]
+    lake = table(spark, "folder STRING, line STRING", lines).withColumns(folder_levels())
+    kept = tuples(curate_lines(lake).select("ingest_date", F.to_json("properties")))
+    for case, (*texts, are_equal) in enumerate(SPELLINGS):
+        values = [json.loads(text) for date, text in kept if date == 1000 + case]
+        assert len(values) == (1 if are_equal else 2), texts
+        assert all(value in map(json.loads, texts) for value in values)
+
+
+def test_any_cut_into_runs_stores_what_a_full_refresh_stores(spark, tmp_path, data_dir, database):
+    def content(target: Warehouse) -> list[tuple]:
+        return tuples(target.read().select(F.to_json(F.struct("*"))))
+
+    lines, lake = read_table(spark, data_dir, "lake_lines"), str(tmp_path / "lake")
+    after_runs = {"often": (0, 1, 2), "seldom": (1, 2)}
+    targets = {name: Warehouse(spark, database, name, by_date=True) for name in after_runs}
+    for run in range(3):
+        append_lines(lines.where(F.dayofyear("written_ts") % 3 == run), lake)
+        for name in (name for name, runs in after_runs.items() if run in runs):
+            curate_new_files(lake, targets[name], f"{tmp_path}/{name}")
+    whole, log = Warehouse(spark, database, "whole"), RunLog(spark, f"{tmp_path}/log")
+    workflow.crawl_and_curate(spark, lake, database, "reports", whole, log)
+    assert content(targets["often"]) == content(targets["seldom"]) == content(whole)
+
+
 def test_only_a_successful_load_with_rows_changes_the_target(spark, database, target):
     # Longer than the text that many databases allow in an ordinary column.
     place = "é" * 40_000
@@ -94,6 +144,8 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, database):
     files = target.read().inputFiles()
     target.replace_all(curate(records(spark, [record("b"), record("c")])))
     assert (spark.read.parquet(*files).count(), target.read().count()) == (1, 2)
+    unused = tuple(folder.rpartition("/")[2] for folder in target.unused_loads())
+    assert len(unused) == 2 and files[0].split("/")[-2] in unused
     with pytest.raises(ValueError, match="by_date"):
         Warehouse(spark, database, "curated", by_date=True).create()
 
@@ -127,7 +179,7 @@ def test_an_incremental_run_touches_only_dates_with_new_files(
     assert curate_new_files(lake, target, progress) == [20260105]
     assert stored(target) == [
         (20260105, {"code": "a", "resent": 1}),
-        (20260105, {"code": "a", "resent": None}),
+        (20260105, {"code": "a"}),
         (20260106, {"code": "b"}),
     ]
     assert untouched < set(target.read().inputFiles())
@@ -171,7 +223,8 @@ def test_a_lake_without_records_loads_nothing(spark, tmp_path, database):
 def test_merging_keeps_whole_reports_and_ignores_stale_ones(spark, tmp_path):
     events = EventTable(spark, str(tmp_path))
     first = [record("a", updated=5, place="first"), record("b", updated=5, place="first")]
-    events.merge(lake_reports(records(spark, [*first, record(None)])))
+    for _ in range(2):
+        events.merge(lake_reports(records(spark, [*first, record(None)])))
     later = [record(code, updated=n, generated=10**13) for code, n in zip("abc", (4, 6, None))]
     outcomes = events.merge(lake_reports(records(spark, later)))
     assert tuples(outcomes, "outcome") == [("inserted",), ("stale",), ("updated",)]
@@ -182,3 +235,12 @@ def test_merging_keeps_whole_reports_and_ignores_stale_ones(spark, tmp_path):
     point = "[10.5,20.5,5.0]"
     assert tuples(current) == [("a", "first", point), ("b", None, point), ("c", None, point)]
     assert tuples(events.set_aside.read(), "net", "code") == [("aa", None)]
+
+
+def test_reports_of_one_version_give_the_same_event_in_any_order(spark, tmp_path):
+    tied, chosen = [record("a", place=place) for place in "xyz"], []
+    for name, reports in (("forwards", tied), ("backwards", tied[::-1])):
+        events = EventTable(spark, str(tmp_path / name))
+        events.merge(lake_reports(records(spark, reports)))
+        chosen.append(tuples(events.events.read().select(F.to_json("properties"))))
+    assert chosen[0] == chosen[1]

@@ -5,7 +5,8 @@ from pyspark.errors import PythonException
 
 from seismolake import schemas
 from seismolake.operators.packing import BatchLimits
-from seismolake.sources.endpoint import Endpoint
+from seismolake.sources.endpoint import RECEIPTS, Endpoint
+from seismolake.sources.journal import Journal
 from tests.calls import CallLog
 from tests.rows import table, tuples
 
@@ -55,19 +56,20 @@ def test_six_rejections_end_the_poll_but_no_other(spark, tmp_path, wave_batches)
     assert of_first_poll == ["ab", "cd", "c", 1, "c", 2, "c", 4, "c", 8, "c"]
 
 
-def test_a_broken_connection_counts_as_a_send(spark, tmp_path):
+def test_a_call_that_raises_counts_as_a_send(spark, tmp_path):
     def put(records, send_no):
-        if send_no == 1:
-            raise ConnectionError
+        if send_no < 3:
+            raise ConnectionError if send_no == 1 else KeyError
         return [None] * len(records)
 
     receipts = Endpoint(put).deliver(outbox(spark, "ab"), f"{tmp_path}/r")
-    assert summary(receipts) == dict.fromkeys("ab", (2, "delivered"))
+    assert summary(receipts) == dict.fromkeys("ab", (3, "delivered"))
 
 
 def test_a_second_call_carries_on_after_the_last_finished_wave(spark, tmp_path):
     def dies_at_c(records, send_no):
-        assert records[0]["line"] != "c"
+        if records[0]["line"] == "c":
+            raise SystemExit
         return [None]
 
     options = {"limits": BatchLimits(records=1), "wave_batches": 2}
@@ -77,3 +79,12 @@ def test_a_second_call_carries_on_after_the_last_finished_wave(spark, tmp_path):
     receipts = endpoint(log, {}, **options).deliver(outbox(spark, "abcde"), f"{tmp_path}/r")
     assert log.calls() == ["c", "d", "e"]
     assert summary(receipts) == dict.fromkeys("abcde", (1, "delivered"))
+    assert tuples(receipts, "batch_no") == [(number,) for number in range(5)]
+
+
+def test_waves_are_bounded_by_bytes_and_a_later_call_sends_only_new_polls(spark, tmp_path):
+    log, path = CallLog(tmp_path / "calls"), f"{tmp_path}/r"
+    endpoint(log, {}, wave_bytes=4).deliver(outbox(spark, *"abcdef"), path)
+    assert Journal(spark, path, RECEIPTS).next_entry() > 1
+    receipts = endpoint(log, {}).deliver(outbox(spark, *"abcdefg"), path)
+    assert sorted(log.calls()) == list(summary(receipts)) == list("abcdefg")

@@ -54,6 +54,17 @@ def test_failed_polls_are_retried_after_a_wait_and_nothing_is_asked_twice(spark,
     assert waits == [2, 2]
 
 
+def test_a_transport_that_raises_fails_only_its_own_attempt(spark):
+    def transport(poll, attempt, timeout):
+        if attempt <= 2 * poll["poll_id"]:
+            raise TimeoutError
+        return Answer(200)
+
+    fetched = FeedService(transport, wait=skip_wait).fetch(polls(spark, 3))
+    expected = [(0, 1, 200), (1, 3, 200), (2, 3, None)]
+    assert tuples(fetched, "poll_id", "attempts", "status") == expected
+
+
 def test_a_resumed_backfill_fetches_only_what_the_archive_lacks(spark, tmp_path):
     log, archive = CallLog(tmp_path / "calls"), str(tmp_path / "archive")
     service = FeedService(scripted(log, *[[Answer(200, " not\nchecked ", at())]] * 7))
@@ -105,7 +116,8 @@ class _Page(io.BytesIO):
     ("result", "answer"),
     [
         (_Page("é".encode()), Answer(200, "é")),
-        (HTTPError("https://feed.example", 503, "", None, None), Answer(503)),
+        (_Page(b'"\xff"'), Answer(200, r'"\xff"')),
+        (HTTPError("https://feed.example", 503, "", None, _Page(b"Busy")), Answer(503, "Busy")),
         (URLError("no route"), Answer(None)),
         (TimeoutError(), Answer(None)),
     ],

@@ -5,9 +5,10 @@ import json
 import pytest
 
 from seismolake import schemas
-from seismolake.plans.ingest import IngestCounts, IngestLog, land_responses
+from seismolake.plans.ingest import IngestCounts, IngestLog, ingest_to_lake, land_responses
 from seismolake.plans.salvage import Salvage
 from seismolake.sources import filesystem
+from seismolake.sources.journal import Journal
 from tests.rows import FOLDER, document, feature, lake_codes, response, table, tuples
 
 # Made-up responses; the second and the last are broken on purpose.
@@ -35,6 +36,32 @@ def test_every_response_is_landed_or_quarantined_and_counted(spark, tmp_path, re
     ]
 
 
+@pytest.mark.parametrize("dies", ["before logging", "before moving", "after moving"])
+def test_a_run_that_dies_and_is_repeated_lands_each_line_once(
+    spark, tmp_path, responses, monkeypatch, dies
+):
+    def commit(journal, *arguments):
+        if dies == "before logging" and journal.path.endswith("polls"):
+            raise OSError
+        return real_commit(journal, *arguments)
+
+    def move_all(*arguments):
+        if dies == "after moving":
+            real_move_all(*arguments)
+        raise OSError
+
+    real_commit, real_move_all = Journal.commit, filesystem.move_all
+    source, lake, log = (str(tmp_path / name) for name in ("responses", "lake", "log"))
+    responses.write.parquet(source)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Journal, "commit", commit)
+        patch.setattr(filesystem, "move_all", move_all)
+        ingest_to_lake(spark, source, lake, log)
+    ingest_to_lake(spark, source, lake, log)
+    assert lake_codes(lake) == [(FOLDER, "a")] * 2
+    assert IngestLog(spark, log).polls.read().count() == len(RESPONSES)
+
+
 def test_salvage_lands_sound_features_once_even_if_interrupted(
     spark, tmp_path, responses, monkeypatch
 ):

@@ -10,7 +10,13 @@ from seismolake.plans import compaction
 from seismolake.plans.line_check import quarantine_damaged_lines
 from seismolake.session import session_settings
 from seismolake.sources import filesystem
-from seismolake.sources.lake import append_lines, list_files, read_lines, read_numbered_lines
+from seismolake.sources.lake import (
+    append_files,
+    append_lines,
+    list_files,
+    read_lines,
+    read_numbered_lines,
+)
 from tests.rows import FOLDER, lake_files, line, table, tuples, write_lake
 
 OTHER = "2026/01/05/04"
@@ -46,17 +52,32 @@ def test_a_named_delivery_lands_once_though_it_stops_between_moves(spark, tmp_pa
         assert tuples(read_lines(spark, str(tmp_path))) == pairs
 
 
-def test_a_crowded_hour_is_written_by_several_tasks(spark, tmp_path):
+def test_restored_files_stay_apart_and_in_order(spark, tmp_path):
+    rows = spark.range(60).selectExpr(
+        "concat('2026/01/05/0', id % 2) AS folder", "string(id % 10) AS file_name", "-id AS line_no"
+    )
+    append_files(rows.withColumn("line", F.abs("line_no").cast("string")), str(tmp_path))
+    files = sorted(list(map(int, content.split())) for content in lake_files(tmp_path).values())
+    assert files == [list(range(50 + last, -1, -10)) for last in range(10)]
+
+
+def test_a_crowded_hour_is_written_by_several_tasks_and_moved_once(spark, tmp_path, monkeypatch):
+    def counting(spark, destinations):
+        moved.extend(destinations)
+        move_all(spark, destinations)
+
+    move_all, moved = filesystem.move_all, []
+    monkeypatch.setattr(filesystem, "move_all", counting)
     crowd = spark.range(0, 20_000, numPartitions=8).selectExpr(
         f"'{FOLDER}' AS folder", "sha(string(id)) AS line"
     )
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         append_lines(crowd, str(tmp_path))
-    assert len(lake_files(tmp_path)) > 2
+    assert len(lake_files(tmp_path)) > 2 and len(moved) == 1
     assert read_lines(spark, str(tmp_path)).distinct().count() == 20_000
 
 
-@pytest.mark.parametrize("folder", ["../../a/b", "2026/01/05", "_tmp/01/05/03", "a//b/c"])
+@pytest.mark.parametrize("folder", ["../../a/b", "2026/01/05", "_deliveries/1/5/3", "a//b/c"])
 def test_nothing_lands_if_a_folder_is_outside_the_layout(spark, tmp_path, folder):
     with pytest.raises(ValueError, match="four folder levels"):
         append_lines(lines(spark, (FOLDER, "a"), (folder, "b")), str(tmp_path / "in/the/lake"))

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from seismolake import schemas
+from seismolake.functions.records import folder_levels
 from seismolake.operators import documents
-from seismolake.operators.curation import curate
+from seismolake.operators.curation import curate, curate_lines
 from seismolake.queries import events, feed
+from seismolake.sources.recordings import REPLAYED_ENDPOINT
 from seismolake.sources.tables import read_table, table_path
 
 
@@ -38,15 +40,27 @@ def test_curation_is_one_shuffle_of_merged_copies(spark, data_dir, plan_of):
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 
 
+def test_curating_raw_lines_is_one_shuffle_too(spark, data_dir, plan_of):
+    lines = read_table(spark, data_dir, "lake_lines").withColumns(folder_levels())
+    steps = operators(plan_of(curate_lines(lines)))
+    assert steps.count("Exchange") == 1
+    assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
+
+
+def test_lines_are_dealt_into_waves_without_a_shuffle(spark, data_dir, plan_of):
+    waves = REPLAYED_ENDPOINT._in_waves(read_table(spark, data_dir, "outbox_lines"))
+    assert "Exchange" not in operators(plan_of(waves))
+
+
 def test_the_lookback_is_pushed_into_a_narrow_scan(spark, data_dir, plan_of):
     plan = plan_of(feed.lookback_filter(spark, data_dir))
     assert "GreaterThanOrEqual(properties.time" in plan and "LessThan(properties.time" in plan
     assert "title" not in plan and "geometry" not in plan
 
 
-def test_a_top_list_is_cut_before_its_shuffle_and_reads_few_fields(spark, data_dir, plan_of):
+def test_a_top_list_is_cut_before_its_shuffle_and_reads_the_lake_once(spark, data_dir, plan_of):
     plan = plan_of(events.strongest_by_region(spark, data_dir))
-    assert "row_number(), 5, Partial" in plan
+    assert "row_number(), 5, Partial" in plan and "lake_records" not in plan
     assert "title" not in plan and "geometry" not in plan
 
 

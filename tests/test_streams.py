@@ -159,11 +159,14 @@ def test_polling_catches_up_and_asks_for_no_hour_twice(spark, tmp_path, home):
         return Answer(200, json.dumps(document(feature(hour))), at())
 
     asked = CallLog(tmp_path / "calls")
-    feeds = rows.table(spark, schemas.FEEDS, [rows.feed(1, 3.5)])
-    job = FeedPolling(spark, home, str(tmp_path / "lake"), feeds, FeedService(transport))
+    feeds = rows.table(spark, schemas.FEEDS, [rows.feed(1, 3.5, window_hours=6)])
+    lake, service = str(tmp_path / "lake"), FeedService(transport)
+    job = FeedPolling(spark, home, lake, feeds, service, polls_per_batch=2)
     job.catch_up(until=at(hours=1.9))
     assert asked.calls() == ["03"]
     crash_before_commit(job)
     job.catch_up()
     assert sorted(asked.calls()) == ["03", "04", "05", "06"]
     assert rows.lake_codes(job.lake) == [(FOLDER, hour) for hour in sorted(asked.calls())]
+    assert tuples(job.result()) == [(1, at(hours=n), 1, "landed", 1, FOLDER) for n in range(4)]
+    assert job.log.polls.next_entry() == 3
