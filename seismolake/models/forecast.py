@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from seismolake.functions.geo import is_located
@@ -96,7 +96,8 @@ def fit(history: History, max_steps: int = 300, tolerance: float = 2e-3) -> Data
 
     Each step shares out every observed count among the terms in proportion to their part in its
     expected count, and scales each weight so that its term would produce just that many events. The
-    fit has converged once a step moves less than the share ``tolerance`` of the events.
+    fit has converged once a step moves less than the share ``tolerance`` of the events. A term's
+    ``productivity`` is the total of the events that it explains.
     """
     design, exposure = materialize(_design(history)), _exposure(history)
     explained = np.ones_like(exposure)
@@ -106,18 +107,23 @@ def fit(history: History, max_steps: int = 300, tolerance: float = 2e-3) -> Data
         weights = _ratio(explained, exposure)
         # Passing the weights as one opaque array lets every step reuse the same generated code.
         own = F.slice(F.lit(weights.ravel()), F.col("candidate") * len(TERMS) + 1, len(TERMS))
-        sums = _sums_by_candidate(
-            computed_once(design, weights=own).selectExpr("*", f"{rate} AS rate"),
-            [F.expr("events * ln(rate)"), *shares],
-        )
+        rated = computed_once(design, weights=own).selectExpr("*", f"{rate} AS rate")
+        sums = _sums_by_candidate(rated, [F.expr("events * ln(rate)"), *shares])
         best = np.argmax(sums[:, 0] - (weights * exposure).sum(axis=1))
         before, explained = explained, weights * sums[:, 1:]
         if np.all(np.abs(explained - before).sum(axis=1) <= tolerance * explained.sum(axis=1)):
-            weight, events = _ratio(explained, exposure)[best], explained[best]
-            table = pa.table({"term": TERMS, "weight": weight, "events": events})
-            model = design.sparkSession.createDataFrame(table)
-            return model.withColumn("exponent", F.lit(PRODUCTIVITY_EXPONENTS[best]))
-    raise RuntimeError(f"The forecast model has not converged after {max_steps} steps")
+            break
+    else:
+        raise RuntimeError(f"The forecast model has not converged after {max_steps} steps")
+    by_productivity = [F.expr(f"try_divide(productivity * {term}, rate)") for term in TERMS]
+    model = {
+        "term": TERMS,
+        "weight": _ratio(explained, exposure)[best],
+        "events": explained[best],
+        "productivity": (weights * _sums_by_candidate(rated, by_productivity))[best],
+        "exponent": [PRODUCTIVITY_EXPONENTS[best]] * len(TERMS),
+    }
+    return design.sparkSession.createDataFrame(pa.table(model))
 
 
 def forecast(history: History, model: DataFrame, cells: DataFrame | None = None) -> DataFrame:
@@ -129,7 +135,6 @@ def forecast(history: History, model: DataFrame, cells: DataFrame | None = None)
     """
     terms = model.collect()
     weights = {row.term: row.weight for row in terms}
-    cascade = _cascade_factor({row.term: row.events for row in terms})
     reaches = _reach_in_period(history.origin, history.origin + DAY_HOURS)
     triggering = sum(reach * weights[term] for term, reach in reaches.items())
     productivity = F.col("productivity")[PRODUCTIVITY_EXPONENTS.index(terms[0].exponent)]
@@ -142,14 +147,15 @@ def forecast(history: History, model: DataFrame, cells: DataFrame | None = None)
     level = history.levels.where(F.col("hour") == history.origin).first().level
     shares = (F.col("share"), F.col("nearby_share"), 1 / _GLOBE_CELLS)
     background = sum(s * weights[t] for s, t in zip(shares, _BACKGROUND_TERMS)) * level * DAY_HOURS
-    first_hand = background + F.col("triggered_events")
+    per_background, per_triggered = _same_day_descendants(terms)
+    secondary = background * per_background + F.col("triggered_events") * per_triggered
     return listed.fillna(0.0).select(
         *_CELL,
         F.timestamp_millis(F.lit(history.origin * HOUR_MS)).alias("forecast_start"),
         background.alias("background_events"),
         "triggered_events",
-        (first_hand * (cascade - 1)).alias("secondary_events"),
-        (first_hand * cascade).alias("expected_events"),
+        secondary.alias("secondary_events"),
+        (background + F.col("triggered_events") + secondary).alias("expected_events"),
     )
 
 
@@ -180,13 +186,27 @@ def backtest(counts: DataFrame) -> DataFrame:
     )
 
 
-def _cascade_factor(explained: dict[str, float]) -> float:
-    """How many events one event at a random hour amounts to by the end of its day."""
+def _same_day_descendants(terms: list[Row]) -> tuple[float, float]:
+    """How many events a background event, and a triggered one, lead to by the end of their day.
+
+    The two kinds differ in magnitude, so each has its own share of all same-day triggering.
+    """
+    background = [row for row in terms if row.term in _BACKGROUND_TERMS]
+    triggered = [row for row in terms if row.term in _TRIGGER_TERMS]
     same_day = sum(
-        explained[term] * np.clip(1 - np.arange(start, stop) / DAY_HOURS, 0, 1).mean()
-        for term, (_, start, stop) in _TRIGGER_TERMS.items()
+        row.events * np.clip(1 - np.arange(start, stop) / DAY_HOURS, 0, 1).mean()
+        for row in triggered
+        for _, start, stop in [_TRIGGER_TERMS[row.term]]
+        if start < DAY_HOURS
     )
-    return float(1 / (1 - same_day / max(sum(explained.values()), 1)))
+
+    def children(kind: list[Row]) -> float:
+        events = sum(row.events for row in kind)
+        own, total = (sum(row.productivity for row in rows) for rows in (kind, terms))
+        return same_day * own / total / events if events else 0.0
+
+    generations = 1 / (1 - children(triggered))
+    return float(children(background) * generations), float(children(triggered) * generations)
 
 
 def _wrapped(degree: Column) -> Column:
@@ -271,13 +291,14 @@ def _design(history: History) -> DataFrame:
             F.sum(F.when(F.col("is_own"), F.col("events"))).alias("events"),
             *(F.sum(name).alias(name) for name in ("own", "adjacent")),
         )
-        .select("candidate", *_CELL, "hour", "events", *earlier)
+        .select("candidate", *_CELL, "hour", "events", "own", *earlier)
         .where(F.col("events") > 0)
         .join(history.shares, _CELL)
         .join(history.levels, "hour")
         .select(
             "candidate",
             "events",
+            F.col("own").alias("productivity"),
             (F.col("other_days") * F.col("level")).alias("usual_here"),
             (F.col("nearby_share") * F.col("level")).alias("usual_nearby"),
             (F.col("level") / _GLOBE_CELLS).alias("anywhere"),

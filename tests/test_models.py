@@ -152,7 +152,9 @@ def test_the_forecast_expects_aftershocks_where_a_shock_has_just_struck(spark):
     cells = cells[(cells.cell_y == 0) & (cells.cell_x % 5 == 0)].set_index("cell_x")
     struck, quiet = cells.loc[90], cells.drop(90)
     assert struck.expected_events == pytest.approx(struck.observed_events, rel=0.2)
-    assert quiet.expected_events.mean() == pytest.approx(2, rel=0.25)
+    assert (quiet.expected_events - quiet.secondary_events).mean() == pytest.approx(2, rel=0.25)
+    # Any cell may get the day's shock, of whose 60 aftershocks about 48 come within the day.
+    assert quiet.secondary_events.mean() == pytest.approx(48 / 20, rel=0.25)
 
 
 def test_the_forecast_beats_a_plain_rate_per_cell_on_the_held_out_day(lake):
