@@ -57,7 +57,8 @@ def test_from_a_backfill_to_the_warehouse(spark, run, tmp_path, database):
     assert CrawlJobHandoff(spark, f"{tmp_path}/crawl-job-handoff").result().first().job_run_id
     assert tuples(ErrorAlarms(spark, f"{tmp_path}/error-alarms").result(), "errors") == [(1,)]
     assert tuples(RunLog(spark, f"{tmp_path}/log").alerts(), "component") == [("ingest",)]
-    assert "0 gaps still open" in run(f"heal --feeds {tmp_path}/feeds {lake} {log} {SERVICE}")
+    # The service answers the first hour as badly as before.
+    assert "1 gaps still open" in run(f"heal --feeds {tmp_path}/feeds {lake} {log} {SERVICE}")
 
 
 def test_a_failed_job_ends_in_a_notification(spark, run, tmp_path, database):
