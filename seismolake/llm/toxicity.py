@@ -100,11 +100,9 @@ def fit_toxicity(
     Without examples of both classes no token is telling, and the model finds nothing toxic.
     """
     spark = docs.sparkSession
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
-    sample = known.agg((F.max("toxic") == 1).alias("toxic")).orderBy(F.xxhash64("doc_id"))
     bound_batches(spark)
     with scratch_tables(spark) as store:
-        sample = F.broadcast(store(sample.limit(max_labels)))
+        sample = F.broadcast(store(_label_sample(labels, max_labels)))
         examples = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic")
         tallies = store(_merged_tallies(examples.mapInArrow(_tally, _TALLIES)))
         *of_other_folds, model = (_log_odds(tallies, i, max_tokens) for i in range(_FOLDS + 1))
@@ -146,6 +144,14 @@ def maximal_segments(
     return [(start, stop, high - low) for start, stop, low, high, _ in stack]
 
 
+def _label_sample(labels: DataFrame, size: int) -> DataFrame:
+    """The ids of least hash. A first cut by that hash keeps the final choice small."""
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
+    known = known.agg((F.max("toxic") == 1).alias("toxic"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return known.where(draw * known.count() <= 2 * size).orderBy(draw).limit(size)
+
+
 def _merged_tallies(tallies: DataFrame) -> DataFrame:
     """Per token, its ``toxic`` and ``clean`` counts without each fold in turn, and with all.
 
