@@ -5,6 +5,8 @@ the last return the columns that they were given. Null texts pass every stage an
 an empty table gives an empty table.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from seismolake.llm.minhash import drop_near_duplicates
 from seismolake.llm.passages import remove_repeated_passages
 from seismolake.llm.queries import TOKENIZER_FILE, corpus_table, toxicity_model
 from seismolake.llm.toxicity import drop_toxic
-from seismolake.session import scratch_tables, stored
+from seismolake.session import staged, stored
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written to the shared folder and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
     *cleaning, last = (stage for _, stage in STAGES)
-    with scratch_tables(spark) as store:
+    with ExitStack() as held:
         for stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
+            # A stage's table is let go as soon as the next one is written.
+            with held.pop_all():
+                docs = held.enter_context(staged(stage(spark, docs, sf_dir)))
         return stored(last(spark, docs, sf_dir))
