@@ -23,7 +23,8 @@ SPARK_OPS = SimpleNamespace(abs=F.abs, log1p=F.log1p, maximum=F.greatest)
 # Called with ``numpy`` or ``SPARK_OPS``, a probe point and a target point.
 Rule = Callable[[Any, Any, Any], Any]
 
-_PROBES_PER_STEP = 32
+_ALWAYS_IN_POINT = (*AXES, "time", "reach", "from_ms", "until_ms")
+_PAIRS_PER_STEP = 2**16
 
 
 class Box(NamedTuple):
@@ -36,7 +37,8 @@ class PairRules(NamedTuple):
 
     ``where`` compares one column of both sides. ``cost`` picks a probe's best target, and
     ``weight`` is summed over its targets. Unless one of these two is given, ``where`` must be an
-    inequality, so that it holds for two whole boxes if it holds at their corners.
+    inequality, so that it holds for two whole boxes if it holds at their corners. Of the probe,
+    ``cost`` may read only the time, and as that passes, two targets may swap places only once.
     """
 
     where: Rule | None = None
@@ -67,15 +69,7 @@ class PairRules(NamedTuple):
         """Whether every pair matches, and no pair has anything of its own to add."""
         if self.cost or self.weight:
             return F.lit(False)
-        spans = (
-            F.greatest(probes.high[axis] - targets.low[axis], targets.high[axis] - probes.low[axis])
-            for axis in AXES
-        )
-        close = (
-            (probes.low["time"] >= targets.high["from_ms"])
-            & (probes.high["time"] <= targets.low["until_ms"])
-            & _within(spans, targets.low)
-        )
+        close = _cover_in_time(probes, targets) & _cover_in_space(SPARK_OPS, probes, targets)
         if not self.where:
             return close
         one, other = self._corners(SPARK_OPS, probes, targets)
@@ -90,22 +84,40 @@ class PairRules(NamedTuple):
     def _compare(
         self, probes: pa.StructArray, targets: pa.StructArray, per: pa.Scalar
     ) -> pa.RecordBatch:
-        """Targets come sorted by preference, so the first of the cheapest is the best."""
+        """Halve the probes until the targets that their box leaves undecided are few enough.
+
+        A target that matches a whole box is counted for all its probes at once, and is looked at
+        again only if it could be the best. Targets come sorted by preference, so the first of the
+        cheapest is the best.
+        """
         probe_points, target_points = _to_numpy(probes.field("point"), targets.field("point"))
         matches, choice = np.zeros((2, len(probes)), np.int64)
         cost, total = np.zeros((2, len(probes)))
-        scratch = np.empty(2 * _PROBES_PER_STEP * len(targets))
-        for start in range(0, len(probes), _PROBES_PER_STEP):
-            step = slice(start, start + _PROBES_PER_STEP)
+        scratch = np.empty(2 * max(_PAIRS_PER_STEP, len(targets)))
+        pending = [(np.arange(len(probes)), np.arange(len(targets)))]
+        while pending:
+            step, near = pending.pop()
             probe = {name: values[step, None] for name, values in probe_points.items()}
+            target = {name: values[near] for name, values in target_points.items()}
             box = Box(*({name: end(probe[name]) for name in probe} for end in (np.min, np.max)))
-            near = np.flatnonzero(self.may_match(np, box, Box(target_points, target_points)))
+            undecided = self.may_match(np, box, Box(target, target))
+            covers = self._covers(box, target)
+            if not self.weight:
+                counted = self._outdone(box, target, np.all(list(covers.values()), axis=0))
+                matches[step] += np.count_nonzero(counted)
+                undecided &= ~counted
+            near = near[undecided]
             if not near.size:
                 continue
-            target = {name: values[near] for name, values in target_points.items()}
+            if len(step) > 1 and len(step) * len(near) > _PAIRS_PER_STEP:
+                most_doubtful = min(covers, key=lambda name: covers[name][undecided].sum())
+                pending += [(half, near) for half in _halves(step, probe[most_doubtful].ravel())]
+                continue
+            target = {name: values[undecided] for name, values in target.items()}
             found = self._match_but_for_place(np, probe, target)
             found &= _within_in_place(probe, target, scratch)
-            matches[step], choice[step] = found.sum(axis=1), near[found.argmax(axis=1)]
+            matches[step] += found.sum(axis=1)
+            choice[step] = near[found.argmax(axis=1)]
             if self.cost:
                 costs = np.where(found, self.cost(np, probe, target), np.inf)
                 cost[step], choice[step] = costs.min(axis=1), near[costs.argmin(axis=1)]
@@ -122,6 +134,29 @@ class PairRules(NamedTuple):
         }
         return pa.record_batch(columns).filter(matches > 0)
 
+    def _covers(self, box: Box, target: dict) -> dict[str, np.ndarray]:
+        """Which targets pass each test for the whole box, by the column that the test hangs on."""
+        each = Box(target, target)
+        widest = max(AXES, key=lambda axis: box.high[axis] - box.low[axis])
+        covers = {"time": _cover_in_time(box, each), widest: _cover_in_space(np, box, each)}
+        if self.where:
+            at_corners = np.logical_and(*self._corners(np, box, each))
+            for name in target.keys() - _ALWAYS_IN_POINT or ["time"]:
+                outside = (target[name] <= box.low[name]) | (target[name] >= box.high[name])
+                covers[name] = covers.get(name, True) & outside & at_corners
+        return covers
+
+    def _outdone(self, box: Box, target: dict, covering: np.ndarray) -> np.ndarray:
+        """The covering targets that are no probe's best, because one of them always beats them."""
+        order, outdone = np.arange(len(covering)), np.zeros_like(covering)
+        if not self.cost:
+            return covering & (order > covering.argmax())
+        costs = np.array([self.cost(np, corner, target) for corner in box])
+        for champion in np.where(covering, costs, np.inf).argmin(axis=1):
+            best = costs[:, champion, None]
+            outdone |= np.where(order > champion, costs >= best, costs > best).all(axis=0)
+        return covering & outdone
+
     def _match_but_for_place(self, ops, probe, target):
         in_period = (probe["time"] >= target["from_ms"]) & (probe["time"] <= target["until_ms"])
         return in_period & self.where(ops, probe, target) if self.where else in_period
@@ -130,6 +165,28 @@ class PairRules(NamedTuple):
         return self.where(ops, probes.low, targets.high), self.where(ops, probes.high, targets.low)
 
 
+def _halves(members: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """Cut near the middle of the values, and between equal ones only if there are no others."""
+    order = values.argsort()
+    cuts = np.flatnonzero(np.diff(values[order])) + 1
+    middle = len(members) // 2
+    return np.split(members[order], [cuts[np.abs(cuts - middle).argmin()] if cuts.size else middle])
+
+
+def _cover_in_time(probes: Box, targets: Box):
+    return (probes.low["time"] >= targets.high["from_ms"]) & (
+        probes.high["time"] <= targets.low["until_ms"]
+    )
+
+
+def _cover_in_space(ops, probes: Box, targets: Box):
+    spans = (
+        ops.maximum(probes.high[axis] - targets.low[axis], targets.high[axis] - probes.low[axis])
+        for axis in AXES
+    )
+    return _within(spans, targets.low)
+
+
 def _within(offsets, target):
     x, y, z = offsets
     return x * x + y * y + z * z <= target["reach"] * target["reach"]

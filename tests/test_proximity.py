@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +96,37 @@ def test_costs_and_weights_of_single_pairs(summarise):
         for event in EVENTS
         if (others := [other for other in near(event) if other["net"] != event["net"]])
     ]
+
+
+TILE_RULES = {
+    "plain": PairRules(),
+    "inequality": PairRules(where=lambda ops, probe, target: target["kind"] > probe["kind"]),
+    "nearest in time": PairRules(
+        where=lambda ops, probe, target: probe["kind"] != target["kind"],
+        cost=lambda ops, probe, target: ops.abs(probe["time"] - target["time"]),
+    ),
+}
+
+
+@pytest.mark.parametrize("rules", TILE_RULES.values(), ids=TILE_RULES)
+@pytest.mark.parametrize("moments", [1, 20, 5000])
+def test_counting_whole_boxes_within_a_dense_tile_changes_no_result(rules, moments):
+    chance, size = np.random.default_rng(3), 2000
+    x, y, z = chance.uniform(0, 9, (3, size))
+    time, kind = chance.integers(moments, size=size), chance.integers(4, size=size)
+    period = {"from_ms": time - moments // 2, "until_ms": time + moments // 2}
+    point = dict(x=x, y=y, z=z, time=time, reach=np.full(size, 10.0), kind=kind, **period)
+    numbers = np.arange(size)
+    members = {"key": numbers, "best": numbers, "point": pa.record_batch(point).to_struct_array()}
+    tile = pa.ListArray.from_arrays([0, size], pa.record_batch(members).to_struct_array())
+    (found,) = rules.compare_tiles([pa.record_batch({"probes": tile, "targets": tile, "per": [0]})])
+
+    probe = {name: values[:, None] for name, values in point.items()}
+    pairs = sum((probe[axis] - point[axis]) ** 2 for axis in "xyz") <= 100
+    pairs &= abs(probe["time"] - time) <= moments // 2
+    pairs &= rules.where(np, probe, point) if rules.where else True
+    costs = np.where(pairs, rules.cost(np, probe, point) if rules.cost else 0, np.inf)
+    assert found.select(["key", "matches", "best", "cost"]).to_pylist() == [
+        {"key": n, "matches": pairs[n].sum(), "best": costs[n].argmin(), "cost": costs[n].min()}
+        for n in np.flatnonzero(pairs.any(axis=1))
+    ]
