@@ -24,9 +24,12 @@ def build_session(
 
     The jobs also run in any session that the caller has built.
     """
-    builder = SparkSession.builder.appName("seismolake").config(
-        map={"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
-    )
+    defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # JSON text is small on disk and costly to parse, so even small row groups merit a task.
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    builder = SparkSession.builder.appName("seismolake").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
