@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file system API, so that every path Spark can read works."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -92,6 +93,11 @@ def move_all(spark: SparkSession, destinations: Mapping[str, str]) -> None:
         store.mkdirs(destination.getParent())
         if not store.rename(to_path(source), destination):
             raise OSError(f"Could not move {source} to {destinations[source]}")
+        # If a folder of that name has appeared meanwhile, Hadoop has moved the source into it.
+        nested = to_path(f"{destinations[source]}/{posixpath.basename(source)}")
+        if store.exists(nested):
+            store.rename(nested, to_path(source))
+            raise FileExistsError(destinations[source])
 
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         list(pool.map(move, destinations))

@@ -88,7 +88,12 @@ def _move_in(spark: SparkSession, written: str, lake: str) -> None:
     for path in filesystem.entries_below(spark, [path for path in folders if path not in moves]):
         folder, file_name = posixpath.split(path)
         moves[path] = f"{hours[folder]}/{file_name}"
-    filesystem.move_all(spark, moves)
+    try:
+        filesystem.move_all(spark, moves)
+    except FileExistsError as clash:
+        if clash.args[0] not in hours.values():
+            raise
+        _move_in(spark, written, lake)  # Another writer has opened that hour meanwhile.
 
 
 def _folder_name(written_folder: str) -> str:

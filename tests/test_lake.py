@@ -52,6 +52,17 @@ def test_a_named_delivery_lands_once_though_it_stops_between_moves(spark, tmp_pa
         assert tuples(read_lines(spark, str(tmp_path))) == pairs
 
 
+def test_an_hour_that_another_writer_opens_meanwhile_is_joined(spark, tmp_path, monkeypatch):
+    def overtaken(spark, destinations):
+        write_lake(tmp_path, {f"{FOLDER}/theirs": ["b"]})
+        move_all(spark, destinations)
+
+    move_all = filesystem.move_all
+    monkeypatch.setattr(filesystem, "move_all", overtaken)
+    append_lines(lines(spark, (FOLDER, "a"), (OTHER, "c")), str(tmp_path))
+    assert tuples(read_lines(spark, str(tmp_path))) == [(FOLDER, "a"), (FOLDER, "b"), (OTHER, "c")]
+
+
 def test_restored_files_stay_apart_and_in_order(spark, tmp_path):
     rows = spark.range(60).selectExpr(
         "concat('2026/01/05/0', id % 2) AS folder", "string(id % 10) AS file_name", "-id AS line_no"
