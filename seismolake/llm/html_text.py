@@ -51,7 +51,8 @@ _FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]?(body|content|text)")
-_STATE_NAME = re.compile(r"(has|with|no|is|tag|category)[-_]")
+# Names such as has-sidebar tell of an element's surroundings, not of what it is.
+_STATE_NAME = re.compile(r"((.*[-_])?(has|with|no)|is|tag|category)[-_]")
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
     |(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)

@@ -57,6 +57,7 @@ def test_a_marked_article_is_kept_whole_but_for_its_link_lists():
         ('<title>No</title><p title="a>b">Yes<script>x="</p>"', "Yes"),
         ("<p>Cut<a hre", "Cut"),
         ("plain words", "plain words"),
+        ('<div class="page-with-sidebar"><article>Yes</article><p class="sidebar">No</div>', "Yes"),
         (f"<nav>Menu</nav>{LINKS}", ""),
     ],
 )
