@@ -8,13 +8,22 @@ and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismolake.llm.batches import lists, offsets_of, per_batch, ranges, records
 from seismolake.operators.skew import salted_join, with_totals
-from seismolake.session import Store
+
+# Which pairs to keep, given each field of some sketches as an array, and two lists of row numbers.
+PairTest = Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray], np.ndarray]
+
+_PAIRS = "array<struct<id: bigint, other: bigint>>"
+_PAIRS_PER_STEP = 2**13
 
 
 @dataclass(frozen=True)
@@ -40,17 +49,14 @@ class HammingIndex:
     def _in_symbols(self, value: int, symbols) -> int:
         return sum(value << self.symbol_bits * symbol for symbol in symbols)
 
-    def within_distance(self, left: str, right: str) -> Column:
-        """Whether the signatures in two columns differ in at most ``max_distance`` symbols."""
+    def _within_distance(self, sketches: dict, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         top_bit = 1 << self.symbol_bits - 1
         tops = self._in_symbols(top_bit, range(self.chunk_symbols))
         rests = self._in_symbols(top_bit - 1, range(self.chunk_symbols))
+        differing = sketches["signature"][left] ^ sketches["signature"][right]
         # The addition carries any differing bit of a symbol into that symbol's top bit.
-        errors = [
-            f"bit_count(((({differing} & {rests}L) + {rests}L) | {differing}) & {tops}L)"
-            for differing in (f"({left}[{i}] ^ {right}[{i}])" for i in range(self.chunks))
-        ]
-        return F.expr(" + ".join(errors)) <= self.max_distance
+        errors = (((differing & rests) + rests) | differing) & tops
+        return np.bitwise_count(errors).sum(axis=1) <= self.max_distance
 
     def shared_buckets(self, signatures: DataFrame) -> DataFrame:
         """Per ``id`` whose ``signature`` meets another: those ``buckets``, and their ``load``.
@@ -72,42 +78,35 @@ class HammingIndex:
             F.collect_list("bucket").alias("buckets"), F.sum("size").alias("load")
         )
 
-    def pairs_across_groups(
-        self, members: DataFrame, store: Store, also: Callable[[str, str], Column]
-    ) -> DataFrame:
+    def pairs_across_groups(self, members: DataFrame, *tests: PairTest) -> DataFrame:
         """All ``id`` and ``other`` within the distance that are not in one ``group`` already.
 
         ``members`` has ``id``, ``group``, shared ``buckets`` and a ``sketch`` that holds the
-        ``signature``. ``also`` is a further test on two columns of sketches. A bucket's largest
-        group is never compared with itself, so a mass of linked copies takes linear work.
+        ``signature`` and whatever further ``tests`` read. A bucket's largest group is never
+        compared with itself, so a mass of linked copies takes linear work.
         """
         places = members.select("id", "group", F.explode("buckets").alias("bucket"))
         entries = salted_join(places, _mixed_buckets(places), ["bucket"], "id")
-        entries = store(entries.join(members.select("id", "sketch"), "id"))
+        tiles = self._tiles(entries.join(members.select("id", "sketch"), "id"))
+        close = per_batch(partial(_close_pairs, [*tests, self._within_distance]), _PAIRS, "members")
+        return tiles.select(close.alias("pairs")).select(F.inline("pairs")).distinct()
+
+    def _tiles(self, entries: DataFrame) -> DataFrame:
+        """Cut each bucket's table, of all members by those outside its main group, into tiles."""
         n_rows = F.ceil(F.col("size") / self.tile_rows)
         n_columns = F.ceil((F.col("size") - F.col("main.size")) / self.tile_rows)
+        row, column = F.pmod(F.xxhash64("id"), n_rows), F.pmod(F.xxhash64("id"), n_columns)
         in_main = F.col("group") == F.col("main.group")
-        everyone = entries.select(
-            "bucket",
-            F.pmod(F.xxhash64("id"), n_rows).alias("row"),
-            F.explode(F.sequence(F.lit(0), n_columns - 1)).alias("column"),
-            F.struct("id", "group", "sketch", in_main.alias("in_main")).alias("a"),
-        )
-        outsiders = entries.where(~in_main).select(
-            "bucket",
-            F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("row"),
-            F.pmod(F.xxhash64("id"), n_columns).alias("column"),
-            F.struct("id", "group", "sketch").alias("b"),
-        )
-        # Spark's estimate of a side ignores its copies, so it must not choose to broadcast one.
-        return (
-            everyone.join(outsiders.hint("merge"), ["bucket", "row", "column"])
-            .where(F.col("a.in_main") | (F.col("a.group") < F.col("b.group")))
-            .where(also("a.sketch", "b.sketch"))
-            .where(self.within_distance("a.sketch.signature", "b.sketch.signature"))
-            .select(F.col("b.id").alias("id"), F.col("a.id").alias("other"))
-            .distinct()
+        across = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda at: F.array(row, at))
+        down = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda at: F.array(at, column))
+        tile = F.explode(F.when(in_main, across).otherwise(F.array_union(across, down)))
+        member = F.struct(
+            *("sketch", "id", "group", in_main.alias("in_main")),
+            (F.col("tile")[0] == row).alias("is_row"),
+            ((F.col("tile")[1] == column) & ~in_main).alias("is_column"),
         )
+        tiles = entries.withColumn("tile", tile).groupBy("bucket", "tile")
+        return tiles.agg(F.collect_list(member).alias("members"))
 
 
 def hub_pairs(members: DataFrame) -> DataFrame:
@@ -132,3 +131,31 @@ def _mixed_buckets(places: DataFrame) -> DataFrame:
     )
     alike = buckets.where("size > main.size").groupBy("roster", "size", "main")
     return alike.agg(F.min("bucket").alias("bucket")).drop("roster")
+
+
+def _close_pairs(tests: list[PairTest], tiles: pa.Array) -> pa.Array:
+    """Per tile, the pairs of a row and a column of different groups that pass all tests."""
+    sketch, *plain = tiles.flatten().flatten()
+    sketches = {field.name: _as_numpy(sketch.field(field.name)) for field in sketch.type}
+    ids, groups, in_main, is_row, is_column = map(_as_numpy, plain)
+    tile_of = tiles.value_parent_indices().to_numpy()
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(is_column)
+    firsts = tile_of[rows].searchsorted(tile_of[columns])
+    counts = tile_of[rows].searchsorted(tile_of[columns], "right") - firsts
+    cuts, found = np.flatnonzero(np.diff(offsets_of(counts) // _PAIRS_PER_STEP)), []
+    for step in np.split(np.arange(len(columns)), cuts):
+        left, right = rows[ranges(firsts[step], counts[step])], columns[step].repeat(counts[step])
+        pairs = np.array([left, right])[:, in_main[left] | (groups[left] < groups[right])]
+        for test in tests:
+            pairs = pairs[:, test(sketches, *pairs)]
+        found.append(pairs)
+    left, right = np.concatenate(found, axis=1)
+    offsets = tile_of[right].searchsorted(np.arange(len(tiles) + 1))
+    return lists(offsets, records(id=ids[right], other=ids[left]))
+
+
+def _as_numpy(values: pa.Array) -> np.ndarray:
+    """Lists, which are equally long, become the rows of a matrix."""
+    if pa.types.is_list(values.type):
+        return values.flatten().to_numpy().reshape(len(values), -1)
+    return values.to_numpy(zero_copy_only=False)

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismolake.llm.batches import lists, matrix_rows, offsets_of, per_batch, records
@@ -31,7 +31,7 @@ def near_duplicate_groups(
     similarity: float = 0.8,
     index: HammingIndex = HammingIndex(),
 ) -> DataFrame:
-    """For each row of ``doc_id`` and ``text``: ``n_shingles``, ``component_id`` and ``kept``.
+    """Per row of integer ``doc_id`` and ``text``: ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are separated by ASCII white space, with A-Z lower-cased. Two documents are linked if the
     Jaccard similarity of their sets of shingles reaches ``similarity``; a text shorter than a
@@ -43,7 +43,7 @@ def near_duplicate_groups(
     no component. Rows that share an id share its links. Other columns are ignored.
     """
     bar = Fraction(str(similarity))
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     sketch = per_batch(partial(_sketches, shingle_words, index), _SKETCH, "text")
     shingles = per_batch(partial(_shingle_lists, shingle_words), "array<bigint>", "text")
     with scratch_tables(docs.sparkSession) as store:
@@ -93,7 +93,7 @@ def _link_suspects(
     """The connected components of all confirmed links."""
     components = connected_components(_confirmed(store(hub_pairs(suspects)), suspects, bar))
     members = store(_labelled(suspects.select("id", "buckets", "sketch"), components))
-    remaining = store(index.pairs_across_groups(members, store, partial(_may_reach, bar)))
+    remaining = store(index.pairs_across_groups(members, partial(_may_reach, bar)))
     links = store(_confirmed(remaining, suspects, bar))
     return components if links.isEmpty() else connected_components(components.union(links))
 
@@ -113,18 +113,16 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, bar: Fraction) -> DataFram
     return both.where(similar).select("id", "other")
 
 
-def _may_reach(bar: Fraction, left: str, right: str) -> Column:
+def _may_reach(bar: Fraction, sketches: dict, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """False only for sketches of sets that are surely less similar than ``bar``.
 
     Each shingle flips one parity bit, so two sets differ in at least as many shingles as bits.
     """
-    flips = " + ".join(
-        f"bit_count({left}.parity[{i}] ^ {right}.parity[{i}])" for i in range(_PARITY_LONGS)
-    )
-    differing = F.expr(f"greatest(abs({left}.size - {right}.size), {flips})")
-    total = F.expr(f"{left}.size + {right}.size")
+    sizes, parities = sketches["size"], sketches["parity"].view(np.uint64)
+    flips = np.bitwise_count(parities[left] ^ parities[right]).sum(axis=1, dtype=np.int64)
+    differing = np.maximum(np.abs(sizes[left] - sizes[right]), flips)
     share = (1 - bar) / (1 + bar)
-    return differing * share.denominator <= total * share.numerator
+    return differing * share.denominator <= (sizes[left] + sizes[right]) * share.numerator
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> list[np.ndarray]:

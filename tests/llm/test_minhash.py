@@ -50,7 +50,7 @@ def test_the_hamming_join_finds_every_pair_within_the_distance(spark, max_distan
     members = members.withColumns(
         {"group": F.greatest("id", F.lit(40)), "sketch": F.struct("signature")}
     )
-    found = index.pairs_across_groups(stored(members), stored, lambda left, right: F.lit(True))
+    found = index.pairs_across_groups(stored(members))
     assert {tuple(sorted(pair)) for pair in found.collect()} == {
         (a, b)
         for a, b in combinations(range(120), 2)
