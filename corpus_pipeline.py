@@ -1,8 +1,10 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that its predecessor kept and the data folder. All but
-the last return the columns that they were given. Null texts pass every stage and get no tokens, and
-an empty table gives an empty table.
+the last return the columns that they were given, extra ones too, whatever their names. Texts are
+read whole. Null and empty texts pass every stage and get no tokens, repeated rows are reduced to
+one by the second stage, rows without an id are never taken for copies, and an empty table gives an
+empty table.
 """
 
 from contextlib import ExitStack
