@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seismolake.operators.documents import line_bytes
 from seismolake.operators.packing import BatchLimits, assign_batches
-from seismolake.session import staged, stored
+from seismolake.session import Store, scratch_tables, staged
 from seismolake.sources.journal import Journal
 
 # Seconds to wait before the first send of a batch and before each of its five resends.
@@ -63,30 +63,25 @@ class Endpoint:
         """
         spark = lines.sparkSession
         receipts = Journal(spark, receipts_path, RECEIPTS)
-        waiting = self._in_waves(lines).join(receipts.read(), ["poll_id", "record_id"], "left_anti")
-        with staged(waiting, "wave") as waves:
-            for (number,) in sorted(waves.select("wave").distinct().collect()):
-                failures = receipts.read().where(F.col("outcome") == "failed")
-                ended = failures.select("poll_id", F.lit(True).alias("poll_ended")).distinct()
-                receipts.commit(
-                    waves.where(F.col("wave") == number)
-                    .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "poll_id")
-                    .join(ended, "poll_id", "left")
-                    .sortWithinPartitions("poll_id", "pos", "record_id")
-                    .mapInArrow(self._send_partition, RECEIPTS)
-                )
+        with scratch_tables(spark) as store:
+            planned = self._in_waves(lines, store)
+            waiting = planned.join(receipts.read(), ["poll_id", "record_id"], "left_anti")
+            with staged(waiting, "wave") as waves:
+                for (number,) in sorted(waves.select("wave").distinct().collect()):
+                    wave = waves.where(F.col("wave") == number)
+                    receipts.commit(self._send_wave(wave, receipts.read()))
         return receipts.read()
 
-    def _in_waves(self, lines: DataFrame) -> DataFrame:
+    def _in_waves(self, lines: DataFrame, store: Store) -> DataFrame:
         """Add each line's ``wave``, and the number of the ``first_batch`` of its poll in it.
 
         Where a long poll passes from one wave to the next is worked out from sizes alone.
         """
         lines = lines.withColumn("n_bytes", line_bytes())
-        sizes = stored(lines.select("poll_id", "pos", "record_id", "n_bytes"))
+        sizes = store(lines.select("poll_id", "pos", "record_id", "n_bytes"))
         shares = math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 1) / self.wave_bytes)
         place = F.struct("pos", "record_id")
-        borders = stored(
+        borders = store(
             assign_batches(sizes, self.limits)
             .where(F.col("batch_no") >= self.wave_batches)
             .groupBy("poll_id", F.floor(F.col("batch_no") / self.wave_batches))
@@ -99,6 +94,18 @@ class Endpoint:
         columns = {"wave": passed * shares + share, "first_batch": passed * self.wave_batches}
         return lines.join(borders, "poll_id", "left").withColumns(columns).drop("borders")
 
+    def _send_wave(self, lines: DataFrame, earlier: DataFrame) -> DataFrame:
+        failures = earlier.where(F.col("outcome") == "failed")
+        ended = failures.select("poll_id", F.lit(True).alias("poll_ended")).distinct()
+        # A stated number of tasks is not merged for being small: sending costs time, not bytes.
+        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (
+            lines.repartition(tasks, "poll_id")
+            .join(ended, "poll_id", "left")
+            .sortWithinPartitions("poll_id", "pos", "record_id")
+            .mapInArrow(self._send_partition, RECEIPTS)
+        )
+
     def _send_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in batch.to_pylist())
         polls = groupby(records, itemgetter("poll_id"))

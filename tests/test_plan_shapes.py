@@ -9,8 +9,10 @@ from seismolake.functions.records import folder_levels
 from seismolake.operators import documents
 from seismolake.operators.curation import curate, curate_lines
 from seismolake.queries import events, feed
+from seismolake.session import stored
+from seismolake.sources.endpoint import RECEIPTS
 from seismolake.sources.recordings import REPLAYED_ENDPOINT
-from seismolake.sources.tables import read_table, table_path
+from seismolake.sources.tables import empty_table, read_table, table_path
 
 
 @pytest.fixture
@@ -47,9 +49,10 @@ def test_curating_raw_lines_is_one_shuffle_too(spark, data_dir, plan_of):
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
-def test_lines_are_dealt_into_waves_without_a_shuffle(spark, data_dir, plan_of):
-    waves = REPLAYED_ENDPOINT._in_waves(read_table(spark, data_dir, "outbox_lines"))
-    assert "Exchange" not in operators(plan_of(waves))
+def test_delivery_shuffles_the_text_of_lines_once(spark, data_dir, plan_of):
+    waves = REPLAYED_ENDPOINT._in_waves(read_table(spark, data_dir, "outbox_lines"), stored)
+    sent = REPLAYED_ENDPOINT._send_wave(waves, empty_table(spark, RECEIPTS))
+    assert operators(plan_of(sent)).count("Exchange") == 1
 
 
 def test_the_lookback_is_pushed_into_a_narrow_scan(spark, data_dir, plan_of):
