@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seismolake import schemas
 from seismolake.operators import documents
-from seismolake.session import materialize, staged, write_and_read
+from seismolake.session import staged, write_and_read
 from seismolake.sources.endpoint import Endpoint
 from seismolake.sources.feed_service import FeedService, mark_http_failures
 from seismolake.sources.filesystem import exists
@@ -123,7 +123,7 @@ def fetch_and_deliver(
         "poll_id", "pos", F.col("pos").cast("bigint").alias("record_id"), documents.record_line()
     )
     sent = (
-        endpoint.deliver(materialize(lines), f"{receipts_path}/records")
+        endpoint.deliver(lines, f"{receipts_path}/records")
         .groupBy("poll_id", "batch_no")
         .agg(
             F.count("*").alias("records"),

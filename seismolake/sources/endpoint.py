@@ -75,24 +75,37 @@ class Endpoint:
     def _in_waves(self, lines: DataFrame, store: Store) -> DataFrame:
         """Add each line's ``wave``, and the number of the ``first_batch`` of its poll in it.
 
-        Where a long poll passes from one wave to the next is worked out from sizes alone.
+        Totals per poll show which polls may outlast a wave. Only those are packed in advance.
         """
         lines = lines.withColumn("n_bytes", line_bytes())
+        n_bytes = F.sum("n_bytes")
+        # A batch closes when it is full of lines, or when it and the next line are too many bytes.
+        most_closed = F.count("*") / self.limits.records + 2 * n_bytes / self.limits.n_bytes
+        polls = lines.groupBy("poll_id").agg(
+            n_bytes.alias("n_bytes"), (most_closed >= self.wave_batches).alias("is_long")
+        )
+        all_bytes, any_long = polls.agg(n_bytes, F.bool_or("is_long")).first()
+        shares, passed = math.ceil((all_bytes or 1) / self.wave_bytes), F.lit(0)
+        if any_long:
+            long_polls = lines.join(polls.where("is_long"), "poll_id", "left_semi")
+            lines = lines.join(self._wave_borders(long_polls, store), "poll_id", "left")
+            behind = F.filter("borders", lambda border: border <= F.struct("pos", "record_id"))
+            passed = F.zeroifnull(F.array_size(behind))
+        share = F.pmod(F.xxhash64("poll_id"), F.lit(shares))
+        columns = {"wave": passed * shares + share, "first_batch": passed * self.wave_batches}
+        return lines.withColumns(columns).drop("borders")
+
+    def _wave_borders(self, lines: DataFrame, store: Store) -> DataFrame:
+        """Per poll, the ``borders`` at which it passes into another wave, from sizes alone."""
         sizes = store(lines.select("poll_id", "pos", "record_id", "n_bytes"))
-        shares = math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 1) / self.wave_bytes)
-        place = F.struct("pos", "record_id")
-        borders = store(
+        return store(
             assign_batches(sizes, self.limits)
             .where(F.col("batch_no") >= self.wave_batches)
             .groupBy("poll_id", F.floor(F.col("batch_no") / self.wave_batches))
-            .agg(F.min(place).alias("border"))
+            .agg(F.min(F.struct("pos", "record_id")).alias("border"))
             .groupBy("poll_id")
             .agg(F.collect_list("border").alias("borders"))
         )
-        passed = F.zeroifnull(F.array_size(F.filter("borders", lambda border: border <= place)))
-        share = F.pmod(F.xxhash64("poll_id"), F.lit(shares))
-        columns = {"wave": passed * shares + share, "first_batch": passed * self.wave_batches}
-        return lines.join(borders, "poll_id", "left").withColumns(columns).drop("borders")
 
     def _send_wave(self, lines: DataFrame, earlier: DataFrame) -> DataFrame:
         failures = earlier.where(F.col("outcome") == "failed")

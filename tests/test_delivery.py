@@ -88,3 +88,11 @@ def test_waves_are_bounded_by_bytes_and_a_later_call_sends_only_new_polls(spark,
     assert Journal(spark, path, RECEIPTS).next_entry() > 1
     receipts = endpoint(log, {}).deliver(outbox(spark, *"abcdefg"), path)
     assert sorted(log.calls()) == list(summary(receipts)) == list("abcdefg")
+
+
+def test_half_empty_batches_count_towards_a_wave_too(spark, tmp_path):
+    log, path = CallLog(tmp_path / "calls"), f"{tmp_path}/r"
+    narrow = endpoint(log, {}, limits=BatchLimits(n_bytes=3), wave_batches=4)
+    receipts = narrow.deliver(outbox(spark, "abcde", "z"), path)
+    assert tuples(Journal(spark, path, RECEIPTS).last_added(), "record_id") == [(ord("e"),)]
+    assert summary(receipts) == dict.fromkeys("abcdez", (1, "delivered"))

@@ -55,6 +55,11 @@ def test_delivery_shuffles_the_text_of_lines_once(spark, data_dir, plan_of):
     assert operators(plan_of(sent)).count("Exchange") == 1
 
 
+def test_polls_that_fit_one_wave_are_not_packed_in_advance(spark, data_dir, plan_of):
+    waves = REPLAYED_ENDPOINT._in_waves(read_table(spark, data_dir, "outbox_lines"), stored)
+    assert set(operators(plan_of(waves))) <= {"Scan", "ColumnarToRow", "Project"}
+
+
 def test_the_lookback_is_pushed_into_a_narrow_scan(spark, data_dir, plan_of):
     plan = plan_of(feed.lookback_filter(spark, data_dir))
     assert "GreaterThanOrEqual(properties.time" in plan and "LessThan(properties.time" in plan
