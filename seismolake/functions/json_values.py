@@ -16,9 +16,13 @@ _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _JVM_ONLY_SPELLING = r"[\d.][dDfFxX]"
 # Spark's parser refuses a string of more characters than this, and a value of more than 128 MiB.
 _SURELY_READABLE_BYTES = 20_000_000
+# It also refuses this depth of nesting, and numbers and keys that are longer than this.
+_UNREADABLE_DEPTH = 1000
+_LONGEST_NUMBER, _LONGEST_KEY = 1000, 50_000
 
 # Patterns over the compact text that Spark prints for a VARIANT.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_TO_ITS_END = f"{_STRING}?"
 _UP_TO_NULL_MEMBERS = (
     rf"""\G((?:[^",]++|,?{_STRING}(?!:null)|,(?!"))*+)"""
     rf"(?:(?:,{_STRING}:null)++|(?:{_STRING}:null,?)++)"
@@ -71,7 +75,25 @@ def to_json(value: Column | str) -> Column:
 
 def may_be_too_large(column: str) -> Column:
     """Whether :func:`parse_json` might give null for a text although it is JSON."""
-    return F.octet_length(column) > _SURELY_READABLE_BYTES
+    size = F.octet_length(column)
+    outside_strings = F.regexp_replace(column, _STRING_TO_ITS_END, " ")
+    keys = F.regexp_extract_all(column, F.lit(rf"({_STRING})\s*:|{_STRING_TO_ITS_END}"))
+    has_large_part = (
+        _nests_too_deeply(outside_strings)
+        | outside_strings.rlike(rf"(?<![\d.eE+-])[\d.eE+-]{{{_LONGEST_NUMBER + 1}}}")
+        | F.exists(keys, lambda key: F.length(key) > _LONGEST_KEY)
+    )
+    return (size > _SURELY_READABLE_BYTES) | (size > _LONGEST_NUMBER) & has_large_part
+
+
+def _nests_too_deeply(outside_strings: Column) -> Column:
+    brackets = F.regexp_extract_all(outside_strings, F.lit(r"[\[\]{}]"), 0)
+
+    def follow(depth: Column, bracket: Column) -> Column:
+        step = F.when(depth == _UNREADABLE_DEPTH, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + step
+
+    return F.aggregate(brackets, F.lit(0), follow) == _UNREADABLE_DEPTH
 
 
 def comparable_json(printed: Column) -> Column:

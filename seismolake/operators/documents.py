@@ -68,7 +68,7 @@ def _faults(value: Column, fields: Sequence[Field]) -> Column:
     )
 
 
-# These two expressions are large, and a stream needs them for every batch.
+# These expressions are large, and a stream needs them for every batch.
 @cache
 def _faults_of_envelope() -> Column:
     return _faults(F.col("document"), ENVELOPE_FIELDS)
@@ -79,6 +79,11 @@ def _faults_by_feature() -> Column:
     return F.transform("features", lambda feature: _faults(feature, FEATURE_FIELDS))
 
 
+@cache
+def _is_too_large() -> Column:
+    return F.isnull("document") & json.may_be_too_large("body")
+
+
 def _with_document(responses: DataFrame) -> DataFrame:
     document = F.when(F.col("status") == 200, json.parse_json("body"))
     return computed_once(responses, document=document)
@@ -103,16 +108,17 @@ def check_documents(responses: DataFrame) -> DataFrame:
     The outcome is the first stage that turns the response away: http_error, malformed,
     bad_envelope, bad_feature or bad_record. Otherwise it is ok or empty. One bad feature rejects
     its whole document. ``faults`` names each kind of breach of the feed schema once. An unreadable
-    body so long that Spark's limits may be the cause is too_large instead of malformed.
+    body so long or deep that Spark's limits may be the cause is too_large instead of malformed.
     """
     checked = computed_once(
         parse_documents(responses),
         _in_envelope=_faults_of_envelope(),
         _in_features=F.array_distinct(F.flatten(_faults_by_feature())),
+        _too_large=_is_too_large(),
     )
     outcome = (
         F.when(~F.col("status").eqNullSafe(200), "http_error")
-        .when(F.isnull("document") & json.may_be_too_large("body"), "too_large")
+        .when(F.col("_too_large"), "too_large")
         .when(F.isnull("document"), "malformed")
         .when(F.size("_in_envelope") > 0, "bad_envelope")
         .when(F.size("_in_features") > 0, "bad_feature")
@@ -126,7 +132,7 @@ def check_documents(responses: DataFrame) -> DataFrame:
     submitted = F.when(outcome == "ok", F.size("features")).otherwise(0).cast("bigint")
     return checked.withColumns(
         {"outcome": outcome, "faults": faults, "submitted": submitted}
-    ).drop("_in_envelope", "_in_features")
+    ).drop("_in_envelope", "_in_features", "_too_large")
 
 
 def envelope_faults(responses: DataFrame) -> DataFrame:

@@ -34,6 +34,14 @@ OUTCOMES = [
     *((text, "malformed") for text in (None, "", "{", "{'type': 1}", "503 Unavailable", "1,2")),
     (json.dumps(document()) + "]", "malformed"),
     (json.dumps(document()) + " {}", "malformed"),
+    ("[" * 999 + "]" * 999, "bad_envelope"),
+    ("[" * 1000 + "]" * 1000, "too_large"),
+    (f"[{'7' * 1000}]", "bad_envelope"),
+    (f"[{'7' * 1001}]", "too_large"),
+    ({"k" * 50_000: 1}, "bad_envelope"),
+    ({"k" * 50_001: 1}, "too_large"),
+    ("[" + "[]," * 2000, "malformed"),
+    ('["' + "[" * 2000 + "7" * 60_000, "malformed"),
 ]
 
 
