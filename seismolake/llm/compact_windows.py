@@ -50,7 +50,8 @@ def signature_intervals(
         lefts, pivots, rights = compact_windows(ranks, offsets, width)
         starts = (np.maximum(lefts, pivots - width + 1), np.minimum(pivots, rights - width))
         divisions.append((*starts, tokens[pivots]))
-    firsts = np.unique(np.concatenate([division[0] for division in divisions]))
+    firsts = np.sort(np.concatenate([division[0] for division in divisions]), kind="stable")
+    firsts = firsts[np.diff(firsts, prepend=-1) > 0]
     lasts, keys = np.full(len(firsts), len(tokens)), np.zeros(len(firsts), np.uint64)
     for own_firsts, own_lasts, least in divisions:
         overlapping = np.searchsorted(own_firsts, firsts, "right") - 1

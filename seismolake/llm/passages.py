@@ -247,36 +247,49 @@ def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _near_passages(rule: PassageRule, own: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
     """The longest word spans that begin and end with shared shingles and resemble the source."""
-    runs = true_runs(_is_in(own, source))
+    # With the shingles numbered once, the set of any span is an array of flags.
+    distinct, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
+    own, source = numbers[: len(own)], numbers[len(own) :]
+    in_source = _flags(source, len(distinct))
+    runs = true_runs(in_source[own])
     shared, passages, reached = offsets_of(runs[:, 1] - runs[:, 0]), [], 0
     for number, start in enumerate(runs[:, 0].tolist()):
+        if reached == runs[-1, 1] or runs[-1, 1] - start < rule.min_shingles:
+            break
         stops = runs[number : number + len(source), 1]
         common = shared[number + 1 :][: len(stops)] - shared[number]
-        hopeful = (common >= rule.similarity * (stops - start)) & (stops > reached)
-        for stop in stops[hopeful & (stops - start >= rule.min_shingles)][::-1].tolist():
-            if _resembles(rule, own[start:stop], source):
+        far_enough = stops >= max(reached + 1, start + rule.min_shingles)
+        hopeful = far_enough & (common >= rule.similarity * (stops - start))
+        for stop in stops[hopeful][::-1].tolist():
+            if _resembles(rule, _flags(own[start:stop], len(distinct)), source, in_source):
                 passages.append((start, stop + rule.shingle_words - 1))
                 reached = stop
                 break
-        if reached == runs[-1, 1]:
-            break
     return passages
 
 
-def _resembles(rule: PassageRule, passage: np.ndarray, source: np.ndarray) -> bool:
-    """Whether the best-fitting span of the source is long and similar enough."""
+def _flags(members: np.ndarray, size: int) -> np.ndarray:
+    flags = np.zeros(size, bool)
+    flags[members] = True
+    return flags
+
+
+def _resembles(
+    rule: PassageRule, in_passage: np.ndarray, source: np.ndarray, in_source: np.ndarray
+) -> bool:
+    """Whether the best-fitting span of the source is similar enough to a passage."""
+    count = np.count_nonzero
+    if count(in_passage & in_source) / count(in_passage) < rule.similarity:
+        return False
     # A shared shingle adds to the intersection and any other to the union, so the best span is the
     # one of greatest sum when they count 1 and minus the similarity.
-    gains = np.where(_is_in(source, passage), 1, -rule.similarity)
-    sums = np.concatenate([[0], gains.cumsum()])
-    if len(sums) <= rule.min_shingles:
-        return False
+    sums = np.zeros(len(source) + 1)
+    np.where(in_passage[source], 1, -rule.similarity).cumsum(out=sums[1:])
     lows = np.minimum.accumulate(sums[: -rule.min_shingles])
     stop = (sums[rule.min_shingles :] - lows).argmax() + rule.min_shingles
     start = sums[: stop - rule.min_shingles + 1].argmin()
-    ours, theirs = set(passage.tolist()), set(source[start:stop].tolist())
-    common = len(ours & theirs)
-    return common / (len(ours) + len(theirs) - common) >= rule.similarity
+    in_span = _flags(source[start:stop], len(in_passage))
+    return count(in_passage & in_span) / count(in_passage | in_span) >= rule.similarity
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
