@@ -6,11 +6,12 @@ cannot be a link. Only the int8 codes go to every tile; full vectors follow only
 possible link for them. A tile returns counts and a spanning forest, never its pairs.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.llm.batches import offsets_of, per_batch, records
@@ -20,19 +21,22 @@ from seismolake.session import scratch_tables, stored
 
 _CODE = "struct<values: binary, scale: double, error: double>"
 _TILE = ["length", "low", "high"]
-_STRIP_ROWS = 256
+_STRIP_ROWS, _STRIP_COLUMNS = 256, 4096
+_BLOCK_VALUES = 2**21
+_TILES_PER_CORE = 4
 # Covers the rounding of the bound itself, which is worked out in single precision.
 _ROUNDING = 1e-5
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.95, block_rows: int = 4096
+    vectors: DataFrame, min_cosine: float = 0.95, block_rows: int = 32_768
 ) -> DataFrame:
     """Per integer ``vec_id``: ``n_links``, ``component_id`` and ``kept``, by its ``embedding``.
 
     Two vectors are linked if their cosine reaches ``min_cosine``, and every such link is found.
     ``component_id`` is the least id that links reach, and that vector is ``kept``. A task holds two
-    blocks of about ``block_rows`` distinct vectors. The work grows with the square of their number.
+    blocks, each of up to about ``block_rows`` distinct vectors and two million values. The work
+    grows with the square of the number of distinct vectors.
 
     Vectors that are null, zero, or hold a null or non-finite value are linked with nothing, and so
     are vectors of different lengths. Rows that share an id count once, with their greatest usable
@@ -76,11 +80,19 @@ def _distinct_points(rows: DataFrame, block_rows: int) -> DataFrame:
         .agg(F.min("vec_id").cast("bigint").alias("id"), F.count("*").alias("copies"))
         .withColumn("length", F.size("vector"))
     )
-    points = with_totals(points, ["length"], "id", blocks=F.ceil(F.count("*") / block_rows))
+    blocks = _block_count(block_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    points = with_totals(points, ["length"], "id", blocks=blocks)
     block = F.pmod(F.hash("id"), F.col("blocks"))
     return points.withColumns({"block": block, "code": per_batch(quantise, _CODE, "vector")})
 
 
+def _block_count(block_rows: int, cores: int) -> Column:
+    """Every code is shuffled once per block, so make only enough to fit memory and fill cores."""
+    count = F.count("*")
+    to_fill_cores = F.least(count / _STRIP_ROWS, F.lit(math.sqrt(2 * _TILES_PER_CORE * cores)))
+    return F.ceil(F.greatest(count / block_rows, F.sum("length") / _BLOCK_VALUES, to_fill_cores))
+
+
 def _tile_links(points: DataFrame, min_cosine: float) -> DataFrame:
     """Per tile and linked ``id``: its ``n_links`` there, and the ``root`` that they lead to."""
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
@@ -121,8 +133,7 @@ def _possible_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndar
     codes, scales, errors = (np.asarray(part, exact) for part in (codes, scales, errors))
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    for start in range(0, len(lows), _STRIP_ROWS):
-        rows, columns = lows[start : start + _STRIP_ROWS], highs[start if low == high else 0 :]
+    for rows, columns in _strips(lows, highs, low == high):
         bounds = codes[rows] @ codes[columns].T
         bounds *= scales[rows, None]
         bounds *= scales[columns]
@@ -134,6 +145,13 @@ def _possible_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndar
             yield left[once], right[once]
 
 
+def _strips(rows: np.ndarray, columns: np.ndarray, is_symmetric: bool) -> Iterator[tuple]:
+    """Cut a product into parts of bounded size. Of a symmetric one, the upper half is enough."""
+    for top in range(0, len(rows), _STRIP_ROWS):
+        for left in range(top if is_symmetric else 0, len(columns), _STRIP_COLUMNS):
+            yield rows[top : top + _STRIP_ROWS], columns[left : left + _STRIP_COLUMNS]
+
+
 def _screen(tile: pa.Table, min_cosine: float) -> pa.Table:
     suspected = np.zeros(len(tile), bool)
     for left, right in _possible_pairs(tile, min_cosine):

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from seismolake.llm import queries
-from seismolake.llm.embeddings import near_duplicate_vectors, quantise
+from seismolake.llm.embeddings import _possible_pairs, near_duplicate_vectors, quantise
 from tests.llm.corpus import least_reachable, rows_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -39,6 +40,22 @@ def test_links_equal_brute_force_within_a_hair_of_the_threshold(spark, many_task
     assert rows_of(near_duplicate_vectors(table, block_rows=50)) == brute_force(ids, vectors)
 
 
+@pytest.mark.parametrize("high", [0, 1])
+def test_a_tile_of_many_strips_offers_each_close_pair_once(high):
+    half = np.random.default_rng(3).normal(size=(4500, 64))
+    rows = 2 * len(half)
+    tile = pa.table(
+        {
+            "code": quantise(pa.array([*half, *half[::-1]])),
+            "block": np.repeat([0, high], len(half)),
+            "low": [0] * rows,
+            "high": [high] * rows,
+        }
+    )
+    pairs = sorted(pair for strip in _possible_pairs(tile, 0.95) for pair in zip(*strip))
+    assert pairs == [(row, rows - 1 - row) for row in range(len(half))]
+
+
 def test_unusable_vectors_and_other_lengths_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, -0.0]), (22, [1.0, 0.0, 0.0])]
