@@ -42,28 +42,28 @@ def near_duplicate_vectors(
     are vectors of different lengths. Rows that share an id count once, with their greatest usable
     vector. Rows without an id give one unlinked row. Other columns are ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     usable = (
         F.col("vec_id").isNotNull()
-        & F.forall(vector, lambda value: F.abs(value) < float("inf"))
+        & F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf"))
         & F.exists(vector, lambda value: value != 0)
     )
     with scratch_tables(vectors.sparkSession) as store:
         rows = vectors.groupBy("vec_id").agg(F.max(F.when(usable, vector)).alias("vector"))
-        rows = store(rows)
+        rows = store(rows.withColumn("digest", _digest(F.col("vector"))))
         points = store(_distinct_points(rows, block_rows))
         links = store(_tile_links(points, min_cosine))
         components = connected_components(links.select("id", "root")).toDF("id", "component")
         degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         outcomes = points.join(degrees, "id", "left").join(components, "id", "left")
         outcomes = outcomes.select(
-            "vector",
+            "digest",
             (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "id").alias("component"),
         )
         component = F.coalesce("component", "vec_id")
         return stored(
-            salted_join(rows, outcomes, ["vector"], "vec_id", "left").select(
+            salted_join(rows, outcomes, ["digest"], "vec_id", "left").select(
                 "vec_id",
                 F.zeroifnull("n_links").alias("n_links"),
                 component.alias("component_id"),
@@ -72,11 +72,16 @@ def near_duplicate_vectors(
         )
 
 
+def _digest(vector: Column) -> Column:
+    """128 bits by which copies find their point again, so that no vector is a join key."""
+    return F.array(*(F.xxhash64(F.lit(seed), vector) for seed in range(2)))
+
+
 def _distinct_points(rows: DataFrame, block_rows: int) -> DataFrame:
     """Each distinct vector under its least id, with its ``copies``, ``code`` and ``block``."""
     points = (
         rows.where("vector IS NOT NULL")
-        .groupBy("vector")
+        .groupBy("digest", "vector")
         .agg(F.min("vec_id").cast("bigint").alias("id"), F.count("*").alias("copies"))
         .withColumn("length", F.size("vector"))
     )
@@ -113,7 +118,7 @@ def quantise(vectors: pa.Array) -> pa.Array:
     """Each vector's direction as int8 ``values`` and a ``scale``, and the size of the ``error``."""
     lengths = vectors.value_lengths().to_numpy()
     starts = offsets_of(lengths)[:-1]
-    values = vectors.flatten().to_numpy()
+    values = np.asarray(vectors.flatten(), np.float64)
     values = values / np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths) * 127
     codes = np.rint(values)
     scales = 1 / np.sqrt(np.add.reduceat(values**2, starts))
@@ -160,7 +165,8 @@ def _screen(tile: pa.Table, min_cosine: float) -> pa.Table:
 
 
 def _confirm(tile: pa.Table, min_cosine: float) -> pa.Table:
-    vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    values = tile["vector"].combine_chunks().flatten()
+    vectors = np.asarray(values, np.float64).reshape(len(tile), -1)
     # Scaling by a power of two changes no cosine and keeps squares from overflowing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     norms, copies = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy()

@@ -65,6 +65,12 @@ def test_unusable_vectors_and_other_lengths_link_with_nothing(spark):
     assert rows_of(found) == [*alone, (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)]
 
 
+def test_vectors_of_small_integers_are_compared_like_any_others(spark):
+    rows = [(1, [-128, 0]), (2, [-127, 1]), (3, [127, 0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<tinyint>")
+    assert rows_of(near_duplicate_vectors(table)["vec_id", "n_links"]) == [(1, 1), (2, 1), (3, 0)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).isEmpty()
 
