@@ -10,7 +10,7 @@ surprise of a text's passages is calibrated into a probability.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.llm.batches import bound_batches, lists, per_batch, records
+from seismolake.llm.batches import bound_batches, lists, matrix_rows, per_batch, records
 from seismolake.llm.words import ALPHANUMERIC, Words, mix
 from seismolake.session import scratch_tables
 
@@ -31,7 +31,9 @@ _PRIOR_COUNT = 1.0
 # this bar. All other tokens are pooled, since they mark language and topic rather than abuse.
 _HARMLESS_ODDS = 3.0
 _TELLING_BAR = 7.0
-_TALLIES = "token bigint, fold bigint, toxic boolean, count bigint, contexts bigint"
+_TALLIES = "word bigint, prefix bigint, context bigint, seen_in tinyint"
+# The vocabulary is counted a slice at a time, so that only that slice's shuffle lies on disk.
+_SLICES = 3
 _ALL_WORDS = 0
 _SEGMENTS = "struct<n_words: bigint, segments: array<struct<start: int, stop: int, score: double>>>"
 
@@ -96,21 +98,24 @@ def fit_toxicity(
 
     The sample is at most ``max_labels`` ids, chosen by hash, and the model holds at most the
     ``max_tokens`` most telling tokens; both are broadcast. Calibration scores each text with the
-    counts of the other folds. Null ids and labels are ignored, and an id with both labels is toxic.
-    Without examples of both classes no token is telling, and the model finds nothing toxic.
+    counts of the other folds, and copies of a text with one label count once. Null ids and labels
+    are ignored, and an id with both labels is toxic. Without examples of both classes no token is
+    telling, and the model finds nothing toxic.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     with scratch_tables(spark) as store:
         sample = F.broadcast(store(_label_sample(labels, max_labels)))
         examples = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic")
-        tallies = store(_merged_tallies(examples.mapInArrow(_tally, _TALLIES)))
+        slices = [store(_word_counts(examples, number)) for number in range(_SLICES)]
+        tallies = store(_merged_tallies(reduce(DataFrame.union, slices)))
         *of_other_folds, model = (_log_odds(tallies, i, max_tokens) for i in range(_FOLDS + 1))
         if not model.tokens:
             return model
         lexicons = spark.sparkContext.broadcast([other._lexicon() for other in of_other_folds])
         found = per_batch(partial(_segments, lexicons), _SEGMENTS, "text")
-        return _calibrated(model, store(examples.select("toxic", found.alias("found"))))
+        scored = examples.select(F.sha2("text", 256).alias("digest"), "toxic", found.alias("found"))
+        return _calibrated(model, store(scored.distinct().drop("digest")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, bar: float = 0.5) -> DataFrame:
@@ -152,23 +157,36 @@ def _label_sample(labels: DataFrame, size: int) -> DataFrame:
     return known.where(draw * known.count() <= 2 * size).orderBy(draw).limit(size)
 
 
-def _merged_tallies(tallies: DataFrame) -> DataFrame:
-    """Per token, its ``toxic`` and ``clean`` counts without each fold in turn, and with all.
+def _word_counts(examples: DataFrame, number: int) -> DataFrame:
+    """Per word of a slice, its ``toxic`` and ``clean`` counts without each fold, and with all.
 
-    Copies of one text must not pass for independent evidence, so a token counts once per distinct
-    context, as far as a 64-bit map of its contexts can tell.
+    Copies of one text must not pass for independent evidence, so a word counts once per label and
+    distinct context, which is the pair of its neighbours.
     """
 
-    def count(label: str, left_out: int) -> str:
-        own = f"FILTER (WHERE {label} AND fold != {left_out})"
-        distinct = f"-64 * ln(1 - bit_count(bit_or(contexts) {own}) / 64)"
-        return f"zeroifnull(least(double(sum(count) {own}), {distinct}))"
+    def count(toxic: bool, left_out: int) -> Column:
+        bits = sum(_seen_in(fold, toxic) for fold in range(_FOLDS) if fold != left_out)
+        return F.count_if(F.col("seen_in").bitwiseAND(bits) != 0)
+
+    toxic, clean = (F.array([count(own, i) for i in range(_FOLDS + 1)]) for own in (True, False))
+    return (
+        examples.mapInArrow(partial(_tally, number), _TALLIES)
+        .groupBy("word", "prefix", "context")
+        .agg(F.bit_or("seen_in").alias("seen_in"))
+        .groupBy("word", "prefix")
+        .agg(toxic.alias("toxic"), clean.alias("clean"))
+    )
+
 
+def _merged_tallies(words: DataFrame) -> DataFrame:
+    """Per token, the summed counts of its words. ``_ALL_WORDS`` has the totals of the classes."""
+    words = words.withColumn("stems", per_batch(_stem_lists, "array<bigint>", "prefix"))
+    token = F.explode(F.concat(F.array("word", F.lit(_ALL_WORDS)), "stems")).alias("token")
     toxic, clean = (
-        F.expr(f"array({', '.join(count(label, fold) for fold in range(_FOLDS + 1))})")
-        for label in ("toxic", "NOT toxic")
+        F.array([F.sum(F.col(name)[i]).cast("double") for i in range(_FOLDS + 1)]).alias(name)
+        for name in ("toxic", "clean")
     )
-    counts = tallies.groupBy("token").agg(toxic.alias("toxic"), clean.alias("clean"))
+    counts = words.select(token, "toxic", "clean").groupBy("token").agg(toxic, clean)
     return counts.where(F.col("toxic")[_FOLDS] > 0)
 
 
@@ -233,8 +251,15 @@ def _evidence(passages: Column) -> Column:
 
 def _tokens(words: Words) -> list[np.ndarray]:
     """The hashes of all words, then of their stems of each length."""
-    stems = [mix(words.prefixes(n_bytes) << 8 | n_bytes) for n_bytes in _STEM_BYTES]
-    return [tokens.view(np.int64) for tokens in (words.hashes(), *stems)]
+    return [words.hashes().view(np.int64), *_stems(words.prefixes(max(_STEM_BYTES)))]
+
+
+def _stems(prefixes: np.ndarray) -> list[np.ndarray]:
+    return [mix((prefixes & 256**n - 1) << 8 | n).view(np.int64) for n in _STEM_BYTES]
+
+
+def _stem_lists(prefixes: pa.Array) -> pa.Array:
+    return matrix_rows(np.column_stack(_stems(prefixes.to_numpy().view(np.uint64))))
 
 
 def _folds(words: Words) -> np.ndarray:
@@ -245,30 +270,27 @@ def _folds(words: Words) -> np.ndarray:
     return np.repeat((least % _FOLDS).view(np.int64), words.counts)
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seen_in(fold, toxic):
+    """One bit for each pair of fold and label."""
+    return 1 << (fold + _FOLDS * toxic)
+
+
+def _tally(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = Words(batch["text"], ALPHANUMERIC)
-        tokens, folds = _tokens(words), _folds(words)
+        hashes = words.hashes()
         toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), words.counts)
-        before, after = np.roll(tokens[0], 1), np.roll(tokens[0], -1)
+        before, after = np.roll(hashes, 1), np.roll(hashes, -1)
         filled = words.counts > 0
         before[words.offsets[:-1][filled]] = after[words.offsets[1:][filled] - 1] = 0
-        contexts = 1 << (mix((3 * before + after).view(np.uint64)) >> 58).view(np.int64)
-        for fold, label in np.ndindex(_FOLDS, 2):
-            own = np.flatnonzero((folds == fold) & (toxic == label))
-            seen = np.concatenate([kind[own] for kind in tokens])
-            order = np.argsort(seen)
-            starts = np.flatnonzero(np.diff(seen[order], prepend=_ALL_WORDS))
-            maps = np.bitwise_or.reduceat(np.tile(contexts[own], len(tokens))[order], starts)
-            yield pa.record_batch(
-                {
-                    "token": np.append(seen[order[starts]], _ALL_WORDS),
-                    "fold": np.full(len(starts) + 1, fold),
-                    "toxic": np.full(len(starts) + 1, bool(label)),
-                    "count": np.append(np.diff(starts, append=len(seen)), len(own)),
-                    "contexts": np.append(maps, -1),
-                }
-            )
+        yield pa.record_batch(
+            {
+                "word": hashes.view(np.int64),
+                "prefix": words.prefixes(max(_STEM_BYTES)).view(np.int64),
+                "context": (3 * before + after).view(np.int64),
+                "seen_in": _seen_in(_folds(words), toxic).astype(np.int8),
+            }
+        ).filter(pa.array(hashes % _SLICES == number))
 
 
 def _word_scores(tokens: list[np.ndarray], telling: np.ndarray, log_odds: np.ndarray) -> np.ndarray:

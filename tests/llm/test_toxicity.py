@@ -64,6 +64,22 @@ def test_clean_and_odd_rows_are_kept_with_their_columns(spark, model):
     assert rows_of(drop_toxic(docs, model)) == [(*row, 9, 9, 9, 9) for row in clean]
 
 
+def test_a_toxic_text_that_holds_a_third_of_the_labels_counts_once(spark):
+    draw, common, rows = random.Random(11), HARMLESS[:60], []
+    for doc_id in range(400):
+        words = draw.choices(common, k=400) + draw.choices(INSULTS, k=3 * (doc_id % 4 == 0))
+        rows.append((doc_id, text(draw.sample(words, len(words))), int(doc_id % 4 == 0)))
+    copied = text(draw.choices(common[:5], k=400), INSULTS[:1])
+    copies = [(1000 + copy, copied, 1) for copy in range(200)]
+    tables = [spark.createDataFrame(rows + copies[:n], f"{DOCS}, toxic int") for n in (1, 200)]
+    once, often = (fit_toxicity(table, table) for table in tables)
+    docs = [(1, text(common[:5] * 20)), (2, text(common, INSULTS))]
+    assert rows_of(drop_toxic(spark.createDataFrame(docs, DOCS), often)) == docs[:1]
+    assert often.tokens == once.tokens
+    for name, value in vars(once).items():
+        assert getattr(often, name) == pytest.approx(value)
+
+
 def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     assert ToxicityModel.load(spark, str(tmp_path / "model")) == model
