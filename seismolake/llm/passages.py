@@ -5,6 +5,8 @@
    that a million documents share costs a million comparisons, not their square.
 3. That first place may be a look-alike. Passages that share all their keys but were not found there
    are matched among themselves by content, so no exact repeat is ever missed.
+4. An interval of windows that still has an uncut word is compared with all other distinct earlier
+   places of its key, in tiles of bounded size. Only places that cannot add to the cut are skipped.
 """
 
 from collections.abc import Iterator
@@ -16,17 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.batches import lists, offsets_of, per_batch, records, true_runs
+from seismolake.llm.batches import lists, offsets_of, per_batch, ranges, records, true_runs
 from seismolake.llm.compact_windows import signature_intervals
 from seismolake.llm.words import NON_SPACE, Words, mix, permutations, run_hashes
 from seismolake.operators.skew import salted_join, with_totals
-from seismolake.session import scratch_tables, stored
+from seismolake.session import Store, scratch_tables, stored
 
 _SECTION_WORDS = 256
+# The places of a key are dealt into blocks of about this many. A tile is a pair of blocks.
+_BLOCK_PLACES = 2048
 _INTERVALS = "array<struct<key: bigint, first: int, last: int, first_section: int>>"
 _SPANS = "array<struct<start: bigint, stop: bigint, source_id: bigint>>"
 _SPANS_IN_ARROW = pa.list_(pa.struct(dict.fromkeys(["start", "stop", "source_id"], pa.int64())))
 _OPEN_WINDOWS = "array<struct<start: bigint, content: bigint, opening: bigint>>"
+_PLACES = "array<struct<key: bigint, start: int, excerpt: binary, uncut: binary>>"
+_REPEAT_FIELDS = ("doc_id", "version", "start", "stop", "source_id")
+_REPEATS = f"array<struct<{', '.join(f'{name}: bigint' for name in _REPEAT_FIELDS)}>>"
 
 
 @dataclass(frozen=True)
@@ -91,21 +98,28 @@ def _find_repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
         keyed = store(texts.select("doc_id", keys.alias("keys")).select("doc_id", "keys.*"))
         # One band at a time, so that only its shuffles lie on disk.
         shared = [store(_shared(keyed.select("doc_id", F.inline(band)), rule)) for band in bands]
-        leads = store(
-            reduce(DataFrame.union, shared)
-            .groupBy("doc_id", "source_id", "section")
-            .agg(F.flatten(F.collect_list(F.array("first", "last"))).alias("intervals"))
-        )
+        intervals = reduce(DataFrame.union, shared)
+        edges = F.flatten(F.collect_list(F.array("first", "last"))).alias("intervals")
+        leads = store(intervals.groupBy("doc_id", "source_id", "section").agg(edges))
         verify = per_batch(partial(_verify, rule), verdict, "text", "leads")
         checked = store(
             texts.join(_with_excerpts(leads, texts, rule), "doc_id")
             .select("doc_id", F.xxhash64("text").alias("version"), verify.alias("verdict"))
             .select("doc_id", "version", "verdict.*")
         )
-        spans = checked.select("doc_id", "version", F.inline("spans"))
-        spans = spans.unionByName(_equal_windows(checked, rule))
-        span = F.struct("start", "stop", "source_id")
-        return stored(spans.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans")))
+        spans = checked.select("doc_id", "version", F.inline_outer("spans"))
+        cuts = store(_per_text(spans.unionByName(_equal_windows(checked, rule))))
+        places = _places(_unsettled(intervals, cuts, rule, store), texts, cuts, rule)
+        compare = per_batch(partial(_compare_tiles, rule), _REPEATS, "places")
+        tiles = _tiles(store(_distinct_places(store(places))), store)
+        further = tiles.select(compare.alias("spans")).select(F.inline("spans"))
+        spans = cuts.select("doc_id", "version", F.inline("spans"))
+        return stored(_per_text(spans.unionByName(further)))
+
+
+def _per_text(spans: DataFrame) -> DataFrame:
+    span = F.when(F.col("start").isNotNull(), F.struct("start", "stop", "source_id"))
+    return spans.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans"))
 
 
 def _shared(intervals: DataFrame, rule: PassageRule) -> DataFrame:
@@ -121,7 +135,8 @@ def _shared(intervals: DataFrame, rule: PassageRule) -> DataFrame:
     )
     in_excerpt = F.col("last") + rule.min_words <= rule.excerpt(F.col("section"))[1]
     is_that_place = (F.col("doc_id") == F.col("source_id")) & in_excerpt
-    return led.where(~is_that_place).select("doc_id", "source_id", "section", "first", "last")
+    others = led.where(~is_that_place)
+    return others.select("key", "doc_id", "source_id", "section", "first", "last")
 
 
 def _with_excerpts(leads: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -160,6 +175,65 @@ def _equal_windows(checked: DataFrame, rule: PassageRule) -> DataFrame:
     return later.select("doc_id", "version", "start", stop, "source_id")
 
 
+def _unsettled(intervals: DataFrame, cuts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """The intervals of each key, up to the last document where an earlier one may add to a cut."""
+    cut_up_to = F.aggregate(
+        "spans",
+        F.col("first").cast("bigint"),
+        lambda at, span: F.when(span["start"] <= at, F.greatest(at, span["stop"])).otherwise(at),
+    )
+    is_open = cut_up_to < F.col("last") + rule.min_words
+    keys = store(
+        intervals.join(cuts.select("doc_id", F.sort_array("spans").alias("spans")), "doc_id")
+        .groupBy("key")
+        .agg(
+            F.min("doc_id").alias("earliest"),
+            F.max(F.when(is_open, F.col("doc_id"))).alias("latest"),
+        )
+        .where("earliest < latest")
+    )
+    return store(salted_join(intervals, keys, ["key"], "doc_id").where("doc_id <= latest"))
+
+
+def _places(
+    intervals: DataFrame, texts: DataFrame, cuts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Per interval, the ``excerpt`` around it and, unless it is all cut, the ``uncut`` flags."""
+    own = F.collect_list(F.struct("key", "first", "last")).alias("intervals")
+    places = per_batch(partial(_surroundings, rule), _PLACES, "text", "intervals", "spans")
+    wanted = intervals.groupBy("doc_id").agg(own).join(cuts, "doc_id")
+    return (
+        texts.withColumn("version", F.xxhash64("text"))
+        .join(wanted, ["doc_id", "version"])
+        .select("doc_id", "version", places.alias("places"))
+        .select("doc_id", "version", F.inline("places"))
+    )
+
+
+def _distinct_places(places: DataFrame) -> DataFrame:
+    """Collapse identical excerpts of a key into the earliest, but keep all that are still open."""
+    is_open = F.col("uncut").isNotNull()
+    probe = F.when(is_open, F.struct("doc_id", "version", "start", "uncut")).alias("probe")
+    earliest = places.groupBy("key", "excerpt", probe).agg(F.min("doc_id").alias("doc_id"))
+    return earliest.withColumn("salt", F.xxhash64("doc_id", "excerpt", "probe"))
+
+
+def _tiles(places: DataFrame, store: Store) -> DataFrame:
+    """Lists of ``places`` in which each ``probe`` meets each source of its key exactly once."""
+    sizes = places.groupBy("key").agg(F.ceil(F.count("*") / _BLOCK_PLACES).alias("blocks"))
+    sized = places.join(F.broadcast(store(sizes.where("blocks > 1"))), "key", "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = sized.withColumn("own", F.pmod("salt", blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    is_source, at_home = F.col("is_source"), F.col("own") == F.col("other")
+    dealt = dealt.withColumn("is_source", F.explode(F.lit([True, False])))
+    dealt = dealt.where(is_source | (F.col("probe").isNotNull() & ~at_home))
+    tile = F.when(is_source, F.array("own", "other")).otherwise(F.array("other", "own"))
+    probe = F.when(at_home | ~is_source, F.col("probe")).alias("probe")
+    members = F.collect_list(F.struct("doc_id", "excerpt", "is_source", probe))
+    return dealt.groupBy("key", tile).agg(members.alias("places"))
+
+
 def _band_intervals(rule: PassageRule, names: list[str], texts: pa.Array) -> pa.Array:
     offsets, shingles = Words(texts, NON_SPACE).shingles(rule.shingle_words)
     bands = {}
@@ -232,6 +306,147 @@ def _check_text(rule: PassageRule, codes: np.ndarray, leads: pa.ListScalar) -> t
     return spans, starts, windows[starts], shingles[starts]
 
 
+def _surroundings(
+    rule: PassageRule, texts: pa.Array, intervals: pa.Array, spans: pa.Array
+) -> pa.Array:
+    keys, firsts, lasts = intervals.flatten().flatten()
+    offsets = offsets_of(intervals.value_lengths().to_numpy())
+    edges = np.column_stack([firsts, lasts.to_numpy() + rule.min_words])
+    starts, excerpts, flags = [], [], []
+    for number, (codes, cuts) in enumerate(zip(_word_codes(texts), spans.to_pylist())):
+        uncut = np.ones(len(codes), bool)
+        for span in cuts:
+            uncut[span["start"] : span["stop"]] = False
+        for first, stop in edges[offsets[number] : offsets[number + 1]].tolist():
+            around = slice(max(first - rule.min_words, 0), stop + rule.min_words)
+            starts.append(around.start)
+            excerpts.append(codes[around].tobytes())
+            flags.append(uncut[around].tobytes() if uncut[first:stop].any() else None)
+    places = records(
+        key=keys,
+        start=pa.array(starts, pa.int32()),
+        excerpt=pa.array(excerpts, pa.binary()),
+        uncut=pa.array(flags, pa.binary()),
+    )
+    return lists(offsets, places)
+
+
+def _compare_tiles(rule: PassageRule, tiles: pa.Array) -> pa.Array:
+    """Per tile, the spans of its probes that earlier sources add to the cuts."""
+    doc_ids, excerpts, is_source, probes = tiles.flatten().flatten()
+    doc_ids, is_source = doc_ids.to_numpy(), is_source.to_numpy(zero_copy_only=False)
+    tile_of = np.repeat(np.arange(len(tiles), dtype=np.uint64), tiles.value_lengths().to_numpy())
+    codes, filled = _padded(excerpts, np.uint32)
+    filled = filled[:, rule.shingle_words - 1 :]
+    shingles = run_hashes(codes.T.astype(np.uint64), rule.shingle_words).T + mix(tile_of)[:, None]
+    index = _ShingleIndex(shingles, filled, is_source, doc_ids)
+    asking = np.flatnonzero(probes.is_valid().to_numpy(zero_copy_only=False))
+    _, versions, starts, uncut = probes.take(asking).flatten()
+    uncut, _ = _padded(uncut, bool, codes.shape[1])
+    found = []
+    # What all earlier sources together cannot confirm, no single one can.
+    for number in np.flatnonzero(_may_add(rule, index.held_earlier[asking], uncut)).tolist():
+        row, origin = asking[number], starts[number].as_py()
+        owner = (int(tile_of[row]), doc_ids[row], versions[number].as_py())
+        for start, stop, source in _further_passages(rule, index, row, uncut[number]):
+            found.append((*owner, origin + start, origin + stop, doc_ids[source]))
+    in_tile, *fields = np.array(found, np.int64).reshape(-1, 1 + len(_REPEAT_FIELDS)).T
+    repeats = records(**dict(zip(_REPEAT_FIELDS, fields)))
+    return lists(in_tile.searchsorted(np.arange(len(tiles) + 1)), repeats)
+
+
+def _padded(rows: pa.Array, kind: type, width: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Binary ``rows`` as a matrix of values, with flags of the cells that they fill."""
+    rows = rows.to_pylist()
+    lengths = np.array(list(map(len, rows)), np.int64) // np.dtype(kind).itemsize
+    filled = np.arange(lengths.max(initial=width)) < lengths[:, None]
+    matrix = np.zeros(filled.shape, kind)
+    matrix[filled] = np.frombuffer(b"".join(rows), kind)
+    return matrix, filled
+
+
+class _ShingleIndex:
+    """The shingles of places as rows of ``numbers``, padded with 0, and the sources of each."""
+
+    def __init__(
+        self, shingles: np.ndarray, filled: np.ndarray, is_source: np.ndarray, doc_ids: np.ndarray
+    ):
+        values, rows = shingles[filled], np.nonzero(filled)[0]
+        order = np.argsort(values)
+        ascending = np.cumsum(np.append(True, np.diff(values[order]) != 0))
+        self.doc_ids, self.numbers = doc_ids, np.zeros(filled.shape, np.int64)
+        self.numbers.put(np.flatnonzero(filled)[order], ascending)
+        offered = is_source[rows[order]]
+        self.rows = rows[order][offered]
+        self.counts = np.bincount(ascending[offered], minlength=ascending[-1] + 1)
+        self.offsets = offsets_of(self.counts)
+        earliest = np.full(len(self.counts), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, ascending[offered], doc_ids[self.rows])
+        self.held_earlier = earliest[self.numbers] < doc_ids[:, None]
+
+    def shingles(self, row: int) -> np.ndarray:
+        return self.numbers[row][self.numbers[row] > 0]
+
+    def earlier_sources(self, row: int, chosen: np.ndarray) -> np.ndarray:
+        """The sources before a row that have any of its ``chosen`` shingles, earliest first."""
+        numbers = np.unique(self.numbers[row][chosen])
+        rows = np.unique(self.rows[ranges(self.offsets[numbers], self.counts[numbers])])
+        rows = rows[self.doc_ids[rows] < self.doc_ids[row]]
+        return rows[np.argsort(self.doc_ids[rows])]
+
+
+def _further_passages(
+    rule: PassageRule, index: _ShingleIndex, row: int, uncut: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """Start, stop and source of the near repeats that take ``uncut`` words of a probe."""
+    own, held = index.numbers[row], index.held_earlier[row]
+    # If the commonest shingles do not suffice, as with a stock phrase, a source needs a rarer one.
+    counts = index.counts[own] * held
+    bars = 2 ** np.arange(int(counts.max()).bit_length())
+    bar = bars[_may_add(rule, counts >= bars[:, None], uncut[None])].max()
+    sources = index.earlier_sources(row, held & (counts < 2 * bar))
+    distinct, columns = np.unique(own, return_inverse=True)
+    # The first few sources often cut all that can be cut, so they are taken in growing groups.
+    done = 0
+    while done < len(sources):
+        group = sources[done : 4 * done + 8]
+        done += len(group)
+        numbers = index.numbers[group]
+        slots = distinct.searchsorted(numbers)
+        slots[distinct.take(slots, mode="clip") != numbers] = len(distinct)
+        shared = np.zeros((len(group), len(distinct) + 1), bool)
+        np.put_along_axis(shared, slots, True, axis=1)
+        shared = shared[:, columns] & held
+        hopeful = _may_add(rule, shared, uncut[None])
+        for number in np.flatnonzero(hopeful):
+            if not hopeful[number]:
+                continue
+            source = group[number]
+            for start, stop in _near_passages(rule, index.shingles(row), index.shingles(source)):
+                if uncut[start:stop].any():
+                    uncut[start:stop] = False
+                    yield start, stop, source
+                    if not _may_add(rule, held[None], uncut[None])[0]:
+                        return
+                    hopeful = _may_add(rule, shared, uncut[None])
+
+
+def _may_add(rule: PassageRule, shared: np.ndarray, uncut: np.ndarray) -> np.ndarray:
+    """Per row of flags, False only if no near repeat of ``shared`` shingles has an ``uncut`` word.
+
+    Such a repeat is long enough, begins and ends with shared shingles, and has enough of them.
+    """
+    places = np.arange(shared.shape[1])
+    gains = shared - rule.similarity
+    sums = gains.cumsum(axis=1)
+    lows = np.minimum.accumulate(np.where(shared, sums - gains, np.inf), axis=1)
+    last_uncut = np.maximum.accumulate(np.where(uncut, np.arange(uncut.shape[1]), -1), axis=1)
+    # For each last shingle, the latest first one that makes the span long enough and new.
+    latest = np.minimum(last_uncut[:, rule.shingle_words - 1 :], places - rule.min_shingles + 1)
+    surplus = sums - np.take_along_axis(lows, np.maximum(latest, 0), axis=1)
+    return (shared & (latest >= 0) & (surplus > -1e-9)).any(axis=1)
+
+
 def _stretches(intervals: np.ndarray, margin: int) -> Iterator[tuple[int, int]]:
     """The union of intervals, given as first, last, first, last..., each widened by a margin."""
     starts = np.maximum(np.sort(intervals[0::2]) - margin, 0)

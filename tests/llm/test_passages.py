@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -85,6 +86,22 @@ def test_near_copies_are_cut_whole_and_distant_or_short_ones_stay(spark):
     ]
 
 
+@pytest.mark.parametrize("block_places", [2, 2048])
+def test_a_near_repeat_is_cut_when_look_alikes_own_all_its_keys(spark, monkeypatch, block_places):
+    monkeypatch.setattr("seismolake.llm.passages._BLOCK_PLACES", block_places, raising=False)
+    rows, expected = [], []
+    for base in range(0, 2000, 100):
+        passage = prose(("quoted", base), 60)
+        # Each quote is too short to be a repeat, but together they hold nearly all keys.
+        quotes = [passage[start : start + 49] for start in range(12)]
+        for doc_id, middle in enumerate([*quotes, passage, edited(passage, [30])], base):
+            rows.append((doc_id, text(prose(doc_id, 70), middle, prose(-doc_id - 1, 20))))
+        expected.append((base + 13, [(70, 130, base + 12)]))
+    found = remove_repeated_passages(spark.createDataFrame(rows, DOCS))
+    copies = found.where("n_removed > 0")
+    assert rows_of(copies.select("doc_id", "passages")) == expected
+
+
 def test_odd_rows_and_the_text_around_a_cut_stay_as_they_are(spark):
     passage, own = text(prose("shared", 60)), text(prose("own", 60))
     framed = f" Héllo,\t you\n{passage.replace('a', 'A')}\n\nThe  end "
