@@ -27,6 +27,9 @@ from seismolake.session import Store, scratch_tables, stored
 _SECTION_WORDS = 256
 # The places of a key are dealt into blocks of about this many. A tile is a pair of blocks.
 _BLOCK_PLACES = 2048
+_SOURCES_PER_STEP = 512
+# Bounds on similarity are this lenient, so that floating-point error cannot hide a repeat.
+_ROUNDING = 1e-6
 _INTERVALS = "array<struct<key: bigint, first: int, last: int, first_section: int>>"
 _SPANS = "array<struct<start: bigint, stop: bigint, source_id: bigint>>"
 _SPANS_IN_ARROW = pa.list_(pa.struct(dict.fromkeys(["start", "stop", "source_id"], pa.int64())))
@@ -340,6 +343,7 @@ def _compare_tiles(rule: PassageRule, tiles: pa.Array) -> pa.Array:
     filled = filled[:, rule.shingle_words - 1 :]
     shingles = run_hashes(codes.T.astype(np.uint64), rule.shingle_words).T + mix(tile_of)[:, None]
     index = _ShingleIndex(shingles, filled, is_source, doc_ids)
+    smallest = _smallest_sets(rule, index.previous, filled)
     asking = np.flatnonzero(probes.is_valid().to_numpy(zero_copy_only=False))
     _, versions, starts, uncut = probes.take(asking).flatten()
     uncut, _ = _padded(uncut, bool, codes.shape[1])
@@ -348,7 +352,7 @@ def _compare_tiles(rule: PassageRule, tiles: pa.Array) -> pa.Array:
     for number in np.flatnonzero(_may_add(rule, index.held_earlier[asking], uncut)).tolist():
         row, origin = asking[number], starts[number].as_py()
         owner = (int(tile_of[row]), doc_ids[row], versions[number].as_py())
-        for start, stop, source in _further_passages(rule, index, row, uncut[number]):
+        for start, stop, source in _further_passages(rule, index, smallest, row, uncut[number]):
             found.append((*owner, origin + start, origin + stop, doc_ids[source]))
     in_tile, *fields = np.array(found, np.int64).reshape(-1, 1 + len(_REPEAT_FIELDS)).T
     repeats = records(**dict(zip(_REPEAT_FIELDS, fields)))
@@ -383,6 +387,19 @@ class _ShingleIndex:
         earliest = np.full(len(self.counts), np.iinfo(np.int64).max)
         np.minimum.at(earliest, ascending[offered], doc_ids[self.rows])
         self.held_earlier = earliest[self.numbers] < doc_ids[:, None]
+        self.previous, self.ranks = _repeats(self.numbers)
+        self._slots = np.zeros(len(self.counts), np.int64)
+
+    def ranks_in(self, row: int, sources: np.ndarray) -> np.ndarray:
+        """Per source, the rank that each shingle of a row has there, or 0 if it is absent."""
+        own = self.shingles(row)
+        self._slots[own] = np.arange(1, len(own) + 1)
+        slots, columns = self._slots[self.numbers[sources]], self._slots[own]
+        self._slots[own] = 0
+        ranks = np.zeros((len(sources), len(own) + 1), self.ranks.dtype)
+        slots += np.arange(0, ranks.size, len(own) + 1)[:, None]
+        ranks.ravel()[slots] = self.ranks[sources]
+        return ranks.take(columns, axis=1)
 
     def shingles(self, row: int) -> np.ndarray:
         return self.numbers[row][self.numbers[row] > 0]
@@ -395,40 +412,127 @@ class _ShingleIndex:
         return rows[np.argsort(self.doc_ids[rows])]
 
 
+def _repeats(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each shingle last occurred in its row, and its rank among those that occur once.
+
+    Ranks count from 1. Either is -1 where there is none.
+    """
+    width = numbers.shape[1]
+    ascending, places = np.divmod(np.sort(numbers * width + np.arange(width)), width)
+    rows, at = np.nonzero((np.diff(ascending) == 0) & (ascending[:, 1:] > 0))
+    previous, single = np.full(numbers.shape, -1, np.int32), np.ones(numbers.shape, bool)
+    earlier, later = places[rows, at], places[rows, at + 1]
+    previous[rows, later] = earlier
+    single[rows, earlier] = single[rows, later] = False
+    return previous, np.where(single, single.cumsum(axis=1, dtype=np.int32), -1)
+
+
+def _smallest_sets(rule: PassageRule, previous: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """Per row, the fewest distinct shingles in any span that is long enough to be a passage."""
+    least, width = rule.min_shingles, filled.shape[1]
+    sizes, rows = np.full(len(filled), least), np.flatnonzero((previous >= 0).any(axis=1))
+    places = np.arange(width)
+    # A shingle counts for the windows that begin after its last occurrence, up to its own place.
+    first_window = np.maximum(previous[rows], places - least) + 1
+    first_window += width * np.arange(len(rows))[:, None]
+    entering = np.bincount(first_window.ravel(), minlength=first_window.size).reshape(-1, width)
+    counts = (entering.cumsum(axis=1) - places)[:, : width - least + 1]
+    sizes[rows] = counts.min(axis=1, initial=least, where=filled[rows, least - 1 :])
+    return sizes
+
+
 def _further_passages(
-    rule: PassageRule, index: _ShingleIndex, row: int, uncut: np.ndarray
+    rule: PassageRule, index: _ShingleIndex, smallest: np.ndarray, row: int, uncut: np.ndarray
 ) -> Iterator[tuple[int, int, int]]:
     """Start, stop and source of the near repeats that take ``uncut`` words of a probe."""
-    own, held = index.numbers[row], index.held_earlier[row]
+    own, held = index.shingles(row), index.held_earlier[row]
+    hopeful_spans = partial(_hopeful_spans, rule, index.previous[row, : len(own)], uncut)
     # If the commonest shingles do not suffice, as with a stock phrase, a source needs a rarer one.
-    counts = index.counts[own] * held
+    counts = index.counts[index.numbers[row]] * held
     bars = 2 ** np.arange(int(counts.max()).bit_length())
-    bar = bars[_may_add(rule, counts >= bars[:, None], uncut[None])].max()
-    sources = index.earlier_sources(row, held & (counts < 2 * bar))
-    distinct, columns = np.unique(own, return_inverse=True)
+    anywhere = np.where(counts[: len(own)] >= bars[:, None], -1, 0)
+    sufficient, starts, stops = hopeful_spans(anywhere, np.zeros_like(bars))
+    if not len(sufficient):
+        return
+    sources = index.earlier_sources(row, held & (counts < 2 * bars[sufficient[-1]]))
     # The first few sources often cut all that can be cut, so they are taken in growing groups.
     done = 0
     while done < len(sources):
-        group = sources[done : 4 * done + 8]
+        group = sources[done : done + min(3 * done + 32, _SOURCES_PER_STEP)]
         done += len(group)
-        numbers = index.numbers[group]
-        slots = distinct.searchsorted(numbers)
-        slots[distinct.take(slots, mode="clip") != numbers] = len(distinct)
-        shared = np.zeros((len(group), len(distinct) + 1), bool)
-        np.put_along_axis(shared, slots, True, axis=1)
-        shared = shared[:, columns] & held
-        hopeful = _may_add(rule, shared, uncut[None])
-        for number in np.flatnonzero(hopeful):
-            if not hopeful[number]:
-                continue
-            source = group[number]
-            for start, stop in _near_passages(rule, index.shingles(row), index.shingles(source)):
+        hopeful = hopeful_spans(index.ranks_in(row, group), smallest[group])
+        while hopeful.size:
+            source = group[hopeful[0, 0]]
+            hopeful = hopeful[:, hopeful[0] > hopeful[0, 0]]
+            for start, stop in _near_passages(rule, own, index.shingles(source)):
                 if uncut[start:stop].any():
                     uncut[start:stop] = False
                     yield start, stop, source
-                    if not _may_add(rule, held[None], uncut[None])[0]:
+                    if not _have_any(uncut, starts, stops).any():
                         return
-                    hopeful = _may_add(rule, shared, uncut[None])
+                    hopeful = hopeful[:, _have_any(uncut, *hopeful[1:])]
+
+
+def _have_any(flags: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    before = offsets_of(flags)
+    return before[stops] > before[starts]
+
+
+def _hopeful_spans(
+    rule: PassageRule, previous: np.ndarray, uncut: np.ndarray, ranks: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Sources, starts and stops that include every near repeat with an ``uncut`` word.
+
+    ``ranks`` has a row per source, as :meth:`_ShingleIndex.ranks_in` gives it, and no passage of a
+    source has fewer distinct shingles than its entry in ``sizes``.
+    """
+    width = ranks.shape[1] + 1
+    shared = np.zeros((len(ranks), width), bool)
+    shared[:, :-1] = ranks
+    opens, closes = true_runs(shared.ravel()).T
+    sources, matched = opens // width, offsets_of(closes - opens)
+    # A span reaches from a first to a last run of shared shingles.
+    nearest = np.maximum(closes.searchsorted(opens + rule.min_shingles), np.arange(len(opens)))
+    choices = np.maximum(sources.searchsorted(sources, "right") - nearest, 0)
+    first, last = np.repeat(np.arange(len(opens)), choices), ranges(nearest, choices)
+    at_open = matched[:-1] - rule.similarity * opens
+    surplus = (matched[1:] - rule.similarity * closes)[last] - at_open[first]
+    enough = np.flatnonzero(surplus > -_ROUNDING)
+    first, last = first[enough], last[enough]
+    starts, stops = opens[first] % width, closes[last] % width
+    spans = np.array([sources[first], starts, stops + rule.shingle_words - 1])
+    common, own = matched[last + 1] - matched[first], stops - starts
+    if previous.max() >= 0:
+        at, (low, high) = np.arange(width - 1, dtype=np.int32), np.int32([starts, stops])[..., None]
+        distinct = (previous < low) & (low <= at) & (at < high)
+        common, own = (distinct & shared[spans[0], :-1]).sum(axis=1), distinct.sum(axis=1)
+    surplus = common - rule.similarity * own + _ROUNDING
+    foreign = np.maximum(sizes[spans[0]] - common, 0)
+    hopeful = (surplus > rule.similarity * foreign) & _have_any(uncut, *spans[1:])
+    if hopeful.any() and ranks.max() > 0:
+        hopeful &= surplus > _gap_losses(rule, ranks[shared[:, :-1]], matched, first, last)
+    return spans[:, hopeful]
+
+
+def _gap_losses(
+    rule: PassageRule, ranks: np.ndarray, runs: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> np.ndarray:
+    """The least that a source's own shingles cost the spans from a ``first`` to a ``last`` run.
+
+    ``runs`` are offsets into the ``ranks`` of the shared shingles. Where the source has the runs in
+    the same order, a gap between two joins the union, unless all runs on one side of it leave the
+    intersection. Shingles that the source repeats may lie anywhere, so they cost nothing.
+    """
+    runs = runs - np.flatnonzero(ranks < 0).searchsorted(runs)
+    steps = np.diff(np.concatenate([[0], ranks[ranks > 0], [0]]))
+    gaps = rule.similarity * np.maximum(steps[runs] - 1, 0).cumsum()
+    edges = np.column_stack([first, last + 1]).ravel()
+    to_open, to_close = gaps - runs, gaps - np.append(runs[1:], 0)
+    saved = np.maximum.reduceat(to_open, edges)[0::2] - to_open[first]
+    saved += to_close[last] - np.minimum.reduceat(to_close, edges)[0::2]
+    turns = np.flatnonzero(steps <= 0)
+    in_order = turns.searchsorted(runs[first], "right") >= turns.searchsorted(runs[last + 1])
+    return np.maximum(gaps[last] - gaps[first] - saved, 0) * in_order
 
 
 def _may_add(rule: PassageRule, shared: np.ndarray, uncut: np.ndarray) -> np.ndarray:

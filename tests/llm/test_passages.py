@@ -3,15 +3,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from seismolake.llm import passages
 from seismolake.llm.batches import offsets_of
 from seismolake.llm.compact_windows import compact_windows, signature_intervals
 from seismolake.llm.passages import PassageRule, remove_repeated_passages
-from seismolake.llm.words import mix, permutations
+from seismolake.llm.words import mix, permutations, run_hashes
 from tests.llm.corpus import DOCS, edited, prose, rows_of, runs_of, text, words_of
 
 TOKENS = st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1, max_size=4)
@@ -118,3 +120,50 @@ def test_odd_rows_and_the_text_around_a_cut_stay_as_they_are(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(spark.createDataFrame([], DOCS)).isEmpty()
+
+
+def cut_in_one_tile(texts: list[np.ndarray]) -> set[tuple[int, int]]:
+    """The text and place of every word that is cut, for texts of word codes that share a key."""
+    places = pa.record_batch(
+        {
+            "doc_id": range(len(texts)),
+            "excerpt": [codes.astype(np.uint32).tobytes() for codes in texts],
+            "is_source": [True] * len(texts),
+            "version": [0] * len(texts),
+            "start": [0] * len(texts),
+            "uncut": [b"\1" * len(codes) for codes in texts],
+        }
+    )
+    probes = places.select(["doc_id", "version", "start", "uncut"]).to_struct_array()
+    members = places.select(range(3)).append_column("probe", probes).to_struct_array()
+    tile = pa.ListArray.from_arrays([0, len(texts)], members)
+    (spans,) = passages._compare_tiles(PassageRule(), tile).to_pylist()
+    return {(span["doc_id"], at) for span in spans for at in range(span["start"], span["stop"])}
+
+
+@pytest.mark.parametrize("line_words, spacing, changed", [(31, 31, 1), (160, 32, 4)])
+def test_variants_just_short_of_the_similarity_are_not_verified_singly(
+    monkeypatch, line_words, spacing, changed
+):
+    verified, places = [], np.arange(160) % line_words
+    monkeypatch.setattr(passages, "_near_passages", lambda *pair: verified.append(pair) or [])
+    cut_in_one_tile([places + 1000 * number * (places % spacing < changed) for number in range(40)])
+    assert len(verified) == 0
+
+
+@pytest.mark.parametrize("line_words", [7, 31, 60, 150])
+def test_the_bounds_in_a_tile_lose_no_word_that_comparing_all_pairs_cuts(line_words):
+    chance, rule, texts = np.random.default_rng(line_words), PassageRule(), []
+    for number in range(30):
+        codes = np.roll(np.arange(150) % line_words, number % 3 * 40)
+        codes = np.insert(codes, chance.integers(150, size=3), chance.integers(200, 999, 3))
+        texts.append(np.delete(codes, chance.integers(150, size=3)).astype(np.uint64))
+    shingles = [run_hashes(codes, rule.shingle_words) for codes in texts]
+    expected = {
+        (number, at)
+        for number, own in enumerate(shingles)
+        for source in shingles[:number]
+        for span in passages._near_passages(rule, own, source)
+        for at in range(*span)
+    }
+    assert expected and cut_in_one_tile(texts) == expected
