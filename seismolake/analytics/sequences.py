@@ -14,7 +14,7 @@ from seismolake.operators.graph import connected_components, trace_roots
 from seismolake.operators.pair_rules import PairRules
 from seismolake.operators.proximity import Grid, Neighbourhood
 from seismolake.operators.skew import salted_join, with_totals
-from seismolake.session import materialize
+from seismolake.session import materialize, stored
 
 _STRONGER = PairRules(where=lambda ops, event, earlier: earlier["mag"] > event["mag"])
 
@@ -32,7 +32,7 @@ def decluster(records: DataFrame, min_mag: float = 5.0) -> DataFrame:
         radius_km=F.pow(10.0, 0.1238 * mag + 0.983),
         from_ms=time + 1,
         until_ms=time + F.floor(days * DAY_MS),
-        grid=Grid(200.0, 256 * DAY_MS, crowd=128),
+        grid=Grid(200.0, 256 * DAY_MS),
         rules=_STRONGER,
         compared=["mag"],
         best=F.struct(-mag, time, F.struct(*EVENT_KEY).alias("main")),
@@ -55,7 +55,7 @@ def decluster(records: DataFrame, min_mag: float = 5.0) -> DataFrame:
 
 def aftershock_trees(records: DataFrame, max_km: float = 20.0, max_ms: int = DAY_MS) -> DataFrame:
     """Link each event to the latest stronger one shortly before and near it, and find the roots."""
-    events = materialize(placed_events(records).where(has_magnitude()))
+    events = stored(placed_events(records).where(has_magnitude()))
     time, key = F.col("time"), F.struct(*EVENT_KEY)
     triggers = Neighbourhood(
         radius_km=F.lit(max_km),
@@ -67,14 +67,14 @@ def aftershock_trees(records: DataFrame, max_km: float = 20.0, max_ms: int = DAY
         best=F.struct(-time, key.alias("parent")),
     )
     triggered = triggers.summarise(events, events)
-    parents = materialize(triggered.select(key.alias("node"), "best.parent"))
-    traced = materialize(
+    parents = stored(triggered.select(key.alias("node"), "best.parent"))
+    traced = stored(
         events.select(key.alias("node"))
-        .join(parents, "node", "left")
-        .join(trace_roots(parents), "node", "left")
+        .join(parents.hint("merge"), "node", "left")
+        .join(trace_roots(parents).hint("merge"), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    return with_totals(traced, ["root"], "node", tree_size=F.count("*")).select(
+    return with_totals(traced.hint("merge"), ["root"], "node", tree_size=F.count("*")).select(
         "node.*",
         *(
             F.col(f"{relative}.{part}").alias(f"{relative}_{part}")

@@ -1,6 +1,7 @@
 """Following links to any depth, in a number of passes that grows with the depth's logarithm."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.operators.skew import salted_join
-from seismolake.session import materialize
+from seismolake.session import materialize, scratch_tables, stored
 
 _LINKS_IN_MEMORY = 2_000_000
 
@@ -89,19 +90,26 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """For a forest of ``node`` and ``parent``, each node's ``root`` and the ``steps`` up to it.
 
     Roots have no row, neither in the input nor in the result. Every pass doubles the distance that
-    a node has climbed.
+    a node has climbed, and writes only the nodes that had not reached their root before.
     """
-    paths = links.select(
+    climbing = links.select(
         "node", F.col("parent").alias("root"), F.lit(1).alias("steps"), F.lit(False).alias("done")
     )
-    while True:
-        above = paths.select(F.col("node").alias("root"), F.struct("*").alias("above"))
-        climbed = salted_join(paths.where(~F.col("done")), above, ["root"], "node", "left").select(
-            "node",
-            F.coalesce("above.root", "root").alias("root"),
-            (F.col("steps") + F.zeroifnull("above.steps")).alias("steps"),
-            F.coalesce("above.done", F.lit(True)).alias("done"),
-        )
-        paths = materialize(paths.where("done").unionByName(climbed))
-        if paths.where(~F.col("done")).isEmpty():
-            return paths.drop("done")
+    arrived = []
+    with scratch_tables(links.sparkSession) as store:
+        while True:
+            paths = reduce(DataFrame.unionByName, arrived, climbing)
+            above = paths.select(F.col("node").alias("root"), F.struct("*").alias("above"))
+            # Stored paths are far smaller than in memory, and would be taken as fit to broadcast.
+            climbed = store(
+                salted_join(climbing.hint("merge"), above, ["root"], "node", "left").select(
+                    "node",
+                    F.coalesce("above.root", "root").alias("root"),
+                    (F.col("steps") + F.zeroifnull("above.steps")).alias("steps"),
+                    F.coalesce("above.done", F.lit(True)).alias("done"),
+                )
+            )
+            arrived.append(climbed.where("done"))
+            climbing = climbed.where(~F.col("done"))
+            if climbing.isEmpty():
+                return stored(reduce(DataFrame.unionByName, arrived).drop("done"))

@@ -25,6 +25,7 @@ Rule = Callable[[Any, Any, Any], Any]
 
 _ALWAYS_IN_POINT = (*AXES, "time", "reach", "from_ms", "until_ms")
 _PAIRS_PER_STEP = 2**16
+_PAIRS_WORTH_BOXES = 2**15
 
 
 class Box(NamedTuple):
@@ -45,10 +46,6 @@ class PairRules(NamedTuple):
     cost: Rule | None = None
     weight: Rule | None = None
 
-    def match(self, probe: Column, target: Column) -> Column:
-        offsets = (probe[axis] - target[axis] for axis in AXES)
-        return self._match_but_for_place(SPARK_OPS, probe, target) & _within(offsets, target)
-
     def may_match(self, ops, probes: Box, targets: Box):
         """False only if no pair of the two boxes matches."""
         gaps = (
@@ -81,6 +78,60 @@ class PairRules(NamedTuple):
             for probes, targets, per in zip(batch["probes"], batch["targets"], batch["per"]):
                 yield self._compare(probes.values, targets.values, per)
 
+    def compare_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each probe finds among the targets of its ``cell``.
+
+        Rows come sorted by cell: first its probes, then its targets by ``per`` and preference.
+        """
+        for rows in _whole_cells(batches):
+            is_probe = rows["is_probe"].to_numpy(zero_copy_only=False)
+            opens_cell = _changes(rows["cell"])
+            starts = np.flatnonzero(opens_cell | _changes(rows["is_probe"]) | _changes(rows["per"]))
+            sizes = np.diff(starts, append=len(rows))
+            head = np.flatnonzero(opens_cell[starts])[opens_cell[starts].cumsum() - 1]
+            meets = is_probe[starts[head]] & ~is_probe[starts]
+            groups = np.column_stack([starts[head], sizes[head], starts, sizes])[meets]
+            pairs, members = groups[:, 1] * groups[:, 3], rows.to_struct_array()
+            is_small = pairs <= _PAIRS_WORTH_BOXES
+            for probe, n_probes, target, n_targets in groups[~is_small].tolist():
+                sides = members.slice(probe, n_probes), members.slice(target, n_targets)
+                yield self._compare(*sides, rows["per"][target])
+            if is_small.any():
+                points, _ = _to_numpy(rows["point"], rows["point"][:0])
+                cuts = np.flatnonzero(np.diff(pairs[is_small].cumsum() // _PAIRS_PER_STEP)) + 1
+                for step in np.split(groups[is_small], cuts):
+                    yield self._compare_small(rows, points, step)
+
+    def _compare_small(
+        self, rows: pa.RecordBatch, points: dict, groups: np.ndarray
+    ) -> pa.RecordBatch:
+        """Try all pairs of many ``groups``: the start and number of probes, and of targets."""
+        probes = _ranges(groups[:, 0], groups[:, 1])
+        firsts, counts = np.repeat(groups[:, 2:], groups[:, 1], axis=0).T
+        targets = _ranges(firsts, counts)
+        offsets = (points[axis][probes].repeat(counts) - points[axis][targets] for axis in AXES)
+        near = np.flatnonzero(_within(offsets, {"reach": points["reach"][targets]}))
+        asker, targets = np.arange(len(probes)).repeat(counts)[near], targets[near]
+        pair = [_select(points, side) for side in (probes[asker], targets)]
+        found = self._match_but_for_place(np, *pair)
+        asker, targets = asker[found], targets[found]
+        with np.errstate(all="ignore"):
+            costs, weights = (
+                rule(np, *pair)[found].astype(float) if rule else np.zeros(len(asker))
+                for rule in (self.cost, self.weight)
+            )
+        starts = np.flatnonzero(np.diff(asker, prepend=-1))
+        winners = np.lexsort((costs, asker))[starts] if self.cost else starts
+        columns = {
+            "key": rows["key"].take(probes[asker[starts]]),
+            "per": rows["per"].take(targets[winners]),
+            "matches": np.diff(starts, append=len(asker)),
+            "cost": costs[winners],
+            "best": rows["best"].take(targets[winners]),
+            "total": np.add.reduceat(weights, starts),
+        }
+        return pa.record_batch(columns)
+
     def _compare(
         self, probes: pa.StructArray, targets: pa.StructArray, per: pa.Scalar
     ) -> pa.RecordBatch:
@@ -165,6 +216,35 @@ class PairRules(NamedTuple):
         return self.where(ops, probes.low, targets.high), self.where(ops, probes.high, targets.low)
 
 
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end only where a cell ends."""
+    held = []
+    for batch in filter(len, batches):
+        if last := np.flatnonzero(_changes(batch["cell"]))[-1]:
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _changes(values: pa.Array) -> np.ndarray:
+    """Which values are the first or differ from the one before. Nulls are equal."""
+    if pa.types.is_struct(values.type):
+        return np.any([_changes(field) for field in values.flatten()], axis=0)
+    missing = values.is_null()
+    differs = pc.coalesce(*(pc.not_equal(side[1:], side[:-1]) for side in (values, missing)))
+    return np.append(True, differs.to_numpy(zero_copy_only=False))
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.arange(counts.sum()) + np.repeat(starts + counts - counts.cumsum(), counts)
+
+
+def _select(points: dict, rows: np.ndarray) -> dict:
+    return {name: values[rows] for name, values in points.items()}
+
+
 def _halves(members: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
     """Cut near the middle of the values, and between equal ones only if there are no others."""
     order = values.argsort()

@@ -4,11 +4,14 @@ Each *target* reaches a ball around itself for a period. Each *probe* wants to k
 reach it and which of them is best. Both meet on a grid: a probe lies in one cell, and a target is
 filed under every cell that it reaches.
 
-In an ordinary cell a probe is joined with the cell's few targets. A crowded cell is sorted along a
-space-filling curve and cut into tiles of bounded size, and the tiles of targets are packed into a
-tree of bounding boxes. Each tile of probes descends that tree. A box that cannot reach it is
-dropped, and a box that reaches all of it answers for all its targets at once. Only the tiles on the
-edge are compared point by point, spread over all tasks, and give one row per probe.
+The members of an ordinary cell are shuffled once and compared in one task, which gives one row per
+probe. If one side is numerous, it is dealt into slices that each meet a copy of the other side.
+
+A cell that is crowded on both sides is sorted along a space-filling curve and cut into tiles of
+bounded size, and the tiles of targets are packed into a tree of bounding boxes. Each tile of probes
+descends that tree. A box that cannot reach it is dropped, and a box that reaches all of it answers
+for all its targets at once. Only the tiles on the edge are compared point by point, spread over all
+tasks, and give one row per probe.
 """
 
 from collections.abc import Sequence
@@ -24,8 +27,7 @@ from seismolake.functions.times import floor_div
 from seismolake.operators.events import EVENT_KEY
 from seismolake.operators.ordered import row_number, with_running
 from seismolake.operators.pair_rules import SPARK_OPS, Box, PairRules
-from seismolake.operators.skew import salted_join
-from seismolake.session import materialize
+from seismolake.session import materialize, stored
 
 _CELL = ["cell_x", "cell_y", "cell_z", "cell_t"]
 _TREE = [*_CELL, "per"]
@@ -37,13 +39,14 @@ _MARGIN_KM = 1e-6
 class Grid:
     """How the work is laid out, which affects its speed but never its result.
 
-    Cells of about six times the radius and twice the period work well. One with more targets than
-    ``crowd`` is cut into tiles of ``tile`` events, with ``fan_out`` boxes to a node of the tree.
+    Cells of about six times the radius and twice the period work well. A task compares up to about
+    ``crowd`` probes with as many targets at a time. A cell with more of both is cut into tiles of
+    ``tile`` events, with ``fan_out`` boxes to a node of the tree.
     """
 
     cell_km: float
     cell_ms: int
-    crowd: int = 2048
+    crowd: int = 32768
     tile: int = 4096
     fan_out: int = 256
 
@@ -54,7 +57,8 @@ class Neighbourhood:
 
     The columns are expressions on a target; its period includes both ends. Among targets of equal
     cost the one with the least ``best`` wins. With ``per``, a probe gets a result for each value of
-    it. ``compared`` names the never-null columns that ``rules`` read besides ``time``.
+    it. ``compared`` names the never-null columns that ``rules`` read besides ``time``. Probes
+    are told apart by their columns ``key``; those that agree in them are summarised together.
     """
 
     radius_km: Column
@@ -65,6 +69,7 @@ class Neighbourhood:
     compared: Sequence[str] = ()
     best: Column | int = 0
     per: Column | int = 0
+    key: Sequence[str] = tuple(EVENT_KEY)
 
     def summarise(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Per probe that is reached: ``matches``, the ``best`` with its ``cost``, and ``total``.
@@ -72,17 +77,23 @@ class Neighbourhood:
         Both sides are events with their key, ``x``, ``y``, ``z`` and ``time``. They are read more
         than once, so they should be stored.
         """
-        placed, filed = self._place(probes), self._file(targets)
-        crowded = filed.groupBy(*_CELL).count().where(F.col("count") > self.grid.crowd)
-        largest = crowded.agg(F.max("count")).first()[0]
-        if largest is None:
-            found = self._join(placed, filed)
+        members = self._place(probes).unionByName(self._file(targets), allowMissingColumns=True)
+        sides, crowd = ("n_probes", "n_targets"), self.grid.crowd
+        sizes = members.groupBy(*_CELL).agg(
+            F.count_if("is_probe").alias("n_probes"),
+            F.count_if(~F.col("is_probe")).alias("n_targets"),
+        )
+        busy, is_crowded = stored(sizes.where(F.greatest(*sides) > crowd)), F.least(*sides) > crowd
+        most_targets = F.max(F.when(is_crowded, F.col("n_targets")))
+        n_busy, largest = busy.agg(F.count("*"), most_targets).first()
+        if n_busy:
+            sized = members.join(busy, _CELL, "left").fillna(1, list(sides))
+            found = self._compare(self._slice(sized.where(~is_crowded & (F.least(*sides) > 0))))
         else:
-            crowded = materialize(crowded)
-            found = self._join(placed, filed.join(crowded, _CELL, "left_anti"))
-            both = placed.unionByName(filed, allowMissingColumns=True)
-            tiles = self._cut_tiles(both.join(crowded, _CELL, "left_semi"))
-            found = found.unionByName(self._search_tiles(tiles, largest, found.schema.toNullable()))
+            found = self._compare(members.withColumn("slice", F.lit(0)))
+        if largest is not None:
+            tiles = self._cut_tiles(members.join(busy.where(is_crowded), _CELL, "left_semi"))
+            found = found.unionByName(self._search_tiles(tiles, largest, found.schema))
         return (
             found.groupBy("key", "per")
             .agg(
@@ -110,7 +121,8 @@ class Neighbourhood:
         return probes.select(
             *(index.alias(name) for index, name in zip(cell, _CELL)),
             F.lit(True).alias("is_probe"),
-            F.struct(*EVENT_KEY).alias("key"),
+            F.xxhash64(*EVENT_KEY).alias("salt"),
+            F.struct(*self.key).alias("key"),
             self._point(),
         )
 
@@ -118,7 +130,7 @@ class Neighbourhood:
         """Each target in every cell that it reaches."""
         filed = targets.select(
             F.lit(False).alias("is_probe"),
-            F.struct(*EVENT_KEY).alias("key"),
+            F.xxhash64(*EVENT_KEY).alias("salt"),
             self._point(),
             F.lit(self.best).alias("best"),
             F.lit(self.per).alias("per"),
@@ -134,26 +146,33 @@ class Neighbourhood:
             filed = filed.withColumn(name, F.explode(F.sequence(*span)))
         return filed
 
-    def _join(self, placed: DataFrame, filed: DataFrame) -> DataFrame:
-        """The matches in ordinary cells: at most ``crowd`` targets, and any number of probes."""
-        targets = filed.select(*_TREE, "best", F.col("point").alias("target"))
-        pair = (F.col("point"), F.col("target"))
-        cost, total = (
-            (rule(SPARK_OPS, *pair) if rule else F.lit(0)).cast("double")
-            for rule in (self.rules.cost, self.rules.weight)
-        )
-        return (
-            salted_join(placed, targets, _CELL, "key")
-            .where(self.rules.match(*pair))
-            .withColumns({"matches": F.lit(1).cast("bigint"), "cost": cost, "total": total})
-            .select("key", "per", "matches", "cost", "best", "total")
+    def _slice(self, members: DataFrame) -> DataFrame:
+        """Deal the larger side of each cell into slices, and copy the smaller side to them all."""
+        slices = F.ceil(F.greatest("n_probes", "n_targets") / self.grid.crowd)
+        is_dealt = F.col("is_probe") == (F.col("n_probes") > F.col("n_targets"))
+        own, every = F.array(F.pmod("salt", slices)), F.sequence(F.lit(0), slices - 1)
+        return members.withColumn("slice", F.explode(F.when(is_dealt, own).otherwise(every)))
+
+    def _compare(self, members: DataFrame) -> DataFrame:
+        """What each probe finds in its ``slice`` of an ordinary cell."""
+        cell = [*_CELL, "slice"]
+        # Spark sorts by a prefix of the first column, so a hash of the whole cell goes first.
+        rows = (
+            members.select(*cell, "is_probe", "key", "point", "per", "best")
+            .repartition(*cell)
+            .withColumn("hash", F.xxhash64(*cell))
+            .sortWithinPartitions("hash", *cell, F.desc("is_probe"), "per", "best")
+            .select(F.struct(*cell).alias("cell"), "is_probe", "key", "point", "per", "best")
         )
+        found = rows.selectExpr("key", "per", "0L AS matches", "0D AS cost", "best", "0D AS total")
+        rows = rows.select([F.col(at.name).cast(at.dataType) for at in rows.schema.toNullable()])
+        return rows.mapInArrow(self.rules.compare_cells, found.schema.toNullable())
 
     def _cut_tiles(self, events: DataFrame) -> DataFrame:
         """One row per tile of probes or of targets, with its ``members`` and their box."""
         side = [*_TREE, "is_probe"]
         ranked = with_running(
-            events.withColumn("curve", self._curve()), side, ["curve", "key"], rank=row_number()
+            events.withColumn("curve", self._curve()), side, ["curve", "salt"], rank=row_number()
         )
         member = F.struct("best", "rank", "key", "point")
         tile = floor_div(F.col("rank") - 1, self.grid.tile).alias("node")
@@ -186,7 +205,7 @@ class Neighbourhood:
         ]
 
     def _search_tiles(self, tiles: DataFrame, largest: int, schema: StructType) -> DataFrame:
-        """What the probes of the crowded cells find, as rows like those of :meth:`_join`."""
+        """What the probes of the crowded cells find, as rows like those of :meth:`_compare`."""
         probe_tile = [*_CELL, "probe_tile"]
         probes = tiles.where("is_probe").selectExpr(
             *_CELL, "node AS probe_tile", "members AS probes", "struct(low, high) AS probe_box"
@@ -196,13 +215,13 @@ class Neighbourhood:
         wholesale = (
             settled.groupBy(*probe_tile, "per")
             .agg(F.sum("matches").alias("matches"), F.min("best").alias("best"))
-            .join(probes, probe_tile)
+            .join(probes.hint("merge"), probe_tile)
             .withColumns({"key": F.explode("probes.key"), "cost": F.lit(0.0), "total": F.lit(0.0)})
         )
         # Every pair of tiles costs about the same, so dealing them out balances the tasks.
         compared = (
-            edges.join(probes, probe_tile)
-            .join(targets, [*_TREE, "node"])
+            edges.join(probes.hint("merge"), probe_tile)
+            .join(targets.hint("merge"), [*_TREE, "node"])
             .select("probes", "targets", "per")
             .repartition(2 * tiles.sparkSession.sparkContext.defaultParallelism)
             .mapInArrow(self.rules.compare_tiles, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seismolake.operators.events import placed_events
 from seismolake.operators.pair_rules import PairRules
 from seismolake.operators.proximity import Grid, Neighbourhood
-from seismolake.session import materialize
+from seismolake.session import materialize, session_settings
 from tests.rows import record, records, tuples
 
 RADIUS_KM, PERIOD_MS = 10.0, 100
@@ -130,3 +130,15 @@ def test_counting_whole_boxes_within_a_dense_tile_changes_no_result(rules, momen
         {"key": n, "matches": pairs[n].sum(), "best": costs[n].argmin(), "cost": costs[n].min()}
         for n in np.flatnonzero(pairs.any(axis=1))
     ]
+
+
+def test_ordinary_cells_are_compared_without_joining_pairs(spark, capsys):
+    events = materialize(placed_events(records(spark, [record(**event) for event in EVENTS])))
+    time, grid = F.col("time"), GRIDS["ordinary"]
+    reach = Neighbourhood(F.lit(RADIUS_KM), time - PERIOD_MS, time + PERIOD_MS, grid)
+    found = reach.summarise(events, events)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        counts = tuples(found, "code", "matches")
+    assert counts == [(event["code"], len(near(event))) for event in EVENTS]
