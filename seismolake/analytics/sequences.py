@@ -105,14 +105,16 @@ def density_clusters(
         until_ms=time + max_ms,
         grid=Grid(6 * max_km, 4 * max_ms),
     )
+    # Spark judges the events by their compressed source, and would otherwise broadcast them.
     counted = materialize(
-        events.join(neighbours.summarise(events, events), EVENT_KEY)
+        events.join(neighbours.summarise(events, events).hint("merge"), EVENT_KEY)
         .select(*events.columns, F.col("matches").alias("neighbours"))
         .withColumn("clique", F.concat_ws(":", *(index.cast("string") for index in clique)))
         .withColumn("is_core", F.col("neighbours") >= min_neighbours)
     )
     kind = F.when(F.col("is_core"), "core").when(F.isnull("cluster"), "noise").otherwise("border")
-    return counted.join(_name_clusters(counted, neighbours), EVENT_KEY, "left").select(
+    names = _name_clusters(counted, neighbours)
+    return counted.join(names.hint("merge"), EVENT_KEY, "left").select(
         *EVENT_KEY,
         "neighbours",
         kind.alias("kind"),
@@ -125,19 +127,19 @@ def _name_clusters(events: DataFrame, neighbours: Neighbourhood) -> DataFrame:
     """The ``cluster`` of every core and border event, named by its least core event."""
     cores, key = events.where("is_core"), F.struct(*EVENT_KEY)
     # A core event is represented by its clique from here on; a border event keeps its own key.
+    probes = events.withColumn("border", F.when(~F.col("is_core"), key))
+    # Two cliques find each other from both sides, and one link is enough.
     touching = materialize(
-        replace(neighbours, per=F.col("clique"))
-        .summarise(events, cores)
-        .withColumnRenamed("per", "node")
-        .join(events, EVENT_KEY)
-        .select("clique", "node", F.when(~F.col("is_core"), key).alias("border"))
-        .distinct()
+        replace(neighbours, per=F.col("clique"), key=["clique", "border"])
+        .summarise(probes, cores)
+        .select("clique", F.col("per").alias("node"), "border")
+        .where("border IS NOT NULL OR node < clique")
     )
     components = connected_components(touching.where(F.isnull("border")).select("clique", "node"))
     cliques = (
         cores.groupBy(F.col("clique").alias("node"))
         .agg(F.min(key).alias("least"))
-        .join(components, "node", "left")
+        .join(components.hint("merge"), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     named = with_totals(cliques, ["component"], "node", cluster=F.min("least"))
@@ -145,7 +147,7 @@ def _name_clusters(events: DataFrame, neighbours: Neighbourhood) -> DataFrame:
         touching.where(F.isnotnull("border")).select("border.*", "node")
     )
     return (
-        salted_join(members, named, ["node"], "code")
+        salted_join(members.hint("merge"), named, ["node"], "code")
         .groupBy(*EVENT_KEY)
         .agg(F.min("cluster").alias("cluster"))
     )

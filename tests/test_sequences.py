@@ -4,6 +4,7 @@ import numpy as np
 
 from seismolake.analytics.sequences import density_clusters
 from seismolake.functions.times import HOUR_MS
+from seismolake.session import materialize
 from tests.rows import record, records, tuples
 
 
@@ -28,3 +29,14 @@ def test_a_dense_swarm_is_clustered_as_by_comparing_all_pairs(spark):
     assert tuples(clustered, "code", "neighbours", "kind", "cluster_code") == list(
         zip(codes, near.sum(axis=1), kinds, np.append(codes, None)[least])
     )
+
+
+def test_events_are_not_broadcast_however_small_their_source_looks(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr("seismolake.analytics.sequences.materialize", explained)
+    density_clusters(records(spark, [record(str(number)) for number in range(6)]))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
