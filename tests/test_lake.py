@@ -158,3 +158,12 @@ def test_a_copy_that_lost_lines_is_not_published(spark, tmp_path, monkeypatch):
     with pytest.raises(RuntimeError, match="off by 1"):
         compaction.compact_lake(spark, lake, str(tmp_path / "copy"))
     assert [path.name for path in tmp_path.iterdir()] == ["lake"]
+
+
+def test_compaction_parses_lines_before_it_gathers_a_day(spark, tmp_path, monkeypatch, capsys):
+    to_columns = compaction._to_columns
+    monkeypatch.setattr(compaction, "_to_columns", lambda rows: rows.explain() or to_columns(rows))
+    lake = write_lake(tmp_path / "lake", {f"{FOLDER}/a": [line(), line()]})
+    compaction.compact_lake(spark, lake, str(tmp_path / "copy"))
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Exchange" not in plan
