@@ -15,20 +15,22 @@ by the grid and no two events are ever paired. What an event triggers within its
 that hour's count, so the terms that explain the count include it.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seismolake.functions.geo import is_located
 from seismolake.functions.records import has_magnitude
 from seismolake.functions.times import HOUR_MS, floor_div
-from seismolake.operators.columns import computed_once
 from seismolake.operators.events import current_events
-from seismolake.session import materialize
+from seismolake.session import materialize, stored
 
 DAY_HOURS = 24
 # Bands of delay in hours, from the first number up to but not including the second. The last one
@@ -48,6 +50,11 @@ _TRIGGER_TERMS = {
 }
 _BACKGROUND_TERMS = ("usual_here", "usual_nearby", "anywhere")
 TERMS = (*_BACKGROUND_TERMS, *_TRIGGER_TERMS)
+# An hour's values: per candidate its events, their productivity and the terms.
+_HOUR_SHAPE = (len(PRODUCTIVITY_EXPONENTS), 2 + len(TERMS))
+_HOURS_PER_STEP = 2**14
+# Cells lie this many hours apart on one time line, more than any timestamp and delay can bridge.
+_CELL_SPACING = 2**43
 
 
 class History(NamedTuple):
@@ -99,28 +106,22 @@ def fit(history: History, max_steps: int = 300, tolerance: float = 2e-3) -> Data
     fit has converged once a step moves less than the share ``tolerance`` of the events. A term's
     ``productivity`` is the total of the events that it explains.
     """
-    design, exposure = materialize(_design(history)), _exposure(history)
+    design, exposure = stored(_design(history)), _exposure(history)
     explained = np.ones_like(exposure)
-    rate = " + ".join(f"{term} * weights[{at}]" for at, term in enumerate(TERMS))
-    shares = [F.expr(f"try_divide(events * {term}, rate)") for term in TERMS]
     for _ in range(max_steps):
         weights = _ratio(explained, exposure)
-        # Passing the weights as one opaque array lets every step reuse the same generated code.
-        own = F.slice(F.lit(weights.ravel()), F.col("candidate") * len(TERMS) + 1, len(TERMS))
-        rated = computed_once(design, weights=own).selectExpr("*", f"{rate} AS rate")
-        sums = _sums_by_candidate(rated, [F.expr("events * ln(rate)"), *shares])
+        sums, by_productivity = np.hsplit(_shared_out(design, weights), [1 + len(TERMS)])
         best = np.argmax(sums[:, 0] - (weights * exposure).sum(axis=1))
         before, explained = explained, weights * sums[:, 1:]
         if np.all(np.abs(explained - before).sum(axis=1) <= tolerance * explained.sum(axis=1)):
             break
     else:
         raise RuntimeError(f"The forecast model has not converged after {max_steps} steps")
-    by_productivity = [F.expr(f"try_divide(productivity * {term}, rate)") for term in TERMS]
     model = {
         "term": TERMS,
         "weight": _ratio(explained, exposure)[best],
         "events": explained[best],
-        "productivity": (weights * _sums_by_candidate(rated, by_productivity))[best],
+        "productivity": (weights * by_productivity)[best],
         "exponent": [PRODUCTIVITY_EXPONENTS[best]] * len(TERMS),
     }
     return design.sparkSession.createDataFrame(pa.table(model))
@@ -213,21 +214,27 @@ def _wrapped(degree: Column) -> Column:
     return (F.pmod(degree + 180, F.lit(360)) - 180).cast("int")
 
 
-def _spread(rows: DataFrame, amount: str = "productivity") -> DataFrame:
-    """Repeat each row for the cells around its own, with its amount as ``own`` or ``adjacent``."""
+def _around(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the cells around its own, and say which one ``is_own``."""
     steps = F.explode(F.lit([-1, 0, 1]))
     around = rows.withColumn("east", steps).withColumn("north", steps)
-    is_own = (F.col("east") == 0) & (F.col("north") == 0)
     moved = {
         "cell_x": _wrapped(F.col("cell_x") + F.col("east")),
         "cell_y": F.col("cell_y") + F.col("north"),
-        "is_own": is_own,
-        "own": F.when(is_own, F.col(amount)).otherwise(0.0),
-        "adjacent": F.when(is_own, 0.0).otherwise(F.col(amount)),
+        "is_own": (F.col("east") == 0) & (F.col("north") == 0),
     }
     return around.withColumns(moved).where(F.col("cell_y").between(-90, 89))
 
 
+def _spread(rows: DataFrame, amount: str = "productivity") -> DataFrame:
+    """Repeat each row for the cells around its own, with its amount as ``own`` or ``adjacent``."""
+    amounts = {
+        "own": F.when(F.col("is_own"), F.col(amount)).otherwise(0.0),
+        "adjacent": F.when(F.col("is_own"), 0.0).otherwise(F.col(amount)),
+    }
+    return _around(rows).withColumns(amounts)
+
+
 def _cell_shares(counts: DataFrame) -> DataFrame:
     """Each cell's ``share`` of all active days, which aftershocks inflate far less than counts.
 
@@ -278,36 +285,97 @@ def _sums_by_candidate(rows: DataFrame, values: list[Column]) -> np.ndarray:
 
 
 def _design(history: History) -> DataFrame:
-    """The ``events`` and the value of every term, for each cell and hour that has events."""
-    in_time = Window.partitionBy("candidate", *_CELL).orderBy("hour")
-    earlier = (
-        F.sum(source).over(in_time.rangeBetween(1 - stop, -start)).alias(term)
-        for term, (source, start, stop) in _TRIGGER_TERMS.items()
+    """The ``values`` of each cell and hour that has events, as a packed matrix of doubles."""
+    hour = F.struct("hour", "events", "level", "productivity")
+    timelines = (
+        history.counts.join(history.levels.hint("shuffle_hash"), "hour")
+        .groupBy(*_CELL)
+        .agg(F.collect_list(hour).alias("hours"))
+    )
+    sources = (
+        F.flatten(F.collect_list(F.when(belongs, F.col("hours")))).alias(source)
+        for source, belongs in (("own", F.col("is_own")), ("adjacent", ~F.col("is_own")))
     )
     return (
-        _spread(_by_candidate(history.counts))
-        .groupBy("candidate", *_CELL, "hour")
-        .agg(
-            F.sum(F.when(F.col("is_own"), F.col("events"))).alias("events"),
-            *(F.sum(name).alias(name) for name in ("own", "adjacent")),
-        )
-        .select("candidate", *_CELL, "hour", "events", "own", *earlier)
-        .where(F.col("events") > 0)
-        .join(history.shares, _CELL)
-        .join(history.levels, "hour")
-        .select(
-            "candidate",
-            "events",
-            F.col("own").alias("productivity"),
-            (F.col("other_days") * F.col("level")).alias("usual_here"),
-            (F.col("nearby_share") * F.col("level")).alias("usual_nearby"),
-            (F.col("level") / _GLOBE_CELLS).alias("anywhere"),
-            *_TRIGGER_TERMS,
-        )
-        .fillna(0.0)
+        _around(timelines)
+        .repartition(*_CELL)
+        .groupBy(*_CELL)
+        .agg(*sources)
+        .where(F.size("own") > 0)
+        .join(F.broadcast(history.shares), _CELL)
+        .mapInArrow(_design_rows, "values BINARY")
     )
 
 
+def _design_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        steps = batch["own"].value_lengths().to_numpy().cumsum() // _HOURS_PER_STEP
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, len(batch)]):
+            yield _cell_terms(batch[start:stop])
+
+
+def _cell_terms(cells: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``values`` of each of the cells' ``own`` hours."""
+    hours, cell_of, moments, productivity = _timeline(cells["own"])
+    level = hours.field("level").to_numpy()
+    shares = (cells[name].to_numpy()[cell_of] for name in ("other_days", "nearby_share"))
+    background = [*(share * level for share in shares), level / _GLOBE_CELLS]
+    triggers = np.hstack([_band_sums(cells[source], moments) for source in ("own", "adjacent")])
+    known = np.stack(np.broadcast_arrays(hours.field("events"), productivity, *background), axis=1)
+    values = np.hstack([known, triggers]).transpose(2, 0, 1)
+    buffers = [None, pa.py_buffer(values.tobytes())]
+    packed = pa.Array.from_buffers(pa.binary(values[0].nbytes), len(values), buffers)
+    return pa.record_batch({"values": packed.cast(pa.binary())})
+
+
+def _timeline(cells: pa.ListArray) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hours of all cells in order, with their cells, moments and productivity by candidate."""
+    hours, cell_of = cells.flatten(), np.arange(len(cells)).repeat(cells.value_lengths())
+    moments = cell_of * _CELL_SPACING + hours.field("hour").to_numpy()
+    order = moments.argsort()
+    hours = hours.take(order)
+    productivity = hours.field("productivity").flatten().to_numpy()
+    return hours, cell_of, moments[order], productivity.reshape(-1, len(PRODUCTIVITY_EXPONENTS)).T
+
+
+def _band_sums(sources: pa.ListArray, moments: np.ndarray) -> np.ndarray:
+    """By candidate, band of delay and moment: the productivity of the sources that long before."""
+    _, cell_of, times, productivity = _timeline(sources)
+    edges = times.searchsorted(moments[:, None] - np.unique(DELAY_BANDS)[::-1], "right")
+    padded = np.pad(productivity, [(0, 0), (0, 1)])
+    sums = np.array([np.add.reduceat(own, edges[:, 1:].ravel()) for own in padded])
+    sums = np.roll(sums.reshape(len(padded), len(moments), -1), 1, axis=2)
+    # The last band holds a cell's whole past, so it comes from a running sum.
+    running = pd.DataFrame(productivity.T).groupby(cell_of).cumsum().to_numpy().T
+    sums[:, :, 0] = np.pad(running, [(0, 0), (1, 0)])[:, edges[:, 1]]
+    return np.where(np.diff(edges) > 0, sums, 0.0)[:, :, ::-1].swapaxes(1, 2)
+
+
+def _shared_out(design: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Per candidate, the sums of the events' log rates and of each term over the rate.
+
+    The latter come twice: weighted by events, and by their productivity.
+    """
+    shares = design.mapInArrow(partial(_share_out, weights), "place BIGINT, total DOUBLE")
+    sums = np.zeros((len(weights), 1 + 2 * len(TERMS)))
+    for place, total in shares.groupBy("place").sum("total").collect():
+        sums.flat[place] = total
+    return sums
+
+
+def _share_out(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, hour = np.zeros((len(weights), 1 + 2 * len(TERMS))), np.dtype((float, _HOUR_SHAPE))
+    for batch in filter(len, batches):
+        packed = batch["values"].cast(pa.binary(hour.itemsize))
+        values = np.frombuffer(packed.buffers()[1], hour, len(packed)).swapaxes(0, 1)
+        amounts, terms = values[:, :, :2], values[:, :, 2:]
+        rates = terms @ weights[:, :, None]
+        logs = np.log(rates, out=np.zeros_like(rates), where=rates > 0)
+        sums[:, 0] += (amounts[:, :, 0] * logs[:, :, 0]).sum(axis=1)
+        sums[:, 1:] += (_ratio(amounts, rates).swapaxes(1, 2) @ terms).reshape(len(weights), -1)
+    yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
+
+
 def _exposure(history: History) -> np.ndarray:
     """The sum of every term over all cells and hours of the history, with or without events."""
     past = history.levels.where(F.col("hour") < history.origin)

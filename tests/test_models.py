@@ -163,3 +163,26 @@ def test_the_forecast_beats_a_plain_rate_per_cell_on_the_held_out_day(lake):
     assert cells.expected_events.to_numpy() == pytest.approx(parts.to_numpy())
     assert cells.expected_events.sum() == pytest.approx(cells.observed_events.sum(), rel=0.25)
     assert cells.skill.sum() > 0
+
+
+def test_trigger_terms_sum_each_band_of_delay_without_sliding_windows(spark, capsys):
+    chance = np.random.default_rng(2)
+    cell, hour, mag = (chance.integers(limit, size=300) for limit in (4, 400, 9))
+    reports = [
+        record(str(n), (cell[n], 0), time=int(hour[n]) * HOUR_MS, mag=float(mag[n]))
+        for n in range(300)
+    ]
+    design = forecast._design(forecast.history_of(forecast.hourly_counts(records(spark, reports))))
+    design.explain()
+    assert "Window" not in capsys.readouterr().out
+    productivity = 10 ** (mag * forecast.PRODUCTIVITY_EXPONENTS[-1])
+    expected = [
+        [
+            productivity[(abs(cell - x) == apart) & (t - hour >= start) & (t - hour < stop)].sum()
+            for apart in (0, 1)
+            for start, stop in forecast.DELAY_BANDS
+        ]
+        for x, t in set(zip(cell, hour))
+    ]
+    found = [np.frombuffer(row["values"])[-len(expected[0]) :] for row in design.collect()]
+    assert np.sort(found, axis=0) == pytest.approx(np.sort(expected, axis=0), rel=1e-12)
