@@ -142,3 +142,20 @@ def test_ordinary_cells_are_compared_without_joining_pairs(spark, capsys):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         counts = tuples(found, "code", "matches")
     assert counts == [(event["code"], len(near(event))) for event in EVENTS]
+
+
+@pytest.mark.parametrize("probe_step, target_step", [(10, 1), (1, 10)])
+def test_a_cell_with_one_numerous_side_is_sliced_and_not_tiled(
+    spark, monkeypatch, probe_step, target_step
+):
+    monkeypatch.delattr(Neighbourhood, "_cut_tiles")
+    events = materialize(placed_events(records(spark, [record(**event) for event in EVENTS])))
+    time, grid = F.col("time"), GRIDS["crowded"]
+    rules = PairRules(weight=lambda ops, probe, target: target["time"])
+    reach = Neighbourhood(F.lit(RADIUS_KM), time - PERIOD_MS, time + PERIOD_MS, grid, rules)
+    sides = (events.where(f"int(code) % {step} = 0") for step in (probe_step, target_step))
+    assert tuples(reach.summarise(*sides), "code", "matches", "total") == [
+        (event["code"], len(times), sum(times))
+        for event in EVENTS[::probe_step]
+        if (times := [one["time"] for one in near(event) if int(one["code"]) % target_step == 0])
+    ]
