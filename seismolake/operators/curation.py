@@ -26,7 +26,10 @@ def curate(lake_rows: DataFrame) -> DataFrame:
     """
     rows = with_record_columns(lake_rows)
     columns = [F.col(sql_name(name)).alias(f"_{at}") for at, name in enumerate(rows.columns)]
-    distinct = rows.groupBy(ingest_date(), *columns).agg(F.count("*").alias("copies"))
+    # Groups that outgrow memory are sorted by their key. With a hash in front, that compares
+    # numbers instead of whole nested records. Spark hashes no maps.
+    hashed = F.xxhash64(*(sql_name(name) for name, kind in rows.dtypes if "map<" not in kind))
+    distinct = rows.groupBy(hashed, ingest_date(), *columns).agg(F.count("*").alias("copies"))
     record = [F.col(f"_{rows.columns.index(name)}").alias(name) for name in RECORD_COLUMNS]
     return distinct.select(*record, "ingest_date", "copies")
 

@@ -244,3 +244,12 @@ def test_reports_of_one_version_give_the_same_event_in_any_order(spark, tmp_path
         events.merge(lake_reports(records(spark, reports)))
         chosen.append(tuples(events.events.read().select(F.to_json("properties"))))
     assert chosen[0] == chosen[1]
+
+
+def test_copies_are_grouped_by_a_leading_hash_that_splits_no_equal_rows(spark, capsys):
+    values = (0.0, -0.0, float("nan"), -float("nan"), None, None)
+    rows = records(spark, [record(position=(value, 1.0), mag=value) for value in values])
+    curated = curate(rows.withColumn("tags", F.create_map(F.lit("a"), "generated")).repartition(2))
+    curated.explain("extended")
+    assert "Aggregate [xxhash64(" in capsys.readouterr().out
+    assert tuples(curated, "copies") == [(2,)] * 3
