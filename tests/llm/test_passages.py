@@ -155,9 +155,9 @@ def test_variants_just_short_of_the_similarity_are_not_verified_singly(
 def test_the_bounds_in_a_tile_lose_no_word_that_comparing_all_pairs_cuts(line_words):
     chance, rule, texts = np.random.default_rng(line_words), PassageRule(), []
     for number in range(30):
-        codes = np.roll(np.arange(150) % line_words, number % 3 * 40)
-        codes = np.insert(codes, chance.integers(150, size=3), chance.integers(200, 999, 3))
-        texts.append(np.delete(codes, chance.integers(150, size=3)).astype(np.uint64))
+        codes, edits = np.roll(np.arange(150) % line_words, number % 3 * 40), number % 5
+        codes = np.insert(codes, chance.integers(150, size=edits), chance.integers(200, 999, edits))
+        texts.append(np.delete(codes, chance.integers(150, size=edits)).astype(np.uint64))
     shingles = [run_hashes(codes, rule.shingle_words) for codes in texts]
     expected = {
         (number, at)
