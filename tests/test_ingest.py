@@ -9,6 +9,7 @@ from seismolake.plans.ingest import IngestCounts, IngestLog, ingest_to_lake, lan
 from seismolake.plans.salvage import Salvage
 from seismolake.sources import filesystem
 from seismolake.sources.journal import Journal
+from tests.metrics import task_metrics
 from tests.rows import FOLDER, document, feature, lake_codes, response, table, tuples
 
 # Made-up responses; the second and the last are broken on purpose.
@@ -36,6 +37,34 @@ def test_every_response_is_landed_or_quarantined_and_counted(spark, tmp_path, re
     ]
 
 
+def test_staged_records_are_read_once_and_never_sorted(spark, tmp_path):
+    source, lake, log = (str(tmp_path / name) for name in ("responses", "lake", "log"))
+    large = response(5, document(*(feature(str(code)) for code in range(1000))))
+    table(spark, schemas.FEED_RESPONSES, [*RESPONSES, large]).coalesce(1).write.parquet(source)
+    with task_metrics(spark) as stages:
+        assert ingest_to_lake(spark, source, lake, log) == IngestCounts(5, 2, 1002)
+    assert sum(stage.rows_read for stage in stages) < 1100
+    assert (stages[0].rows_read, stages[0].peak_memory) == (5, 0)
+
+
+def test_repeated_null_and_absent_responses_are_counted_as_they_came(spark, tmp_path):
+    source, lake, log = (str(tmp_path / name) for name in ("responses", "lake", "log"))
+    odd = [RESPONSES[0], RESPONSES[0], response(5, None), response(None, None, status=None)]
+    table(spark, schemas.FEED_RESPONSES, []).write.parquet(source)
+    assert ingest_to_lake(spark, source, lake, log) == IngestCounts(0, 0, 0)
+    table(spark, schemas.FEED_RESPONSES, odd[:3]).write.parquet(source, mode="append")
+    assert ingest_to_lake(spark, source, lake, log) == IngestCounts(3, rejected=1, records=4)
+    assert ingest_to_lake(spark, source, lake, log) == IngestCounts(0, 0, 0)
+    table(spark, schemas.FEED_RESPONSES, odd[3:]).write.parquet(source, mode="append")
+    assert ingest_to_lake(spark, source, lake, log) == IngestCounts(1, rejected=1, records=0)
+
+    assert lake_codes(lake) == [(FOLDER, "a")] * 4
+    kept = IngestLog(spark, log)
+    assert tuples(kept.polls.read(), "poll_id", "submitted") == [(None, 0), (1, 2), (1, 2), (5, 0)]
+    reasons = tuples(kept.quarantine.read(), "poll_id", "reason")
+    assert reasons == [(None, "http_error"), (5, "malformed")]
+
+
 @pytest.mark.parametrize("dies", ["before logging", "before moving", "after moving"])
 def test_a_run_that_dies_and_is_repeated_lands_each_line_once(
     spark, tmp_path, responses, monkeypatch, dies
