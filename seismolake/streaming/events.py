stream_sliding_activity: shuffle a report per hour, not per window

Symptom: Every report was copied into its four windows before the shuffle into the state store, and the windows were shuffled again one row each.
Evidence: On 800,000 reports the job shuffled 3.9 million rows, 68 MB. The other 235 MB of the query's 303 MB come from dealing the table into inbox files, which is unchanged.
Fix: Keep one state row per event and hour, with that hour's four windows as columns, and unfold them after the last shuffle of a batch. Saved progress from before cannot be resumed: start on the same inbox with a new home.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 887 -> 602 s, shuffle 3.10 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 438 -> 319 MB; at 6 GB of input CPU 4167 -> 2868 s, shuffle 18.49 -> 17.12 GB, spill 13.65 -> 11.46 GB, read 4.37 -> 4.37 GB, longest task 132 -> 70 s, peak JVM execution memory of a task 2319 -> 1679 MB; with hot keys, at 1 GB of input CPU 907 -> 649 s, shuffle 3.10 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 438 -> 319 MB.

@@ -1,19 +1,21 @@
 """Streams over the reports that land in the lake."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake import schemas
 from seismolake.functions.geo import is_located, map_cell
 from seismolake.functions.records import has_magnitude, known_magnitude
-from seismolake.functions.times import HOUR_MS, floor_div, to_instant
+from seismolake.functions.times import HOUR_MS, MINUTE_MS, floor_div, to_instant
 from seismolake.operators.events import EVENT_KEY, event_reports
 from seismolake.operators.spells import merge_spells
 from seismolake.session import materialize
-from seismolake.streaming.job import InboxJob, StatefulJob, mark_new_groups
+from seismolake.streaming.job import InboxJob, StatefulJob, is_newly_met, mark_new_groups
 from seismolake.streaming.touched import in_any, touched_days
 
 _CELL = ["cell_x", "cell_y"]
+# The minutes past an hour at which sliding windows start.
+_STARTS = (0, 15, 30, 45)
 
 
 class CurrentEvents(StatefulJob):
@@ -79,29 +81,56 @@ class StrongEventAlerts(StatefulJob):
 class SlidingActivity(StatefulJob):
     """Each network's exact number of distinct events per hour, for every quarter hour.
 
-    The state is one small row per window and event, never a window's whole set of codes. A batch
-    stores what it adds to each window.
+    The state is one small row per event and hour, never a window's whole set of codes. The four
+    windows that start in that hour are its columns, so a report is shuffled at most twice instead
+    of once per window. A batch stores what it adds to each window.
     """
 
     input_schema = schemas.LAKE_RECORDS
     output_schema = "window_start TIMESTAMP, net STRING, events BIGINT, max_mag DOUBLE"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        window = F.window(to_instant(F.col("time")), "1 hour", "15 minutes")
-        reports = event_reports(rows).select(
-            window["start"].alias("window_start"), *EVENT_KEY, known_magnitude().alias("mag")
+        time = F.col("time")
+        hours = F.sequence(
+            floor_div(time - _STARTS[-1] * MINUTE_MS, HOUR_MS), floor_div(time, HOUR_MS)
         )
-        return mark_new_groups(reports, ["window_start", *EVENT_KEY], F.max("mag").alias("mag"))
+        reports = (
+            event_reports(rows)
+            .where(F.isnotnull(to_instant(time)))
+            .select(*EVENT_KEY, time, known_magnitude().alias("mag"))
+            .withColumn("hour", F.explode(hours))
+        )
+        aggregates = []
+        for minute in _STARTS:
+            inside = (time - _window_start_ms(minute)).between(0, HOUR_MS - 1)
+            aggregates += [
+                is_newly_met(inside).alias(f"is_new_{minute}"),
+                F.max(F.when(inside, F.col("mag"))).alias(f"mag_{minute}"),
+            ]
+        return mark_new_groups(reports, ["hour", *EVENT_KEY], *aggregates).drop("is_new")
 
     def to_rows(self, changed: DataFrame) -> DataFrame:
-        windows = changed.groupBy("window_start", "net")
-        return windows.agg(F.count_if("is_new").alias("events"), F.max("mag").alias("max_mag"))
+        windows = (
+            F.struct(
+                F.timestamp_millis(_window_start_ms(minute)).alias("window_start"),
+                F.count_if(f"is_new_{minute}").alias("events"),
+                F.max(f"mag_{minute}").alias("max_mag"),
+            )
+            for minute in _STARTS
+        )
+        hours = changed.groupBy("hour", "net").agg(F.array(*windows).alias("windows"))
+        adds_something = (F.col("events") > 0) | F.isnotnull("max_mag")
+        return hours.select("net", F.inline("windows")).where(adds_something)
 
     def result(self) -> DataFrame:
         windows = self.output.read().groupBy("window_start", "net")
         return windows.agg(F.sum("events").alias("events"), F.max("max_mag").alias("max_mag"))
 
 
+def _window_start_ms(minute: int) -> Column:
+    return F.col("hour") * HOUR_MS + minute * MINUTE_MS
+
+
 class SwarmSpells(InboxJob):
     """Unbroken spells of events in one-degree cells. A late report can join two spells.
 

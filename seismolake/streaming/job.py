@@ -129,3 +129,10 @@ def mark_new_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -
     stamped = rows.withColumn("_batch_ts", F.current_timestamp())
     is_new = (F.min("_batch_ts") == F.max("_batch_ts")).alias("is_new")
     return stamped.groupBy(*keys).agg(is_new, *aggregates)
+
+
+def is_newly_met(condition: Column) -> Column:
+    """For :func:`mark_new_groups`: whether no earlier batch, but this one, met ``condition``."""
+    met = F.when(condition, F.col("_batch_ts"))
+    # Both ends are compared, because the clock may have been set back between batches.
+    return (F.min(met) == F.max(met)) & (F.max(met) == F.current_timestamp())

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from seismolake import schemas
-from seismolake.functions.times import HOUR_MS
+from seismolake.functions.times import HOUR_MS, MINUTE_MS
 from seismolake.sources.feed_service import Answer, FeedService
 from seismolake.streaming import events, landing, monitors
 from seismolake.streaming.job import InboxJob, Pace
 from seismolake.streaming.polling import FeedPolling
 from tests import rows
 from tests.calls import CallLog
+from tests.metrics import task_metrics
 from tests.rows import FOLDER, START_MS, at, document, feature, record, response, run_event, tuples
 
 ONCE = Pace(interval=None, partitions=2)
@@ -108,6 +109,39 @@ def test_a_window_counts_an_event_once_across_batches(spark, home):
     assert tuples(job.result()) == expected
 
 
+def test_a_report_is_not_shuffled_once_per_window(spark, home):
+    job = events.SlidingActivity(spark, home)
+    with task_metrics(spark) as stages:
+        arrive(job, *(record(str(n), time=START_MS + n % 60 * MINUTE_MS) for n in range(600)))
+    assert 600 < sum(stage.rows_shuffled for stage in stages) < 1200
+    counts = [count for _, count in tuples(job.result(), "window_start", "events")]
+    assert counts == [150, 300, 450, 600, 450, 300, 150]
+
+
+def test_windows_follow_revised_times_and_skip_reports_without_key_or_time(spark, home):
+    quarter = 15 * MINUTE_MS
+    first = [record("a", time=-1, mag=1.0), record("a", time=-1, mag=1.0), record("b", mag=None)]
+    second = [record("a", time=quarter, mag=2.0), record("b", time=START_MS + quarter, mag=11.0)]
+    third = [record("a", time=0, mag=3.0), record("a", net="AA", time=3 * quarter), *first]
+    unfit = [record(None), record("c", net=None), record("c", time=None)]
+    unfit += [record("c", time=time) for time in (-(2**63), 2**63 - 1)]
+    job, windows = events.SlidingActivity(spark, home), {}
+    for batch in (first, second, third):
+        arrive(job, *batch, *unfit)
+        for report in (row["properties"] for row in batch):
+            for back in range(4):
+                start = at(milliseconds=(report["time"] // quarter - back) * quarter - START_MS)
+                windows.setdefault((start, report["net"]), []).append(report)
+        assert tuples(job.result()) == [
+            (
+                *window,
+                len({report["code"] for report in reports}),
+                max((r["mag"] for r in reports if r["mag"] not in (None, 11.0)), default=None),
+            )
+            for window, reports in sorted(windows.items())
+        ]
+
+
 def test_a_late_error_joins_two_episodes(spark, home):
     first, second, third = (run_event(n, "ingest", "FAILED", 60 * n, errors=n) for n in (1, 2, 3))
     job = monitors.ErrorEpisodes(spark, home)
