@@ -12,10 +12,12 @@ from seismolake.plans.curate import LoadCounts, curate_new_files, full_refresh,
 from seismolake.plans.run_log import RunLog
 from seismolake.plans.upsert import EventTable, lake_reports
 from seismolake.queries.workspace import Workspace
+from seismolake.session import session_settings
 from seismolake.sources.database import DatabaseTable
 from seismolake.sources.lake import append_lines
 from seismolake.sources.tables import read_table
 from seismolake.sources.warehouse import Warehouse
+from tests.metrics import task_metrics
 from tests.rows import FOLDER, lake_files, line, record, records, table, tuples, write_lake
 
 NEXT_HOUR, NEXT_DAY = "2026/01/05/04", "2026/01/06/00"
@@ -191,6 +193,35 @@ def test_an_incremental_run_touches_only_dates_with_new_files(
         curate_new_files(lake, Warehouse(spark, database, "forgotten", by_date=True), progress)
 
 
+def test_an_incremental_run_goes_over_the_listing_of_the_lake_once(spark, tmp_path, database):
+    target, progress = Warehouse(spark, database, "curated", by_date=True), f"{tmp_path}/progress"
+    lake = write_lake(tmp_path / "lake", {f"{FOLDER}/{n}": [line(code="a")] for n in range(12)})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        curate_new_files(lake, target, progress)
+        write_lake(tmp_path / "lake", {f"{NEXT_DAY}/1": [line(code="b")]})
+        with task_metrics(spark) as stages:
+            assert curate_new_files(lake, target, progress) == [20260106]
+    assert [stage.rows_read for stage in stages if stage.tasks >= 12] == [13]
+    assert len(lake_files(progress)) == 2
+
+
+def test_an_incremental_run_takes_an_empty_lake_and_folders_without_a_date(
+    spark, tmp_path, database
+):
+    target, progress = Warehouse(spark, database, "curated", by_date=True), f"{tmp_path}/progress"
+    (lake := tmp_path / "lake").mkdir()
+    assert curate_new_files(str(lake), target, progress) == []
+
+    # The second file is made up to hold no record.
+    write_lake(lake, {"x/1/1/1/a": [line(code="a")] * 2, f"{FOLDER}/a": ["", "null", "{cut"]})
+    assert set(curate_new_files(str(lake), target, progress)) == {None, 20260105}
+    late = {"x/1/1/1/b": [line(code="a"), line(code=None)], "y/1/1/1/a": [line(code="a")]}
+    write_lake(lake, late)
+    assert curate_new_files(str(lake), target, progress) == [None]
+    assert codes(target) == [(None, "a"), (None, "a"), (None, None)]
+    assert curate_new_files(str(lake), target, progress) == []
+
+
 def test_a_failed_crawl_is_alerted_on_and_stops_the_workflow(spark, tmp_path, database):
     target, log = Warehouse(spark, database, "curated"), RunLog(spark, f"{tmp_path}/log")
     with pytest.raises(Exception, match="nowhere"):
